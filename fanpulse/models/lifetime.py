@@ -1,9 +1,9 @@
 """Lifetime value from retention curves that are learned rather than assumed.
 
-A fan has lapsed once its activity stays under a floor for good. Every stored snapshot starts an observation: a
-fan in this tier, flagged or not, stayed so many more weeks, or was still there when the data ended. Those
-observations give each state a survival curve, and the area under the curve replaces both the assumed remaining
-years and the flat at-risk discount. One season stands for one year.
+A fan lapses in the week that completes a run of inactive weeks. Every stored snapshot starts an observation: a
+fan in this tier, flagged or not, lapsed so many weeks later, or hadn't when the data ended. Those observations
+give each state a survival curve, and the area under the curve replaces both the assumed remaining years and the
+flat at-risk discount. One season stands for one year. Comebacks earn nothing, so the values are cautious.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_VALUES, SIGNALS, TIERS, ScoringModel, ValueModel
-from fanpulse.functions.cleaning import finite
+from fanpulse.functions.cleaning import as_flag, finite
 from fanpulse.functions.engagement import is_flagged, lifetime_value, look_up
 from fanpulse.functions.ratios import ratio_or_zero
 from fanpulse.operators.scoring import in_weeks
@@ -26,7 +26,7 @@ STATE = ["curve_tier", "at_risk"]
 @dataclass(frozen=True)
 class RetentionModel:
     """``activity_floor`` is the level that some signal must exceed for a week to count as active, and a lapse is
-    certain after ``quiet_weeks`` inactive weeks. Thin states are pulled toward the pooled hazard as if by
+    ``quiet_weeks`` inactive weeks in a row. Thin states are pulled toward the pooled hazard as if by
     ``prior_exposure`` more observations. Value is counted for ``horizon_years`` at a yearly ``discount_rate``.
     """
 
@@ -46,27 +46,31 @@ def lapse_observations(
     retention: RetentionModel = DEFAULT_RETENTION,
     model: ScoringModel = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Per snapshot: its ``age`` in weeks when the fan ``lapsed``, or when a lapse could last have been seen."""
+    """Per snapshot: its ``age`` in weeks when the fan ``lapsed``, or else when the signals end."""
     levels = (
         signals.where(F.col("fan_id").isNotNull() & in_weeks(model.weeks))
         .groupBy("fan_id", "week")
         .agg(F.greatest(*[F.avg(finite(f"{signal}_signal")) for signal in SIGNALS]).alias("level"))
     )
-    last_active = F.max(F.when(F.col("level") > retention.activity_floor, F.col("week")).otherwise(0))
-    spans = materialize(
-        levels.groupBy("fan_id").agg((last_active + 1).alias("quiet_from"), F.max("week").alias("last_seen"))
+    # The list holds each week of the season at most once.
+    active_weeks = F.collect_list(F.when(F.col("level") > retention.activity_floor, F.col("week")))
+    complete_runs = F.sequence(F.min("week") + retention.quiet_weeks - 1, F.lit(model.season_weeks + retention.quiet_weeks))
+    lapse_weeks = F.filter(
+        complete_runs, lambda end: ~F.arrays_overlap(active_weeks, F.sequence(end - retention.quiet_weeks + 1, end))
     )
-    watched_until = spans.select(F.max("last_seen") - retention.quiet_weeks + 1).scalar()
+    lapses = materialize(levels.groupBy("fan_id").agg(lapse_weeks.alias("lapse_weeks"), F.max("week").alias("last_seen")))
+
+    next_lapse = F.array_min(F.filter("lapse_weeks", lambda lapse: lapse >= F.col("week")))
     return (
-        snapshots.join(spans, "fan_id")
-        .withColumn("watched_until", watched_until)
+        snapshots.join(lapses, "fan_id")
+        .withColumns({"next_lapse": next_lapse, "watched_until": lapses.select(F.max("last_seen")).scalar()})
         .where(F.col("week").between(1, F.col("watched_until")))
         .select(
             "fan_id",
             "tier",
             is_flagged().alias("at_risk"),
-            F.greatest(F.least("quiet_from", "watched_until") - F.col("week"), F.lit(0)).alias("age"),
-            (F.col("quiet_from") <= F.col("watched_until")).alias("lapsed"),
+            (F.least("next_lapse", "watched_until") - F.col("week")).alias("age"),
+            as_flag(F.col("next_lapse") <= F.col("watched_until")).alias("lapsed"),
         )
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fanpulse.config import DEFAULT_RULE, ChurnRule
 from fanpulse.functions.cleaning import as_flag
 from fanpulse.functions.engagement import usable_score
-from fanpulse.operators.joins import join_lookup
 from fanpulse.operators.ranking import exact_percentiles
 from fanpulse.operators.scoring import in_weeks
 from fanpulse.workspace import materialize
@@ -61,7 +60,8 @@ def with_low_gate(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequenc
     interpolation error.
     """
     gates = score_percentiles(scores, [rule.risk_percentile], by).select(*by, "week", "floor_value")
-    gated = join_lookup(scores, materialize(gates), [*by, "week"], "left")
+    # One row per week.
+    gated = scores.join(F.broadcast(materialize(gates)), [*by, "week"], "left")
     return gated.select(*scores.columns, as_flag(usable_score() <= F.col("floor_value")).alias("is_low"))
 
 

@@ -32,9 +32,7 @@ def latest_week(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week") == last_week(rows))
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a lookup table, for facts in which one key may hold a large share of all rows.
 
     The lookup is counted first, so it should be a stored or materialized table. A small one is broadcast and
@@ -54,8 +52,7 @@ def join_lookup(
         right = right.withColumn("_lookup__salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys = [*keys, "_salt"]
 
-    pairs = [(F.col(key), F.col(f"_lookup_{key}")) for key in keys]
-    matches = [left.eqNullSafe(other) if nulls_match else left == other for left, other in pairs]
+    matches = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
     return facts.join(right, matches, how).drop("_salt", *[f"_lookup_{key}" for key in keys])
 
 

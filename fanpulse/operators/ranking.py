@@ -14,7 +14,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanpulse.operators.joins import join_lookup
 from fanpulse.workspace import materialize
 
 ROWS_PER_SLICE = 500_000
@@ -24,7 +23,7 @@ PROBES_PER_CUT = 32
 
 
 def with_slices(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``_slice``, a number that never falls as the finite double ``value`` rises; null for a null value.
+    """Add ``_slice``, a number that never falls as the finite double ``value`` rises; -1 for a null value.
 
     Every cut is a slice of its own. A value that many rows share becomes a cut, so the slices that do
     need sorting stay small however the values tie.
@@ -34,10 +33,11 @@ def with_slices(rows: DataFrame, value: str) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, which the bucket search would tell apart.
     rows = rows.withColumn(value, F.col(value) + 0.0)
     probes = rows.select(value).sample(min(1.0, n_cuts * PROBES_PER_CUT / n_rows), seed=0)
-    cuts = probes.approxQuantile(value, [step / n_cuts for step in range(n_cuts + 1)], 0.25 / n_cuts)
+    fractions = ", ".join(f"{step / n_cuts}D" for step in range(n_cuts + 1))
+    cuts = probes.selectExpr(f"approx_percentile(`{value}`, array({fractions}), {4 * n_cuts})").first()[0] or []
     edges = sorted({-math.inf, 0.0, math.inf, *cuts, *[math.nextafter(cut, math.inf) for cut in cuts]})
     bucketed = Bucketizer(splits=edges, inputCol=value, outputCol="_slice").transform(rows)
-    return bucketed.withColumn("_slice", F.col("_slice").cast("int"))
+    return bucketed.withColumn("_slice", F.coalesce(F.col("_slice").cast("int"), F.lit(-1)))
 
 
 def _slice_sizes(sliced: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -59,17 +59,19 @@ def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str)
 
     Adds ``doubled_rank``, twice that mean and therefore an integer, and ``population``, the group's number of
     non-null values. A null value has no rank. ``member`` is the column that tells a group's rows apart.
+
+    One count per group and slice is broadcast. ``MAX_CUTS`` bounds the slices, and the groups must be ones that
+    don't grow with the data, such as the weeks of a season.
     """
     sliced = with_slices(rows, value)
-    sizes = materialize(_slice_sizes(sliced, value, by))
-    placed = join_lookup(sliced, sizes, [*by, "_slice"], "left")
+    placed = sliced.join(F.broadcast(_slice_sizes(sliced, value, by)), [*by, "_slice"], "left")
 
     # Rows of an all-tied slice share a rank that the counts already give, so they may go to any task.
     needs_sorting = ~F.col("_all_tied")
     scatter = F.when(needs_sorting, None).otherwise(F.col(member))
     in_slice = Window.partitionBy("_below", *by, scatter).orderBy(value)
     first_plus_last = F.rank().over(in_slice) + F.count("*").over(in_slice)
-    within = F.when(needs_sorting, first_plus_last).otherwise(F.col("_size") + 1)
+    within = F.when(needs_sorting, first_plus_last).when(F.col("_all_tied"), F.col("_size") + 1)
     return placed.select(*rows.columns, (2 * F.col("_below") + within).alias("doubled_rank"), "population")
 
 
@@ -78,7 +80,7 @@ def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percentile
 
     One row per group and ``percentile``: ``population``; ``interpolated``, the percentile itself;
     ``floor_value``, the greatest value at or under it; and ``n_at_or_under``. Only the one or two slices that
-    hold the percentile are shuffled.
+    hold the percentile are shuffled. Their numbers are broadcast, so the groups must be calendar periods or the like.
     """
     sliced = with_slices(rows.select(*by, value), value)
     wanted = F.array(*[F.lit(Decimal(str(percentile))) for percentile in sorted(set(percentiles))])
@@ -92,7 +94,7 @@ def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percentile
         .select(*by, "_slice", F.col("percentile").cast("double"), "population", "_below", "_index", "_fraction")
     )
 
-    candidates = join_lookup(sliced, materialize(holders), [*by, "_slice"], nulls_match=True)
+    candidates = sliced.join(F.broadcast(holders), [*by, "_slice"])
     distinct = candidates.groupBy(*holders.columns, value).count()
     through = below + F.sum("count").over(Window.partitionBy(*by, "percentile", "_slice").orderBy(value))
     reached = F.col("_through") > index
@@ -120,17 +122,22 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str], tests: Map
 
     group = Window.partitionBy(*by)
     slice_totals = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in tests])
-    offsets = slice_totals.select(
+    # Each slice is led by a row without a value that carries the counts from outside it, which saves a join.
+    leaders = slice_totals.select(
         *by,
         "_slice",
-        *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_{name}_below") for name in tests],
+        *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(name) for name in tests],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in tests],
     )
-    in_slice = Window.partitionBy("_slice", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return join_lookup(sliced, materialize(offsets), [*by, "_slice"], nulls_match=True).select(
-        *distinct.columns,
-        *[(F.col(f"_{name}_below") + F.sum(name).over(in_slice)).alias(f"{name}_through") for name in tests],
-        *[f"{name}_total" for name in tests],
+    so_far = Window.partitionBy("_slice", *by).orderBy(F.asc_nulls_first(value)).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.unionByName(leaders, allowMissingColumns=True)
+        .select(
+            *distinct.columns,
+            *[F.sum(name).over(so_far).alias(f"{name}_through") for name in tests],
+            *[F.first(f"{name}_total").over(so_far).alias(f"{name}_total") for name in tests],
+        )
+        .where(F.col(value).isNotNull())
     )
 
 
