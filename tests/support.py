@@ -46,4 +46,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "an empty result proves nothing"
+    assert_rows(actual, rows)
+
+
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The data files under a folder. Spark names each file anew, so a rewritten one counts as another."""
+    return set(folder.rglob("part-*"))
