@@ -19,7 +19,6 @@ from fanpulse.sources.office_files import read_office_folder
 from fanpulse.streaming.feeds import FeedIngestStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
-from fanpulse.workspace import release_scratch
 
 SHOWN_ROWS = 40
 
@@ -218,8 +217,4 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
-    spark = build_session()
-    try:
-        return execute(spark, options)
-    finally:
-        release_scratch(spark)
+    return execute(build_session(), options)

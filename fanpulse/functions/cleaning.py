@@ -39,6 +39,12 @@ def millionths(value: Column | str) -> Column:
     return F.coalesce(rounded, F.lit(math.nan))
 
 
+def clamp(value: Column | str, lowest: float = 0.0, highest: float = 1.0) -> Column:
+    """The value kept within a range; null stays null."""
+    value = as_column(value)
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def truncate(value: Column) -> Column:
     """Drop the fraction, toward zero, without the overflow that a cast to an integer risks."""
     return value - value % 1

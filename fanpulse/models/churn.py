@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fanpulse.functions.cleaning import clamp
 from fanpulse.functions.engagement import is_labelled, usable_score
 from fanpulse.functions.ratios import ratio_or_zero
 from fanpulse.models.logistic import fit_logistic
@@ -71,22 +72,19 @@ def churn_probabilities(snapshots: DataFrame, fans: DataFrame) -> DataFrame:
 
     The logarithms let the model see a fall relative to where it began, since a quiet fan has few points to lose.
     """
-
-    def bounded(score: str) -> Column:
-        return F.least(F.greatest(score, F.lit(0.0)), F.lit(100.0))
-
+    in_range = snapshots.withColumn("engagement_score", clamp(usable_score(), 0.0, 100.0))
     features = {
         "level": F.col("level") / 10,
         "trend": F.coalesce("trend", F.lit(0.0)),
         "volatility": F.coalesce("volatility", F.lit(0.0)) / 10,
         "first": F.col("first_score") / 10,
         "last": F.col("last_score") / 10,
-        "log_last": F.log1p(bounded("last_score")),
-        "log_lowest": F.log1p(bounded("lowest_score")),
-        "log_highest": F.log1p(bounded("highest_score")),
+        "log_last": F.log1p("last_score"),
+        "log_lowest": F.log1p("lowest_score"),
+        "log_highest": F.log1p("highest_score"),
     }
     examples = materialize(
-        attach_fans(score_profiles(snapshots), fans, "is_planted_churn").select(
+        attach_fans(score_profiles(in_range), fans, "is_planted_churn").select(
             "fan_id",
             is_holdout().alias("is_holdout"),
             is_labelled().alias("is_planted_churn"),

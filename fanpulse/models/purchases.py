@@ -2,21 +2,16 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, SIGNALS, ScoringModel
-from fanpulse.functions.cleaning import finite
+from fanpulse.functions.cleaning import clamp, finite
 from fanpulse.models.churn import is_holdout
 from fanpulse.operators.scoring import in_weeks
 from fanpulse.workspace import materialize
 
 
-def _in_range(level: Column | str) -> Column:
-    """A signal level as a model input: kept within 0..1, so that one stray value can't swing the fit."""
-    return F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0))
-
-
 def purchase_histories(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL, horizon: int = 4) -> DataFrame:
     """Per fan and week with a purchase level: what was known by then, and ``actual_purchase`` over the next weeks.
 
@@ -44,14 +39,15 @@ def purchase_histories(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL,
 def forward_purchase_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL, horizon: int = 4) -> DataFrame:
     """Predict each fan-week's coming purchase level by least squares, trained on the fans outside the holdout.
 
-    The terms over ``weeks_seen`` let the fit trust a short history less than a long one.
+    The terms over ``weeks_seen`` let the fit trust a short history less than a long one. Levels enter the fit
+    clamped to 0..1, so that one stray value can't swing it.
     """
     features = {
-        "x_purchase": _in_range("purchase"),
-        "x_to_date": _in_range("purchase_to_date"),
-        **{f"x_trailing_{s}": _in_range(F.coalesce(f"trailing_{s}", "trailing_purchase")) for s in SIGNALS},
+        "x_purchase": clamp("purchase"),
+        "x_to_date": clamp("purchase_to_date"),
+        **{f"x_trailing_{s}": clamp(F.coalesce(f"trailing_{s}", "trailing_purchase")) for s in SIGNALS},
         "x_newness": 1 / F.col("weeks_seen"),
-        "x_new_to_date": _in_range("purchase_to_date") / F.col("weeks_seen"),
+        "x_new_to_date": clamp("purchase_to_date") / F.col("weeks_seen"),
     }
     examples = materialize(purchase_histories(signals, model, horizon)).withColumns(features)
     training = examples.where(~is_holdout() & F.col("actual_purchase").isNotNull())
@@ -61,7 +57,7 @@ def forward_purchase_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MO
     else:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
         regression = LinearRegression(labelCol="target", solver="normal", regParam=1e-6)
-        fit = regression.fit(vectors.withColumn("target", _in_range("actual_purchase")))
+        fit = regression.fit(vectors.withColumn("target", clamp("actual_purchase")))
         terms = (F.col(name) * float(weight) for name, weight in zip(features, fit.coefficients))
         prediction = sum(terms, F.lit(fit.intercept))
     return examples.select(

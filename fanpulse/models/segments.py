@@ -73,5 +73,5 @@ def behaviour_clusters(
     if points.isEmpty():
         return points.withColumn("cluster_no", F.lit(1))
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(points)
-    fit = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
+    fit = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(vectors)
     return points.withColumn("cluster_no", nearest_centre(axes, sorted(fit.clusterCenters(), key=sum)) + 1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, SIGNALS, ScoringModel
-from fanpulse.functions.engagement import blended_score, is_labelled, signal_percentile
+from fanpulse.functions.engagement import blended_score, is_labelled
 from fanpulse.operators.joins import attach_fans
 from fanpulse.operators.scoring import signal_ranks, trailing_means, weekly_totals
 from fanpulse.operators.significance import compare_cohorts
@@ -19,9 +19,11 @@ BINS_PER_POINT = 20
 Weighting = tuple[int, ...]
 
 
-def _under_each(ranks: DataFrame, weightings: Sequence[Weighting]) -> DataFrame:
+def _scores_under(ranks: DataFrame, weightings: Sequence[Weighting]) -> DataFrame:
+    """Every fan's ``score`` under each of the weightings."""
     choices = ", ".join(f"struct{weighting}" for weighting in weightings)
-    return ranks.select("*", F.expr(f"inline(array({choices}))").alias(*WEIGHTS))
+    score = blended_score({signal: F.col(weight) for signal, weight in zip(SIGNALS, WEIGHTS)})
+    return ranks.select("*", F.expr(f"inline(array({choices}))").alias(*WEIGHTS)).withColumn("score", score)
 
 
 def _contenders(ranks: DataFrame, weightings: Sequence[Weighting]) -> list[Weighting]:
@@ -30,11 +32,10 @@ def _contenders(ranks: DataFrame, weightings: Sequence[Weighting]) -> list[Weigh
     Only pairs within one bin are undecided, so the histogram bounds the AUC from both sides. A weighting is
     ruled out only if its upper bound is under another's lower bound.
     """
-    score = sum(signal_percentile(signal) * F.col(weight) for signal, weight in zip(SIGNALS, WEIGHTS)) / 100
     labelled, others = F.col("labelled"), F.col("others")
     bounds = (
-        _under_each(ranks, weightings)
-        .groupBy(*WEIGHTS, F.floor(score * BINS_PER_POINT).alias("bin"))
+        _scores_under(ranks, weightings)
+        .groupBy(*WEIGHTS, F.floor(F.col("score") * BINS_PER_POINT).alias("bin"))
         .agg(F.count_if("label").cast("double").alias("labelled"), F.count_if(~F.col("label")).alias("others"))
         .withColumn("labelled_through", F.sum(labelled).over(Window.partitionBy(*WEIGHTS).orderBy("bin")))
         .groupBy(*WEIGHTS)
@@ -62,9 +63,7 @@ def learn_signal_weights(
 
     grid = [weights for weights in product(range(0, 101, step_pct), repeat=len(SIGNALS)) if sum(weights) == 100]
     default = tuple(model.weights[signal] for signal in SIGNALS)
-    scored = _under_each(ranks, sorted({default, *_contenders(ranks, grid)})).withColumn(
-        "score", blended_score({signal: F.col(weight) for signal, weight in zip(SIGNALS, WEIGHTS)})
-    )
+    scored = _scores_under(ranks, sorted({default, *_contenders(ranks, grid)}))
     tested = compare_cohorts(scored, "score", F.col("label"), WEIGHTS).where(F.col("statistic").isNotNull())
 
     auc = 1 - F.col("statistic") / F.col("n_planted") / F.col("n_rest")

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from fanpulse.workspace import materialize
 
-ROWS_PER_SLICE = 500_000
+ROWS_PER_SLICE = 50_000
 MIN_CUTS = 64
-MAX_CUTS = 16_384
+MAX_CUTS = 4096
 PROBES_PER_CUT = 32
 
 
@@ -64,15 +64,14 @@ def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str)
     don't grow with the data, such as the weeks of a season.
     """
     sliced = with_slices(rows, value)
-    placed = sliced.join(F.broadcast(_slice_sizes(sliced, value, by)), [*by, "_slice"], "left")
-
-    # Rows of an all-tied slice share a rank that the counts already give, so they may go to any task.
-    needs_sorting = ~F.col("_all_tied")
-    scatter = F.when(needs_sorting, None).otherwise(F.col(member))
-    in_slice = Window.partitionBy("_below", *by, scatter).orderBy(value)
-    first_plus_last = F.rank().over(in_slice) + F.count("*").over(in_slice)
-    within = F.when(needs_sorting, first_plus_last).when(F.col("_all_tied"), F.col("_size") + 1)
-    return placed.select(*rows.columns, (2 * F.col("_below") + within).alias("doubled_rank"), "population")
+    # The counts alone give the rank in an all-tied slice. Its rows are ranked singly, so they may go to any task.
+    all_tied = F.col("_all_tied")
+    tie_allowance = F.when(all_tied, F.col("_size") - 1).when(~all_tied, 0)
+    sizes = _slice_sizes(sliced, value, by).withColumn("_offset", 2 * F.col("_below") + tie_allowance)
+    in_slice = Window.partitionBy("_offset", *by, F.when(~all_tied, None).otherwise(F.col(member))).orderBy(value)
+    first_plus_last = F.col("_offset") + F.rank().over(in_slice) + F.count("*").over(in_slice)
+    placed = sliced.join(F.broadcast(sizes), [*by, "_slice"], "left")
+    return placed.select(*rows.columns, first_plus_last.alias("doubled_rank"), "population")
 
 
 def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:

@@ -64,14 +64,17 @@ def window_contributions(totals: DataFrame, weeks: Collection[int], windows: Seq
     )
 
 
-def weighted_means(contributions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each fan and week's ``n_rows`` and ``<signal>_avg``. Only rows that exist weigh in: a gap is not a zero."""
+def mean_aggregates() -> list[Column]:
+    """Aggregates over weighted totals: ``n_rows`` and each ``<signal>_avg``. A gap weighs nothing; it is not a zero."""
     weight = F.col("weight")
     total_weight = F.sum(weight * F.col("n_rows")) * MILLION
-    return contributions.groupBy("fan_id", *by, "week").agg(
-        F.sum("n_rows").alias("n_rows"),
-        *[finite(F.sum(weight * F.col(f"{s}_total")) / total_weight).alias(f"{s}_avg") for s in SIGNALS],
-    )
+    means = [finite(F.sum(weight * F.col(f"{s}_total")) / total_weight).alias(f"{s}_avg") for s in SIGNALS]
+    return [F.sum("n_rows").alias("n_rows"), *means]
+
+
+def weighted_means(contributions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``window_contributions`` reduced to each fan and week's means."""
+    return contributions.groupBy("fan_id", *by, "week").agg(*mean_aggregates())
 
 
 def trailing_means(

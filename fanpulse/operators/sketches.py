@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, ScoringModel
-from fanpulse.functions.cleaning import finite
+from fanpulse.functions.cleaning import clamp, finite
 from fanpulse.functions.engagement import tier_of, usable_score
 from fanpulse.operators.joins import join_lookup
 from fanpulse.operators.scoring import in_weeks, trailing_means, weekly_totals
@@ -37,8 +37,8 @@ def approx_risk_thresholds(snapshots: DataFrame, rule: ChurnRule = DEFAULT_RULE,
 def approx_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL) -> DataFrame:
     """Engagement scores within half a point of the exact ones, without the two shuffles that ranking takes.
 
-    Each mean is placed among its week's sketched cuts by binary search. Searching for both ends of its tie puts
-    a widely shared value in the middle of the tie, as its exact rank would. Half a share (0.39 points) and the
+    Each mean is placed among its week's sketched cuts by binary search. A widely shared value spans several
+    cuts and is put in their middle, as its exact rank would be. Half a share (0.39 points) and the
     sketch's rank error (0.1 points) bound the error.
     """
     shares = 2**SHARE_BITS
@@ -49,22 +49,20 @@ def approx_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL) -> Da
         *[F.count(f"{signal}_avg").alias(f"{signal}_population") for signal in SIGNALS],
     )
 
-    searches = [(signal, end) for signal in SIGNALS for end in ("under", "through")]
     # One sketch row per week of the season.
-    placed = means.join(F.broadcast(sketches), "week").withColumns({f"{s}_{end}": F.lit(0) for s, end in searches})
+    placed = means.join(F.broadcast(sketches), "week").withColumns({f"{s}_passed": F.lit(0) for s in SIGNALS})
     for step in (2**bit for bit in reversed(range(SHARE_BITS))):
-        advanced = {}
-        for signal, end in searches:
-            passed, mean = F.col(f"{signal}_{end}"), F.col(f"{signal}_avg")
-            cut = F.col(f"{signal}_cuts")[passed + (step - 1)]
-            advanced[f"{signal}_{end}"] = passed + (cut < mean if end == "under" else cut <= mean).cast("int") * step
-        placed = placed.withColumns(advanced)
+        probe = "IF(get({s}_cuts, {s}_passed | {last}) <= {s}_avg, {s}_passed | {step}, {s}_passed)"
+        placed = placed.withColumns({f"{s}_passed": F.expr(probe.format(s=s, step=step, last=step - 1)) for s in SIGNALS})
 
     score = F.lit(0.0)
     for signal, weight in model.weights.items():
-        share = (F.col(f"{signal}_under") + F.col(f"{signal}_through") + 1) / (2 * shares)
-        score += (share + F.try_divide(F.lit(0.5), f"{signal}_population")) * weight
-    scores = placed.select("fan_id", "week", F.when(score > 100, 100.0).otherwise(score).alias("engagement_score"))
+        passed, cuts, mean = (F.col(f"{signal}_{part}") for part in ("passed", "cuts", "avg"))
+        on_a_cut = F.get(cuts, passed - 1) == mean
+        under = F.when(on_a_cut, F.array_position(cuts, mean) - 1).when(mean.isNotNull(), passed)
+        score += ((under + passed + 1) / (2 * shares) + F.try_divide(F.lit(0.5), f"{signal}_population")) * weight
+    scores = placed.select("fan_id", "week", score.alias("engagement_score"))
+    scores = scores.withColumn("engagement_score", clamp("engagement_score", 0.0, 100.0))
     return scores.withColumn("tier", tier_of("engagement_score", model))
 
 

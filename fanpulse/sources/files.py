@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,7 +35,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target).close()
 
 
-def remove(spark: SparkSession, own_path: str) -> None:
-    """Delete a scratch path that the calling code generated and wrote earlier in this run."""
-    file_system, target = _resolve(spark, own_path)
-    file_system.delete(target, True)
+def unique_name(label: str) -> str:
+    """``label`` with a random suffix, fit to name a folder or a namespace."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+class OwnFolder:
+    """A folder that this run makes under a new random name, and the only kind of thing that it ever deletes."""
+
+    SEAL = "_COMPLETE"
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{unique_name(label)}"
+        self._file_system, self._folder = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+
+    def seal(self) -> None:
+        """Mark the folder's content as whole, for a later run to see."""
+        self._file_system.create(self._folder.suffix(f"/{self.SEAL}")).close()
+
+    def discard(self) -> None:
+        # The seal goes first, so that a half-deleted folder never passes for a whole one.
+        self._file_system.delete(self._folder.suffix(f"/{self.SEAL}"), False)
+        self._file_system.delete(self._folder, True)
+
+    def discard_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._folder)

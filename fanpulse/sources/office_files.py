@@ -14,15 +14,17 @@ from pyspark.sql.types import DataType, StructType
 
 from fanpulse import schemas
 from fanpulse.sources import files
-from fanpulse.sources.inputs import empty_frame, spread_for_parsing
+from fanpulse.sources.inputs import empty_frame
 
-NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})? *\z"
 DIGITS = r"\A[0-9]+\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # How the exports spell a missing value.
 NULL_SPELLINGS = ("", "nan")
 
+LINES_PER_BLOCK = 1000
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -76,17 +78,18 @@ def parse_files(office_files: DataFrame, kind: FileKind) -> DataFrame:
     first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", "")
     places = F.array(*[F.array_position(header, name).cast("int") - 1 for name in names])
     layouts = (
-        spread_for_parsing(own_files, "folder")
-        .withColumn("header", F.split(first_line, ","))
+        own_files.withColumn("header", F.split(first_line, ","))
         .select("folder", "file_name", text, F.size(header).alias("width"), places.alias("places"))
         .withColumn("is_readable", F.coalesce(F.array_min("places") >= 0, F.lit(False)))
     )
 
     is_readable, line = F.col("is_readable"), F.col("line")
     pieces = F.when(is_readable, F.split(text, r"\r?\n")).otherwise(F.array(text))
+    # Lines are dealt out in blocks before the costly part, so one huge file doesn't hold up the job.
     lines = (
         layouts.select(*layouts.drop("file_text").columns, F.posexplode(pieces).alias("line_index", "line"))
         .where(~is_readable | ((F.col("line_index") > 0) & (line != "")))
+        .repartition("folder", "file_name", F.floor(F.col("line_index") / LINES_PER_BLOCK))
         .withColumn("fields", F.split(line, ","))
     )
 

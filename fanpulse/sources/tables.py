@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from fanpulse import schemas
 from fanpulse.sources import files
 from fanpulse.sources.inputs import empty_frame, restore_flags
-from fanpulse.workspace import unique_name
 
 
 class KeyViolation(ValueError):
@@ -52,10 +51,9 @@ class Table:
         """Raise ``KeyViolation`` unless every row has a complete key of its own."""
         key = self.spec.key
         is_faulty = F.greatest(F.col("count") > 1, *[F.col(name).isNull() for name in key])
-        faults = rows.groupBy(*key).count().where(is_faulty)
-        n_faults, example = faults.agg(F.count("*"), F.min(F.to_json(F.struct(*key)))).first()
-        if n_faults:
-            raise KeyViolation(f"{self.spec.name}: {n_faults} keys are repeated or null, such as {example}")
+        fault = rows.groupBy(*key).count().where(is_faulty).orderBy(*key).first()
+        if fault is not None:
+            raise KeyViolation(f"{self.spec.name}: a key is repeated or null, first {fault.asDict()}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be read from this table; see ``rewrite``."""
@@ -94,20 +92,23 @@ class Table:
         The new rows are staged in full before anything is overwritten. If the job stops after that,
         ``finish_rewrites`` completes the change, so a job that rewrites must call it before it reads.
         """
-        staged = f"{self.path}_staged/{unique_name('rewrite')}"
-        self._conform(rows).write.parquet(staged)
-        files.touch(self.spark, f"{staged}/_COMPLETE")
-        self.replace_partitions(self.spark.read.schema(self.spec.schema).parquet(staged))
-        files.remove(self.spark, f"{staged}/_COMPLETE")
-        files.remove(self.spark, staged)
+        staged = files.OwnFolder(self.spark, f"{self.path}_staged", "rewrite")
+        self._conform(rows).write.parquet(f"{staged.path}/rows")
+        staged.seal()
+        self._apply_staged(staged.path)
+        staged.discard()
 
     def finish_rewrites(self) -> None:
         """Complete a ``rewrite`` that an earlier run staged but may not have applied."""
         for staged in files.children(self.spark, f"{self.path}_staged"):
-            if files.exists(self.spark, f"{staged}/_COMPLETE") and not files.exists(self.spark, f"{staged}/_APPLIED"):
-                self.replace_partitions(self.spark.read.schema(self.spec.schema).parquet(staged))
+            content = files.children(self.spark, staged)
+            if f"{staged}/{files.OwnFolder.SEAL}" in content and f"{staged}/_APPLIED" not in content:
+                self._apply_staged(staged)
                 files.touch(self.spark, f"{staged}/_APPLIED")
 
+    def _apply_staged(self, staged: str) -> None:
+        self.replace_partitions(self.spark.read.schema(self.spec.schema).parquet(f"{staged}/rows"))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return restore_flags(rows).select(*[F.col(column.name).cast(column.dataType) for column in self.spec.schema])
 
@@ -115,8 +116,9 @@ class Table:
         rows = self._conform(rows)
         if not self.spec.partition_by:
             return rows.write
-        # Rebalancing splits a large week over many tasks and keeps a small one in a single file.
-        return rows.hint("rebalance", *self.spec.partition_by).write.partitionBy(*self.spec.partition_by)
+        # Ranges split a large week evenly over many tasks, and keep a small one in a single file.
+        order = dict.fromkeys([*self.spec.partition_by, *(self.spec.key or rows.columns)])
+        return rows.repartitionByRange(*order).write.partitionBy(*self.spec.partition_by)
 
     def _add(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)

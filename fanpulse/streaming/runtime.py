@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from fanpulse import schemas
 from fanpulse.sources import files
 from fanpulse.sources.tables import Table, TableSpec
+from fanpulse.workspace import scratch_scope
 
 
 class StreamJob:
@@ -35,7 +36,12 @@ class StreamJob:
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: ``every`` so often, such as "1 hour", or else until the input runs out."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                self.write_batch(batch, batch_id)
+
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(write_and_tidy)
         return writer.option("checkpointLocation", f"{self.table.path}_checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

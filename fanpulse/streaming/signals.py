@@ -1,19 +1,22 @@
 """Streams over raw signals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, ScoringModel
-from fanpulse.functions.cleaning import MILLION, finite, millionths
 from fanpulse.functions.periods import seconds_between, window_start
 from fanpulse.operators.joins import join_lookup
-from fanpulse.operators.scoring import in_weeks, weekly_totals
+from fanpulse.operators.scoring import in_weeks, mean_aggregates, weekly_totals
 from fanpulse.plans.season import affected_weeks, store_weeks
 from fanpulse.schemas import DOUBLE, INT, LONG, schema_of
 from fanpulse.sources.tables import SNAPSHOTS, TableSpec
 from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
 from fanpulse.workspace import materialize
 
+WEEK_TOTALS = schema_of(week=INT, n_rows=LONG, **{f"{signal}_total": DOUBLE for signal in SIGNALS})
+AVERAGES = schema_of(fan_id=LONG, last_week=INT, n_rows=LONG, **{f"{signal}_avg": DOUBLE for signal in SIGNALS})
+
 
 class SnapshotStream(StreamJob):
     """Keeps the snapshot table equal to a batch run over all signals so far.
@@ -29,11 +32,13 @@ class SnapshotStream(StreamJob):
     ):
         super().__init__(spark, output)
         self.model, self.rule = model, rule
-        totals = schema_of(fan_id=LONG, week=INT, n_rows=LONG, **{f"{signal}_total": DOUBLE for signal in SIGNALS})
-        self.ledger = WeeklyLedger(self.table, totals, "week", int)
+        self.ledger = WeeklyLedger(self.table, schema_of(WEEK_TOTALS, fan_id=LONG), "week", int)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(in_weeks(self.model.weeks)).drop("arrived_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landing = self.ledger.land(weekly_totals(batch.where(in_weeks(self.model.weeks))), batch_id)
+        landing = self.ledger.land(weekly_totals(batch), batch_id)
         if not landing.touched:
             return
         # A week is stored once its own signals or later ones have arrived.
@@ -53,57 +58,52 @@ class SnapshotStream(StreamJob):
 class SignalAverageStream(StreamJob):
     """Keeps one row per fan with the recency-weighted means as of that fan's own latest week.
 
-    The state is one fixed-width row per fan, of weekly totals that add up in any order. The output is split into
-    ``buckets`` by fan id, and a batch rewrites only the buckets of the fans that it changed.
+    Each row carries the weekly totals of its window, which is all the state that the next batch needs. The table
+    is split into ``buckets`` by fan id, a number that must stay the same for its life, and a batch rewrites only
+    the buckets of its own fans.
     """
 
     spec = TableSpec(
         "signal_averages",
-        schema_of(fan_id=LONG, last_week=INT, n_rows=LONG, **{f"{s}_avg": DOUBLE for s in SIGNALS}, bucket=INT),
+        schema_of(AVERAGES, window_totals=ArrayType(WEEK_TOTALS), batch_id=LONG, bucket=INT),
         key=("fan_id",),
         partition_by=("bucket",),
     )
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, model: ScoringModel = DEFAULT_MODEL, buckets: int = 8):
         super().__init__(spark, output)
-        self.model, self.buckets = model, buckets
+        self.model = model
+        self.bucket = F.pmod(F.xxhash64("fan_id"), F.lit(buckets)).alias("bucket")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        def by_week(figure: str) -> Column:
-            return F.array(*[F.expr(f"sum(IF(week = {week}, {figure}, 0))") for week in self.model.weeks]).alias(figure)
+        return stream.where(in_weeks(self.model.weeks)).drop("arrived_at")
 
-        def in_window(figure: str) -> Column:
-            start = window_start("last_week", self.model.window)
-            return F.slice(figure, start, F.col("last_week") - start + 1)
-
-        def weighted_sum(figure: str) -> Column:
-            weighted = F.transform(in_window(figure), lambda total, index: total * (index + 1))
-            return F.aggregate(weighted, F.lit(0.0), lambda so_far, term: so_far + term)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.finish_rewrites()
+        arrived = materialize(weekly_totals(batch))
+        buckets = [row.bucket for row in arrived.select(self.bucket).distinct().collect()]
+        stored = self.table.read().where(F.col("bucket").isin(buckets))
+        # A rewrite is all or nothing, so one row from this batch shows that it has been added already.
+        if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        totals = stored.select("fan_id", F.inline("window_totals")).unionByName(arrived)
+        self.table.rewrite(self._averages(totals).select("*", F.lit(batch_id).alias("batch_id"), self.bucket))
 
+    def _averages(self, totals: DataFrame) -> DataFrame:
+        figures = [name for name in WEEK_TOTALS.names if name != "week"]
         return (
-            stream.where(F.col("fan_id").isNotNull() & in_weeks(self.model.weeks))
-            .select("fan_id", "week", F.lit(1).alias("n"), *[millionths(f"{s}_signal").alias(s) for s in SIGNALS])
-            .groupBy("fan_id")
-            .agg(F.max("week").alias("last_week"), *[by_week(figure) for figure in ("n", *SIGNALS)])
-            .select(
-                "fan_id",
-                "last_week",
-                F.aggregate(in_window("n"), F.lit(0).cast("long"), lambda so_far, n: so_far + n).alias("n_rows"),
-                *[finite(weighted_sum(s) / (weighted_sum("n") * MILLION)).alias(f"{s}_avg") for s in SIGNALS],
-                F.pmod(F.xxhash64("fan_id"), F.lit(self.buckets)).cast("int").alias("bucket"),
-            )
+            totals.repartition("fan_id")
+            .groupBy("fan_id", "week")
+            .agg(*[F.sum(name).alias(name) for name in figures])
+            .withColumn("last_week", F.max("week").over(Window.partitionBy("fan_id")))
+            .withColumn("weight", F.col("week") - window_start("last_week", self.model.window) + 1)
+            .where(F.col("weight") > 0)
+            .groupBy("fan_id", "last_week")
+            .agg(*mean_aggregates(), F.collect_list(F.struct(*WEEK_TOTALS.names)).alias("window_totals"))
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.finish_rewrites()
-        changed = materialize(batch)
-        buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
-        unchanged = self.table.read().where(F.col("bucket").isin(buckets)).join(changed, "fan_id", "left_anti")
-        self.table.rewrite(unchanged.unionByName(changed))
-
     def result(self) -> DataFrame:
-        return super().result().drop("bucket")
+        return super().result().select(*AVERAGES.names)
 
 
 class CompletenessStream(StreamJob):

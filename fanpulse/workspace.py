@@ -2,18 +2,20 @@
 
 import tempfile
 import threading
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fanpulse.sources import files
+from fanpulse.sources.files import OwnFolder, unique_name
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[OwnFolder | None] = ContextVar("step_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -21,31 +23,36 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, inside this run's own folder under ``spark.checkpoint.dir``."""
+def _run_folder(spark: SparkSession) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _run_folders:
-            _run_folders[application] = f"{_shared_folder(spark)}/fanpulse-{uuid.uuid4().hex}"
-        return f"{_run_folders[application]}/{unique_name(label)}"
-
+            _run_folders[application] = OwnFolder(spark, _shared_folder(spark), "fanpulse")
+            _run_folders[application].discard_on_exit()
+        return _run_folders[application]
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. Frames that were built on it can no longer be read."""
-    with _lock:
-        own_folder = _run_folders.pop(spark.sparkContext.applicationId, None)
-    if own_folder is not None:
-        files.remove(spark, own_folder)
 
-
-def unique_name(label: str) -> str:
-    """``label`` with a random suffix, fit to name a folder or a namespace."""
-    return f"{label}_{uuid.uuid4().hex[:16]}"
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in this run's own folder under ``spark.checkpoint.dir``, which lasts until the run ends."""
+    parent = _step_folder.get() or _run_folder(spark)
+    return f"{parent.path}/{unique_name(label)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. No frame built on them may outlive it."""
+    folder = OwnFolder(spark, _run_folder(spark).path, "step")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

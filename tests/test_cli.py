@@ -3,7 +3,7 @@ import pytest
 from fanpulse import cli
 from fanpulse.config import ChurnRule, ScoringModel
 from fanpulse.queries import reports_sql
-from fanpulse.workspace import unique_name
+from fanpulse.sources.files import unique_name
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, fetch
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fanpulse import schemas, workspace
 from fanpulse.plans.mart import Mart, export_season, publish
 from fanpulse.sources.exports import read_csv
+from fanpulse.sources.files import unique_name
 from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable, KeyViolation, Table
 from tests.support import assert_rows, data_files
 
@@ -22,7 +23,7 @@ def snapshots(frame):
 
 @pytest.fixture
 def mart(spark, tmp_path):
-    return Mart(spark, str(tmp_path / "the club's mart"), workspace.unique_name("test"))
+    return Mart(spark, str(tmp_path / "the club's mart"), unique_name("test"))
 
 
 def test_rows_are_appended_by_name_and_a_broken_key_adds_nothing(spark, mart, snapshots):
@@ -100,14 +101,14 @@ def test_csv_exports_lose_nothing_and_replace_earlier_ones(spark, frame, snapsho
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_released(spark):
+def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    (shared / "someone_elses").mkdir()
-    staged = [Path(name.removeprefix("file:")) for name in workspace.materialize(spark.range(3)).inputFiles()]
-    assert staged and all(shared in file.parents for file in staged)
-    workspace.release_scratch(spark)
+    outer = workspace.materialize(spark.range(2))
+    with workspace.scratch_scope(spark):
+        staged = [Path(name.removeprefix("file:")) for name in workspace.materialize(spark.range(3)).inputFiles()]
+        assert staged and all(shared in file.parents and file.exists() for file in staged)
     assert not any(file.exists() for file in staged)
-    assert (shared / "someone_elses").exists()
+    assert outer.count() == 2
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
