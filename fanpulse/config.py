@@ -60,7 +60,7 @@ class ChurnRule:
 class ValueModel:
     """Lifetime value is a plan's annual value times a tier's remaining years, discounted while at risk.
 
-    The defaults are round placeholders, to be replaced with real prices and renewal rates.
+    The defaults are placeholders, to be replaced with real prices and renewal rates.
     """
 
     annual_value: Mapping[str, float] = field(

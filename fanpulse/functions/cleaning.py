@@ -12,6 +12,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The value as a column of its own, which the optimizer can't copy into every later filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def as_flag(value: Column | str) -> Column:
     """True for ``true`` or any non-zero number; null is false."""
     return F.coalesce(as_column(value).cast("boolean"), F.lit(False))

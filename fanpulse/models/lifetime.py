@@ -54,11 +54,12 @@ def lapse_observations(
     )
     # The list holds each week of the season at most once.
     active_weeks = F.collect_list(F.when(F.col("level") > retention.activity_floor, F.col("week")))
-    complete_runs = F.sequence(F.min("week") + retention.quiet_weeks - 1, F.lit(model.season_weeks + retention.quiet_weeks))
-    lapse_weeks = F.filter(
-        complete_runs, lambda end: ~F.arrays_overlap(active_weeks, F.sequence(end - retention.quiet_weeks + 1, end))
+    quiet = retention.quiet_weeks
+    run_ends = F.sequence(F.min("week") + quiet - 1, F.lit(model.season_weeks + quiet))
+    lapse_weeks = F.filter(run_ends, lambda end: ~F.arrays_overlap(active_weeks, F.sequence(end - quiet + 1, end)))
+    lapses = materialize(
+        levels.groupBy("fan_id").agg(lapse_weeks.alias("lapse_weeks"), F.max("week").alias("last_seen"))
     )
-    lapses = materialize(levels.groupBy("fan_id").agg(lapse_weeks.alias("lapse_weeks"), F.max("week").alias("last_seen")))
 
     next_lapse = F.array_min(F.filter("lapse_weeks", lambda lapse: lapse >= F.col("week")))
     return (

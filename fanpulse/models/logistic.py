@@ -21,7 +21,8 @@ class LogisticModel:
     weights: Mapping[str, float]
 
     def log_odds(self) -> Column:
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        terms = [f"`{name}` * {weight!r}D" for name, weight in self.weights.items()]
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.log_odds()))
@@ -56,8 +57,8 @@ def fit_logistic(
     point[0] = math.log(n_true / (n_rows - n_true))
     for _ in range(MAX_PASSES):
         trial = point + step
-        model = as_model(trial)
-        loss, slope, curvature = rows.withColumns({"_z": model.log_odds(), "_p": model.probability()}).agg(*sums).first()
+        predicted = rows.withColumn("_z", as_model(trial).log_odds()).selectExpr("*", "1 / (1 + exp(-_z)) AS _p")
+        loss, slope, curvature = predicted.agg(*sums).first()
         loss += ridge @ trial**2 / 2
         if not loss <= best_loss * (1 + 1e-10):
             step /= 2

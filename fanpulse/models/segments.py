@@ -26,11 +26,11 @@ SHIFT_CENTRES = {
 def nearest_centre(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """The index of the centre nearest to a row's point; of equally near ones, the first."""
 
-    def squared_distance(centre: Sequence[float]) -> Column:
-        gaps = [F.col(axis) - float(coordinate) for axis, coordinate in zip(axes, centre)]
-        return sum(gap * gap for gap in gaps)
+    def squared_distance(centre: Sequence[float]) -> str:
+        gaps = [f"(`{axis}` - {float(coordinate)!r}D)" for axis, coordinate in zip(axes, centre)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    distances = F.array(*[squared_distance(centre) for centre in centres])
+    distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
@@ -41,12 +41,13 @@ def shift_segments(
     axes = ["first_score", "last_score"]
     points = materialize(score_profiles(snapshots).where(F.col("n_scores") >= 2).select("fan_id", *axes))
 
+    # The digest of a segment's members shows whether any fan has changed sides.
+    figures = [F.bit_xor(F.xxhash64("fan_id")).alias("members"), *[F.avg(axis).alias(axis) for axis in axes]]
     centres, previous_members = list(starts.values()), None
     for _ in range(max_passes):
         assigned = points.withColumn("segment", nearest_centre(axes, centres))
-        # One row per centre. The digest of its members shows whether any fan has changed sides.
-        digest = F.bit_xor(F.xxhash64("fan_id")).alias("members")
-        moves = assigned.groupBy("segment").agg(digest, *[F.avg(axis).alias(axis) for axis in axes]).collect()
+        # One row per centre.
+        moves = assigned.groupBy("segment").agg(*figures).collect()
         for move in moves:
             centres[move.segment] = (move.first_score, move.last_score)
         members = {move.segment: move.members for move in moves}
@@ -55,7 +56,8 @@ def shift_segments(
         previous_members = members
 
     described = zip(("segment_name", "centre_first", "centre_last"), (starts, *zip(*centres)))
-    return assigned.withColumns({name: F.lit(list(values))[F.col("segment")] for name, values in described}).drop("segment")
+    lookups = {name: F.lit(list(values))[F.col("segment")] for name, values in described}
+    return assigned.withColumns(lookups).drop("segment")
 
 
 def behaviour_clusters(

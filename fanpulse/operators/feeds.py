@@ -4,12 +4,12 @@ Competing responses are settled by aggregation, never by a window, so a subject
 reduced before it is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.cleaning import as_flag, truncate
+from fanpulse.functions.cleaning import as_column, as_flag, evaluated_once, truncate
 from fanpulse.functions.periods import compact_date, week_end
 from fanpulse.operators.joins import join_lookup
 from fanpulse.sources.payloads import (
@@ -58,39 +58,41 @@ def typed_records() -> Column:
     )
 
 
+def _sum(values: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The sum of an array of JSON values, or null if any is not a number."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + json_number(value), finish)
+
+
+def _mean(values: Column, finish: Callable[[Column], Column] = as_column) -> Column:
+    return _sum(values, lambda total: finish(F.try_divide(total, F.array_size(values))))
+
+
 def summarize_payloads(payloads: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """One row per payload with whether it ``succeeded`` and the ``metrics`` it yields, null if none.
 
     One faulty record fails its payload, because a mean or sum over the rest would pass for the real figure.
     The sources differ on having no records: demand succeeds and yields nothing, page views are 0, search fails.
     """
-    identity = ["payload_id", *LOAD_KEY, "fetched_at", "is_readable"]
-    record = F.col("record")
+    source, records, interests = F.col("source"), F.col("records"), F.col("interests")
+    demand = {"avg_event_score": _mean(records["score"]), "avg_event_popularity": _mean(records["popularity"])}
     figures = (
+        F.when(source == DEMAND, F.when(F.array_size(records) > 0, metric_entries(demand)))
+        .when(source == PAGEVIEWS, metric_entries({"pageview_count": _sum(records["views"])}))
+        .when(source == SEARCH, metric_entries({"search_interest_score": _mean(interests, truncate)}))
+    )
+    succeeded = F.col("is_readable") & ~as_flag(F.exists("figures", lambda figure: figure["value"].isNull()))
+    return (
         parse_payloads(payloads, sources)
-        .select(*identity, F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("interests", F.filter(records["interest"], is_given))
+        .withColumn("figures", evaluated_once(figures))
         .select(
-            *identity,
-            "position",
-            is_given(record["interest"]).alias("has_interest"),
-            *[json_number(record[name]).alias(name) for name in ("score", "popularity", "interest", "views")],
+            "payload_id",
+            *LOAD_KEY,
+            "fetched_at",
+            succeeded.alias("succeeded"),
+            F.when(succeeded, F.col("figures")).alias("metrics"),
         )
-        .groupBy(*identity)
-    )
-
-    source, n_records = F.col("source"), F.count("position")
-    succeeded = F.col("is_readable") & (
-        F.when(source == DEMAND, F.least(F.count("score"), F.count("popularity")) == n_records)
-        .when(source == PAGEVIEWS, F.count("views") == n_records)
-        .otherwise((F.count("interest") > 0) & (F.count("interest") == F.count_if("has_interest")))
-    )
-    demand = {"avg_event_score": F.avg("score"), "avg_event_popularity": F.avg("popularity")}
-    metrics = (
-        F.when(source == DEMAND, F.when(n_records > 0, metric_entries(demand)))
-        .when(source == PAGEVIEWS, metric_entries({"pageview_count": F.coalesce(F.sum("views"), F.lit(0.0))}))
-        .otherwise(metric_entries({"search_interest_score": truncate(F.avg("interest"))}))
     )
-    return figures.agg(succeeded.alias("succeeded"), F.when(succeeded, metrics).alias("metrics")).drop("is_readable")
 
 
 def metric_rows(summaries: DataFrame) -> DataFrame:

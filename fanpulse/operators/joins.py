@@ -12,6 +12,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 HOT_SHARE = 0.0005
 HOT_KEY_PROBES = 100_000
 SALTS = 1024
+EXACT_TYPES = ("boolean", "int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
 
 
 def attach_fans(snapshots: DataFrame, fans: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
@@ -44,8 +45,10 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         right = F.broadcast(right)
     else:
         hot = _hot_key_hashes(facts, keys)
-        # The content separates a key's rows, and the partition id separates even exact copies.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(SALTS)).cast("int")
+        # The content separates a key's rows, and the partition id separates even exact copies. A retried task
+        # must give each row the same salt, so doubles, which may have been summed in another order, stay out.
+        content = [name for name, kind in facts.dtypes if kind in EXACT_TYPES]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(SALTS)).cast("int")
         facts = facts.withColumn("_salt", F.when(F.xxhash64(*keys).isin(hot), salt).otherwise(0))
         right_hash = F.xxhash64(*[F.col(f"_lookup_{key}").try_cast(facts.schema[key].dataType) for key in keys])
         last_salt = F.when(right_hash.isin(hot), SALTS - 1).otherwise(0)

@@ -18,8 +18,9 @@ METRIC_NAMES = ("avg_event_score", "avg_event_popularity", "search_interest_scor
 def log_gaps(log: DataFrame) -> DataFrame:
     """Every run of weeks that is missing between two loaded weeks of one subject and source."""
     loaded = log.select("subject_id", "source", iso_week_start("week_start_date").alias("monday")).dropna().distinct()
+    feed = Window.partitionBy("subject_id", "source").orderBy("monday")
     return (
-        loaded.withColumn("next_monday", F.lead("monday").over(Window.partitionBy("subject_id", "source").orderBy("monday")))
+        loaded.withColumn("next_monday", F.lead("monday").over(feed))
         .select(
             "subject_id",
             "source",

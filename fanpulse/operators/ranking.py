@@ -128,7 +128,8 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str], tests: Map
         *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(name) for name in tests],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in tests],
     )
-    so_far = Window.partitionBy("_slice", *by).orderBy(F.asc_nulls_first(value)).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("_slice", *by).orderBy(F.asc_nulls_first(value))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.unionByName(leaders, allowMissingColumns=True)
         .select(

@@ -175,8 +175,8 @@ def bootstrap_season_intervals(
 
     sharded = profiles.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards))))
     redrawn = sharded.groupBy("shard").applyInPandas(redraw, "hits long, flagged long, positive long")
-    bounds = _pooled_rates(redrawn).groupBy("metric_name")
-    bounds = bounds.agg(F.percentile("rate", 0.025).alias("lower_bound"), F.percentile("rate", 0.975).alias("upper_bound"))
+    tails = [F.percentile("rate", 0.025).alias("lower_bound"), F.percentile("rate", 0.975).alias("upper_bound")]
+    bounds = _pooled_rates(redrawn).groupBy("metric_name").agg(*tails)
     observed = profiles.agg(*[F.sum(F.col(name) * F.col("n_fans")).alias(name) for name in figures])
     estimates = _pooled_rates(observed).withColumnRenamed("rate", "point_estimate")
     return estimates.join(bounds, "metric_name", "left").fillna(0.0)

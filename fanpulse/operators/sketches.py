@@ -52,8 +52,11 @@ def approx_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL) -> Da
     # One sketch row per week of the season.
     placed = means.join(F.broadcast(sketches), "week").withColumns({f"{s}_passed": F.lit(0) for s in SIGNALS})
     for step in (2**bit for bit in reversed(range(SHARE_BITS))):
-        probe = "IF(get({s}_cuts, {s}_passed | {last}) <= {s}_avg, {s}_passed | {step}, {s}_passed)"
-        placed = placed.withColumns({f"{s}_passed": F.expr(probe.format(s=s, step=step, last=step - 1)) for s in SIGNALS})
+        probes = {
+            f"{s}_passed": f"IF(get({s}_cuts, {s}_passed | {step - 1}) <= {s}_avg, {s}_passed | {step}, {s}_passed)"
+            for s in SIGNALS
+        }
+        placed = placed.withColumns({name: F.expr(probe) for name, probe in probes.items()})
 
     score = F.lit(0.0)
     for signal, weight in model.weights.items():

@@ -41,8 +41,9 @@ class Mart:
         self.spark = spark
         self.namespace = namespace
         self.export_folder = f"{output}/csv"
-        self.fans = CatalogTable(spark, f"{output}/tables", FANS, namespace)
-        self.snapshots = CatalogTable(spark, f"{output}/tables", VALUED_SNAPSHOTS if with_value else SNAPSHOTS, namespace)
+        tables = f"{output}/tables"
+        self.fans = CatalogTable(spark, tables, FANS, namespace)
+        self.snapshots = CatalogTable(spark, tables, VALUED_SNAPSHOTS if with_value else SNAPSHOTS, namespace)
 
     def create_tables(self) -> None:
         """Create the namespace and both tables where they are absent; existing rows stay."""

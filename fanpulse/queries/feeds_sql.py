@@ -76,7 +76,8 @@ SEARCH_INTEREST_ROLLUP = _rollup("search_interest")
 PAGEVIEW_ROLLUP = _rollup("pageviews")
 
 LOADED_SOURCES = f"""
-SELECT DISTINCT {_KEY} FROM metric_log WHERE subject_id IS NOT NULL AND week_start_date IS NOT NULL AND source IS NOT NULL
+SELECT DISTINCT {_KEY} FROM metric_log
+WHERE subject_id IS NOT NULL AND week_start_date IS NOT NULL AND source IS NOT NULL
 """
 
 

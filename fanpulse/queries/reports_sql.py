@@ -75,7 +75,8 @@ WITH bounded AS (
         FROM {STORED} WHERE week = {LAST_WEEK} AND score IS NOT NULL
     )
 )
-SELECT bin_no::INT AS bin_no, lo + (bin_no - 1) * (hi - lo) / 20 AS bin_lower, lo + bin_no * (hi - lo) / 20 AS bin_upper,
+SELECT bin_no::INT AS bin_no, lo + (bin_no - 1) * (hi - lo) / 20 AS bin_lower,
+       lo + bin_no * (hi - lo) / 20 AS bin_upper,
        count(*) FILTER (least(floor(20 * (score - lo) / (hi - lo)) + 1, 20) = bin_no) AS n_fans
 FROM (SELECT *, unnest(range(1, 21)) AS bin_no FROM bounded) GROUP BY bin_no, lo, hi
 """

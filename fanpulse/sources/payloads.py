@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.cleaning import as_flag
+from fanpulse.functions.cleaning import as_flag, evaluated_once
 from fanpulse.sources.inputs import spread_for_parsing
 
 DEMAND = "event_demand"
@@ -26,7 +26,7 @@ def parse_payloads(payloads: DataFrame, sources: tuple[str, ...] = SOURCES) -> D
     """The payloads of ``sources``, with their ``records`` and ``is_readable``.
 
     A payload is readable if its request succeeded, its text is exactly one JSON object, and the source's array
-    is an array, null or missing. ``records`` is null unless there is such an array.
+    is an array, null or missing. ``records`` is empty unless there is such an array.
     """
     # The parser stops at the end of the first value. In an envelope, anything that trails it is an error too.
     envelope = F.concat(F.lit('{"responses":['), "payload", F.lit('],"closed":true}'))
@@ -43,11 +43,11 @@ def parse_payloads(payloads: DataFrame, sources: tuple[str, ...] = SOURCES) -> D
     is_absent = F.col("array").isNull() | F.is_variant_null("array")
     return (
         spread_for_parsing(payloads.where(F.col("source").isin(*sources)), "payload_id")
-        .withColumn("parsed", parsed)
+        .withColumn("parsed", evaluated_once(parsed))
         .withColumns({"is_object": is_object, "array": F.when(is_object, array)})
         .withColumn("records", F.try_variant_get("array", "$", RECORDS_SCHEMA))
         .withColumn("is_readable", F.col("is_object") & (is_absent | F.col("records").isNotNull()))
-        .select(*payloads.columns, "is_readable", "records")
+        .select(*payloads.columns, "is_readable", F.coalesce("records", F.array()).alias("records"))
     )
 
 

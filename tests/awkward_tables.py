@@ -45,7 +45,8 @@ _HEADER = "fan_id,week,engagement_score,tier,at_risk"
 # Deliberately damaged exports.
 FILES = [
     ("week_17.csv", f"{_HEADER}\n 900000 ,17.0, 1e1 , x ,TRUE\n900000,17,9.,nan,1\n1,17.5,2,a,0\n2,17,inf,a,0\n,,,,\n"),
-    ("week_.csv", f"{_HEADER}\r\n\r\n9007199254740993,17,.5,\"q\",nan\r\n3,99999999999,1,a,0\r\n4,17,1,a,yes\r\n,17,1,,1"),
+    ("week_.csv", f"{_HEADER}\r\n\r\n9007199254740993,17,.5,\"q\",nan\r\n3,99999999999,1,a,0"),
+    ("week_16.csv", f"{_HEADER}\r\n4,17,1,a,yes\r\n,17,1,,1"),
     ("Week_17.csv", f"{_HEADER}\n1,30,1,a,1"),
     ("week_17.csv", f"{_HEADER.upper()}\n1,30,1,a,1"),
     ("week_17.csv", _HEADER),

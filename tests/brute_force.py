@@ -37,7 +37,8 @@ def percentiles_of_week(signals, week, window):
             if all(values[place] is not None and math.isfinite(values[place]) for _, values in rows)
         }
         result[signal] = {
-            fan: 100 * mid_rank(means[fan], means.values()) / len(means) if fan in means else None for fan in rows_by_fan
+            fan: 100 * mid_rank(means[fan], means.values()) / len(means) if fan in means else None
+            for fan in rows_by_fan
         }
     return result
 

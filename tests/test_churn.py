@@ -14,7 +14,8 @@ def path(fan, scores, weeks=None):
 @pytest.fixture
 def flagged(frame):
     def run(rows, rule):
-        return {(row.fan_id, row.week) for row in churn.flag_history(frame(SCORES, rows), rule).collect() if row.at_risk}
+        flags = churn.flag_history(frame(SCORES, rows), rule)
+        return {(row.fan_id, row.week) for row in flags.collect() if row.at_risk}
 
     return run
 
@@ -47,7 +48,8 @@ def test_thresholds_interpolate_and_a_week_without_scores_has_none(frame):
 
 def test_a_plateau_restarts_the_streak(frame):
     streaks = churn.with_streaks(frame(SCORES, path(1, [80.0, 60.0, 60.0, 20.0])))
-    assert_rows(streaks.select("week", "streak_weeks", "points_lost"), [(1, 0, 0.0), (2, 1, 20.0), (3, 0, 0.0), (4, 1, 40.0)])
+    expected = [(1, 0, 0.0), (2, 1, 20.0), (3, 0, 0.0), (4, 1, 40.0)]
+    assert_rows(streaks.select("week", "streak_weeks", "points_lost"), expected)
 
 
 def test_a_sustained_flag_outlasts_the_fall_but_not_a_gap(frame):

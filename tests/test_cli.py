@@ -18,7 +18,8 @@ def command(spark, small_dir):
 
 def test_a_season_runs_with_the_parameters_given_and_can_be_continued(spark, command, small_dir, tmp_path):
     namespace = unique_name("test")
-    options = ["--output", tmp_path, "--namespace", namespace, "--window", 2, "--decline-weeks", 1, "--risk-percentile", 40]
+    options = ["--output", tmp_path, "--namespace", namespace]
+    options += ["--window", 2, "--decline-weeks", 1, "--risk-percentile", 40]
     assert command("run-season", "--season-weeks", 2, *options) == 0
     assert command("advance-week", *options) == 0
     signals = fetch("SELECT * EXCLUDE (arrived_at) FROM fan_signals", small_dir)

@@ -128,7 +128,8 @@ def test_bootstrap_bounds_agree_with_redrawing_single_fans(spark, medium_dir):
 
 
 def test_weeks_until_dormant_equal_the_sum_over_a_long_walk(spark, awkward_dir):
-    pairs = f"SELECT a.plan_tier, a.tier, b.tier FROM {KNOWN} a JOIN {KNOWN} b ON a.fan_id = b.fan_id AND a.week + 1 = b.week"
+    pairs = f"""SELECT a.plan_tier, a.tier, b.tier
+                FROM {KNOWN} a JOIN {KNOWN} b ON a.fan_id = b.fan_id AND a.week + 1 = b.week"""
     plans = defaultdict(lambda: np.zeros((4, 4)))
     for plan, origin, target in fetch(pairs, awkward_dir):
         if origin in TIERS and target in TIERS:

@@ -55,7 +55,7 @@ def test_batches_go_in_whole_or_not_at_all_and_only_once(spark, fans, batches, t
 
 
 def test_the_newest_row_wins_and_merging_again_changes_no_attribute(fans, batches, tmp_path):
-    sent = batches([(1, 1, "first", 9), (2, 1, None, 9), (3, 1, "sent earlier", 8), (3, 7, "new", 8), (3, None, "x", 8)])
+    sent = batches([(1, 1, "first", 9), (2, 1, None, 9), (3, 1, "older", 8), (3, 7, "new", 8), (3, None, "x", 8)])
     attributes = [(1, 1, None, 0.1, False, None), (2, 5, "club", 0.5, False, None), (7, 1, "new", 0.1, False, None)]
     merged = fan_dimension.upsert_fans(fans, sent, str(tmp_path))
     assert_rows(merged, [(*row, kind) for row, kind in zip(attributes, ("replaced", "kept", "inserted"))])

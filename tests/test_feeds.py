@@ -48,7 +48,8 @@ def test_each_source_has_its_own_figures_and_its_own_meaning_of_empty(payloads):
 
 
 def test_wide_figures_become_long_doubles_in_name_order(frame):
-    long = feeds.normalize_metrics(frame("source string, price double, count int", [("s", 142.5, 87)]), ["price", "count"])
+    wide = frame("source string, price double, count int", [("s", 142.5, 87)])
+    long = feeds.normalize_metrics(wide, ["price", "count"])
     assert [tuple(row) for row in long.collect()] == [("s", "count", 87.0), ("s", "price", 142.5)]
 
 
@@ -67,7 +68,8 @@ def test_a_failing_source_blocks_no_other_and_a_rerun_adds_nothing(spark, payloa
     def run():
         report = feed_loading.ingest_week(log, landed).collect()
         assert len(report) == 6 and {row.week_start_date for row in report} == {WEEK}
-        return {(row.subject_id, row.source, row.status, row.rows_appended) for row in report if row.status != "skipped"}
+        tried = [row for row in report if row.status != "skipped"]
+        return {(row.subject_id, row.source, row.status, row.rows_appended) for row in tried}
 
     still_open = {(1, "event_demand", "failed", 0), (2, "event_demand", "pulled", 0)}
     assert run() == still_open | {(1, "pageviews", "pulled", 1)}
@@ -98,7 +100,8 @@ def test_backfilling_never_rewrites_the_log(frame, payloads, tmp_path):
     files = data_files(tmp_path)
     log = feed_loading.backfill(MetricLog.continuing(frame(schemas.METRICS, older), str(tmp_path)), landed)
     assert data_files(tmp_path) == files
-    assert_rows(log, [*[(*row, False) for row in older], (1, WEEK, "search_interest", "search_interest_score", 42.0, True)])
+    added = (1, WEEK, "search_interest", "search_interest_score", 42.0, True)
+    assert_rows(log, [*[(*row, False) for row in older], added])
 
 
 def test_unreadable_payloads_are_set_aside_with_their_text(spark, payloads, tmp_path):

@@ -118,9 +118,11 @@ def test_the_learned_weights_are_the_best_on_the_grid(spark, medium_dir):
         return auc(-(fans[:, 1:] @ weights).round(11), fans[:, 0])
 
     best = max(auc_of(a / 10, d / 10, p / 10) for a, d, p in product(range(11), repeat=3) if a + d + p == 10)
-    ((n_fans, n_labelled, default_auc, *weights, learned_auc),) = estimates.learn_signal_weights(spark, medium_dir).collect()
+    (row,) = estimates.learn_signal_weights(spark, medium_dir).collect()
+    n_fans, n_labelled, default_auc, *weights, learned_auc = row
     assert (n_fans, n_labelled) == (len(fans), fans[:, 0].sum())
-    assert [default_auc, learned_auc, auc_of(*weights), sum(weights)] == pytest.approx([auc_of(0.4, 0.3, 0.3), best, best, 1])
+    assert default_auc == pytest.approx(auc_of(0.4, 0.3, 0.3))
+    assert [learned_auc, auc_of(*weights), sum(weights)] == pytest.approx([best, best, 1])
 
 
 def test_a_lapse_counts_only_once_enough_quiet_weeks_have_passed(frame):
@@ -134,7 +136,8 @@ def test_a_lapse_counts_only_once_enough_quiet_weeks_have_passed(frame):
 
 def test_retention_curves_allow_for_censoring_and_go_on_at_the_mean_hazard(frame):
     endings = [(1, True)] * 2 + [(1, False)] * 4 + [(2, True)] + [(2, False)] * 3
-    observations = frame("age int, lapsed boolean, tier string, at_risk boolean", [(*e, "Engaged", False) for e in endings])
+    rows = [("Engaged", False, *ending) for ending in endings]
+    observations = frame("tier string, at_risk boolean, age int, lapsed boolean", rows)
     retention = lifetime.RetentionModel(prior_exposure=0, horizon_years=1)
     curves = lifetime.retention_curves(observations, retention, ScoringModel(season_weeks=3))
     engaged = curves.where("curve_tier = 'Engaged' AND NOT at_risk").select("age", "survival")

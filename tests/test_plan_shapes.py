@@ -27,7 +27,8 @@ def shuffle_keys(plan):
 
 
 def test_one_weeks_means_read_only_its_window_and_sum_before_shuffling(spark, small_dir, plan_of):
-    plan = plan_of(scoring.trailing_means(scoring.weekly_totals(read_input(spark, small_dir, "fan_signals")), weeks=[10]))
+    totals = scoring.weekly_totals(read_input(spark, small_dir, "fan_signals"))
+    plan = plan_of(scoring.trailing_means(totals, weeks=[10]))
     assert "GreaterThanOrEqual(week,5), LessThanOrEqual(week,10)" in plan
     assert "arrived_at" not in plan
     assert shuffle_keys(plan) == ["fan_id, week", "fan_id"]

@@ -65,7 +65,8 @@ def test_list_positions_and_running_amounts_span_partitions(spark, setting):
     listed = ranking.with_list_positions(entries, [F.desc("worth"), F.asc("id")], amount=F.col("worth"))
     order = sorted(range(1000), key=lambda number: (-(number % 3), number))
     running = accumulate(float(number % 3) for number in order)
-    assert_rows(listed, [(n, float(n % 3), place + 1, total, 999.0) for place, (n, total) in enumerate(zip(order, running))])
+    expected = [(n, float(n % 3), place + 1, total, 999.0) for place, (n, total) in enumerate(zip(order, running))]
+    assert_rows(listed, expected)
 
 
 def test_no_slice_that_needs_sorting_is_large(spark):
@@ -79,7 +80,8 @@ def test_no_slice_that_needs_sorting_is_large(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, setting, how):
     number = F.col("id")
-    facts = spark.range(6000).select("id", F.when(number % 3 == 0, 7).when(number % 3 == 1, number.cast("int")).alias("key"))
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, number.cast("int"))
+    facts = spark.range(6000).select("id", key.alias("key"))
     lookup = spark.range(0, 3000).select(number.alias("key"), (number * 2).alias("twice"))
     expected = facts.join(lookup, "key", how).select("id", "key", "twice").collect()
 

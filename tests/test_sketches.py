@@ -44,7 +44,8 @@ def test_the_bound_holds_for_tiny_weeks_and_huge_ties(frame):
 
 
 def test_estimated_thresholds_are_near_and_their_counts_exact(spark, medium_dir):
-    weeks = dict(fetch(f"SELECT week, list(score ORDER BY score) FROM {STORED} WHERE score NOTNULL GROUP BY 1", medium_dir))
+    sql = f"SELECT week, list(score ORDER BY score) FROM {STORED} WHERE score NOTNULL GROUP BY week"
+    weeks = dict(fetch(sql, medium_dir))
     rows = estimates.approx_risk_threshold(spark, medium_dir).collect()
     assert len(rows) == len(weeks)
     for week, n_scored, threshold, n_low in rows:
@@ -61,13 +62,15 @@ def test_estimated_quartiles_are_near(spark, awkward_dir):
     rows = estimates.approx_signal_quantiles(spark, awkward_dir).collect()
     assert {row[:3]: row.n_values for row in rows} == {group: len(values) for group, values in groups.items()}
     for row in rows:
-        assert all(is_near_quantile(row[f"p{percent}"], groups[row[:3]], percent / 100, 0.005) for percent in (25, 50, 75))
+        for percent in (25, 50, 75):
+            assert is_near_quantile(row[f"p{percent}"], groups[row[:3]], percent / 100, 0.005)
 
 
 def test_estimated_numbers_of_active_fans_are_near(spark, medium_dir):
+    signals = fetch("FROM fan_signals WHERE fan_id NOTNULL AND week BETWEEN 1 AND 18", medium_dir)
     active = [
         (fan, week)
-        for fan, week, *values, _ in fetch("FROM fan_signals WHERE fan_id NOTNULL AND week BETWEEN 1 AND 18", medium_dir)
+        for fan, week, *values, _ in signals
         if any(value is not None and 0 < value < math.inf for value in values)
     ]
     rows = estimates.approx_active_fans(spark, medium_dir).collect()

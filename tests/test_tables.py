@@ -47,7 +47,7 @@ def test_publishing_again_replaces_the_tables_behind_the_views(frame, mart, snap
         publish(mart, fans.union(fans), snapshots(WEEK_1))
 
     assert sorted(row.n_rows for row in inventory.collect()) == [2, 2, 4, 4, 4]
-    assert [tuple(row) for row in mart.view("v_at_risk_current").collect()] == [(2, 10.0, "Dormant"), (1, 20.0, "Dormant")]
+    assert mart.view("v_at_risk_current").collect() == [(2, 10.0, "Dormant"), (1, 20.0, "Dormant")]
     assert_rows(mart.view("v_engagement_trend").where("fan_id = 1"), [(1, 1, 55.0, None), (1, 2, 20.0, -35.0)])
     assert_rows(mart.view("v_tier_by_plan").where("week = 1"), [(1, "standard", 55.0, 1), (1, "premium", 80.0, 1)])
 
@@ -86,7 +86,8 @@ def test_a_rewrite_that_stops_halfway_is_finished_by_the_next_run(spark, snapsho
 
 
 def test_csv_exports_lose_nothing_and_replace_earlier_ones(spark, frame, snapshots, tmp_path):
-    texts = ["nan", " a ", 'say "hi", then', "back\\slash\\", "é😀", "a\nb", "a\r\nb", "a\rb", '"', '""', "#", "null", "\t"]
+    texts = ["nan", " a ", 'say "hi", then', "back\\slash\\", "é😀"]
+    texts += ["a\nb", "a\r\nb", "a\rb", '"', '""', "#", "null", "\t"]
     scores = [0.1 + 0.2, 1e-300, float("inf"), float("-inf"), None]
     rows = [(2**62 + n, 1 + n % 2, scores[n % 5], text, n % 2 == 0) for n, text in enumerate(texts)]
     fans = frame(schemas.FANS, FAN_ROWS)
