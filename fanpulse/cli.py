@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, ChurnRule, ScoringModel
+from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, DEFAULT_VALUES, ChurnRule, ScoringModel
 from fanpulse.operators.reports import tier_counts
 from fanpulse.plans import fan_dimension, feed_loading, reviews, season
 from fanpulse.plans.mart import Mart, export_season, publish
@@ -40,8 +40,8 @@ class Run:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.options.source, name)
 
-    def mart(self, with_value: bool = False) -> Mart:
-        return Mart(self.spark, self.options.output, self.options.namespace, with_value)
+    def mart(self) -> Mart:
+        return Mart(self.spark, self.options.output, self.options.namespace, self.options.values)
 
     def metric_log(self) -> MetricLog:
         return MetricLog.continuing(read_older_log(self.spark, self.options.source), self.options.output)
@@ -70,8 +70,7 @@ STREAMS = {
 
 def run_season(run: Run) -> DataFrame:
     """Score a whole season into tables, views and CSV files."""
-    mart = run.mart(run.options.with_value)
-    snapshots = season.run_season(mart, run.input("fan_signals"), run.input("fans"), run.model(), run.rule())
+    snapshots = season.run_season(run.mart(), run.input("fan_signals"), run.input("fans"), run.model(), run.rule())
     return tier_counts(snapshots).orderBy("week")
 
 
@@ -87,7 +86,7 @@ def advance_week(run: Run) -> DataFrame:
 def restate_season(run: Run) -> DataFrame:
     """Correct the snapshot table for signals that arrived after the season closed."""
     signals, calendar = run.input("fan_signals"), run.input("season_weeks")
-    return season.restate_late_signals(run.mart().snapshots, signals, calendar, run.model(), run.rule())
+    return season.restate_late_signals(run.mart(), signals, calendar, run.model(), run.rule())
 
 
 def publish_mart(run: Run) -> DataFrame:
@@ -176,6 +175,10 @@ def build_parser() -> argparse.ArgumentParser:
     scores.add_argument("--window", type=int, default=DEFAULT_MODEL.window, help="weeks of signals behind a score")
     scores.add_argument("--decline-weeks", type=int, default=DEFAULT_RULE.decline_weeks, help="drops in a streak")
     scores.add_argument("--risk-percentile", type=float, default=DEFAULT_RULE.risk_percentile, help="low-score gate")
+    prices = argparse.ArgumentParser(add_help=False)
+    prices.add_argument(
+        "--with-value", dest="values", action="store_const", const=DEFAULT_VALUES, help="keep lifetime values too"
+    )
 
     parser = argparse.ArgumentParser(prog="fanpulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -186,12 +189,12 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    command(run_season, catalog, scores).add_argument("--with-value", action="store_true", help="add lifetime value")
-    weekly = command(advance_week, catalog, scores)
+    command(run_season, catalog, scores, prices)
+    weekly = command(advance_week, catalog, scores, prices)
     weekly.add_argument("--week", type=int, help="week to score; by default the one after the table's last")
     weekly.add_argument("--seed", action="store_true", help="start the table from the source's stored snapshots")
-    command(restate_season, catalog, scores)
-    command(publish_mart, catalog)
+    command(restate_season, catalog, scores, prices)
+    command(publish_mart, catalog).set_defaults(values=None)
     command(screen_signals, writes, scores)
     for action in (export_csv, append_fans, upsert_fans, backfill_metrics, engagement_report, churn_review):
         command(action, writes)

@@ -1,6 +1,6 @@
 """Estimates with a stated error, for populations on which the exact figures cost too much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, ScoringModel
@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 SHARE_BITS = 7
 
 
-def approx_risk_thresholds(snapshots: DataFrame, rule: ChurnRule = DEFAULT_RULE, accuracy: int = 5000) -> DataFrame:
+def approx_risk_thresholds(snapshots: DataFrame, rule: ChurnRule = DEFAULT_RULE, accuracy: int = 2000) -> DataFrame:
     """Each week's low-score threshold, off by at most ``1 / accuracy`` in rank, and the exact count under it."""
     scores = snapshots.select("week", usable_score().alias("score")).dropna(subset="score")
     thresholds = scores.groupBy("week").agg(
@@ -34,6 +34,11 @@ def approx_risk_thresholds(snapshots: DataFrame, rule: ChurnRule = DEFAULT_RULE,
     )
 
 
+def _first_places(values: Column) -> Column:
+    """For each element of an array, the index at which its value first occurs."""
+    return F.transform(values, lambda value: F.array_position(values, value) - 1)
+
+
 def approx_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL) -> DataFrame:
     """Engagement scores within half a point of the exact ones, without the two shuffles that ranking takes.
 
@@ -48,6 +53,7 @@ def approx_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL) -> Da
         *[F.percentile_approx(f"{signal}_avg", fractions, 1000).alias(f"{signal}_cuts") for signal in SIGNALS],
         *[F.count(f"{signal}_avg").alias(f"{signal}_population") for signal in SIGNALS],
     )
+    sketches = sketches.withColumns({f"{s}_tie_starts": _first_places(F.col(f"{s}_cuts")) for s in SIGNALS})
 
     # One sketch row per week of the season.
     placed = means.join(F.broadcast(sketches), "week").withColumns({f"{s}_passed": F.lit(0) for s in SIGNALS})
@@ -62,7 +68,7 @@ def approx_scores(signals: DataFrame, model: ScoringModel = DEFAULT_MODEL) -> Da
     for signal, weight in model.weights.items():
         passed, cuts, mean = (F.col(f"{signal}_{part}") for part in ("passed", "cuts", "avg"))
         on_a_cut = F.get(cuts, passed - 1) == mean
-        under = F.when(on_a_cut, F.array_position(cuts, mean) - 1).when(mean.isNotNull(), passed)
+        under = F.when(on_a_cut, F.get(f"{signal}_tie_starts", passed - 1)).when(mean.isNotNull(), passed)
         score += ((under + passed + 1) / (2 * shares) + F.try_divide(F.lit(0.5), f"{signal}_population")) * weight
     scores = placed.select("fan_id", "week", score.alias("engagement_score"))
     scores = scores.withColumn("engagement_score", clamp("engagement_score", 0.0, 100.0))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import schemas
+from fanpulse.config import ValueModel
+from fanpulse.operators.value import with_value
 from fanpulse.sources.exports import read_weekly_csv, write_csv, write_weekly_csv
 from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable
 from fanpulse.workspace import run_together
@@ -35,15 +37,24 @@ VIEWS = {
 
 
 class Mart:
-    """The tables ``fans`` and ``weekly_snapshots`` of one namespace, stored under ``output/tables``."""
+    """The tables ``fans`` and ``weekly_snapshots`` of one namespace, stored under ``output/tables``.
 
-    def __init__(self, spark: SparkSession, output: str, namespace: str, with_value: bool = False):
+    With ``values``, the snapshots also carry each fan's lifetime value.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, namespace: str, values: ValueModel | None = None):
         self.spark = spark
         self.namespace = namespace
+        self.values = values
         self.export_folder = f"{output}/csv"
-        tables = f"{output}/tables"
-        self.fans = CatalogTable(spark, tables, FANS, namespace)
-        self.snapshots = CatalogTable(spark, tables, VALUED_SNAPSHOTS if with_value else SNAPSHOTS, namespace)
+        self.fans = CatalogTable(spark, f"{output}/tables", FANS, namespace)
+        self.snapshots = CatalogTable(spark, f"{output}/tables", VALUED_SNAPSHOTS if values else SNAPSHOTS, namespace)
+
+    def priced(self, snapshots: DataFrame, fans: DataFrame | None = None) -> DataFrame:
+        """The snapshots as this mart keeps them: with ``clv`` if it has values, by the plans of ``fans`` or its own."""
+        if self.values is None:
+            return snapshots
+        return with_value(snapshots, self.fans.read() if fans is None else fans, self.values, "left").drop("plan_tier")
 
     def create_tables(self) -> None:
         """Create the namespace and both tables where they are absent; existing rows stay."""
@@ -53,6 +64,7 @@ class Mart:
     def replace_tables(self, fans: DataFrame, snapshots: DataFrame) -> None:
         """Replace both tables. If either set of rows breaks its key, nothing is touched."""
         run_together(self.spark, lambda: self.fans.check_key(fans), lambda: self.snapshots.check_key(snapshots))
+        self.fans.create_namespace()
         run_together(self.spark, lambda: self.fans.replace(fans), lambda: self.snapshots.replace(snapshots))
 
     def define_views(self) -> None:

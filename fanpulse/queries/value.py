@@ -33,4 +33,4 @@ def clv_weekly_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_value_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole season from raw signals, stored with each fan's weekly lifetime value."""
     signals, fans = read_input(spark, data_dir, "fan_signals"), read_input(spark, data_dir, "fans")
-    return run_season(scratch_mart(spark, with_value=True), signals, fans).drop("tier")
+    return run_season(scratch_mart(spark, DEFAULT_VALUES), signals, fans).drop("tier")

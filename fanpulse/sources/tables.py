@@ -61,7 +61,7 @@ class Table:
         self._changed()
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall in, and leave all others untouched."""
+        """Overwrite the partitions that ``rows`` fall in, and no others. An unpartitioned table is one partition."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         self._changed()
 
@@ -140,7 +140,7 @@ class CatalogTable(Table):
 
     def create(self) -> None:
         """Create the namespace and the table if they are absent, picking up any files already in place."""
-        self._create_namespace()
+        self.create_namespace()
         partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()}) "
@@ -151,11 +151,11 @@ class CatalogTable(Table):
             self.spark.catalog.recoverPartitions(self.name)
 
     def replace(self, rows: DataFrame) -> None:
-        self._create_namespace()
+        self.create_namespace()
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.name, format="parquet", path=self.path)
 
-    def _create_namespace(self) -> None:
+    def create_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.folder})
 
     def _changed(self) -> None:

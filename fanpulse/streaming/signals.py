@@ -1,5 +1,7 @@
 """Streams over raw signals."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -8,7 +10,7 @@ from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, Sco
 from fanpulse.functions.periods import seconds_between, window_start
 from fanpulse.operators.joins import join_lookup
 from fanpulse.operators.scoring import in_weeks, mean_aggregates, weekly_totals
-from fanpulse.plans.season import affected_weeks, store_weeks
+from fanpulse.plans.season import affected_weeks, score_weeks
 from fanpulse.schemas import DOUBLE, INT, LONG, schema_of
 from fanpulse.sources.tables import SNAPSHOTS, TableSpec
 from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
@@ -45,15 +47,18 @@ class SnapshotStream(StreamJob):
         newest = max(landing.touched | landing.earlier)
         newly_due = range(max(landing.earlier, default=0) + 1, newest + 1)
         weeks = {week for week in affected_weeks(landing.touched, self.model, self.rule) if week <= newest}
-        store_weeks(self.table, self.ledger.read(), weeks.union(newly_due), self.model, self.rule)
+        self._store(weeks.union(newly_due))
 
     def close_season(self) -> DataFrame:
         """Once no more signals will come, also score the season's last weeks if they had none of their own."""
         newest = self.ledger.read().agg(F.max("week")).first()[0]
-        if newest is not None:
-            store_weeks(self.table, self.ledger.read(), self.model.weeks[newest:], self.model, self.rule)
+        if newest is not None and newest < self.model.season_weeks:
+            self._store(self.model.weeks[newest:])
         return self.result()
 
+    def _store(self, weeks: Collection[int]) -> None:
+        self.table.replace_partitions(score_weeks(self.table.read(), self.ledger.read(), weeks, self.model, self.rule))
+
 
 class SignalAverageStream(StreamJob):
     """Keeps one row per fan with the recency-weighted means as of that fan's own latest week.
