@@ -16,7 +16,7 @@ from fanpulse.session import build_session
 from fanpulse.sources.inputs import read_input, read_star, stream_input
 from fanpulse.sources.metric_log import MetricLog, read_older_log
 from fanpulse.sources.office_files import read_office_folder
-from fanpulse.streaming.feeds import FeedIngestStream, WeeklyMetricStream
+from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
 
@@ -64,6 +64,7 @@ STREAMS = {
     "decline-alerts": ("stored_snapshots", lambda run: DeclineAlertStream(run.spark, run.options.output, run.rule())),
     "dashboard": ("stored_snapshots", lambda run: DashboardStream(run.spark, run.options.output, run.input("fans"))),
     "weekly-metrics": ("feed_readings", lambda run: WeeklyMetricStream(run.spark, run.options.output)),
+    "settled-metrics": ("feed_readings", lambda run: SettledMetricStream(run.spark, run.options.output)),
     "feed-ingest": ("feed_payloads", lambda run: FeedIngestStream(run.metric_log())),
 }
 

@@ -5,16 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MILLION = 1e6
-
-
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+from fanpulse.functions.columns import as_column
 
-
-def evaluated_once(costly: Column) -> Column:
-    """The value as a column of its own, which the optimizer can't copy into every later filter that uses it."""
-    return F.explode(F.array(costly))
+MILLION = 1e6
 
 
 def as_flag(value: Column | str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_VALUES, OTHER_COHORT, PLANTED_COHORT, TIERS, ScoringModel, ValueModel
-from fanpulse.functions.cleaning import as_column, as_flag, finite
+from fanpulse.functions.cleaning import as_flag, finite
+from fanpulse.functions.columns import as_column
 from fanpulse.functions.ratios import exact_fraction_sum
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fanpulse.functions.cleaning import as_column
+from fanpulse.functions.columns import as_column, whole_quotient
 
 
 def window_start(week: Column | str, window: Column | int) -> Column:
@@ -40,11 +40,18 @@ def week_label(week: Column | str) -> Column:
     return F.format_string("week_%02d", week)
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """Whole seconds from one UTC wall-clock time to another, whatever the session's time zone."""
+def utc_microseconds(moment: Column | str) -> Column:
+    """A zoneless timestamp, taken as UTC, in microseconds since 1970. A cast would go by the session's zone."""
+    moment = as_column(moment)
+    minutes = F.unix_date(moment.cast("date")).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+    return minutes * 60_000_000 + (F.extract(F.lit("second"), moment) * 1_000_000).cast("long")
+
 
-    def microseconds(moment: Column) -> Column:
-        minutes = F.unix_date(moment.cast("date")).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
-        return minutes * 60_000_000 + (F.extract(F.lit("second"), moment) * 1_000_000).cast("long")
+def utc_date(instant: Column | str) -> Column:
+    """The date in UTC of a timestamp that does have a zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
-    return F.call_function("div", microseconds(as_column(later)) - microseconds(as_column(earlier)), F.lit(1_000_000))
+
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Whole seconds from one zoneless UTC timestamp to another."""
+    return whole_quotient(utc_microseconds(later) - utc_microseconds(earlier), F.lit(1_000_000))

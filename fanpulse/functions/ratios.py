@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fanpulse.functions.columns import whole_quotient
+
 # Two-sided standard normal quantiles, by confidence level in percent.
 Z_SCORES = {95: 1.959963985, 99: 2.575829304}
 
@@ -30,10 +32,10 @@ def exact_fraction_sum(fractions: Iterable[tuple[Column, Column]]) -> Column:
     """
     fixed_point, leftover = F.lit(0), F.lit(0.0)
     for numerator, denominator in fractions:
-        quotient, remainder = F.call_function("div", numerator, denominator), numerator % denominator
+        quotient, remainder = whole_quotient(numerator, denominator), numerator % denominator
         for _ in range(2):
             shifted = remainder.cast("long") * _DIGIT
-            quotient = quotient * _DIGIT + F.call_function("div", shifted, denominator)
+            quotient = quotient * _DIGIT + whole_quotient(shifted, denominator)
             remainder = shifted % denominator
         fixed_point, leftover = fixed_point + quotient, leftover + remainder / denominator
     return (fixed_point.cast("double") + leftover) / float(_DIGIT**2)

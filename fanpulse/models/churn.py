@@ -19,7 +19,7 @@ ODDS_SCHEMA = schema_of(term=STRING, coefficient=DOUBLE, odds_ratio=DOUBLE)
 
 
 def is_holdout() -> Column:
-    """One fan in five is scored like the others but never trained on, so that a model can be judged fairly."""
+    """One fan in five is scored like the others but never trained on, so that a model can be tested fairly."""
     return F.col("fan_id") % HOLDOUT_EVERY == 0
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_VALUES, SIGNALS, TIERS, ScoringModel, ValueModel
 from fanpulse.functions.cleaning import as_flag, finite
+from fanpulse.functions.columns import total
 from fanpulse.functions.engagement import is_flagged, lifetime_value, look_up
 from fanpulse.functions.ratios import ratio_or_zero
 from fanpulse.operators.scoring import in_weeks
@@ -110,7 +111,7 @@ def retention_curves(
     return (
         endings.unionByName(every_age, allowMissingColumns=True)
         .groupBy(*STATE, "age")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_ended", "n_lapsed")])
+        .agg(total("n_ended").alias("n_ended"), total("n_lapsed").alias("n_lapsed"))
         .withColumn("n_exposed", F.sum("n_ended").over(state.orderBy(F.desc("age"))))
         .withColumns(evidence)
         .withColumn("hazard", ratio_or_zero(F.col("events") + prior * pooled, F.col("trials") + prior))

@@ -27,7 +27,7 @@ def _scores_under(ranks: DataFrame, weightings: Sequence[Weighting]) -> DataFram
 
 
 def _contenders(ranks: DataFrame, weightings: Sequence[Weighting]) -> list[Weighting]:
-    """The weightings that could have the best AUC, judging by a histogram of each one's scores.
+    """The weightings that could have the best AUC, going by a histogram of each one's scores.
 
     Only pairs within one bin are undecided, so the histogram bounds the AUC from both sides. A weighting is
     ruled out only if its upper bound is under another's lower bound.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_RULE, ChurnRule
 from fanpulse.functions.cleaning import as_flag, finite
+from fanpulse.functions.columns import total
 from fanpulse.functions.engagement import cohort, is_flagged, is_labelled, is_positive, usable_score
 from fanpulse.functions.ratios import ratio_or_null, ratio_or_zero
 from fanpulse.operators.churn import flag_history
@@ -47,7 +48,7 @@ def with_detection_rates(counts: DataFrame) -> DataFrame:
 
 
 def detection_metrics(snapshots: DataFrame, fans: DataFrame, by: Sequence[str] = ("week",)) -> DataFrame:
-    """Flags, outcomes, precision, recall and F1 per group, each snapshot being judged as of its own week."""
+    """Flags, outcomes, precision, recall and F1 per group, each snapshot being measured as of its own week."""
     groups = with_labels(snapshots, fans).groupBy(*by)
     counts = groups.agg(F.count_if(is_flagged()).alias("n_flagged"), *outcome_counts(is_flagged(), is_positive()))
     return with_detection_rates(counts)
@@ -58,18 +59,21 @@ def review_latest_week(snapshot_lines: DataFrame, fan_lines: DataFrame) -> DataF
 
     Both sides are counted per fan and the counts multiplied, so repeated ids never expand into pairs.
     """
-    listed = latest_week(snapshot_lines).groupBy("fan_id")
-    listed = listed.agg(F.count_if(is_flagged()).alias("flagged"), F.count_if(~is_flagged()).alias("unflagged"))
-    known = fan_lines.withColumn("week", last_week(snapshot_lines)).groupBy("fan_id")
-    known = known.agg(F.count_if(is_positive()).alias("positive"), F.count_if(~is_positive()).alias("negative"))
-    totals = {
-        "n_listed": F.col("flagged"),
-        "true_positives": F.col("flagged") * F.col("positive"),
-        "false_positives": F.col("flagged") * F.col("negative"),
-        "false_negatives": F.col("unflagged") * F.col("positive"),
-    }
+    listed = (
+        latest_week(snapshot_lines)
+        .groupBy("fan_id")
+        .agg(F.count_if(is_flagged()).alias("flagged"), F.count_if(~is_flagged()).alias("unflagged"))
+    )
+    known = (
+        fan_lines.withColumn("week", last_week(snapshot_lines))
+        .groupBy("fan_id")
+        .agg(F.count_if(is_positive()).alias("positive"), F.count_if(~is_positive()).alias("negative"))
+    )
     counts = listed.join(known, "fan_id", "left").agg(
-        *[F.coalesce(F.sum(pairs), F.lit(0)).alias(name) for name, pairs in totals.items()]
+        total("flagged").alias("n_listed"),
+        total(F.col("flagged") * F.col("positive")).alias("true_positives"),
+        total(F.col("flagged") * F.col("negative")).alias("false_positives"),
+        total(F.col("unflagged") * F.col("positive")).alias("false_negatives"),
     )
     return with_detection_rates(counts.select(last_week(snapshot_lines).alias("week"), "*"))
 

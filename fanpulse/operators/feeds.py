@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.cleaning import as_column, as_flag, evaluated_once, truncate
+from fanpulse.functions.cleaning import as_flag, truncate
+from fanpulse.functions.columns import as_column, evaluated_once
 from fanpulse.functions.periods import compact_date, week_end
 from fanpulse.operators.joins import join_lookup
 from fanpulse.sources.payloads import (
@@ -59,7 +60,7 @@ def typed_records() -> Column:
 
 
 def _sum(values: Column, finish: Callable[[Column], Column] | None = None) -> Column:
-    """The sum of an array of JSON values, or null if any is not a number."""
+    """The sum of an array of JSON values, or null if any is not a number. ``finish`` is applied to it once."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + json_number(value), finish)
 
 

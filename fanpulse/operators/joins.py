@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.fanpulse.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # A key is hot from this share of the facts on, so there can be at most 2,000 hot keys.
 HOT_SHARE = 0.0005

@@ -44,9 +44,9 @@ def with_signal_verdicts(signals: DataFrame, fans: DataFrame, model: ScoringMode
     return join_lookup(signals, known, ["fan_id"], "left").select(*signals.columns, verdict.alias("verdict"))
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
+def verdict_counts(screened: DataFrame) -> DataFrame:
     """Rows and distinct fans per week and verdict."""
-    return judged.groupBy("week", "verdict").agg(
+    return screened.groupBy("week", "verdict").agg(
         F.count("*").alias("n_rows"), F.count_distinct("fan_id").alias("n_fans")
     )
 

@@ -68,7 +68,9 @@ def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str)
     all_tied = F.col("_all_tied")
     tie_allowance = F.when(all_tied, F.col("_size") - 1).when(~all_tied, 0)
     sizes = _slice_sizes(sliced, value, by).withColumn("_offset", 2 * F.col("_below") + tie_allowance)
-    in_slice = Window.partitionBy("_offset", *by, F.when(~all_tied, None).otherwise(F.col(member))).orderBy(value)
+    singled_out = F.when(~all_tied, None).otherwise(F.col(member))
+    # The offset already tells a group's slices apart, which spares the shuffle a column.
+    in_slice = Window.partitionBy("_offset", *by, singled_out).orderBy(value)
     first_plus_last = F.col("_offset") + F.rank().over(in_slice) + F.count("*").over(in_slice)
     placed = sliced.join(F.broadcast(sizes), [*by, "_slice"], "left")
     return placed.select(*rows.columns, first_plus_last.alias("doubled_rank"), "population")
@@ -157,13 +159,14 @@ def with_list_positions(rows: DataFrame, order: Sequence[Column], amount: Column
         .withColumns({name: F.sum(step).over(in_range) for name, step in steps.items()})
     )
     # One row per shuffle partition.
-    totals = sorted(ranged.groupBy("_range").agg(*[F.sum(step).alias(name) for name, step in steps.items()]).collect())
+    sums = ranged.groupBy("_range").agg(*[F.sum(step).alias(name) for name, step in steps.items()]).collect()
 
     numbered = {}
     for name in steps:
-        by_range = {row["_range"]: row[name] for row in totals}
-        before = list(accumulate((by_range.get(n, 0) for n in range(max(by_range, default=0) + 1)), initial=0))
-        numbered[name] = F.col(name) + F.lit(before)[F.col("_range")]
+        by_range = {row["_range"]: row[name] for row in sums}
+        in_order = [by_range.get(number, 0) for number in range(max(by_range, default=0) + 1)]
+        before_range = F.lit(list(accumulate(in_order, initial=0)))
+        numbered[name] = before_range[F.col("_range")] + F.col(name)
     if amount is not None:
-        numbered["total_amount"] = F.lit(float(sum(row.running_amount for row in totals)))
+        numbered["total_amount"] = F.lit(float(sum(row.running_amount for row in sums)))
     return ranged.withColumns(numbered).drop("_range")

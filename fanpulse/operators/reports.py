@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.config import OTHER_COHORT, PLANTED_COHORT, SIGNALS, TIERS
 from fanpulse.functions.cleaning import as_flag, finite
+from fanpulse.functions.columns import total
 from fanpulse.functions.engagement import cohort, is_flagged, is_labelled, usable_score
 from fanpulse.functions.ratios import ratio_or_null
 from fanpulse.operators.joins import attach_fans, join_lookup, last_week, latest_week
@@ -15,7 +16,7 @@ from fanpulse.operators.ranking import with_list_positions
 
 def with_season_total(weekly: DataFrame) -> DataFrame:
     """Add a row with a null ``week`` that sums every other column; it is there, with zeros, even without weeks."""
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in weekly.columns if name != "week"]
+    totals = [total(name).alias(name) for name in weekly.columns if name != "week"]
     return weekly.unionByName(weekly.agg(*totals), allowMissingColumns=True)
 
 
@@ -110,7 +111,7 @@ def cohort_signal_trend(signals: DataFrame, fans: DataFrame, names: Sequence[str
 def attendance_by_cohort(signals: DataFrame, fans: DataFrame) -> DataFrame:
     """One row per week that sets the labelled cohort's rows and mean attendance beside everyone else's."""
     sides = {"planted": F.col("cohort") == PLANTED_COHORT, "other": F.col("cohort") == OTHER_COHORT}
-    rows = [F.sum(F.when(own, F.col("n_rows")).otherwise(0)).alias(f"{side}_rows") for side, own in sides.items()]
+    rows = [total("n_rows", where=own).alias(f"{side}_rows") for side, own in sides.items()]
     means = [F.max(F.when(own, F.col("attendance_mean"))).alias(f"{side}_attendance") for side, own in sides.items()]
     return cohort_signal_trend(signals, fans, ["attendance"]).groupBy("week").agg(*rows, *means)
 
@@ -129,7 +130,7 @@ def population_summary(signals: DataFrame, fans: DataFrame, snapshots: DataFrame
     sizes = members.join(senders, "fan_id", "full").agg(
         F.count("labelled").alias("n_fans"),
         F.count_if("labelled").alias("n_labelled"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_signal_rows"),
+        total("n_rows").alias("n_signal_rows"),
         F.count_if(sends & F.col("fan_id").isNotNull()).alias("n_signal_fans"),
         F.count_if(~sends).alias("n_silent_fans"),
     )

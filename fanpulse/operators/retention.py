@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.config import TIERS
+from fanpulse.functions.columns import total
 from fanpulse.functions.engagement import is_flagged
 from fanpulse.functions.probability import expected_steps
 from fanpulse.operators.history import with_previous_tier
@@ -36,13 +37,15 @@ def tier_chains(snapshots: DataFrame, fans: DataFrame) -> DataFrame:
 
     Both are indexed in the order of ``TIERS``.
     """
-    is_current = (F.col("week") == last_week(snapshots)).alias("is_current")
-    counts = attach_fans(with_previous_tier(snapshots), fans, "plan_tier")
-    counts = counts.select("plan_tier", "from_tier", "tier", is_current)
-    counts = counts.groupBy(*counts.columns).count()
+    counts = (
+        attach_fans(with_previous_tier(snapshots), fans, "plan_tier")
+        .withColumn("is_current", F.col("week") == last_week(snapshots))
+        .groupBy("plan_tier", "from_tier", "tier", "is_current")
+        .count()
+    )
 
     def by_tier(test: Column) -> Column:
-        return F.array(*[F.sum(F.when(test & (F.col("tier") == tier), F.col("count")).otherwise(0)) for tier in TIERS])
+        return F.array(*[total("count", where=test & (F.col("tier") == tier)) for tier in TIERS])
 
     return counts.groupBy("plan_tier").agg(
         F.array(*[by_tier(F.col("from_tier") == tier) for tier in TIERS]).alias("moves"),
@@ -51,7 +54,7 @@ def tier_chains(snapshots: DataFrame, fans: DataFrame) -> DataFrame:
 
 
 def _sum_of(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
 
 
 def tier_mix_forecast(snapshots: DataFrame, fans: DataFrame, horizon: int = 18) -> DataFrame:

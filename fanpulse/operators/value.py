@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_VALUES, ValueModel
+from fanpulse.functions.columns import total
 from fanpulse.functions.engagement import is_flagged, lifetime_value, usable_score
 from fanpulse.functions.ratios import ratio_or_null
 from fanpulse.operators.history import in_next_week, in_previous_week
@@ -12,10 +13,6 @@ from fanpulse.operators.ranking import with_list_positions
 from fanpulse.operators.reports import with_season_total
 
 
-def _total(amount: Column) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0.0))
-
-
 def with_value(
     snapshots: DataFrame, fans: DataFrame, values: ValueModel = DEFAULT_VALUES, how: str = "inner"
 ) -> DataFrame:
@@ -29,8 +26,8 @@ def value_totals(snapshots: DataFrame, fans: DataFrame, values: ValueModel = DEF
     weekly = with_value(snapshots, fans, values).groupBy("week")
     return with_season_total(
         weekly.agg(
-            _total(clv).alias("total_clv"),
-            _total(F.when(is_flagged(), clv)).alias("at_risk_clv"),
+            total(clv).alias("total_clv"),
+            total(clv, where=is_flagged()).alias("at_risk_clv"),
             F.count(clv).alias("n_valued"),
             F.count_if(clv.isNull()).alias("n_unvalued"),
         )
@@ -58,11 +55,11 @@ def weekly_bridge(snapshots: DataFrame, fans: DataFrame, values: ValueModel = DE
         .withColumns({"clv_before": in_previous_week("clv"), "clv_after": in_next_week("clv")})
         .groupBy("week")
         .agg(
-            _total(clv).alias("total"),
-            _total(F.when(before.isNull(), clv)).alias("entered"),
-            _total(F.when(after.isNull(), clv)).alias("leaving"),
-            _total(F.when(clv > before, clv - before)).alias("gained"),
-            _total(F.when(clv < before, before - clv)).alias("lost"),
+            total(clv).alias("total"),
+            total(clv, where=before.isNull()).alias("entered"),
+            total(clv, where=after.isNull()).alias("leaving"),
+            total(clv - before, where=clv > before).alias("gained"),
+            total(before - clv, where=clv < before).alias("lost"),
         )
     )
 

@@ -21,7 +21,7 @@ APPENDED_FANS = replace(FANS, schema=schemas.schema_of(FANS.schema, batch_id=sch
 MERGED_FANS = replace(FANS, schema=schemas.schema_of(FANS.schema, change_kind=schemas.STRING))
 
 
-def judge_batches(batches: DataFrame, stored: DataFrame) -> DataFrame:
+def check_batches(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Each batch's ``n_rows`` and ``outcome``: the first way in which it would break the key, or ``appended``.
 
     A stored fan doesn't count against the batch that brought it in, so a rerun reaches the same verdicts.
@@ -57,7 +57,7 @@ def append_batches(fans: DataFrame, batches: DataFrame, output: str) -> DataFram
     """
     table = Table(fans.sparkSession, output, APPENDED_FANS)
     table.seed(fans.withColumn("batch_id", F.lit(None)))
-    outcomes = materialize(judge_batches(batches, table.read()))
+    outcomes = materialize(check_batches(batches, table.read()))
     accepted = outcomes.where(F.col("outcome") == "appended").select("batch_id")
     table.append_missing(join_lookup(batches, accepted, ["batch_id"]))
     appended = table.read().groupBy("batch_id").agg(F.count("*").alias("n_appended"))

@@ -27,10 +27,10 @@ def screen_signals(
     """
     path = f"{output}/signals"
     status = F.when(F.col("verdict") == quality.ACCEPTED, "accepted").otherwise("quarantined")
-    judged = quality.with_signal_verdicts(signals, fans, model).withColumn("status", status)
-    writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    screened = quality.with_signal_verdicts(signals, fans, model).withColumn("status", status)
+    writer = screened.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("status", "verdict").parquet(path)
-    return quality.verdict_counts(signals.sparkSession.read.schema(judged.schema).parquet(path))
+    return quality.verdict_counts(signals.sparkSession.read.schema(screened.schema).parquet(path))
 
 
 def season_sanity_report(signals: DataFrame, fans: DataFrame, output: str) -> DataFrame:

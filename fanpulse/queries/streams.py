@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse.queries.scratch import scratch_log
 from fanpulse.sources.inputs import read_input, stream_input
-from fanpulse.streaming.feeds import FeedIngestStream, WeeklyMetricStream
+from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
 from fanpulse.workspace import scratch_folder
@@ -47,6 +47,12 @@ def stream_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_input(spark, data_dir, "feed_readings"))
 
 
+def stream_settled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search and pageview metrics appended once and for all, for the weeks that ended at least four weeks ago."""
+    job = SettledMetricStream(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(stream_input(spark, data_dir, "feed_readings"))
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that responses add to the metric log as they land, each load exactly once."""
     return FeedIngestStream(scratch_log(spark, data_dir)).catch_up(stream_input(spark, data_dir, "feed_payloads"))

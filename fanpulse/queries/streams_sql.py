@@ -46,6 +46,10 @@ SELECT subject_id, week_start_date, source,
 FROM used WHERE week_start_date < (SELECT max(week_start_date) FROM used) GROUP BY subject_id, week_start_date, source
 """
 
+STREAM_SETTLED_METRICS = f"""
+{STREAM_WEEKLY_METRICS} HAVING week_start_date + 7 + 28 <= (SELECT max(observed_at) FROM used)
+"""
+
 STREAM_FEED_INGEST = f"""
 SELECT subject_id, week_start_date, source, metric_name, value, payload_id FROM {new_rows("payload_id")}
 """

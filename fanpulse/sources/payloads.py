@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.cleaning import as_flag, evaluated_once
+from fanpulse.functions.cleaning import as_flag
+from fanpulse.functions.columns import evaluated_once
 from fanpulse.sources.inputs import spread_for_parsing
 
 DEMAND = "event_demand"

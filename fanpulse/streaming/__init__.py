@@ -1 +1 @@
-"""Structured Streaming jobs, which resume from their checkpoints and never drop a row for being late."""
+"""Structured Streaming jobs, which resume from their checkpoints without losing or repeating input."""

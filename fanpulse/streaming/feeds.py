@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanpulse.functions.periods import iso_week_start
+from fanpulse.functions.columns import whole_quotient
+from fanpulse.functions.periods import iso_week_start, utc_date, utc_microseconds
 from fanpulse.operators.feeds import LOAD_KEY
 from fanpulse.plans.feed_loading import load_payloads
 from fanpulse.schemas import DATE, LONG, METRICS, STRING, TIMESTAMP, schema_of
@@ -15,6 +16,22 @@ from fanpulse.sources.tables import TableSpec
 from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
 
 READINGS = schema_of(subject_id=LONG, source=STRING, observed_at=TIMESTAMP, reading=LONG)
+READING_METRICS = schema_of(METRICS, n_readings=LONG)
+
+
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """The complete readings of the two sources that are rolled up."""
+    return readings.select(*READINGS.names).where(F.col("source").isin(SEARCH, PAGEVIEWS)).dropna()
+
+
+def weekly_figures() -> list[Column]:
+    """Aggregates over one source's readings: search interest is their mean without its fraction, views their sum."""
+    is_search, summed = F.col("source") == SEARCH, F.sum(F.col("reading").cast("decimal(28,0)"))
+    return [
+        F.when(is_search, "search_interest_score").otherwise("pageview_count").alias("metric_name"),
+        F.when(is_search, whole_quotient(summed, F.count("*"))).otherwise(summed).cast("double").alias("value"),
+        F.count("*").alias("n_readings"),
+    ]
 
 
 class FeedIngestStream(StreamJob):
@@ -38,9 +55,7 @@ class WeeklyMetricStream(StreamJob):
     A reading that is delivered twice counts once.
     """
 
-    spec = TableSpec(
-        "weekly_metrics", schema_of(METRICS, n_readings=LONG), key=tuple(LOAD_KEY), partition_by=("week_start_date",)
-    )
+    spec = TableSpec("weekly_metrics", READING_METRICS, key=tuple(LOAD_KEY), partition_by=("week_start_date",))
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -48,25 +63,46 @@ class WeeklyMetricStream(StreamJob):
         self.ledger = WeeklyLedger(self.table, entries, "week_start_date", date.fromisoformat)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        usable = stream.select(*READINGS.names).where(F.col("source").isin(SEARCH, PAGEVIEWS)).dropna()
-        return usable.withColumn("week_start_date", iso_week_start("observed_at"))
+        return usable_readings(stream).withColumn("week_start_date", iso_week_start("observed_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         landing = self.ledger.land(batch.distinct(), batch_id)
         if not landing.touched:
             return
+        # The newest week is always held back, so the one that was newest until now may have become due.
         held_back = {max(landing.earlier)} if landing.earlier else set()
-        weeks = landing.touched | held_back
-        finished = self.ledger.read().where(F.col("week_start_date").isin(sorted(weeks)[:-1]))
-
-        is_search = F.col("source") == SEARCH
-        total = F.sum(F.col("reading").cast("decimal(28,0)"))
-        self.table.replace_partitions(
-            finished.distinct()
-            .groupBy(*LOAD_KEY)
-            .agg(
-                F.when(is_search, "search_interest_score").otherwise("pageview_count").alias("metric_name"),
-                F.when(is_search, F.call_function("div", total, F.count("*"))).otherwise(total).alias("value"),
-                F.count("*").alias("n_readings"),
-            )
+        *due, _newest = sorted(landing.touched | held_back)
+        readings = self.ledger.read().where(F.col("week_start_date").isin(due)).distinct()
+        self.table.replace_partitions(readings.groupBy(*LOAD_KEY).agg(*weekly_figures()))
+
+
+class SettledMetricStream(StreamJob):
+    """The same metrics for consumers that can't take a correction: each week is appended once and never revised.
+
+    A week is settled when readings from ``grace`` after its end have been seen. Its state is then released, and
+    a reading that comes later still counts only in ``WeeklyMetricStream``.
+    """
+
+    spec = TableSpec("settled_metrics", READING_METRICS, key=tuple(LOAD_KEY))
+
+    def __init__(self, spark: SparkSession, output: str, grace: str = "28 days"):
+        super().__init__(spark, output)
+        self.grace = grace
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Windows count from 1970-01-01, a Thursday.
+        monday_to_sunday = F.window("instant", "7 days", startTime="4 days")
+        # The first aggregation removes repeats. Unlike dropDuplicates, it does so before the shuffle too.
+        return (
+            usable_readings(stream)
+            .withColumn("instant", F.timestamp_micros(utc_microseconds("observed_at")))
+            .withWatermark("instant", self.grace)
+            .groupBy(monday_to_sunday, *READINGS.names)
+            .count()
+            .groupBy("window", "subject_id", "source")
+            .agg(*weekly_figures())
+            .withColumn("week_start_date", utc_date("window.start"))
         )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append_missing(batch)

@@ -1,6 +1,7 @@
 """Each stream gets its input in pieces and is stopped in the middle of a batch, and must still match its SQL."""
 
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from fanpulse.config import ChurnRule, ScoringModel
 from fanpulse.queries import streams_sql
 from fanpulse.sources.inputs import read_input, stream_input
 from fanpulse.sources.metric_log import MetricLog, read_older_log
-from fanpulse.streaming.feeds import FeedIngestStream, WeeklyMetricStream
+from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
 from tests import brute_force
@@ -108,3 +109,17 @@ def test_an_alert_waits_for_its_last_week_and_is_never_repeated(spark, frame, tm
 
     assert_rows(deliver([5, 4, 3, 2]), [(1, 5, 50.0, 30.0)])
     assert_rows(deliver([1, 3]), [(1, 5, 50.0, 30.0), (1, 4, 60.0, 30.0)])
+
+
+def test_a_week_settles_once_after_its_grace_and_is_never_revised(spark, frame, tmp_path):
+    def deliver(*readings):
+        rows = [(1, "pageviews", observed_at, views) for observed_at, views in readings]
+        land(tmp_path, "feed_readings", frame(schemas.INPUTS["feed_readings"], rows).toArrow())
+        job = SettledMetricStream(spark, str(tmp_path / "output"), grace="2 days")
+        return job.catch_up(stream_input(spark, str(tmp_path), "feed_readings")).select("week_start_date", "value")
+
+    sunday_night, monday = (datetime(2025, 11, 2, 23), 10), (datetime(2025, 11, 3), 200)
+    assert_rows(deliver(sunday_night, monday), [])
+    settled = [(date(2025, 10, 27), 15.0)]
+    assert_rows(deliver(sunday_night, (datetime(2025, 10, 27), 5), (datetime(2025, 11, 5), 1)), settled)
+    assert_rows(deliver((datetime(2025, 10, 28), 7)), settled)
