@@ -12,7 +12,7 @@ from fanpulse.operators.joins import last_week, latest_week
 from fanpulse.plans import fan_dimension, reviews
 from fanpulse.plans.mart import export_season, publish
 from fanpulse.queries.scratch import scratch_mart
-from fanpulse.sources.inputs import read_input, read_star
+from fanpulse.sources.inputs import read_as_stored, read_input, read_star
 from fanpulse.sources.office_files import FAN_FILES, METRIC_FILES, SNAPSHOT_FILES, FileKind, load_files
 from fanpulse.workspace import scratch_folder
 
@@ -124,12 +124,10 @@ def validate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of the tables that don't enforce theirs, telling plain repeats from conflicts."""
-    findings = [
-        quality.duplicate_keys(read_input(spark, data_dir, name), key, content).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, (key, content) in INTENDED_KEYS.items()
-    ]
+    findings = []
+    for name, (key, content) in INTENDED_KEYS.items():
+        repeated = quality.duplicate_keys(read_as_stored(spark, data_dir, name), key, content)
+        findings.append(repeated.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, findings)
 
 

@@ -13,9 +13,14 @@ from fanpulse.functions.cleaning import as_flag
 FLAG_COLUMNS = ("is_planted_churn", "at_risk")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table under its declared schema, with every value as it was stored."""
+    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, with 0/1 flags restored to booleans."""
-    return restore_flags(spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet"))
+    """An input table with its 0/1 flags restored to booleans."""
+    return restore_flags(read_as_stored(spark, data_dir, name))
 
 
 def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

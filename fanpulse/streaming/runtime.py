@@ -85,5 +85,7 @@ class WeeklyLedger:
                     (landing.touched if entry == f"{folder}/batch_id={batch_id}" else landing.earlier).add(week)
         return landing
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The entries of all batches, or of one."""
+        entries = self._table.read()
+        return (entries if batch_id is None else entries.where(F.col("batch_id") == batch_id)).drop("batch_id")

@@ -1,18 +1,19 @@
 """Streams over scored snapshots."""
 
-from functools import reduce
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_RULE, ChurnRule
 from fanpulse.functions.engagement import is_flagged, is_labelled, usable_score
+from fanpulse.operators.churn import with_streaks
 from fanpulse.operators.evaluation import outcome_counts
 from fanpulse.operators.joins import attach_fans
+from fanpulse.operators.scoring import in_weeks
 from fanpulse.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from fanpulse.sources.tables import TableSpec
-from fanpulse.streaming.runtime import StreamJob
+from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
+
+SCORES = schema_of(fan_id=LONG, week=INT, engagement_score=DOUBLE)
 
 
 class DashboardStream(StreamJob):
@@ -55,34 +56,30 @@ class DashboardStream(StreamJob):
 class DeclineAlertStream(StreamJob):
     """Appends an alert in the batch that completes a fan's streak of drops, in whatever order its weeks arrive.
 
-    Each score is filed under every week whose streak it could be part of. A state row is as wide as one streak,
-    and is emitted when it changes, so an alert appears as soon as its last slot is filled.
+    Any earlier week may still be needed, so the scores are kept in a ledger rather than in executor memory. A
+    batch looks only at its own fans, in the weeks within one streak of its own.
     """
 
-    spec = TableSpec(
-        "decline_alerts",
-        schema_of(fan_id=LONG, week=INT, engagement_score=DOUBLE, points_lost=DOUBLE),
-        key=("fan_id", "week"),
-    )
-    output_mode = "update"
+    spec = TableSpec("decline_alerts", schema_of(SCORES, points_lost=DOUBLE), key=("fan_id", "week"))
 
     def __init__(self, spark: SparkSession, output: str, rule: ChurnRule = DEFAULT_RULE):
         super().__init__(spark, output)
         self.rule = rule
+        self.ledger = WeeklyLedger(self.table, SCORES, "week", int)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        ages = list(range(self.rule.decline_weeks + 1))
-        slots = [F.col(f"score_{age}") for age in ages]
-        is_falling = reduce(Column.__and__, [later < earlier for later, earlier in pairwise(slots)], F.lit(True))
-        return (
-            stream.select("fan_id", "week", usable_score().alias("score"))
-            .dropna()
-            .withColumn("age", F.explode(F.lit(ages)))
-            .groupBy("fan_id", (F.col("week").cast("long") + F.col("age")).alias("week"))
-            .agg(*[F.max(F.when(F.col("age") == age, F.col("score"))).alias(f"score_{age}") for age in ages])
-            .where(is_falling)
-            .select("fan_id", "week", slots[0].alias("engagement_score"), (slots[-1] - slots[0]).alias("points_lost"))
-        )
+        return stream.select(*SCORES.names).dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_missing(batch)
+        drops, score = self.rule.decline_weeks, F.col("engagement_score")
+        landing = self.ledger.land(batch, batch_id)
+        nearby = {week + step for week in landing.touched for step in range(-drops, drops + 1)}
+        scores = (
+            self.ledger.read()
+            .where(in_weeks(nearby))
+            .join(self.ledger.read(batch_id).select("fan_id").distinct(), "fan_id", "left_semi")
+            .repartition("fan_id")
+            .distinct()
+        )
+        fall = F.lag(score, drops).over(Window.partitionBy("fan_id").orderBy("week")) - score
+        self.table.append_missing(with_streaks(scores, self.rule).withColumn("points_lost", fall).where("is_declining"))

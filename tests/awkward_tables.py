@@ -41,6 +41,12 @@ SNAPSHOTS = [
     (-7, -4, None, None, 1),
 ]
 
+# Rows for the same fan differ only in how their label is stored.
+BATCHES = [
+    (900_000 + n, 900_000 + n // 2, EARLY, 800_000 + n % 3, 1, "", nan, label, nan)
+    for n, label in enumerate((0, 1, 3, None, 2, 3))
+]
+
 _HEADER = "fan_id,week,engagement_score,tier,at_risk"
 # Deliberately damaged exports.
 FILES = [
@@ -81,7 +87,7 @@ ADDED_ROWS = {
     "fans": FANS,
     "fan_signals": SIGNALS,
     "stored_snapshots": SNAPSHOTS,
-    "fan_batches": [(900_000 + n, 900_000 + n // 2, EARLY, 800_000 + n % 3, 1, "", nan, 3, nan) for n in range(6)],
+    "fan_batches": BATCHES,
     "export_files": [(900_000 + n, "made_up", name, text) for n, (name, text) in enumerate(FILES)],
     "feed_payloads": [
         (900_000 + n, 900_000 + n, MONDAY, source, CLOSING, 302, text) for n, (source, text) in enumerate(PAYLOADS)
