@@ -153,8 +153,11 @@ def with_list_positions(rows: DataFrame, order: Sequence[Column], amount: Column
         steps["running_amount"] = F.coalesce(amount, F.lit(0.0))
     in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Range boundaries differ from run to run, so the ranges are written down before they are counted.
+    # Ordering by origin last lets a range end in the middle of a large group of copies.
     ranged = materialize(
-        rows.repartitionByRange(*order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
         .withColumn("_range", F.spark_partition_id())
         .withColumns({name: F.sum(step).over(in_range) for name, step in steps.items()})
     )

@@ -37,8 +37,11 @@ def read_csv(spark: SparkSession, output: str, name: str, schema: StructType) ->
 
 
 def write_weekly_csv(snapshots: DataFrame, output: str, keep_other_weeks: bool = False) -> None:
-    """Write each week to its own folder, ``output/snapshots/week_label=week_NN``."""
-    labelled = _exportable(snapshots.repartitionByRange("week", "fan_id")).withColumn("week_label", week_label("week"))
+    """Write each week to its own folder, ``output/snapshots/week_label=week_NN``.
+
+    Snapshots are stored week by week, so they are written without a shuffle.
+    """
+    labelled = _exportable(snapshots).withColumn("week_label", week_label("week"))
     writer = labelled.write.mode("overwrite").partitionBy("week_label").options(**DIALECT)
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_weeks else "static").csv(f"{output}/snapshots")
 

@@ -29,6 +29,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{status.getPath().getName()}" for status in file_system.listStatus(target))
 
 
+def count_children(spark: SparkSession, folder: str) -> int:
+    file_system, target = _resolve(spark, folder)
+    return len(file_system.listStatus(target))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, target = _resolve(spark, path)

@@ -23,8 +23,6 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # How the exports spell a missing value.
 NULL_SPELLINGS = ("", "nan")
 
-LINES_PER_BLOCK = 1000
-
 
 @dataclass(frozen=True)
 class FileKind:
@@ -85,11 +83,11 @@ def parse_files(office_files: DataFrame, kind: FileKind) -> DataFrame:
 
     is_readable, line = F.col("is_readable"), F.col("line")
     pieces = F.when(is_readable, F.split(text, r"\r?\n")).otherwise(F.array(text))
-    # Lines are dealt out in blocks before the costly part, so one huge file doesn't hold up the job.
+    # Lines are dealt out evenly before the costly part, so one huge file doesn't hold up the job.
     lines = (
         layouts.select(*layouts.drop("file_text").columns, F.posexplode(pieces).alias("line_index", "line"))
         .where(~is_readable | ((F.col("line_index") > 0) & (line != "")))
-        .repartition("folder", "file_name", F.floor(F.col("line_index") / LINES_PER_BLOCK))
+        .hint("rebalance")
         .withColumn("fields", F.split(line, ","))
     )
 

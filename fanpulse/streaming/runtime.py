@@ -76,13 +76,18 @@ class WeeklyLedger:
         self._parse_week = parse_week
 
     def land(self, entries: DataFrame, batch_id: int) -> Landing:
+        """Store one batch's entries. Which weeks are there is read off the folder names, without a scan."""
         self._table.replace_partitions(entries.withColumn("batch_id", F.lit(batch_id)))
         spark, landing = self._table.spark, Landing(set(), set())
         for folder in files.children(spark, self._table.path):
-            if folder.startswith(self._week_prefix):
-                week = self._parse_week(folder.removeprefix(self._week_prefix))
-                for entry in files.children(spark, folder):
-                    (landing.touched if entry == f"{folder}/batch_id={batch_id}" else landing.earlier).add(week)
+            if not folder.startswith(self._week_prefix):
+                continue
+            week = self._parse_week(folder.removeprefix(self._week_prefix))
+            own_entries = int(files.exists(spark, f"{folder}/batch_id={batch_id}"))
+            if own_entries:
+                landing.touched.add(week)
+            if files.count_children(spark, folder) > own_entries:
+                landing.earlier.add(week)
         return landing
 
     def read(self, batch_id: int | None = None) -> DataFrame:

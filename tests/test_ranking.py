@@ -69,6 +69,13 @@ def test_list_positions_and_running_amounts_span_partitions(spark, setting):
     assert_rows(listed, expected)
 
 
+def test_copies_of_a_row_get_consecutive_positions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    entries = spark.range(0, 900, numPartitions=6).select(F.greatest("id", F.lit(799)).alias("id"))
+    listed = ranking.with_list_positions(entries, [F.asc("id")])
+    assert_rows(listed, [(max(place, 799), place + 1) for place in range(900)])
+
+
 def test_no_slice_that_needs_sorting_is_large(spark):
     number = F.col("id")
     skewed = F.when(number % 3 == 0, 0.3137).when(number % 3 == 1, 5 + number * 1e-12).otherwise(F.exp(number / 1e4))
