@@ -15,7 +15,7 @@ from fanpulse.queries import churn, estimates, evaluation, feeds, reports, scori
 from fanpulse.session import build_session
 from fanpulse.sources.inputs import read_input, read_star, stream_input
 from fanpulse.sources.metric_log import MetricLog, read_older_log
-from fanpulse.sources.office_files import read_office_folder
+from fanpulse.sources.office_files import FAN_FILES, SNAPSHOT_FILES, FileKind, load_folder
 from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
@@ -40,6 +40,9 @@ class Run:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.options.source, name)
 
+    def exported(self, kind: FileKind) -> DataFrame:
+        return load_folder(self.spark, self.options.source, kind, self.options.output)
+
     def mart(self) -> Mart:
         return Mart(self.spark, self.options.output, self.options.namespace, self.options.values)
 
@@ -132,14 +135,13 @@ def backfill_metrics(run: Run) -> DataFrame:
 
 
 def engagement_report(run: Run) -> DataFrame:
-    """Report on engagement from a folder of exported week_*.csv files."""
-    exports = read_office_folder(run.spark, run.options.source)
-    return reviews.engagement_report(exports, run.options.output).orderBy("list_position")
+    """Report on engagement from a CSV export, or from a folder of week_*.csv files."""
+    return reviews.engagement_report(run.exported(SNAPSHOT_FILES), run.options.output).orderBy("list_position")
 
 
 def churn_review(run: Run) -> DataFrame:
-    """Review the churn flags in a folder of exported fans.csv and week_*.csv files."""
-    return reviews.churn_review(read_office_folder(run.spark, run.options.source), run.options.output)
+    """Review the churn flags in a CSV export, or in a folder of fans.csv and week_*.csv files."""
+    return reviews.churn_review(run.exported(SNAPSHOT_FILES), run.exported(FAN_FILES), run.options.output)
 
 
 def drilldown(run: Run) -> DataFrame:

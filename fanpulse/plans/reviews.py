@@ -1,5 +1,7 @@
 """The checks and reports that analysts run: on raw signals, and on exported files alone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,19 +9,16 @@ from fanpulse.config import DEFAULT_MODEL, ScoringModel
 from fanpulse.operators import evaluation, history, quality, reports
 from fanpulse.operators.joins import latest_week
 from fanpulse.sources.exports import write_csv
-from fanpulse.sources.office_files import FAN_FILES, SNAPSHOT_FILES, load_files
 from fanpulse.workspace import run_together
 
 
 def deliver(output: str, **parts: DataFrame) -> None:
     """Write each part of a report as CSV to its own folder in ``output``."""
     spark = next(iter(parts.values())).sparkSession
-    run_together(spark, *[lambda name=name: write_csv(parts[name], output, name) for name in parts])
+    run_together(spark, *[partial(write_csv, rows, output, name) for name, rows in parts.items()])
 
 
-def screen_signals(
-    signals: DataFrame, fans: DataFrame, output: str, model: ScoringModel = DEFAULT_MODEL
-) -> DataFrame:
+def screen_signals(signals: DataFrame, fans: DataFrame, output: str, model: ScoringModel = DEFAULT_MODEL) -> DataFrame:
     """Split raw signals in one pass, and return their counts by week and verdict.
 
     Under ``output/signals``, accepted rows lie unchanged in ``status=accepted`` and all others in
@@ -39,9 +38,8 @@ def season_sanity_report(signals: DataFrame, fans: DataFrame, output: str) -> Da
     return reports.attendance_by_cohort(signals, fans)
 
 
-def engagement_report(office_files: DataFrame, output: str) -> DataFrame:
-    """The final exported week's tier distribution. Its histogram and five sampled histories go to ``output``."""
-    snapshots = load_files(office_files, SNAPSHOT_FILES, output)
+def engagement_report(snapshots: DataFrame, output: str) -> DataFrame:
+    """The final week's tier distribution. Its histogram and five sampled histories go to ``output``."""
     deliver(
         output,
         score_histogram=reports.score_histogram(snapshots).orderBy("bin_no"),
@@ -50,12 +48,7 @@ def engagement_report(office_files: DataFrame, output: str) -> DataFrame:
     return reports.tier_distribution(snapshots)
 
 
-def churn_review(office_files: DataFrame, output: str) -> DataFrame:
-    """The final exported week's detection figures. Its at-risk list goes to ``output/at_risk_list``."""
-    snapshots, fans = run_together(
-        office_files.sparkSession,
-        lambda: load_files(office_files, SNAPSHOT_FILES, output),
-        lambda: load_files(office_files, FAN_FILES, output),
-    )
+def churn_review(snapshots: DataFrame, fans: DataFrame, output: str) -> DataFrame:
+    """The final week's detection figures, repeated rows included. Its at-risk list goes to ``output``."""
     deliver(output, at_risk_list=reports.at_risk_list(latest_week(snapshots)).orderBy("list_position"))
     return evaluation.review_latest_week(snapshots, fans)

@@ -7,6 +7,7 @@ from fanpulse.functions.ratios import ratio_or_null
 from fanpulse.operators import evaluation, significance, tuning
 from fanpulse.operators.joins import latest_week
 from fanpulse.plans import reviews
+from fanpulse.queries.storage import scan_fans_csv, scan_snapshot_csv
 from fanpulse.sources.inputs import read_input, read_star
 from fanpulse.workspace import scratch_folder
 
@@ -62,7 +63,8 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final week's detection figures from the offices' CSV exports alone."""
-    return reviews.churn_review(read_input(spark, data_dir, "export_files"), scratch_folder(spark, "review"))
+    snapshots, fans = scan_snapshot_csv(spark, data_dir), scan_fans_csv(spark, data_dir)
+    return reviews.churn_review(snapshots, fans, scratch_folder(spark, "review"))
 
 
 def cohort_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fanpulse.functions.periods import compact_date, iso_date, week_label
 from fanpulse.operators import history, joins, reports, retention
 from fanpulse.plans import reviews
+from fanpulse.queries.storage import scan_snapshot_csv
 from fanpulse.sources.inputs import read_input, read_star
 from fanpulse.workspace import scratch_folder
 
@@ -132,5 +133,5 @@ def season_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final week's tier distribution from the offices' CSV exports alone, largest tier first."""
-    exports = read_input(spark, data_dir, "export_files")
-    return reviews.engagement_report(exports, scratch_folder(spark, "report")).orderBy("list_position")
+    snapshots = scan_snapshot_csv(spark, data_dir)
+    return reviews.engagement_report(snapshots, scratch_folder(spark, "report")).orderBy("list_position")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from fanpulse import schemas
 from fanpulse.functions.cleaning import nan_to_null
 from fanpulse.functions.periods import week_label
+from fanpulse.sources import files
 from fanpulse.sources.inputs import restore_flags
 
 DIALECT = {
@@ -36,6 +37,18 @@ def read_csv(spark: SparkSession, output: str, name: str, schema: StructType) ->
     return reader.csv(f"{output}/{name}")
 
 
+def has_export(spark: SparkSession, output: str, name: str) -> bool:
+    """Whether ``output/name`` was written by this module."""
+    folder = f"{output}/{name}"
+    return any(path.startswith((f"{folder}/part-", f"{folder}/week_label=")) for path in files.children(spark, folder))
+
+
+def read_columns(spark: SparkSession, output: str, name: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from an export that may have more."""
+    texts = spark.read.options(**DIALECT, multiLine=True).csv(f"{output}/{name}")
+    return texts.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+
+
 def write_weekly_csv(snapshots: DataFrame, output: str, keep_other_weeks: bool = False) -> None:
     """Write each week to its own folder, ``output/snapshots/week_label=week_NN``.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from fanpulse import schemas
 from fanpulse.sources import files
+from fanpulse.sources.exports import has_export, read_columns
 from fanpulse.sources.inputs import empty_frame
 
 NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})? *\z"
@@ -120,3 +121,10 @@ def load_files(office_files: DataFrame, kind: FileKind, output: str) -> DataFram
     parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
     stored = office_files.sparkSession.read.schema(parsed.schema).parquet(path)
     return stored.where(F.col("status") == "accepted").select(*kind.schema.names)
+
+
+def load_folder(spark: SparkSession, folder: str, kind: FileKind, output: str) -> DataFrame:
+    """The rows of one kind from a folder that holds either the offices' files or an export made by this package."""
+    if has_export(spark, folder, kind.name):
+        return read_columns(spark, folder, kind.name, schemas.FANS if kind is FAN_FILES else kind.schema)
+    return load_files(read_office_folder(spark, folder), kind, output)

@@ -5,13 +5,13 @@ from fanpulse.config import ChurnRule, ScoringModel
 from fanpulse.queries import reports_sql
 from fanpulse.sources.files import unique_name
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, fetch
+from tests.support import assert_matches_sql, assert_rows, data_files, fetch
 
 
 @pytest.fixture
 def command(spark, small_dir):
-    def run(*arguments):
-        return cli.execute(spark, cli.build_parser().parse_args([*map(str, arguments), "--source", small_dir]))
+    def run(*arguments, source=small_dir):
+        return cli.execute(spark, cli.build_parser().parse_args([*map(str, arguments), "--source", str(source)]))
 
     return run
 
@@ -27,13 +27,33 @@ def test_a_season_runs_with_the_parameters_given_and_can_be_continued(spark, com
     assert_rows(stored, brute_force.season(signals, ScoringModel(3, 2), ChurnRule(1, 40)))
 
 
-def test_the_feed_run_signals_failure_through_its_exit_code(spark, awkward_dir, tmp_path):
-    def exit_code(*extra):
-        arguments = ["ingest-metrics", "--source", awkward_dir, "--output", str(tmp_path), *extra]
-        return cli.execute(spark, cli.build_parser().parse_args(arguments))
+def test_the_feed_run_signals_failure_through_its_exit_code(command, awkward_dir, tmp_path):
+    assert command("ingest-metrics", "--output", tmp_path, source=awkward_dir) == 1
+    assert command("ingest-metrics", "--output", tmp_path, "--week", "2020-01-06", source=awkward_dir) == 0
 
-    assert exit_code() == 1
-    assert exit_code("--week", "2020-01-06") == 0
+
+def test_the_reviews_read_an_export_made_by_this_package(spark, command, small_dir, tmp_path):
+    export, report = tmp_path / "export", tmp_path / "report"
+    assert command("export-csv", "--output", export) == 0
+    assert command("churn-review", "--output", report, source=export) == 0
+    assert command("engagement-report", "--output", report, source=export) == 0
+    for part, sql in (("at_risk_list", reports_sql.AT_RISK_CURRENT), ("score_histogram", reports_sql.SCORE_HISTOGRAM)):
+        assert_matches_sql(spark.read.csv(str(report / part), header=True, inferSchema=True), sql, small_dir)
+
+
+@pytest.mark.parametrize(
+    "arguments, written",
+    [
+        (["screen-signals"], "signals"),
+        (["append-fans"], "fans"),
+        (["upsert-fans"], "fans"),
+        (["backfill-metrics"], "metric_log"),
+        (["stream", "dashboard"], "plan_dashboard"),
+    ],
+)
+def test_a_job_keeps_its_table_in_the_output_folder(command, tmp_path, arguments, written):
+    assert command(*arguments, "--output", tmp_path) == 0
+    assert data_files(tmp_path / written)
 
 
 def test_a_query_can_be_saved(spark, command, small_dir, tmp_path):
