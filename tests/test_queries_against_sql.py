@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns what DuckDB gets from it, on tables full of awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -14,6 +15,19 @@ def statement(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The selected comparisons, run a few at a time because one small query can't occupy the machine."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_its_sql(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
