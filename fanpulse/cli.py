@@ -83,7 +83,9 @@ def advance_week(run: Run) -> DataFrame:
     mart = run.mart()
     if run.options.seed:
         mart.snapshots.seed(run.input("stored_snapshots"))
-    week = run.options.week or season.next_week(mart.snapshots.read())
+    week = season.next_week(mart.snapshots.read()) if run.options.week is None else run.options.week
+    if week not in run.model().weeks:
+        raise SystemExit(f"week {week} lies outside a season of {run.options.season_weeks} weeks")
     return tier_counts(season.advance_week(mart, run.input("fan_signals"), week, run.model(), run.rule()))
 
 
@@ -154,7 +156,7 @@ def stream(run: Run) -> DataFrame:
     table, set_up = STREAMS[run.options.name]
     job = set_up(run)
     job.start(stream_input(run.spark, run.options.source, table), run.options.every).awaitTermination()
-    return job.result()
+    return job.close_season() if run.options.close_season and isinstance(job, SnapshotStream) else job.result()
 
 
 def query(run: Run) -> DataFrame:
@@ -208,6 +210,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command(stream, writes, scores)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help='keep running at this interval, such as "1 hour"; by default catch up once')
+    streaming.add_argument(
+        "--close-season", action="store_true", help="for snapshots: then also score final weeks that got no signals"
+    )
     ready_made = command(query)
     ready_made.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     ready_made.add_argument("--save", help="new folder to write the whole result to, as Parquet")

@@ -27,6 +27,12 @@ def test_a_season_runs_with_the_parameters_given_and_can_be_continued(spark, com
     assert_rows(stored, brute_force.season(signals, ScoringModel(3, 2), ChurnRule(1, 40)))
 
 
+def test_the_weekly_run_stops_at_the_end_of_the_season(command, tmp_path):
+    with pytest.raises(SystemExit, match="outside a season"):
+        command("advance-week", "--output", tmp_path, "--week", 19)
+    assert not data_files(tmp_path)
+
+
 def test_the_feed_run_signals_failure_through_its_exit_code(command, awkward_dir, tmp_path):
     assert command("ingest-metrics", "--output", tmp_path, source=awkward_dir) == 1
     assert command("ingest-metrics", "--output", tmp_path, "--week", "2020-01-06", source=awkward_dir) == 0
