@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanpulse.sources.files import unique_name
+
 BROADCAST_ROWS_SETTING = "spark.fanpulse.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
@@ -14,6 +16,9 @@ HOT_KEY_PROBES = 100_000
 SALTS = 1024
 EXACT_TYPES = ("boolean", "int", "bigint", "string", "date", "timestamp", "timestamp_ntz")
 
+# Names for working columns, which no caller's column can share.
+_SALT, _OTHER = unique_name("salt"), unique_name("lookup")
+
 
 def attach_fans(snapshots: DataFrame, fans: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """Add columns of the fan dimension to rows that hold each fan at most once a week.
@@ -33,15 +38,22 @@ def latest_week(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week") == last_week(rows))
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", most_rows: int | None = None
+) -> DataFrame:
     """Inner or left join to a lookup table, for facts in which one key may hold a large share of all rows.
 
-    The lookup is counted first, so it should be a stored or materialized table. A small one is broadcast and
-    the facts stay where they are. Otherwise the hot keys are salted, which spreads each over many tasks.
+    Unless ``most_rows`` bounds its size, the lookup is counted first, so it should be a stored or materialized table.
+    A small one is broadcast and the facts stay where they are. Otherwise the hot keys are salted, which spreads each
+    over many tasks.
     """
-    right = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
-    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    right = lookup.withColumnsRenamed({key: f"{_OTHER}{key}" for key in keys})
+    if fits_broadcast(facts.sparkSession, lookup.count() if most_rows is None else most_rows):
         right = F.broadcast(right)
     else:
         hot = _hot_key_hashes(facts, keys)
@@ -49,14 +61,14 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         # must give each row the same salt, so doubles, which may have been summed in another order, stay out.
         content = [name for name, kind in facts.dtypes if kind in EXACT_TYPES]
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(SALTS)).cast("int")
-        facts = facts.withColumn("_salt", F.when(F.xxhash64(*keys).isin(hot), salt).otherwise(0))
-        right_hash = F.xxhash64(*[F.col(f"_lookup_{key}").try_cast(facts.schema[key].dataType) for key in keys])
+        facts = facts.withColumn(_SALT, F.when(F.xxhash64(*keys).isin(hot), salt).otherwise(0))
+        right_hash = F.xxhash64(*[F.col(f"{_OTHER}{key}").try_cast(facts.schema[key].dataType) for key in keys])
         last_salt = F.when(right_hash.isin(hot), SALTS - 1).otherwise(0)
-        right = right.withColumn("_lookup__salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys = [*keys, "_salt"]
+        right = right.withColumn(f"{_OTHER}{_SALT}", F.explode(F.sequence(F.lit(0), last_salt)))
+        keys = [*keys, _SALT]
 
-    matches = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
-    return facts.join(right, matches, how).drop("_salt", *[f"_lookup_{key}" for key in keys])
+    matches = [F.col(key) == F.col(f"{_OTHER}{key}") for key in keys]
+    return facts.join(right, matches, how).drop(_SALT, *[f"{_OTHER}{key}" for key in keys])
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:

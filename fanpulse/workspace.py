@@ -61,11 +61,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage before a result is read several times. Unlike a cache it holds no executor memory,
     and unlike a checkpoint it is columnar and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    # Intermediate values are mostly distinct doubles, on which building dictionaries is wasted time.
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release the scratch tables that it needed on the way."""
+    path = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # Intermediate values are mostly distinct doubles or hashes, on which building dictionaries is wasted time.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
