@@ -33,8 +33,8 @@ class SpanRule:
     """
 
     sentences: int = 3
-    min_words: int = 25
-    long_words: int = 35
+    min_words: int = 20
+    long_words: int = 30
 
     def spans(self, sentences: list[list[str]]) -> list[tuple[int, int]]:
         """The shortest span that starts, and the shortest that ends, at each sentence, as ranges in text order.
