@@ -19,11 +19,12 @@ from fanpulse.llm.min_cut import source_side
 # All costs are log-odds. Markup that names a block's purpose outweighs whatever its shape suggests, except that a
 # block of nothing but links can lose its place in an article.
 ZONE_EVIDENCE = {Zone.UNMARKED: 0.0, Zone.MAIN: 4.0, Zone.ARTICLE: 5.0, Zone.HEADER: -9.0, Zone.FURNITURE: -9.0}
-BESIDE_CONTENT = -5.0
+BESIDE_CONTENT, UNMARKED_PROSE = -5.0, 1.5
 SHAPE_LIMIT, LINK_LIST_LIMIT = 3.5, 6.0
 ADJACENT, SIBLING, ACROSS_ZONES = 0.5, 1.0, 0.2
 CAPACITY_UNITS = 1000
 
+PROSE_TAGS = ("blockquote", "h1", "h2", "h3", "h4", "p", "pre")
 SENTENCE_ENDS = tuple(".!?…。！？:\"”")
 LONGEST_CLASS = 9
 MOSTLY_LINKS = 2
@@ -46,7 +47,7 @@ class BlockClassifier:
 
     def log_odds(self, block: Block) -> float:
         shape = length, links, is_sentence, is_heading = _shape(block)
-        prior = 1 / (1 + math.exp(0.8 * (6.5 - length) + 2.5 * links - is_sentence - 1.5 * is_heading))
+        prior = 1 / (1 + math.exp(6.5 - max(length, 5) + 2.5 * links - is_sentence - is_heading))
         n_content, n_boilerplate = self.counts.get(shape, (0, 0))
         odds = (n_content + PRIOR_BLOCKS * prior) / (n_boilerplate + PRIOR_BLOCKS * (1 - prior))
         return max(min(math.log(odds), SHAPE_LIMIT), -(LINK_LIST_LIMIT if links == MOSTLY_LINKS else SHAPE_LIMIT))
@@ -100,7 +101,10 @@ def main_text(markup: str, classifier: BlockClassifier = BlockClassifier()) -> s
     """The blocks of one page that the minimum cut labels as content, in page order and joined by spaces."""
     blocks = split_blocks(markup)
     evidence = _markup_evidence(blocks)
-    terminals = [round(CAPACITY_UNITS * (classifier.log_odds(block) + said)) for block, said in zip(blocks, evidence)]
+    terminals = [
+        round(CAPACITY_UNITS * (classifier.log_odds(block) + (said or UNMARKED_PROSE * (block.element.tag in PROSE_TAGS))))
+        for block, said in zip(blocks, evidence)
+    ]
     is_content = source_side(terminals, _smoothness_edges(blocks, evidence))
     return " ".join(block.text for block, kept in zip(blocks, is_content) if kept)
 

@@ -54,7 +54,8 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    """Counts are damped by their root, which unlike a logarithm leaves a vector's direction the same at any length."""
+    return np.sqrt(counts, dtype=np.float32) * idf[features]
 
 
 @dataclass(frozen=True)
