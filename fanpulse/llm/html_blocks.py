@@ -64,9 +64,14 @@ CONTENT_TAGS = {"article": Zone.ARTICLE, "main": Zone.MAIN}
 
 @dataclass(eq=False)
 class Element:
+    """``first_block`` and ``end_block`` slice the page's blocks to those inside the element."""
+
     tag: str
     parent: "Element | None"
     zone: Zone
+    attributes: str = ""
+    first_block: int = 0
+    end_block: int | None = None
     in_link: bool = False
     in_content: bool = False
     n_chars: int = 0
@@ -140,12 +145,13 @@ class _Page:
                 self.end(inner)
         if tag in VOID_TAGS:
             return
-        element = Element(tag, self._containers[-1], _declared_zone(tag, attributes))
+        element = Element(tag, self._containers[-1], _declared_zone(tag, attributes), attributes)
         element.in_link = self._open[-1].in_link or (tag == "a" and "href" in attributes.lower())
         self._open.append(element)
         self._n_open[tag] += 1
         if tag not in INLINE_TAGS or element.zone != Zone.UNMARKED:
             self.end_block()
+            element.first_block = len(self.blocks)
             self._containers.append(element)
             self.elements.append(element)
 
@@ -156,7 +162,7 @@ class _Page:
             self._n_open[closed.tag] -= 1
             if closed is self._containers[-1]:
                 self.end_block()
-                self._containers.pop()
+                self._containers.pop().end_block = len(self.blocks)
             if closed.tag == tag:
                 return
         if tag not in INLINE_TAGS:

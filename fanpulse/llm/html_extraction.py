@@ -6,6 +6,7 @@ charge for labelling them differently. So a lone link stays with its article, wh
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ from fanpulse.llm.min_cut import source_side
 
 # All costs are log-odds. Markup that names a block's purpose outweighs whatever its shape suggests, except that a
 # block of nothing but links can lose its place in an article.
-ZONE_EVIDENCE = {Zone.UNMARKED: 0.0, Zone.MAIN: 4.0, Zone.ARTICLE: 5.0, Zone.HEADER: -9.0, Zone.FURNITURE: -9.0}
-BESIDE_CONTENT, UNMARKED_PROSE = -5.0, 1.5
+IN_ARTICLE, BESIDE_CONTENT, IN_FURNITURE = 5.0, -5.0, -9.0
+IN_LIKELIEST_BODY, BESIDE_LIKELIEST_BODY = 4.0, -2.5
+TITLE_BONUS = 3
 SHAPE_LIMIT, LINK_LIST_LIMIT = 3.5, 6.0
 ADJACENT, SIBLING, ACROSS_ZONES = 0.5, 1.0, 0.2
 CAPACITY_UNITS = 1000
@@ -68,19 +70,57 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 2000) -> BlockClassi
     return BlockClassifier({tuple(row[:4]): tuple(row[4:]) for row in counts})
 
 
-def _markup_evidence(blocks: list[Block]) -> list[float]:
-    """Where an article or a main area holds a fair share of a page's prose, what lies beside it is suspect."""
-    zones = [block.zone for block in blocks]
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - min(block.link_share, 1))
+
+
+def _content_zone(blocks: list[Block]) -> Zone:
+    """The most specific zone that holds the page's title or a fair share of its prose."""
     prose = [0.0] * len(Zone)
-    for block, zone in zip(blocks, zones):
-        prose[zone] += len(block.text) * (1 - min(block.link_share, 1))
-    titled = {zone for block, zone in zip(blocks, zones) if block.element.tag == "h1"}
-    fair_share = sum(prose[: Zone.HEADER]) / 4
-    content = max((zone for zone in (Zone.MAIN, Zone.ARTICLE) if zone in titled or prose[zone] > fair_share), default=0)
-    return [
-        BESIDE_CONTENT if zone < content and (content in titled or block.element.tag != "h1") else ZONE_EVIDENCE[zone]
-        for block, zone in zip(blocks, zones)
+    for block in blocks:
+        prose[block.zone] += _prose(block)
+    titled, fair_share = {block.zone for block in blocks if block.element.tag == "h1"}, sum(prose[: Zone.HEADER]) / 4
+    return next((z for z in (Zone.ARTICLE, Zone.MAIN) if z in titled or prose[z] > fair_share), Zone.UNMARKED)
+
+
+def _likeliest_body(blocks: list[Block], zone: Zone) -> range:
+    """Where no article is marked: the blocks of the element whose own paragraphs say most, and of siblings like it."""
+    prose = Counter()
+    for block in blocks:
+        if block.zone == zone:
+            prose[block.element.parent if block.element.tag in PROSE_TAGS else block.element] += _prose(block)
+    if not any(prose.values()):
+        return range(0)
+    best = max(prose, key=lambda element: prose[element] * (TITLE_BONUS if element.holds_title else 1))
+    siblings = (other for other in prose if (other.parent, other.tag) == (best.parent, best.tag))
+    alike = [
+        range(len(blocks))[other.first_block : other.end_block]
+        for other in siblings
+        if other.attributes == best.attributes and (best.attributes or 4 * prose[other] > prose[best])
     ]
+    return range(min(part.start for part in alike), max(part.stop for part in alike))
+
+
+def _markup_evidence(blocks: list[Block]) -> list[float]:
+    """What each block's place in the page says for it. A title may stand just outside the content that it heads."""
+    content = _content_zone(blocks)
+    body = range(0) if content == Zone.ARTICLE else _likeliest_body(blocks, content)
+
+    def evidence(number: int, zone: Zone) -> float:
+        if zone >= Zone.HEADER:
+            return IN_FURNITURE
+        if zone < content:
+            return BESIDE_CONTENT
+        if zone == Zone.ARTICLE:
+            return IN_ARTICLE
+        return IN_LIKELIEST_BODY if number in body else BESIDE_LIKELIEST_BODY
+
+    found = [evidence(number, block.zone) for number, block in enumerate(blocks)]
+    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and found[at] != IN_FURNITURE]
+    if all(found[at] < 0 for at in titles):
+        for at in titles:
+            found[at] = max(found[at : at + 3])
+    return found
 
 
 def _smoothness_edges(blocks: list[Block], evidence: list[float]) -> list[tuple[int, int, int]]:
@@ -101,10 +141,7 @@ def main_text(markup: str, classifier: BlockClassifier = BlockClassifier()) -> s
     """The blocks of one page that the minimum cut labels as content, in page order and joined by spaces."""
     blocks = split_blocks(markup)
     evidence = _markup_evidence(blocks)
-    terminals = [
-        round(CAPACITY_UNITS * (classifier.log_odds(block) + (said or UNMARKED_PROSE * (block.element.tag in PROSE_TAGS))))
-        for block, said in zip(blocks, evidence)
-    ]
+    terminals = [round(CAPACITY_UNITS * (classifier.log_odds(block) + said)) for block, said in zip(blocks, evidence)]
     is_content = source_side(terminals, _smoothness_edges(blocks, evidence))
     return " ".join(block.text for block, kept in zip(blocks, is_content) if kept)
 

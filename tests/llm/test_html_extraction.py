@@ -13,6 +13,7 @@ from tests.support import assert_rows
 PAGES = "page_id long, html string"
 ONE, TWO, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 BODY, WANTED = f"<h1>Title</h1><p>{ONE}</p><p>Ok</p><p>{TWO}</p>", f"Title {ONE} Ok {TWO}"
+COMMENT = f'<div><div><a href="/u">Someone</a> wrote</div><p>{NOISE}</p></div>'
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(6)) + "</ul>"
 
 
@@ -39,6 +40,9 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
         f"<article>{BODY}<section><article><p>{NOISE}</p></article></section></article><div><p>{NOISE}</p></div>",
         f'<body class="sidebar"><form><div class="content-sidebar-wrap"><article>{BODY}</article>{LINKS}</div></form>',
         f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>2025</div>",
+        f'<div class="a1">{NOISE}</div><div class="b2">{BODY}</div><div class="c3">{COMMENT * 4}</div><div>© Us</div>',
+        f'<h1>Title</h1><div class="t">{ONE}</div><h4>Ok</h4><div class="t">{TWO}</div><div class="u">Thank you.</div>',
+        f'<div id="content"><div class="b2">{BODY}</div><div class="c3"><h3>4 replies</h3>{COMMENT * 4}</div></div>',
         f"<TABLE><TR><TD>{LINKS}<TD>{BODY}<TR><TD><A HREF=/>Home</A></TABLE>",
         f'<title>x</title><script>a = "<p>{NOISE}"</script><article>{BODY}<!-- <p>old --><p hidden>{NOISE}<style>p{{}}',
         f'<article><h1>Ti<b>tle</h1><p title="a>b">{ONE}<p><i>Ok<br><p>{TWO}{LINKS}</article>',
@@ -67,10 +71,10 @@ def test_no_markup_is_an_error(pieces):
 
 
 def test_marked_pages_teach_the_classifier_for_unmarked_ones(frame):
-    verse = "<p>so short</p><p>and no stop</p>"
-    pages = frame(PAGES, [(page_id, f"<nav>{LINKS}</nav><article>{verse}</article>") for page_id in range(200)])
-    unmarked = f"<div>{LINKS}</div><div>{verse}</div>"
-    assert (main_text(unmarked), main_text(unmarked, fit_block_classifier(pages))) == ("", "so short and no stop")
+    link = f'<p><a href="/x">{ONE}</a></p>'
+    pages = frame(PAGES, [(page_id, f"<nav>{LINKS}</nav><article>{link * 3}</article>") for page_id in range(400)])
+    unmarked = f"<div>{LINKS}</div><div><p>{TWO}</p></div><section>{link}</section>"
+    assert (main_text(unmarked), main_text(unmarked, fit_block_classifier(pages))) == (TWO, f"{TWO} {ONE}")
 
 
 def test_odd_rows(frame):
