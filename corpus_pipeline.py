@@ -4,8 +4,6 @@ Each stage takes all that the one before it kept. All but the last return the co
 included and whatever their names. Texts are read whole, and an empty table stays empty.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared storage as Parquet and read back, and released once the next one is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
