@@ -15,10 +15,11 @@ from fanpulse.queries import churn, estimates, evaluation, feeds, reports, scori
 from fanpulse.session import build_session
 from fanpulse.sources.inputs import read_input, read_star, stream_input
 from fanpulse.sources.metric_log import MetricLog, read_older_log
-from fanpulse.sources.office_files import FAN_FILES, SNAPSHOT_FILES, FileKind, load_folder
+from fanpulse.sources.office_files import FAN_FILES, METRIC_FILES, SNAPSHOT_FILES, FileKind, load_folder, rejected_lines
 from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
+from fanpulse.workspace import scratch_scope
 
 SHOWN_ROWS = 40
 
@@ -82,7 +83,8 @@ def advance_week(run: Run) -> DataFrame:
     """Score one more week and add it to the snapshot table."""
     mart = run.mart()
     if run.options.seed:
-        mart.snapshots.seed(run.input("stored_snapshots"))
+        mart.fans.seed(run.input("fans"))
+        mart.snapshots.seed(mart.priced(run.input("stored_snapshots")))
     week = season.next_week(mart.snapshots.read()) if run.options.week is None else run.options.week
     if week not in run.model().weeks:
         raise SystemExit(f"week {week} lies outside a season of {run.options.season_weeks} weeks")
@@ -95,6 +97,18 @@ def restate_season(run: Run) -> DataFrame:
     return season.restate_late_signals(run.mart(), signals, calendar, run.model(), run.rule())
 
 
+def publish_season(run: Run) -> DataFrame:
+    """Score a season, then publish, drill into and statistically validate that same store."""
+    season.run_season(run.mart(), run.input("fan_signals"), run.input("fans"), run.model(), run.rule())
+    return reviews.review_season(run.mart(), run.options.output).orderBy("week", "plan_tier")
+
+
+def review_season(run: Run) -> DataFrame:
+    """Publish, drill into and statistically validate a season that was scored into the source folder earlier."""
+    mart = Mart(run.spark, run.options.source, run.options.namespace, run.options.values)
+    return reviews.review_season(mart, run.options.output).orderBy("week", "plan_tier")
+
+
 def publish_mart(run: Run) -> DataFrame:
     """Publish the fans, the snapshots and the reporting views to a namespace."""
     return publish(run.mart(), run.input("fans"), run.input("stored_snapshots"))
@@ -106,6 +120,17 @@ def export_csv(run: Run) -> DataFrame:
     return export_season(fans, snapshots, run.options.output).groupBy("week_label").count().orderBy("week_label")
 
 
+def audit_inputs(run: Run) -> DataFrame:
+    """Deliver the sizes of a season's inputs and every rejected file, line and feed response."""
+    rejects = storage.audit_season_inputs(run.spark, run.options.source, run.options.output)
+    return rejects.groupBy("origin", "reason").count().orderBy("origin", "reason")
+
+
+def sanity_report(run: Run) -> DataFrame:
+    """Show raw attendance by cohort, and deliver the numbers of fans, labelled fans and signal rows."""
+    return reviews.season_sanity_report(run.input("fan_signals"), run.input("fans"), run.options.output).orderBy("week")
+
+
 def screen_signals(run: Run) -> DataFrame:
     """Split raw signals into accepted and quarantined rows."""
     counts = reviews.screen_signals(run.input("fan_signals"), run.input("fans"), run.options.output, run.model())
@@ -126,7 +151,7 @@ def upsert_fans(run: Run) -> DataFrame:
 
 def ingest_metrics(run: Run) -> DataFrame:
     """Load one week of feed responses into the metric log; exit with 1 if any source failed."""
-    report = feed_loading.ingest_week(run.metric_log(), run.input("feed_payloads"), run.options.week)
+    report = feed_loading.run_week(run.spark, run.options.source, run.options.output, run.options.week)
     run.failed = not report.where("status = 'failed'").isEmpty()
     return report.groupBy("week_start_date", "source", "status").count().orderBy("source", "status")
 
@@ -136,6 +161,22 @@ def backfill_metrics(run: Run) -> DataFrame:
     return feed_loading.backfill(run.metric_log(), run.input("feed_payloads")).groupBy("source", "is_new").count()
 
 
+def continue_csv_log(run: Run) -> DataFrame:
+    """Keep the metric log as CSV, starting from the source's logs, and catch it up from all landed responses."""
+    if run.options.older is None:
+        log = feeds.continue_csv_metric_log(run.spark, run.options.source, run.options.output)
+    else:
+        older = load_folder(run.spark, run.options.older, METRIC_FILES, run.options.output)
+        log = feed_loading.continue_csv_log(older, run.input("feed_payloads"), run.options.output)
+    refused = rejected_lines(run.spark, METRIC_FILES, run.options.output).select(F.col("problem").alias("rows"))
+    return log.select(F.lit("in the log").alias("rows")).union(refused).groupBy("rows").count().orderBy("rows")
+
+
+def extract_payloads(run: Run) -> DataFrame:
+    """Unpack demand and pageview responses into typed records, and set the unreadable ones aside."""
+    return feed_loading.extract_records(run.input("feed_payloads"), run.options.output).groupBy("source").count()
+
+
 def engagement_report(run: Run) -> DataFrame:
     """Report on engagement from a CSV export, or from a folder of week_*.csv files."""
     return reviews.engagement_report(run.exported(SNAPSHOT_FILES), run.options.output).orderBy("list_position")
@@ -155,7 +196,8 @@ def stream(run: Run) -> DataFrame:
     """Run a streaming job, resuming from its checkpoint."""
     table, set_up = STREAMS[run.options.name]
     job = set_up(run)
-    job.start(stream_input(run.spark, run.options.source, table), run.options.every).awaitTermination()
+    arrivals = stream_input(run.spark, run.options.source, table, run.options.files_per_batch)
+    job.start(arrivals, run.options.every).awaitTermination()
     return job.close_season() if run.options.close_season and isinstance(job, SnapshotStream) else job.result()
 
 
@@ -170,7 +212,7 @@ def query(run: Run) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--source", required=True, help="folder that holds the input")
+    reads.add_argument("--source", required=True, help="folder that holds the input, or a season scored earlier")
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--output", required=True, help="folder in which the job keeps its tables and files")
     catalog = argparse.ArgumentParser(add_help=False, parents=[writes])
@@ -197,12 +239,19 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_season, catalog, scores, prices)
     weekly = command(advance_week, catalog, scores, prices)
     weekly.add_argument("--week", type=int, help="week to score; by default the one after the table's last")
-    weekly.add_argument("--seed", action="store_true", help="start the table from the source's stored snapshots")
+    weekly.add_argument("--seed", action="store_true", help="start the tables from the source's fans and snapshots")
     command(restate_season, catalog, scores, prices)
+    command(publish_season, catalog, scores, prices)
+    command(review_season, catalog, prices)
     command(publish_mart, catalog).set_defaults(values=None)
     command(screen_signals, writes, scores)
     for action in (export_csv, append_fans, upsert_fans, backfill_metrics, engagement_report, churn_review):
         command(action, writes)
+    for action in (audit_inputs, sanity_report, extract_payloads):
+        command(action, writes)
+    command(continue_csv_log, writes).add_argument(
+        "--older", help="folder of metric_log.csv files to start from, in place of the source's logs"
+    )
     command(ingest_metrics, writes).add_argument(
         "--week", type=date.fromisoformat, help="Monday of the week to load; by default the last completed one"
     )
@@ -210,6 +259,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command(stream, writes, scores)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help='keep running at this interval, such as "1 hour"; by default catch up once')
+    streaming.add_argument("--files-per-batch", type=int, help="most input files in a batch; by default all that wait")
     streaming.add_argument(
         "--close-season", action="store_true", help="for snapshots: then also score final weeks that got no signals"
     )
@@ -222,7 +272,8 @@ def build_parser() -> argparse.ArgumentParser:
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one command, show the start of its result, and return the exit code."""
     run = Run(spark, options)
-    options.action(run).show(SHOWN_ROWS, truncate=False)
+    with scratch_scope(spark):
+        options.action(run).show(SHOWN_ROWS, truncate=False)
     return int(run.failed)
 
 

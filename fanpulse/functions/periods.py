@@ -47,11 +47,6 @@ def utc_microseconds(moment: Column | str) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("second"), moment) * 1_000_000).cast("long")
 
 
-def utc_date(instant: Column | str) -> Column:
-    """The date in UTC of a timestamp that does have a zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
-
-
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole seconds from one zoneless UTC timestamp to another."""
     return whole_quotient(utc_microseconds(later) - utc_microseconds(earlier), F.lit(1_000_000))

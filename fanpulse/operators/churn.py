@@ -3,17 +3,18 @@
 Score histories hold a fan at most once a week, so a window over one fan is as small as the calendar.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_RULE, ChurnRule
 from fanpulse.functions.cleaning import as_flag
 from fanpulse.functions.engagement import usable_score
+from fanpulse.operators.joins import join_lookup
 from fanpulse.operators.ranking import exact_percentiles
 from fanpulse.operators.scoring import in_weeks
-from fanpulse.workspace import materialize
+from fanpulse.workspace import materialize, materialize_result
 
 
 def with_streaks(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequence[str] = ()) -> DataFrame:
@@ -60,8 +61,7 @@ def with_low_gate(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequenc
     interpolation error.
     """
     gates = score_percentiles(scores, [rule.risk_percentile], by).select(*by, "week", "floor_value")
-    # One row per week.
-    gated = scores.join(F.broadcast(materialize(gates)), [*by, "week"], "left")
+    gated = join_lookup(scores, materialize(gates), [*by, "week"], "left")
     return gated.select(*scores.columns, as_flag(usable_score() <= F.col("floor_value")).alias("is_low"))
 
 
@@ -81,10 +81,24 @@ def flag_scores(
 
     With ``weeks``, only those weeks are returned and the others just serve as history.
     """
-    streaks = with_streaks(scores, rule, by).select(*scores.columns, "is_declining")
-    if weeks is not None:
-        streaks = streaks.where(in_weeks(weeks))
-    return _with_verdict(materialize(streaks), rule, by).drop("is_declining", "is_low")
+    return score_and_flag(scores.sparkSession, lambda: scores, rule, weeks, by)
+
+
+def score_and_flag(
+    spark: SparkSession,
+    score: Callable[[], DataFrame],
+    rule: ChurnRule = DEFAULT_RULE,
+    weeks: Collection[int] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``flag_scores`` for what ``score`` returns. The scratch tables that scoring needed are released on the way."""
+
+    def streaks() -> DataFrame:
+        scores = score()
+        tested = with_streaks(scores, rule, by).select(*scores.columns, "is_declining")
+        return tested if weeks is None else tested.where(in_weeks(weeks))
+
+    return _with_verdict(materialize_result(spark, streaks), rule, by).drop("is_declining", "is_low")
 
 
 def sustained_flags(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:

@@ -13,16 +13,7 @@ from fanpulse.functions.cleaning import as_flag, truncate
 from fanpulse.functions.columns import as_column, evaluated_once
 from fanpulse.functions.periods import compact_date, week_end
 from fanpulse.operators.joins import join_lookup
-from fanpulse.sources.payloads import (
-    DEMAND,
-    PAGEVIEWS,
-    SEARCH,
-    SOURCES,
-    is_given,
-    json_integer,
-    json_number,
-    parse_payloads,
-)
+from fanpulse.sources.payloads import DEMAND, PAGEVIEWS, SEARCH, SOURCES, parse_payloads
 from fanpulse.workspace import materialize
 
 LOAD_KEY = ["subject_id", "week_start_date", "source"]
@@ -52,16 +43,16 @@ def typed_records() -> Column:
         "records",
         lambda record, index: F.struct(
             (index + 1).alias("record_no"),
-            F.when(is_demand, json_number(record["score"])).alias("score"),
-            F.when(is_demand, json_number(record["popularity"])).alias("popularity"),
-            F.when(is_pageviews, json_integer(record["views"])).alias("views"),
+            F.when(is_demand, record["score"]).alias("score"),
+            F.when(is_demand, record["popularity"]).alias("popularity"),
+            F.when(is_pageviews, record["whole_views"]).alias("views"),
         ),
     )
 
 
 def _sum(values: Column, finish: Callable[[Column], Column] | None = None) -> Column:
-    """The sum of an array of JSON values, or null if any is not a number. ``finish`` is applied to it once."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + json_number(value), finish)
+    """The sum of an array of numbers, or null if any is null. ``finish`` is applied to it once."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, finish)
 
 
 def _mean(values: Column, finish: Callable[[Column], Column] = as_column) -> Column:
@@ -84,7 +75,7 @@ def summarize_payloads(payloads: DataFrame, sources: tuple[str, ...] = SOURCES)
     succeeded = F.col("is_readable") & ~as_flag(F.exists("figures", lambda figure: figure["value"].isNull()))
     return (
         parse_payloads(payloads, sources)
-        .withColumn("interests", F.filter(records["interest"], is_given))
+        .withColumn("interests", F.filter(records, lambda record: record["has_interest"])["interest"])
         .withColumn("figures", evaluated_once(figures))
         .select(
             "payload_id",

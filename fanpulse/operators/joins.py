@@ -56,7 +56,7 @@ def join_lookup(
     if fits_broadcast(facts.sparkSession, lookup.count() if most_rows is None else most_rows):
         right = F.broadcast(right)
     else:
-        hot = _hot_key_hashes(facts, keys)
+        hot = hot_key_hashes(facts, keys)
         # The content separates a key's rows, and the partition id separates even exact copies. A retried task
         # must give each row the same salt, so doubles, which may have been summed in another order, stay out.
         content = [name for name, kind in facts.dtypes if kind in EXACT_TYPES]
@@ -71,7 +71,12 @@ def join_lookup(
     return facts.join(right, matches, how).drop(_SALT, *[f"{_OTHER}{key}" for key in keys])
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, a stored table. If that is small, no other row is shuffled."""
+    return join_lookup(rows, others.select(*keys).distinct(), keys, most_rows=others.count())
+
+
+def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that look hot in a probe. The choice affects only where rows go, never the result."""
     n_rows = max(facts.count(), 1)
     n_probes = min(n_rows, HOT_KEY_PROBES)

@@ -32,6 +32,12 @@ def log_gaps(log: DataFrame) -> DataFrame:
     )
 
 
+def clean_log(log: DataFrame) -> DataFrame:
+    """One row per subject, week, source and metric of any name, with the mean of its finite values, as the log has it."""
+    key = ["subject_id", "week_start_date", "source", "metric_name"]
+    return log.withColumn("value", finite("value")).dropna().groupBy(*key).agg(stable_mean(F.col("value")).alias("value"))
+
+
 def wide_metrics(log: DataFrame) -> DataFrame:
     """One row per subject and week with a column per metric, and page views relative to seven days before."""
     value = finite("value")

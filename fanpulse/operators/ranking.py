@@ -14,22 +14,34 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanpulse.functions.columns import total
+from fanpulse.operators.joins import join_lookup
 from fanpulse.workspace import materialize
 
 ROWS_PER_SLICE = 50_000
 MIN_CUTS = 64
 MAX_CUTS = 4096
 PROBES_PER_CUT = 32
+# Spark's increasing ids count a task's rows from a multiple of this.
+ROWS_PER_TASK_ID = 1 << 33
 
 
-def with_slices(rows: DataFrame, value: str) -> DataFrame:
+def _n_cuts(n_rows: int) -> int:
+    return min(max(n_rows // ROWS_PER_SLICE, MIN_CUTS), MAX_CUTS)
+
+
+def _count_rows_and_groups(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    return tuple(rows.groupBy(*by).count().agg(total("count"), F.count("*")).first())
+
+
+def with_slices(rows: DataFrame, value: str, n_rows: int | None = None) -> DataFrame:
     """Add ``_slice``, a number that never falls as the finite double ``value`` rises; -1 for a null value.
 
     Every cut is a slice of its own. A value that many rows share becomes a cut, so the slices that do
     need sorting stay small however the values tie.
     """
-    n_rows = max(rows.count(), 1)
-    n_cuts = min(max(n_rows // ROWS_PER_SLICE, MIN_CUTS), MAX_CUTS)
+    n_rows = max(rows.count() if n_rows is None else n_rows, 1)
+    n_cuts = _n_cuts(n_rows)
     # Adding zero turns -0.0 into 0.0, which the bucket search would tell apart.
     rows = rows.withColumn(value, F.col(value) + 0.0)
     probes = rows.select(value).sample(min(1.0, n_cuts * PROBES_PER_CUT / n_rows), seed=0)
@@ -59,11 +71,9 @@ def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str)
 
     Adds ``doubled_rank``, twice that mean and therefore an integer, and ``population``, the group's number of
     non-null values. A null value has no rank. ``member`` is the column that tells a group's rows apart.
-
-    One count per group and slice is broadcast. ``MAX_CUTS`` bounds the slices, and the groups must be ones that
-    don't grow with the data, such as the weeks of a season.
     """
-    sliced = with_slices(rows, value)
+    n_rows, n_groups = _count_rows_and_groups(rows, by)
+    sliced = with_slices(rows, value, n_rows)
     # The counts alone give the rank in an all-tied slice. Its rows are ranked singly, so they may go to any task.
     all_tied = F.col("_all_tied")
     tie_allowance = F.when(all_tied, F.col("_size") - 1).when(~all_tied, 0)
@@ -72,7 +82,8 @@ def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str)
     # The offset already tells a group's slices apart, which spares the shuffle a column.
     in_slice = Window.partitionBy("_offset", *by, singled_out).orderBy(value)
     first_plus_last = F.col("_offset") + F.rank().over(in_slice) + F.count("*").over(in_slice)
-    placed = sliced.join(F.broadcast(sizes), [*by, "_slice"], "left")
+    most_slices = min(n_groups * 2 * (_n_cuts(n_rows) + 3), n_rows)
+    placed = join_lookup(sliced, sizes, [*by, "_slice"], "left", most_rows=most_slices)
     return placed.select(*rows.columns, first_plus_last.alias("doubled_rank"), "population")
 
 
@@ -81,9 +92,10 @@ def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percentile
 
     One row per group and ``percentile``: ``population``; ``interpolated``, the percentile itself;
     ``floor_value``, the greatest value at or under it; and ``n_at_or_under``. Only the one or two slices that
-    hold the percentile are shuffled. Their numbers are broadcast, so the groups must be calendar periods or the like.
+    hold the percentile are shuffled.
     """
-    sliced = with_slices(rows.select(*by, value), value)
+    n_rows, n_groups = _count_rows_and_groups(rows, by)
+    sliced = with_slices(rows.select(*by, value), value, n_rows)
     wanted = F.array(*[F.lit(Decimal(str(percentile))) for percentile in sorted(set(percentiles))])
     sizes = _slice_sizes(sliced, value, by).withColumn("percentile", F.explode(wanted))
     # Decimal arithmetic, because a position that should be whole must not come out just under it.
@@ -95,7 +107,7 @@ def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percentile
         .select(*by, "_slice", F.col("percentile").cast("double"), "population", "_below", "_index", "_fraction")
     )
 
-    candidates = sliced.join(F.broadcast(holders), [*by, "_slice"])
+    candidates = join_lookup(sliced, holders, [*by, "_slice"], most_rows=2 * n_groups * len(percentiles))
     distinct = candidates.groupBy(*holders.columns, value).count()
     through = below + F.sum("count").over(Window.partitionBy(*by, "percentile", "_slice").orderBy(value))
     reached = F.col("_through") > index
@@ -148,19 +160,18 @@ def with_list_positions(rows: DataFrame, order: Sequence[Column], amount: Column
 
     With an ``amount``, also add ``running_amount``, its sum through each row, and ``total_amount``.
     """
+    # Ordering by origin last lets a range end in the middle of a large group of copies.
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+    row_in_task = F.monotonically_increasing_id() % ROWS_PER_TASK_ID
+    ranged = ranged.sortWithinPartitions(*order)
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "list_position": row_in_task + 1})
     steps = {"list_position": F.lit(1)}
     if amount is not None:
         steps["running_amount"] = F.coalesce(amount, F.lit(0.0))
-    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy("_range").orderBy("list_position")
+        ranged = ranged.withColumn("running_amount", F.sum(steps["running_amount"]).over(so_far))
     # Range boundaries differ from run to run, so the ranges are written down before they are counted.
-    # Ordering by origin last lets a range end in the middle of a large group of copies.
-    ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .withColumn("_range", F.spark_partition_id())
-        .withColumns({name: F.sum(step).over(in_range) for name, step in steps.items()})
-    )
+    ranged = materialize(ranged)
     # One row per shuffle partition.
     sums = ranged.groupBy("_range").agg(*[F.sum(step).alias(name) for name, step in steps.items()]).collect()
 

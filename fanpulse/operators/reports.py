@@ -35,6 +35,20 @@ def score_by_plan(snapshots: DataFrame, fans: DataFrame) -> DataFrame:
     )
 
 
+def plan_dashboard(snapshots: DataFrame, fans: DataFrame) -> DataFrame:
+    """Per week and ticket plan: the snapshots, their mean score, the flags, and the flags that hit a known churner."""
+    return (
+        attach_fans(snapshots, fans, "plan_tier", "is_planted_churn")
+        .groupBy("week", "plan_tier")
+        .agg(
+            F.count("*").alias("n_fans"),
+            F.avg(usable_score()).alias("avg_engagement_score"),
+            F.count_if(is_flagged()).alias("at_risk_count"),
+            F.count_if(is_flagged() & is_labelled()).alias("true_positives"),
+        )
+    )
+
+
 def tier_counts(snapshots: DataFrame, by: Sequence[str] = ("week",)) -> DataFrame:
     """Snapshots per tier, in any other tier, and at risk, side by side for each slice."""
     tier = F.col("tier")

@@ -1,8 +1,8 @@
 """From raw weekly signals to a population-relative engagement score.
 
-The week is a grouping column, never a loop: any set of weeks is scored in one pass. Raw rows are reduced to
-one per fan and week before they are shuffled, so an account that collects a third of all rows costs no more
-than any other from then on.
+The week is a grouping column, never a loop: any set of weeks is scored in one pass. A hot account's rows are
+reduced to one per week before they are shuffled, so even with a third of all rows it costs no more than any other
+from then on.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,6 +14,7 @@ from fanpulse.config import DEFAULT_MODEL, SIGNALS, ScoringModel
 from fanpulse.functions.cleaning import MILLION, finite, millionths
 from fanpulse.functions.engagement import blended_score, signal_percentile, tier_of
 from fanpulse.functions.periods import window_start
+from fanpulse.operators.joins import hot_key_hashes
 from fanpulse.operators.ranking import with_mid_ranks
 from fanpulse.workspace import materialize
 
@@ -30,13 +31,17 @@ def with_earlier_weeks(weeks: Collection[int], reach: int) -> set[int]:
     return {earlier for week in weeks for earlier in range(max(1, week - reach), week + 1)}
 
 
+def _is_scored() -> Column:
+    return F.col("fan_id").isNotNull() & (F.col("week") >= 1)
+
+
 def weekly_totals(signals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per fan and week with ``n_rows`` and each signal's total in millionths.
 
     Totals of separate batches of signals can be used side by side. A total is NaN if any value in it is missing.
     """
     return (
-        signals.where(F.col("fan_id").isNotNull() & (F.col("week") >= 1))
+        signals.where(_is_scored())
         .groupBy("fan_id", "week", *by)
         .agg(
             F.count("*").alias("n_rows"),
@@ -45,6 +50,17 @@ def weekly_totals(signals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def signal_totals(signals: DataFrame) -> DataFrame:
+    """Totals for scoring straight away, in which only the hot accounts are summed.
+
+    An ordinary fan has about one row a week, which serves as a total of its own and so is shuffled once less.
+    """
+    is_hot = F.xxhash64("fan_id").isin(hot_key_hashes(signals, ["fan_id"]))
+    own_totals = [millionths(f"{signal}_signal").alias(f"{signal}_total") for signal in SIGNALS]
+    ordinary = signals.where(_is_scored() & ~is_hot).select("fan_id", "week", F.lit(1).alias("n_rows"), *own_totals)
+    return ordinary.unionByName(weekly_totals(signals.where(is_hot)))
+
+
 def window_contributions(totals: DataFrame, weeks: Collection[int], windows: Sequence[int]) -> DataFrame:
     """Repeat each weekly total for every week in ``weeks`` whose trailing window holds it.
 
@@ -121,4 +137,4 @@ def score_signals(
     signals: DataFrame, model: ScoringModel = DEFAULT_MODEL, weeks: Collection[int] | None = None
 ) -> DataFrame:
     """Score and tier every fan with signals in a week's trailing window. Later weeks never affect earlier ones."""
-    return score_means(trailing_means(weekly_totals(signals), model, weeks), model)
+    return score_means(trailing_means(signal_totals(signals), model, weeks), model)

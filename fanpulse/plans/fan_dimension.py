@@ -17,8 +17,12 @@ ATTRIBUTES = [name for name in FANS.schema.names if name not in FANS.key]
 # ``batch_id`` names the batch that brought a fan in. It is null for the fans that the table started from.
 APPENDED_FANS = replace(FANS, schema=schemas.schema_of(FANS.schema, batch_id=schemas.LONG))
 
-# ``change_kind`` says what the latest merge did to a fan.
-MERGED_FANS = replace(FANS, schema=schemas.schema_of(FANS.schema, change_kind=schemas.STRING))
+# ``sent_at`` and ``row_id`` name the batch row that a fan's attributes come from, and are null if there is none.
+SENDING = ("sent_at", "row_id")
+MERGED_FANS = replace(
+    FANS,
+    schema=schemas.schema_of(FANS.schema, change_kind=schemas.STRING, sent_at=schemas.TIMESTAMP, row_id=schemas.LONG),
+)
 
 
 def check_batches(batches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,27 +70,33 @@ def append_batches(fans: DataFrame, batches: DataFrame, output: str) -> DataFram
 
 def merge_fans(fans: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per fan: its newest batch row, nulls included, or else its row in ``fans``; with ``change_kind``."""
+    sending = F.struct(*SENDING)
     newest = (
         restore_flags(batches)
         .dropna(subset="fan_id")
         .groupBy("fan_id")
-        .agg(F.max_by(F.struct(*ATTRIBUTES), F.struct("sent_at", "row_id")).alias("sent"))
+        .agg(F.max_by(F.struct(*ATTRIBUTES), sending).alias("sent"), F.max(sending).alias("sending"))
     )
     held = restore_flags(fans).select("fan_id", F.struct(*ATTRIBUTES).alias("held"))
     change = F.when(F.col("held").isNull(), "inserted").when(F.col("sent").isNull(), "kept").otherwise("replaced")
     return (
         held.join(newest, "fan_id", "full")
-        .select("fan_id", F.coalesce("sent", "held").alias("winner"), change.alias("change_kind"))
-        .select("fan_id", "winner.*", "change_kind")
+        .select("fan_id", F.coalesce("sent", "held").alias("winner"), change.alias("change_kind"), "sending")
+        .select("fan_id", "winner.*", "change_kind", "sending.*")
         .withColumns({name: nan_to_null(name) for name in ("baseline_engagement", "decline_start_week")})
     )
 
 
 def upsert_fans(fans: DataFrame, batches: DataFrame, output: str) -> DataFrame:
-    """Merge the batches into the fan table in ``output``, which starts from ``fans``, and return that table."""
+    """Merge the batches into the fan table in ``output``, which starts from ``fans``, and return that table.
+
+    The batch rows that won earlier merges compete again, so it doesn't matter how batches are spread over runs.
+    """
     table = Table(fans.sparkSession, output, MERGED_FANS)
     table.finish_rewrites()
-    stored = table.read().drop("change_kind")
-    not_yet_stored = restore_flags(fans).join(stored, "fan_id", "left_anti").select(*stored.columns)
-    table.rewrite(merge_fans(stored.unionByName(not_yet_stored), batches))
-    return table.read()
+    stored, columns = table.read(), [*FANS.schema.names, *SENDING]
+    sent = restore_flags(batches).select(*columns).union(stored.where(F.col("sent_at").isNotNull()).select(*columns))
+    only_stored = stored.where(F.col("sent_at").isNull()).join(fans, "fan_id", "left_anti")
+    held = restore_flags(fans).select(*FANS.schema.names).union(only_stored.select(*FANS.schema.names))
+    table.rewrite(merge_fans(held, sent))
+    return table.read().drop(*SENDING)

@@ -7,7 +7,7 @@ repeated, or that stopped halfway, appends nothing twice and leaves no load half
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse.functions.periods import completed_week_start
@@ -19,28 +19,30 @@ from fanpulse.operators.feeds import (
     summarize_payloads,
     typed_records,
 )
-from fanpulse.sources.metric_log import MetricLog
+from fanpulse.schemas import STRING, schema_of
+from fanpulse.sources.exports import has_export, write_csv
+from fanpulse.sources.inputs import literal_frame, read_input
+from fanpulse.sources.metric_log import CsvMetricLog, MetricLog, SalvagedLog
 from fanpulse.sources.payloads import DEMAND, PAGEVIEWS, parse_payloads
-from fanpulse.workspace import materialize
+from fanpulse.sources.tables import Table
+from fanpulse.workspace import materialize, scratch_scope
 
 
-def load_payloads(
-    log: MetricLog, payloads: DataFrame, order: Sequence[str] = FETCH_ORDER, week: date | None = None
-) -> DataFrame:
-    """Append the first usable response of everything not yet in the log, for one ``week`` or for all.
+def load_payloads(log: Table, payloads: DataFrame, logged: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """Append the first usable response of everything not yet ``logged``, the part of the log that could hold it.
 
     Returns the ``first_loads`` that were due. They are written down first, because once the log has grown the
     same plan would find nothing due.
     """
-    in_scope = F.lit(True) if week is None else F.col("week_start_date") == week
-    loads = materialize(first_loads(summarize_payloads(payloads.where(in_scope)), log.read().where(in_scope), order))
+    loads = materialize(first_loads(summarize_payloads(payloads), logged, order))
     log.append(metric_rows(loads))
     return loads
 
 
 def backfill(log: MetricLog, payloads: DataFrame) -> DataFrame:
     """Catch the log up from all responses and return it, with ``is_new`` on the rows that came from them."""
-    load_payloads(log, payloads)
+    with scratch_scope(log.spark):
+        load_payloads(log, payloads, log.read())
     return log.read().withColumn("is_new", F.col("payload_id").isNotNull()).drop("payload_id")
 
 
@@ -51,7 +53,8 @@ def ingest_week(log: MetricLog, payloads: DataFrame, week: date | None = None) -
     """
     if week is None:
         week = payloads.agg(completed_week_start(F.max("fetched_at"))).first()[0]
-    loads = load_payloads(log, payloads, week=week)
+    due = payloads.where(F.col("week_start_date") == week)
+    loads = load_payloads(log, due, log.read_weeks([week] if week else []))
     any_succeeded = F.col("any_succeeded")
     return (
         for_every_source(payloads.select("subject_id").distinct())
@@ -66,6 +69,28 @@ def ingest_week(log: MetricLog, payloads: DataFrame, week: date | None = None) -
     )
 
 
+def run_week(spark: SparkSession, data_dir: str, output: str, week: date | None = None) -> DataFrame:
+    """``ingest_week`` on the log in ``output``, which continues the data folder's.
+
+    A log file that is provably not Parquet counts as empty, and is named in ``output/damaged_log_files``.
+    """
+    log = SalvagedLog.after(spark, data_dir, output)
+    report = ingest_week(log, read_input(spark, data_dir, "feed_payloads"), week)
+    if log.damaged_files or has_export(spark, output, "damaged_log_files"):
+        names = literal_frame(spark, [(name,) for name in sorted(log.damaged_files)], schema_of(file=STRING))
+        write_csv(names, output, "damaged_log_files")
+    return report
+
+
+def continue_csv_log(older_rows: DataFrame, payloads: DataFrame, output: str) -> DataFrame:
+    """Catch the CSV log in ``output`` up from all responses, starting it from ``older_rows``, and read it back."""
+    log = CsvMetricLog(payloads.sparkSession, output)
+    log.seed(older_rows)
+    with scratch_scope(log.spark):
+        load_payloads(log, payloads, log.read())
+    return log.read()
+
+
 def extract_records(payloads: DataFrame, output: str) -> DataFrame:
     """Unpack demand and pageview responses into ``output/payload_records`` and return one row per record.
 

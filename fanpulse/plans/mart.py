@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fanpulse import schemas
 from fanpulse.config import ValueModel
 from fanpulse.operators.value import with_value
+from fanpulse.sources import files
 from fanpulse.sources.exports import read_weekly_csv, write_csv, write_weekly_csv
 from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable
-from fanpulse.workspace import run_together
+from fanpulse.workspace import materialize, run_together, scratch_scope
 
 VALUED_SNAPSHOTS = replace(SNAPSHOTS, schema=schemas.schema_of(SNAPSHOTS.schema, clv=schemas.DOUBLE))
 
@@ -62,10 +63,13 @@ class Mart:
         self.snapshots.create()
 
     def replace_tables(self, fans: DataFrame, snapshots: DataFrame) -> None:
-        """Replace both tables. If either set of rows breaks its key, nothing is touched."""
-        run_together(self.spark, lambda: self.fans.check_key(fans), lambda: self.snapshots.check_key(snapshots))
-        self.fans.create_namespace()
-        run_together(self.spark, lambda: self.fans.replace(fans), lambda: self.snapshots.replace(snapshots))
+        """Replace both tables, even from themselves. If either set of rows breaks its key, nothing is touched."""
+        with scratch_scope(self.spark):
+            if files.exists(self.spark, self.fans.path) or files.exists(self.spark, self.snapshots.path):
+                fans = materialize(fans)
+            self.fans.check_key(fans)
+            self.snapshots.replace(snapshots)
+            self.fans.replace(fans, is_checked=True)
 
     def define_views(self) -> None:
         """Create or replace the views. The at-risk view carries ``clv`` if the snapshots do."""

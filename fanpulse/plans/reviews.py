@@ -1,4 +1,4 @@
-"""The checks and reports that analysts run: on raw signals, and on exported files alone."""
+"""The checks and reports that analysts run: on raw signals, on exported files alone, and on a scored season."""
 
 from functools import partial
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, ScoringModel
-from fanpulse.operators import evaluation, history, quality, reports
+from fanpulse.operators import evaluation, history, quality, reports, significance
 from fanpulse.operators.joins import latest_week
+from fanpulse.plans.mart import Mart
 from fanpulse.sources.exports import write_csv
-from fanpulse.workspace import run_together
+from fanpulse.sources.tables import FANS, SNAPSHOTS
+from fanpulse.workspace import run_together, scratch_scope
 
 
 def deliver(output: str, **parts: DataFrame) -> None:
@@ -52,3 +54,20 @@ def churn_review(snapshots: DataFrame, fans: DataFrame, output: str) -> DataFram
     """The final week's detection figures, repeated rows included. Its at-risk list goes to ``output``."""
     deliver(output, at_risk_list=reports.at_risk_list(latest_week(snapshots)).orderBy("list_position"))
     return evaluation.review_latest_week(snapshots, fans)
+
+
+def review_season(mart: Mart, output: str) -> DataFrame:
+    """Publish the season that lies in the mart's folder, without scoring it again, and return its dashboard by plan.
+
+    Its statistical validation and the series of the fans now at risk go to ``output``.
+    """
+    mart.create_tables()
+    mart.define_views()
+    snapshots, fans = mart.view(SNAPSHOTS.name), mart.view(FANS.name)
+    with scratch_scope(mart.spark):
+        deliver(
+            output,
+            statistical_validation=significance.validate_latest_week(snapshots, fans),
+            fan_drilldown=history.fan_series(snapshots, fans).sortWithinPartitions("fan_id", "week"),
+        )
+    return reports.plan_dashboard(snapshots, fans)

@@ -9,7 +9,8 @@ from fanpulse.plans import feed_loading
 from fanpulse.queries.scratch import scratch_log
 from fanpulse.queries.storage import scan_metric_log
 from fanpulse.sources.inputs import read_input
-from fanpulse.sources.metric_log import read_older_log
+from fanpulse.sources.metric_log import read_older_log, salvage_older_log
+from fanpulse.sources.office_files import METRIC_FILES, load_files
 from fanpulse.sources.payloads import DEMAND, PAGEVIEWS, SEARCH
 from fanpulse.workspace import scratch_folder
 
@@ -40,7 +41,7 @@ def pageview_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source was pulled, skipped or failed when the last completed week was loaded."""
-    return feed_loading.ingest_week(scratch_log(spark, data_dir), read_input(spark, data_dir, "feed_payloads"))
+    return feed_loading.run_week(spark, data_dir, scratch_folder(spark, "feeds"))
 
 
 def backfill_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,21 @@ def append_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().drop("payload_id")
 
 
+def continue_csv_metric_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The metric log as CSV in ``output``: the stored and the exported logs, caught up from all landed responses.
+
+    The exported lines and files that can't be used are kept there too, with their reasons.
+    """
+    output = output or scratch_folder(spark, "feeds")
+    exported = load_files(read_input(spark, data_dir, "export_files"), METRIC_FILES, output)
+    older = read_older_log(spark, data_dir).unionByName(exported)
+    return feed_loading.continue_csv_log(older, read_input(spark, data_dir, "feed_payloads"), output)
+
+
 def loaded_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subjects, weeks and sources that the log already holds."""
-    return feeds.loaded_sources(read_older_log(spark, data_dir))
+    """The subjects, weeks and sources that the log already holds. As for the weekly run, a damaged file holds none."""
+    rows, _ = salvage_older_log(spark, data_dir)
+    return feeds.loaded_sources(rows)
 
 
 def pending_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +112,8 @@ def weekly_metrics_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide weekly metrics as long rows again: a clean log with one value per subject, week and metric."""
-    wide = weekly_metrics_wide(spark, data_dir).select("subject_id", "week_start_date", *market.METRIC_NAMES)
-    return feeds.normalize_metrics(wide, market.METRIC_NAMES).dropna(subset="value")
+    """A clean log, fit to append to another: one value per subject, week, source and metric, whatever its name."""
+    return market.clean_log(read_older_log(spark, data_dir))
 
 
 def engagement_market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,9 +162,16 @@ FROM wide w LEFT JOIN wide p ON p.subject_id = w.subject_id AND p.week_start_dat
 """
 
 NORMALIZE_METRICS = f"""
-SELECT subject_id, week_start_date, metric_name, avg(value) AS value FROM metric_log
-WHERE subject_id IS NOT NULL AND week_start_date IS NOT NULL AND isfinite(value) AND metric_name IN {_METRICS}
-GROUP BY subject_id, week_start_date, metric_name
+SELECT {_KEY}, metric_name, avg(value) AS value FROM metric_log
+WHERE COLUMNS(*) IS NOT NULL AND isfinite(value) GROUP BY {_KEY}, metric_name
+"""
+
+CONTINUE_CSV_METRIC_LOG = f"""
+WITH kept AS (FROM metric_log UNION ALL BY NAME ({SCAN_METRIC_LOG}))
+SELECT subject_id, week_start_date, nullif(nullif(source, ''), 'nan') AS source,
+       nullif(nullif(metric_name, ''), 'nan') AS metric_name, CASE WHEN NOT isnan(value) THEN value END AS value
+FROM kept
+UNION ALL SELECT {_KEY}, metric_name, value FROM {_NEW_ROWS} ANTI JOIN kept USING ({_KEY})
 """
 
 ENGAGEMENT_MARKET_CORRELATION = """

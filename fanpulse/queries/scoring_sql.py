@@ -63,6 +63,12 @@ ASSIGN_TIER = f"SELECT fan_id, week, s.tier AS stored_tier, {TIER} AS tier FROM
 
 SEASON_SNAPSHOTS = snapshots(scores(means()))
 
+PUBLISH_SCORED_SEASON = f"""
+SELECT week, plan_tier, count(*) AS n_fans, avg(engagement_score) AS avg_engagement_score,
+       count(*) FILTER (at_risk) AS at_risk_count, count(*) FILTER (at_risk AND is_planted_churn <> 0) AS true_positives
+FROM ({SEASON_SNAPSHOTS}) JOIN fans USING (fan_id) GROUP BY week, plan_tier
+"""
+
 AT_RISK_FROM_SIGNALS = f"""
 SELECT fan_id, engagement_score, tier, row_number() OVER (ORDER BY engagement_score, fan_id) AS list_position
 FROM ({SEASON_SNAPSHOTS}) WHERE week = 18 AND at_risk

@@ -9,7 +9,7 @@ from fanpulse.config import SIGNALS
 from fanpulse.operators import quality
 from fanpulse.operators.feeds import LOAD_KEY
 from fanpulse.operators.joins import last_week, latest_week
-from fanpulse.plans import fan_dimension, reviews
+from fanpulse.plans import audit, fan_dimension, reviews
 from fanpulse.plans.mart import export_season, publish
 from fanpulse.queries.scratch import scratch_mart
 from fanpulse.sources.inputs import read_as_stored, read_input, read_star
@@ -83,10 +83,10 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fan table after its content has been replaced with the data folder's."""
-    table = scratch_mart(spark).fans
-    table.create()
-    table.replace(read_input(spark, data_dir, "fans"))
+    """The fan table after the offices' sign-ups, which it held at first, have been replaced with the data folder's fans."""
+    table, fans = scratch_mart(spark).fans, read_input(spark, data_dir, "fans")
+    table.replace(fan_dimension.merge_fans(fans.limit(0), read_input(spark, data_dir, "fan_batches")))
+    table.replace(fans)
     return spark.table(table.name)
 
 
@@ -122,6 +122,12 @@ def validate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.screen_signals(signals, fans, scratch_folder(spark, "screened"))
 
 
+def audit_season_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every rejected file, line and feed response with its reason, kept in ``output`` beside the inputs' sizes."""
+    inputs = [read_input(spark, data_dir, name) for name in ("export_files", "feed_payloads", "fans", "fan_signals")]
+    return audit.audit_inputs(*inputs, output or scratch_folder(spark, "audit"))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of the tables that don't enforce theirs, telling plain repeats from conflicts."""
     findings = []

@@ -33,21 +33,29 @@ SELECT week, plan_tier, count(*) AS n_fans, avg(score) AS avg_engagement_score,
 FROM {KNOWN} GROUP BY week, plan_tier
 """
 
-STREAM_WEEKLY_METRICS = """
-WITH used AS (
-    SELECT DISTINCT subject_id, source, observed_at, reading, date_trunc('week', observed_at)::DATE AS week_start_date
-    FROM feed_readings
-    WHERE source IN ('search_interest', 'pageviews') AND observed_at IS NOT NULL AND reading IS NOT NULL
-)
-SELECT subject_id, week_start_date, source,
-       CASE source WHEN 'pageviews' THEN 'pageview_count' ELSE 'search_interest_score' END AS metric_name,
-       CASE source WHEN 'pageviews' THEN sum(reading) ELSE trunc(avg(reading)) END::DOUBLE AS value,
-       count(*) AS n_readings
-FROM used WHERE week_start_date < (SELECT max(week_start_date) FROM used) GROUP BY subject_id, week_start_date, source
-"""
+
+def _weekly_metrics(counted: str = "true") -> str:
+    return f"""
+    WITH used AS (
+        SELECT DISTINCT subject_id, source, observed_at, reading,
+               date_trunc('week', observed_at)::DATE AS week_start_date
+        FROM feed_readings
+        WHERE source IN ('search_interest', 'pageviews') AND observed_at IS NOT NULL AND reading IS NOT NULL
+          AND {counted}
+    )
+    SELECT subject_id, week_start_date, source,
+           CASE source WHEN 'pageviews' THEN 'pageview_count' ELSE 'search_interest_score' END AS metric_name,
+           CASE source WHEN 'pageviews' THEN sum(reading) ELSE trunc(avg(reading)) END::DOUBLE AS value,
+           count(*) AS n_readings
+    FROM used WHERE week_start_date < (SELECT max(week_start_date) FROM used)
+    GROUP BY subject_id, week_start_date, source
+    """
+
+
+STREAM_WEEKLY_METRICS = _weekly_metrics()
 
 STREAM_SETTLED_METRICS = f"""
-{STREAM_WEEKLY_METRICS} HAVING week_start_date + 7 + 28 <= (SELECT max(observed_at) FROM used)
+{_weekly_metrics("observed_at <= arrived_at")} HAVING week_start_date + 7 + 28 <= (SELECT max(observed_at) FROM used)
 """
 
 STREAM_FEED_INGEST = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse.config import DEFAULT_VALUES, ValueModel
-from fanpulse.operators import value
+from fanpulse.operators import renewals, value
 from fanpulse.plans.season import run_season
 from fanpulse.queries.scratch import scratch_mart
 from fanpulse.sources.inputs import read_input, read_star
@@ -34,3 +34,13 @@ def season_value_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole season from raw signals, stored with each fan's weekly lifetime value."""
     signals, fans = read_input(spark, data_dir, "fan_signals"), read_input(spark, data_dir, "fans")
     return run_season(scratch_mart(spark, DEFAULT_VALUES), signals, fans).drop("tier")
+
+
+def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assumed lifetime values and the churn flag of past seasons, against who renewed and what they went on to pay."""
+    return renewals.value_backtest(read_input(spark, data_dir, "renewals"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's intake through the years: how many stay, what they pay, and the value earned per fan so far."""
+    return renewals.cohort_retention(read_input(spark, data_dir, "renewals"))

@@ -43,3 +43,35 @@ SEASON_VALUE_FROM_SIGNALS = f"""
 SELECT fan_id, week, engagement_score, at_risk, {_CLV} AS clv
 FROM (SELECT *, at_risk AS flagged FROM ({SEASON_SNAPSHOTS})) LEFT JOIN fans USING (fan_id)
 """
+
+_LEDGER = """(
+    SELECT *, coalesce(at_risk <> 0, false) AS flagged, CASE WHEN isfinite(price_paid) THEN price_paid ELSE 0 END AS paid
+    FROM renewals
+)"""
+
+CLV_BACKTEST = f"""
+SELECT season, plan_tier, tier, flagged AS at_risk, (SELECT max(season) FROM renewals) - season AS seasons_observed,
+       count(*) AS n_fans, avg(renewed::INT) AS renewal_rate, clv AS assumed_clv, avg(n_later) AS realised_years,
+       avg(paid_later) AS realised_value, avg(paid_later) / clv AS realised_share
+FROM (SELECT *, {_CLV} AS clv FROM {_LEDGER}) r, LATERAL (
+    SELECT count(*) AS n_later, coalesce(sum(l.paid), 0) AS paid_later FROM {_LEDGER} l
+    WHERE l.fan_id = r.fan_id AND l.season > r.season
+)
+WHERE clv IS NOT NULL GROUP BY season, plan_tier, tier, flagged, clv
+"""
+
+COHORT_RETENTION = f"""
+WITH members AS (
+    SELECT fan_id, season AS first_season, plan_tier AS first_plan FROM renewals
+    QUALIFY season = min(season) OVER (PARTITION BY fan_id)
+), followed AS (
+    SELECT m.*, s.season, count(r.season) AS n_held, coalesce(sum(paid), 0) AS paid_so_far,
+           max(paid) FILTER (r.season = s.season) AS paid_now
+    FROM members m JOIN (SELECT DISTINCT season FROM renewals) s ON s.season >= first_season
+    JOIN {_LEDGER} r ON r.fan_id = m.fan_id AND r.season <= s.season GROUP BY ALL
+)
+SELECT first_season, first_plan, season, count(*) AS n_joined, count(paid_now) AS n_active,
+       count(*) FILTER (n_held = season - first_season + 1) AS n_unbroken, n_unbroken / n_joined AS retention,
+       coalesce(sum(paid_now), 0) AS revenue, avg(paid_so_far) AS value_per_fan
+FROM followed GROUP BY first_season, first_plan, season
+"""

@@ -73,4 +73,7 @@ INPUTS = {
     ),
     "metric_log": METRICS,
     "season_weeks": schema_of(week=LONG, week_start_date=DATE, closes_at=TIMESTAMP),
+    "renewals": schema_of(
+        fan_id=LONG, season=INT, plan_tier=STRING, price_paid=DOUBLE, tier=STRING, at_risk=INT, renewed=BOOLEAN
+    ),
 }

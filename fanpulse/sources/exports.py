@@ -19,7 +19,7 @@ DIALECT = {
 }
 
 
-def _exportable(rows: DataFrame) -> DataFrame:
+def exportable(rows: DataFrame) -> DataFrame:
     """Spell every missing value the same way, as an empty field."""
     doubles = {name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"}
     texts = {name: F.nullif(F.col(name), F.lit("")) for name, kind in rows.dtypes if kind == "string"}
@@ -28,7 +28,12 @@ def _exportable(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, output: str, name: str) -> None:
     """Write ``rows`` to the folder ``output/name``, replacing an earlier export of that name."""
-    _exportable(rows).write.mode("overwrite").options(**DIALECT).csv(f"{output}/{name}")
+    exportable(rows).write.mode("overwrite").options(**DIALECT).csv(f"{output}/{name}")
+
+
+def append_csv(rows: DataFrame, output: str, name: str) -> None:
+    """Add ``rows`` to the folder ``output/name`` as new files, and leave the earlier ones as they are."""
+    exportable(rows).write.mode("append").options(**DIALECT).csv(f"{output}/{name}")
 
 
 def read_csv(spark: SparkSession, output: str, name: str, schema: StructType) -> DataFrame:
@@ -54,7 +59,7 @@ def write_weekly_csv(snapshots: DataFrame, output: str, keep_other_weeks: bool =
 
     Snapshots are stored week by week, so they are written without a shuffle.
     """
-    labelled = _exportable(snapshots).withColumn("week_label", week_label("week"))
+    labelled = exportable(snapshots).withColumn("week_label", week_label("week"))
     writer = labelled.write.mode("overwrite").partitionBy("week_label").options(**DIALECT)
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_weeks else "static").csv(f"{output}/snapshots")
 

@@ -1,9 +1,15 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# A whole Parquet file begins and ends with the first of these marks, or with the second if its footer is encrypted.
+PARQUET_MARKS = (b"PAR1", b"PARE")
+SMALLEST_PARQUET = 12
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +40,26 @@ def count_children(spark: SparkSession, folder: str) -> int:
     return len(file_system.listStatus(target))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read at ``path``, which leaves out hidden ones and those of unfinished writes."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
+    return sorted(map(unquote, listed))
+
+
+def is_whole_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the file ends as Parquet does. A failure to read it is raised, and never taken for an answer."""
+    file_system, target = _resolve(spark, path)
+    length = file_system.getFileStatus(target).getLen()
+    if length < SMALLEST_PARQUET:
+        return False
+    if file_system.getScheme() == "file":
+        # A local file that was cut short no longer fits its checksum file, which would raise before the answer.
+        file_system = file_system.getRaw()
+    with closing(file_system.open(target)) as stream:
+        stream.seek(length - 4)
+        return stream.readInt().to_bytes(4, signed=True) in PARQUET_MARKS
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, target = _resolve(spark, path)

@@ -9,13 +9,27 @@ from pyspark.sql.types import StructType
 
 from fanpulse import schemas
 from fanpulse.functions.cleaning import as_flag
+from fanpulse.sources import files
 
 FLAG_COLUMNS = ("is_planted_churn", "at_risk")
 
+# Where the output folder of a scored season keeps the two tables that reports read.
+SEASON_TABLES = {
+    "fans": ("tables/fans", schemas.FANS),
+    "stored_snapshots": ("tables/weekly_snapshots", schemas.SNAPSHOTS),
+}
+
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, with every value as it was stored."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table under its declared schema, with every value as it was stored.
+
+    The output folder of a scored season serves as a data folder too, for its fans and its snapshots.
+    """
+    path, schema = f"{data_dir}/{name}.parquet", schemas.INPUTS[name]
+    if name in SEASON_TABLES and not files.exists(spark, path) and files.exists(spark, f"{data_dir}/tables"):
+        place, schema = SEASON_TABLES[name]
+        return spark.read.schema(schema).parquet(f"{data_dir}/{place}").select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,43 +1,131 @@
-"""The append-only log of weekly outside metrics."""
+"""The append-only log of weekly outside metrics.
+
+A log is read whole or not at all: a damaged file is an error, and so is any failure to read. Only the weekly run may
+go on without a file, and only once that file has been proved not to be Parquet.
+"""
+
+import logging
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import schemas
+from fanpulse.functions.periods import iso_week_start
 from fanpulse.sources import files
+from fanpulse.sources.exports import append_csv, exportable, read_csv
 from fanpulse.sources.inputs import empty_frame
 from fanpulse.sources.tables import Table, TableSpec
 
 # ``payload_id`` names the response that a row was loaded from. It is null in rows taken over from an older log.
-METRIC_LOG = TableSpec("metric_log", schemas.schema_of(schemas.METRICS, payload_id=schemas.LONG))
+# The rows of one load share their subject and source, so they go into one file.
+METRIC_LOG = TableSpec(
+    "metric_log",
+    schemas.schema_of(schemas.METRICS, payload_id=schemas.LONG, monday=schemas.DATE),
+    partition_by=("monday",),
+    cluster_by=("subject_id", "source"),
+)
+CSV_METRIC_LOG = TableSpec("metric_log_csv", schemas.METRICS)
 
+logger = logging.getLogger(__name__)
 
-def read_older_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's own log. If it is missing or unreadable it counts as empty, so that loading can go on."""
+
+def _sort_out(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
+    """The whole and the damaged data files at these paths."""
+    whole, damaged = [], []
+    for path in paths:
+        for file in files.data_files(spark, path):
+            (whole if files.is_whole_parquet(spark, file) else damaged).append(file)
+    for file in damaged:
+        logger.warning("%s is not a whole Parquet file; going on without its rows", file)
+    return whole, damaged
+
+
+def _read_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schemas.METRICS).parquet(*paths) if paths else empty_frame(spark, schemas.METRICS)
+
+
+def _older_paths(spark: SparkSession, data_dir: str) -> list[str]:
     path = f"{data_dir}/metric_log.parquet"
-    if not files.exists(spark, path):
-        return empty_frame(spark, schemas.METRICS)
-    return spark.read.schema(schemas.METRICS).option("ignoreCorruptFiles", True).parquet(path)
+    return [path] if files.exists(spark, path) else []
+
+
+def read_older_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's own log, which is empty if the folder has none."""
+    return _read_rows(spark, _older_paths(spark, data_dir))
+
+
+def salvage_older_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The rows of that log's whole files, and the names of its damaged ones."""
+    whole, damaged = _sort_out(spark, _older_paths(spark, data_dir))
+    return _read_rows(spark, whole), damaged
+
+
+class _Log(Table):
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the log if need be. Without rows nothing is written, and no log is created."""
+        if not rows.isEmpty():
+            super().append(rows)
 
 
-class MetricLog(Table):
-    """The log that the feed jobs append to. Files that a crash left unreadable are passed over."""
+class MetricLog(_Log):
+    """The log that the feed jobs append to, partitioned by week."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, METRIC_LOG)
 
     @classmethod
-    def continuing(cls, older_rows: DataFrame, folder: str) -> "MetricLog":
+    def continuing(cls, older_rows: DataFrame, folder: str, is_whole: bool = True):
         """The log in ``folder``, started from the rows of an older one the first time."""
         log = cls(older_rows.sparkSession, folder)
         if not older_rows.isEmpty():
-            log.seed(older_rows.withColumn("payload_id", F.lit(None)))
+            log.seed(older_rows.withColumn("payload_id", F.lit(None)), is_whole)
         return log
 
-    def read(self, **options) -> DataFrame:
-        return super().read(**{"ignoreCorruptFiles": True, **options})
+    def read_weeks(self, days: Collection[date]) -> DataFrame:
+        """The rows of the weeks that hold these days. No other week's files are even listed."""
+        return self.read_partitions({day - timedelta(days=day.weekday()) for day in days})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the log if need be. Without rows nothing is written, and no log is created."""
-        if not rows.isEmpty():
-            super().append(rows)
+    def _load(self, paths: list[str]) -> DataFrame:
+        return super()._load(paths).drop("monday")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(rows.withColumn("monday", iso_week_start("week_start_date")))
+
+
+class SalvagedLog(MetricLog):
+    """The log as the weekly run sees it: without its ``damaged_files``, which are left where they are."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.damaged_files: set[str] = set()
+
+    @classmethod
+    def after(cls, spark: SparkSession, data_dir: str, folder: str) -> "SalvagedLog":
+        """The log in ``folder``, continuing the data folder's. Its start stays open until that one is whole again."""
+        rows, damaged = salvage_older_log(spark, data_dir)
+        log = cls.continuing(rows, folder, is_whole=not damaged)
+        log.damaged_files.update(damaged)
+        return log
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        whole, damaged = _sort_out(self.spark, paths)
+        self.damaged_files.update(damaged)
+        return super()._load(whole if damaged else paths)
+
+
+class CsvMetricLog(_Log):
+    """The log for tools that read CSV. Every append adds new files, each with one header."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, CSV_METRIC_LOG)
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        return read_csv(self.spark, self.folder, self.spec.name, self.spec.schema) if paths else super()._load(paths)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return exportable(super()._conform(rows).replace("nan", None))
+
+    def _add(self, rows: DataFrame, in_order: bool = False) -> None:
+        append_csv(self._conform(rows), self.folder, self.spec.name)

@@ -8,14 +8,16 @@ what can't be used is kept with the reason.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from fanpulse import schemas
+from fanpulse.operators.joins import join_lookup
 from fanpulse.sources import files
 from fanpulse.sources.exports import has_export, read_columns
 from fanpulse.sources.inputs import empty_frame
+from fanpulse.workspace import materialize, scratch_scope
 
 NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})? *\z"
 DIGITS = r"\A[0-9]+\z"
@@ -24,6 +26,10 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # How the exports spell a missing value.
 NULL_SPELLINGS = ("", "nan")
 
+UNREADABLE, WRONG_WIDTH = "unreadable file", "wrong number of fields"
+LINE_COLUMNS = ("width", "places", "is_readable", "line_index", "line")
+LINES_PER_REJECT = 10_000
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -33,23 +39,15 @@ class FileKind:
     name_pattern: str
     schema: StructType
 
+    def matches(self, file_name: Column) -> Column:
+        return file_name.rlike(rf"(?s)\A{self.name_pattern}\z")
+
 
 SNAPSHOT_FILES = FileKind("snapshots", r"week_.*\.csv", schemas.SNAPSHOTS)
 FAN_FILES = FileKind("fans", r"fans\.csv", schemas.schema_of(schemas.FANS, decline_start_week=schemas.INT))
 METRIC_FILES = FileKind("metric_log", r"metric_log\.csv", schemas.METRICS)
 
 
-def read_office_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files anywhere under ``folder``, one row each with ``folder``, ``file_name`` and ``file_text``."""
-    if not files.exists(spark, folder):
-        return empty_frame(spark, schemas.INPUTS["export_files"]).drop("file_id")
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
-        F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "").alias("folder"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
-
-
 def _typed(text: Column, data_type: DataType) -> Column:
     """The field as its declared type, or null if it isn't one."""
     if data_type == schemas.STRING:
@@ -66,65 +64,116 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return plain.when(text.rlike(NUMBER) & (exact % 1 == 0), exact.try_cast(data_type))
 
 
-def parse_files(office_files: DataFrame, kind: FileKind) -> DataFrame:
-    """One row per data line of the files of one kind, and one per file that can't be read.
-
-    A good line fills the schema's columns. Any other row has a ``problem``, with the ``raw_text`` and its origin.
-    """
-    names = kind.schema.names
-    own_files = office_files.where(F.col("file_name").rlike(rf"(?s)\A{kind.name_pattern}\z"))
-    text, header, fields = F.col("file_text"), F.col("header"), F.col("fields")
-    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", "")
-    places = F.array(*[F.array_position(header, name).cast("int") - 1 for name in names])
-    layouts = (
-        own_files.withColumn("header", F.split(first_line, ","))
-        .select("folder", "file_name", text, F.size(header).alias("width"), places.alias("places"))
+def _with_layout(rows: DataFrame, first_line: Column, kind: FileKind) -> DataFrame:
+    """Add what a file's header says: its ``width``, the ``places`` of the wanted columns and if it ``is_readable``."""
+    header = F.col("header")
+    places = F.array(*[F.array_position(header, name).cast("int") - 1 for name in kind.schema.names])
+    return (
+        rows.withColumn("header", F.split(F.regexp_replace(first_line, r"\r\z", ""), ","))
+        .select(*rows.columns, F.size(header).alias("width"), places.alias("places"))
         .withColumn("is_readable", F.coalesce(F.array_min("places") >= 0, F.lit(False)))
     )
 
-    is_readable, line = F.col("is_readable"), F.col("line")
-    pieces = F.when(is_readable, F.split(text, r"\r?\n")).otherwise(F.array(text))
+
+def _lines_of_texts(office_files: DataFrame, kind: FileKind) -> DataFrame:
+    text = F.col("file_text")
+    layouts = _with_layout(office_files.where(kind.matches(F.col("file_name"))), F.substring_index(text, "\n", 1), kind)
+    pieces = F.when(F.col("is_readable"), F.split(text, r"\r?\n")).otherwise(F.array(text))
     # Lines are dealt out evenly before the costly part, so one huge file doesn't hold up the job.
-    lines = (
-        layouts.select(*layouts.drop("file_text").columns, F.posexplode(pieces).alias("line_index", "line"))
-        .where(~is_readable | ((F.col("line_index") > 0) & (line != "")))
-        .hint("rebalance")
-        .withColumn("fields", F.split(line, ","))
+    return layouts.select("*", F.posexplode(pieces).alias("line_index", "line")).drop("file_text").hint("rebalance")
+
+
+def _lines_of_folder(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
+    """The same lines from the files anywhere under ``folder``, of which a large one is read by many tasks."""
+    if not files.exists(spark, folder):
+        return _lines_of_texts(empty_frame(spark, schemas.INPUTS["export_files"]).drop("file_id"), kind)
+    read = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    read = read.where(kind.matches(F.col("_metadata.file_name")))
+    # A task numbers its lines in a row. The numbers depend on how the files were split, so they are written down.
+    origin = [F.col(f"_metadata.{name}") for name in ("file_path", "file_name", "file_size", "file_block_start")]
+    lines = materialize(read.select(*origin, F.monotonically_increasing_id().alias("serial"), "value"))
+
+    split = ["file_path", "file_block_start"]
+    whole_file = Window.partitionBy("file_path")
+    so_far = whole_file.orderBy("file_block_start")
+    n_lines = F.count("*")
+    splits = lines.groupBy(*split).agg(
+        (F.sum(n_lines).over(so_far) - n_lines - F.min("serial")).alias("shift"),
+        F.first(F.min_by("value", "serial")).over(so_far).alias("first_line"),
+        (F.max("file_size") - F.sum(F.sum(F.octet_length("value"))).over(whole_file)).alias("n_line_ends"),
+    )
+    layouts = materialize(_with_layout(splits, F.col("first_line"), kind).drop("first_line"))
+    placed = join_lookup(lines, layouts, split).withColumns(
+        {"folder": F.regexp_replace("file_path", r"/[^/]*\z", ""), "line_index": F.col("serial") + F.col("shift")}
     )
 
+    readable = placed.where("is_readable").withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+    # An unreadable file is put together again, in several rows only if it is very long.
+    as_written = F.concat("value", F.when(F.col("line_index") < F.col("n_line_ends"), "\n").otherwise(""))
+    in_order = F.sort_array(F.collect_list(F.struct("line_index", as_written.alias("text"))))
+    part = F.floor(F.col("line_index") / LINES_PER_REJECT)
+    unreadable = placed.where("NOT is_readable").groupBy("folder", "file_name", "width", "places", "is_readable", part)
+    unreadable = unreadable.agg(F.min("line_index").alias("line_index"), F.array_join(in_order["text"], "").alias("line"))
+    columns = ["folder", "file_name", *LINE_COLUMNS]
+    return readable.select(*columns).union(unreadable.select(*columns))
+
+
+def _check_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
+    names, origin = kind.schema.names, lines.drop(*LINE_COLUMNS).columns
+    is_readable, line, fields = F.col("is_readable"), F.col("line"), F.col("fields")
+    is_data = (F.col("line_index") > 0) & (line != "")
+    lines = lines.where(~is_readable | is_data).withColumn("fields", F.split(line, ","))
+
     written = {name: F.get(fields, F.col("places")[place]) for place, name in enumerate(names)}
     parsed = lines.withColumns(
         {f"{name}_text": F.when(~field.isin(*NULL_SPELLINGS), field) for name, field in written.items()}
     ).withColumns({column.name: _typed(F.col(f"{column.name}_text"), column.dataType) for column in kind.schema})
 
-    problem = F.when(~is_readable, "unreadable file").when(F.size(fields) != F.col("width"), "wrong number of fields")
+    problem = F.when(~is_readable, UNREADABLE).when(F.size(fields) != F.col("width"), WRONG_WIDTH)
     for name in names:
         problem = problem.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"malformed {name}")
     return parsed.withColumn("problem", problem).select(
         *names,
         "problem",
-        "folder",
-        "file_name",
-        (F.col("line_index") + 1).alias("line_no"),
+        *origin,
+        (F.col("line_index") + 1).cast("long").alias("line_no"),
         F.when(F.col("problem").isNotNull(), line).alias("raw_text"),
     )
 
 
-def load_files(office_files: DataFrame, kind: FileKind, output: str) -> DataFrame:
-    """Parse the files of one kind once into ``output/<kind>_lines``, and return the good rows.
+def parse_files(office_files: DataFrame, kind: FileKind) -> DataFrame:
+    """One row per data line of the files of one kind, and one per file that can't be read.
 
-    Bad lines and unreadable files are set aside in that table's ``status=rejected`` partition.
+    A good line fills the schema's columns. Any other row has a ``problem``, with the ``raw_text`` and its origin.
     """
+    return _check_lines(_lines_of_texts(office_files, kind), kind)
+
+
+def _keep(parsed: DataFrame, kind: FileKind, output: str) -> DataFrame:
     path = f"{output}/{kind.name}_lines"
-    status = F.when(F.col("problem").isNull(), "accepted").otherwise("rejected")
-    parsed = parse_files(office_files, kind).withColumn("status", status)
+    parsed = parsed.withColumn("status", F.when(F.col("problem").isNull(), "accepted").otherwise("rejected"))
     parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
-    stored = office_files.sparkSession.read.schema(parsed.schema).parquet(path)
+    stored = parsed.sparkSession.read.schema(parsed.schema).parquet(path)
     return stored.where(F.col("status") == "accepted").select(*kind.schema.names)
 
 
+def rejected_lines(spark: SparkSession, kind: FileKind, output: str) -> DataFrame:
+    """What the last load into ``output`` set aside."""
+    columns = "folder string, file_name string, line_no long, problem string, raw_text string, status string"
+    return spark.read.schema(columns).parquet(f"{output}/{kind.name}_lines").where("status = 'rejected'").drop("status")
+
+
+def load_files(office_files: DataFrame, kind: FileKind, output: str) -> DataFrame:
+    """Parse the files of one kind once into ``output/<kind>_lines``, and return the good rows.
+
+    Bad lines and unreadable files are set aside in that table's ``status=rejected`` partition.
+    """
+    return _keep(parse_files(office_files, kind), kind, output)
+
+
 def load_folder(spark: SparkSession, folder: str, kind: FileKind, output: str) -> DataFrame:
-    """The rows of one kind from a folder that holds either the offices' files or an export made by this package."""
+    """``load_files`` for a folder that holds either the offices' files or an export made by this package."""
     if has_export(spark, folder, kind.name):
         return read_columns(spark, folder, kind.name, schemas.FANS if kind is FAN_FILES else kind.schema)
-    return load_files(read_office_folder(spark, folder), kind, output)
+    with scratch_scope(spark):
+        return _keep(_check_lines(_lines_of_folder(spark, folder, kind), kind), kind, output)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fanpulse.functions.cleaning import as_flag
 from fanpulse.functions.columns import evaluated_once
+from fanpulse.sources.files import unique_name
 from fanpulse.sources.inputs import spread_for_parsing
+from fanpulse.sources.unusual_json import read_unusual
 
 DEMAND = "event_demand"
 SEARCH = "search_interest"
@@ -15,54 +17,67 @@ PAGEVIEWS = "pageviews"
 RECORD_ARRAYS = {DEMAND: "events", SEARCH: "points", PAGEVIEWS: "items"}
 SOURCES = tuple(RECORD_ARRAYS)
 
-# Values are declared as variants, which keep a JSON number apart from text that merely looks like one.
+# The wanted fields are declared as variants, which keep a JSON number apart from text that merely looks like one.
 RECORDS_SCHEMA = "array<struct<score: variant, popularity: variant, interest: variant, views: variant>>"
-ENVELOPE_SCHEMA = """
-    responses array<struct<events: variant, points: variant, items: variant>>, closed boolean, _corrupt_record string
+# A random key, so that no response can imitate the envelope that it is parsed in.
+SEAL = unique_name("seal")
+ENVELOPE_SCHEMA = f"""
+    {SEAL} array<struct<events: {RECORDS_SCHEMA}, points: {RECORDS_SCHEMA}, items: {RECORDS_SCHEMA}, {SEAL}: boolean>>,
+    _corrupt_record string
 """
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_SPACE = " \t\r\n"
+
+
+def request_succeeded() -> Column:
+    return as_flag(F.col("http_status") < 400)
+
+
+def _number(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return F.when(F.left(kind, F.lit(7)).isin("BIGINT", "DOUBLE", "DECIMAL"), value.try_cast("double"))
+
+
+def _typed(record: Column) -> Column:
+    interest, views = record["interest"], record["views"]
+    return F.struct(
+        *[_number(record[name]).alias(name) for name in ("score", "popularity", "interest", "views")],
+        (interest.isNotNull() & ~F.is_variant_null(interest)).alias("has_interest"),
+        F.when(F.schema_of_variant(views) == "BIGINT", views.try_cast("long")).alias("whole_views"),
+    )
 
 
 def parse_payloads(payloads: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFrame:
-    """The payloads of ``sources``, with their ``records`` and ``is_readable``.
+    """The payloads of ``sources``, with ``is_object``, ``is_readable`` and their ``records``.
 
-    A payload is readable if its request succeeded, its text is exactly one JSON object, and the source's array
-    is an array, null or missing. ``records`` is empty unless there is such an array.
+    A payload is an object if its request succeeded and its text is exactly one JSON object. It is readable if the
+    source's array is also an array, null or missing. ``records`` is empty unless there is such an array. In a record,
+    ``score``, ``popularity``, ``interest`` and ``views`` are null unless they are JSON numbers, ``whole_views`` unless
+    it is an integer, and ``has_interest`` says that there is an interest of any kind.
     """
     # The parser stops at the end of the first value. In an envelope, anything that trails it is an error too.
-    envelope = F.concat(F.lit('{"responses":['), "payload", F.lit('],"closed":true}'))
-    parsed = F.from_json(F.when(F.col("http_status") < 400, envelope), ENVELOPE_SCHEMA, STRICT_JSON)
-
-    response = F.get("parsed.responses", 0)
-    is_object = as_flag(
-        F.col("parsed._corrupt_record").isNull()
-        & F.col("parsed.closed")
-        & (F.size("parsed.responses") == 1)
-        & response.isNotNull()
-    )
-    array = F.coalesce(*[F.when(F.col("source") == source, response[RECORD_ARRAYS[source]]) for source in sources])
-    is_absent = F.col("array").isNull() | F.is_variant_null("array")
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), "payload", F.lit(f',{{"{SEAL}":true}}]}}'))
+    parsed = F.from_json(F.when(request_succeeded(), envelope), ENVELOPE_SCHEMA, STRICT_JSON)
+    content = F.col("parsed")[SEAL]
+    response, is_sealed = F.get(content, 0), F.get(content, 1)[SEAL]
+    is_plain = F.col("parsed._corrupt_record").isNull() & response.isNotNull() & is_sealed
+
+    array_name = F.coalesce(*[F.when(F.col("source") == source, RECORD_ARRAYS[source]) for source in sources])
+    array = F.coalesce(*[F.when(array_name == name, response[name]) for name in RECORD_ARRAYS.values()])
+    plain = F.struct(F.lit(True).alias("is_readable"), F.transform(array, _typed).alias("records"))
+
+    # Only a text that looks like an object, yet didn't fit the schema or the parser's limits, is handed to Python.
+    trimmed = F.btrim("payload", F.lit(JSON_SPACE))
+    in_doubt = F.col("plain").isNull() & request_succeeded() & trimmed.startswith("{") & trimmed.endswith("}")
     return (
         spread_for_parsing(payloads.where(F.col("source").isin(*sources)), "payload_id")
         .withColumn("parsed", evaluated_once(parsed))
-        .withColumns({"is_object": is_object, "array": F.when(is_object, array)})
-        .withColumn("records", F.try_variant_get("array", "$", RECORDS_SCHEMA))
-        .withColumn("is_readable", F.col("is_object") & (is_absent | F.col("records").isNotNull()))
-        .select(*payloads.columns, "is_readable", F.coalesce("records", F.array()).alias("records"))
+        .withColumn("plain", evaluated_once(F.when(is_plain, plain)))
+        .withColumn("response", F.coalesce("plain", read_unusual(F.when(in_doubt, trimmed), array_name)))
+        .select(
+            *payloads.columns,
+            F.col("response").isNotNull().alias("is_object"),
+            as_flag("response.is_readable").alias("is_readable"),
+            F.coalesce("response.records", F.array()).alias("records"),
+        )
     )
-
-
-def is_given(value: Column) -> Column:
-    """The field is there and isn't null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def json_number(value: Column) -> Column:
-    """The field as a double if it is a JSON number, else null."""
-    kind = F.schema_of_variant(value)
-    return F.when(F.left(kind, F.lit(7)).isin("BIGINT", "DOUBLE", "DECIMAL"), value.try_cast("double"))
-
-
-def json_integer(value: Column) -> Column:
-    """The field as a long if it is a JSON number without a fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))

@@ -4,9 +4,12 @@ Each table has one writer at a time.
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +24,13 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Within a partition, rows that agree in ``cluster_by`` go into one file. It defaults to the key."""
+
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
 
 FANS = TableSpec("fans", schemas.FANS, key=("fan_id",))
@@ -40,12 +46,13 @@ class Table:
         self.folder = files.qualified(spark, folder)
         self.path = f"{self.folder}/{spec.name}"
 
-    def read(self, **options) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
-        if not files.exists(self.spark, self.path):
-            return empty_frame(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema).options(**options)
-        return reader.parquet(self.path).select(*self.spec.schema.names)
+        return self._load([self.path] if files.exists(self.spark, self.path) else [])
+
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows that have one of ``values`` in the first partition column."""
+        return self._load([path for path in map(self._partition, sorted(values)) if files.exists(self.spark, path)])
 
     def check_key(self, rows: DataFrame) -> None:
         """Raise ``KeyViolation`` unless every row has a complete key of its own."""
@@ -55,14 +62,30 @@ class Table:
         if fault is not None:
             raise KeyViolation(f"{self.spec.name}: a key is repeated or null, first {fault.asDict()}")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. They must not be read from this table; see ``rewrite``."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        self._changed()
+    def replace(self, rows: DataFrame, is_checked: bool = False) -> None:
+        """Make ``rows`` the table's whole content, or raise ``KeyViolation`` and change nothing.
+
+        A partitioned table's key is checked during the write, which Spark stages and swaps in only if it succeeds.
+        The rows of an unpartitioned one must not be read from the table itself; see ``rewrite``.
+        """
+        needs_check = bool(self.spec.key) and not is_checked
+        if self.spec.partition_by:
+            earlier = {folder: files.children(self.spark, folder) for folder in self._partitions()}
+            self._overwrite(rows, check_key=needs_check)
+            nothing = empty_frame(self.spark, self.spec.schema).drop(*self.spec.partition_by)
+            for folder, content in earlier.items():
+                # Spark names every file anew, so a partition with the same files as before got no rows.
+                if files.children(self.spark, folder) == content:
+                    nothing.write.mode("overwrite").parquet(folder)
+        else:
+            if needs_check:
+                self.check_key(rows)
+            self._overwrite(rows)
+        self._replaced()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall in, and no others. An unpartitioned table is one partition."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._overwrite(rows)
         self._changed()
 
     def append(self, rows: DataFrame) -> None:
@@ -71,20 +94,23 @@ class Table:
             self.check_key(rows.select(*self.spec.key).unionByName(self.read().select(*self.spec.key)))
         self._add(rows)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` that aren't stored yet, which makes repeating the call harmless."""
-        if self.spec.key:
-            rows = rows.join(self.read(), list(self.spec.key), "left_anti")
-        elif files.exists(self.spark, self.path):
-            rows = self._conform(rows).exceptAll(self.read())
-        self._add(rows)
+    def append_missing(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
+        """Add those of ``rows`` that aren't stored yet, which makes repeating the call harmless.
+
+        A caller who knows which of the ``stored`` rows they could repeat spares the table a whole scan.
+        """
+        self._add(self._missing(rows, stored))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``. A copy that was cut short is completed, and a finished one is left alone."""
+    def seed(self, rows: DataFrame, is_whole: bool = True) -> None:
+        """Start the table from ``rows``, copied in their own order and so without a shuffle.
+
+        A copy that was cut short, or whose rows weren't whole, is completed next time. A finished one is left alone.
+        """
         marker = f"{self.path}/_SEEDED"
         if not files.exists(self.spark, marker):
-            self.append_missing(rows)
-            files.touch(self.spark, marker)
+            self._add(self._missing(rows), in_order=True)
+            if is_whole:
+                files.touch(self.spark, marker)
 
     def rewrite(self, rows: DataFrame) -> None:
         """``replace_partitions`` for rows that are derived from the table itself.
@@ -107,25 +133,68 @@ class Table:
                 files.touch(self.spark, f"{staged}/_APPLIED")
 
     def _apply_staged(self, staged: str) -> None:
-        self.replace_partitions(self.spark.read.schema(self.spec.schema).parquet(f"{staged}/rows"))
+        self._apply_rewrite(self.spark.read.schema(self.spec.schema).parquet(f"{staged}/rows"))
+
+    def _apply_rewrite(self, rows: DataFrame) -> None:
+        self.replace_partitions(rows)
+
+    def _partition(self, value: object) -> str:
+        return f"{self.path}/{self.spec.partition_by[0]}={value}"
+
+    def _partitions(self) -> list[str]:
+        return [folder for folder in files.children(self.spark, self.path) if folder.startswith(self._partition(""))]
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.spec.schema)
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.spec.schema.names)
+
+    def _missing(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        if not files.exists(self.spark, self.path):
+            return rows
+        stored = self.read() if stored is None else stored
+        if self.spec.key:
+            return rows.join(stored, list(self.spec.key), "left_anti")
+        return self._conform(rows).exceptAll(self._conform(stored))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return restore_flags(rows).select(*[F.col(column.name).cast(column.dataType) for column in self.spec.schema])
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._conform(rows)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         if not self.spec.partition_by:
-            return rows.write
+            return rows
         # Ranges split a large week evenly over many tasks, and keep a small one in a single file.
-        order = dict.fromkeys([*self.spec.partition_by, *(self.spec.key or rows.columns)])
-        return rows.repartitionByRange(*order).write.partitionBy(*self.spec.partition_by)
-
-    def _add(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        within = self.spec.cluster_by or self.spec.key or rows.columns
+        return rows.repartitionByRange(*dict.fromkeys([*self.spec.partition_by, *within]))
+
+    def _overwrite(self, rows: DataFrame, check_key: bool = False) -> None:
+        rows, key = self._clustered(self._conform(rows)), self.spec.key
+        complaint = f"{self.spec.name}: a key is repeated or null, such as "
+        if check_key:
+            # The rows of a key are in one task already, so this window needs no shuffle of its own.
+            is_faulty = F.greatest(F.col("_n_rows") > 1, *[F.col(name).isNull() for name in key])
+            refusal = F.when(is_faulty, F.raise_error(F.concat(F.lit(complaint), F.struct(*key).cast("string"))))
+            same_key = Window.partitionBy(*dict.fromkeys([*self.spec.partition_by, *key]))
+            rows = rows.withColumn("_n_rows", F.count("*").over(same_key)).where(refusal.isNull()).drop("_n_rows")
+        try:
+            writer = rows.write.partitionBy(*self.spec.partition_by).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self.path)
+        except (PySparkException, Py4JJavaError) as error:
+            if found := re.search(re.escape(complaint) + r"\{.*?\}", str(error)):
+                raise KeyViolation(found[0]) from None
+            raise
+
+    def _add(self, rows: DataFrame, in_order: bool = False) -> None:
+        rows = self._conform(rows) if in_order else self._clustered(self._conform(rows))
+        rows.write.partitionBy(*self.spec.partition_by).mode("append").parquet(self.path)
         self._changed()
 
     def _changed(self) -> None:
-        """Called after every write."""
+        """Called after a write that kept some of the earlier rows."""
+
+    def _replaced(self) -> None:
+        """Called after a write that kept none."""
 
 
 class CatalogTable(Table):
@@ -150,14 +219,15 @@ class CatalogTable(Table):
         if self.spec.partition_by and files.exists(self.spark, self.path):
             self.spark.catalog.recoverPartitions(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
-        self.create_namespace()
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.name, format="parquet", path=self.path)
-
     def create_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.folder})
 
     def _changed(self) -> None:
         self.create()
         self.spark.catalog.refreshTable(self.name)
+
+    def _replaced(self) -> None:
+        # The name is registered anew because the columns may have changed. The files belong to no catalog and stay.
+        self.create_namespace()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.create()

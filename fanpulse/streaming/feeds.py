@@ -1,27 +1,37 @@
 """Streams over the outside feeds."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fanpulse.functions.columns import whole_quotient
-from fanpulse.functions.periods import iso_week_start, utc_date, utc_microseconds
+from fanpulse.functions.periods import iso_week_start
 from fanpulse.operators.feeds import LOAD_KEY
+from fanpulse.operators.joins import with_keys_of
 from fanpulse.plans.feed_loading import load_payloads
 from fanpulse.schemas import DATE, LONG, METRICS, STRING, TIMESTAMP, schema_of
 from fanpulse.sources.metric_log import MetricLog
 from fanpulse.sources.payloads import PAGEVIEWS, SEARCH
-from fanpulse.sources.tables import TableSpec
-from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
+from fanpulse.sources.tables import Table, TableSpec
+from fanpulse.streaming.ledger import Ledger, VersionedTable
+from fanpulse.streaming.runtime import StreamJob
+from fanpulse.workspace import materialize
 
-READINGS = schema_of(subject_id=LONG, source=STRING, observed_at=TIMESTAMP, reading=LONG)
+READINGS = schema_of(subject_id=LONG, source=STRING, observed_at=TIMESTAMP, reading=LONG, week_start_date=DATE)
 READING_METRICS = schema_of(METRICS, n_readings=LONG)
 
 
+def _by_week(name: str, schema: StructType, key: Sequence[str] = ()) -> TableSpec:
+    return TableSpec(name, schema, tuple(key), partition_by=("week_start_date",))
+
+
 def usable_readings(readings: DataFrame) -> DataFrame:
-    """The complete readings of the two sources that are rolled up."""
-    return readings.select(*READINGS.names).where(F.col("source").isin(SEARCH, PAGEVIEWS)).dropna()
+    """The complete readings of the two sources that are rolled up, each with its week."""
+    dated = readings.withColumn("week_start_date", iso_week_start("observed_at")).select(*READINGS.names, "arrived_at")
+    return dated.where(F.col("source").isin(SEARCH, PAGEVIEWS)).dropna(subset=READINGS.names)
 
 
 def weekly_figures() -> list[Column]:
@@ -34,14 +44,22 @@ def weekly_figures() -> list[Column]:
     ]
 
 
+def _roll_up(readings: DataFrame) -> DataFrame:
+    return readings.distinct().groupBy(*LOAD_KEY).agg(*weekly_figures())
+
+
 class FeedIngestStream(StreamJob):
-    """Loads responses into the metric log as they land. The log itself is the state: what is in it is done."""
+    """Loads responses into the metric log as they land. The log itself is the state: what is in it is done.
 
-    def __init__(self, log: MetricLog):
-        self.table = log
+    A batch looks only at the log's rows for its own weeks, subjects and sources.
+    """
+
+    table: MetricLog
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        load_payloads(self.table, batch, order=["payload_id"])
+        asked = materialize(batch.select(*LOAD_KEY).dropna().distinct())
+        days = [day for (day,) in asked.select("week_start_date").distinct().collect()]
+        load_payloads(self.table, batch, with_keys_of(self.table.read_weeks(days), asked, LOAD_KEY), ["payload_id"])
 
     def result(self) -> DataFrame:
         """The rows that responses have added to the log."""
@@ -51,58 +69,79 @@ class FeedIngestStream(StreamJob):
 class WeeklyMetricStream(StreamJob):
     """Rolls single readings up into Monday-to-Sunday metrics.
 
-    A week is published once a later one has a reading, and published again whenever a late reading changes it.
-    A reading that is delivered twice counts once.
+    A week is published once a later one has a reading. After that, a late reading publishes a new version of its own
+    subject's figure and of no other. A reading that is delivered twice counts once.
     """
 
-    spec = TableSpec("weekly_metrics", READING_METRICS, key=tuple(LOAD_KEY), partition_by=("week_start_date",))
+    table: VersionedTable
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        entries = schema_of(READINGS, week_start_date=DATE)
-        self.ledger = WeeklyLedger(self.table, entries, "week_start_date", date.fromisoformat)
+        table = VersionedTable(spark, output, _by_week("weekly_metrics", READING_METRICS, LOAD_KEY))
+        self.readings = Ledger(spark, output, _by_week("weekly_metrics_ledger", READINGS))
+        super().__init__(table, [table, self.readings])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_readings(stream).withColumn("week_start_date", iso_week_start("observed_at"))
+        return usable_readings(stream).drop("arrived_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landing = self.ledger.land(batch.distinct(), batch_id)
+        landing = self.readings.land(batch.distinct(), batch_id)
         if not landing.touched:
             return
         # The newest week is always held back, so the one that was newest until now may have become due.
-        held_back = {max(landing.earlier)} if landing.earlier else set()
-        *due, _newest = sorted(landing.touched | held_back)
-        readings = self.ledger.read().where(F.col("week_start_date").isin(due)).distinct()
-        self.table.replace_partitions(readings.groupBy(*LOAD_KEY).agg(*weekly_figures()))
+        held_back = max(landing.earlier, default=date.min)
+        *finished, _newest = sorted(landing.touched | landing.earlier)
+        due = self.readings.entries([week for week in finished if week >= held_back])
+        if late_weeks := [week for week in landing.touched if week < held_back]:
+            late = self.readings.entries(late_weeks, of=batch_id)
+            due = due.union(with_keys_of(self.readings.entries(late_weeks), late, LOAD_KEY))
+        self.table.update(_roll_up(due), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.current()
 
 
 class SettledMetricStream(StreamJob):
-    """The same metrics for consumers that can't take a correction: each week is appended once and never revised.
+    """The same metrics for consumers that can't take a correction: each week is written once and never revised.
 
-    A week is settled when readings from ``grace`` after its end have been seen. Its state is then released, and
-    a reading that comes later still counts only in ``WeeklyMetricStream``.
+    A week is settled when a reading observed ``grace_days`` after its end has been seen. A reading that claims to be
+    from after its own arrival has no say in that, and one that comes after its week was settled is too late. Neither
+    counts here, and ``set_aside`` keeps both.
     """
 
-    spec = TableSpec("settled_metrics", READING_METRICS, key=tuple(LOAD_KEY))
-
-    def __init__(self, spark: SparkSession, output: str, grace: str = "28 days"):
-        super().__init__(spark, output)
-        self.grace = grace
+    def __init__(self, spark: SparkSession, output: str, grace_days: int = 28):
+        self.wait = timedelta(days=7 + grace_days)
+        self.readings = Ledger(spark, output, _by_week("settled_metrics_ledger", READINGS))
+        refused = schema_of(READINGS, arrived_at=TIMESTAMP, reason=STRING)
+        self.refused = Ledger(spark, output, _by_week("settled_metrics_set_aside", refused))
+        days = schema_of(newest_day=DATE, week_start_date=DATE)
+        self.progress = Ledger(spark, output, _by_week("settled_metrics_progress", days))
+        table = Table(spark, output, _by_week("settled_metrics", READING_METRICS, LOAD_KEY))
+        super().__init__(table, [self.readings, self.refused, self.progress])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Windows count from 1970-01-01, a Thursday.
-        monday_to_sunday = F.window("instant", "7 days", startTime="4 days")
-        # The first aggregation removes repeats. Unlike dropDuplicates, it does so before the shuffle too.
-        return (
-            usable_readings(stream)
-            .withColumn("instant", F.timestamp_micros(utc_microseconds("observed_at")))
-            .withWatermark("instant", self.grace)
-            .groupBy(monday_to_sunday, *READINGS.names)
-            .count()
-            .groupBy("window", "subject_id", "source")
-            .agg(*weekly_figures())
-            .withColumn("week_start_date", utc_date("window.start"))
-        )
+        return usable_readings(stream)
+
+    def _watermark(self, before: int) -> date | None:
+        """The day on or before which a week must have begun for the batches ``before`` this one to have settled it."""
+        (newest_day,) = self.progress.entries(before=before).agg(F.max("newest_day")).first()
+        return newest_day and newest_day - self.wait
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_missing(batch)
+        settled = self._watermark(before=batch_id)
+        reason = F.when(F.col("observed_at") > F.col("arrived_at"), "dated after its arrival")
+        judged = batch.withColumn("reason", reason.when(F.col("week_start_date") <= F.lit(settled), "too late"))
+        self.refused.land(judged.where(F.col("reason").isNotNull()), batch_id)
+
+        counted = judged.where(F.col("reason").isNull()).select(*READINGS.names)
+        landing = self.readings.land(counted.distinct(), batch_id)
+        if not landing.touched:
+            return
+        newest = F.max("observed_at").alias("newest_day"), F.max("week_start_date").alias("week_start_date")
+        self.progress.land(counted.agg(*newest), batch_id)
+        watermark = self._watermark(before=batch_id + 1)
+        if due := [week for week in landing.touched | landing.earlier if (settled or date.min) < week <= watermark]:
+            self.table.replace_partitions(_roll_up(self.readings.entries(due)))
+
+    def set_aside(self) -> DataFrame:
+        """The readings that no settled week counts, each with its ``reason``."""
+        return self.refused.entries()

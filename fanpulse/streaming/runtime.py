@@ -1,37 +1,31 @@
-"""What the streaming jobs share: how they start, and a ledger for state that is too large to keep in a store."""
+"""What the streaming jobs share: how they start, resume and tidy up."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from fanpulse import schemas
-from fanpulse.sources import files
-from fanpulse.sources.tables import Table, TableSpec
+from fanpulse.sources.tables import Table
+from fanpulse.streaming.ledger import Ledger
 from fanpulse.workspace import scratch_scope
 
 
-class StreamJob:
-    """A stream that keeps one output table current. Everything that it writes lies under ``output``.
+class StreamJob(ABC):
+    """A stream that keeps one output ``table`` current. Its ``ledgers`` and its checkpoint lie beside that table."""
 
-    Spark repeats the last batch after a stop, so ``write_batch`` must be harmless to repeat.
-    """
-
-    spec: TableSpec
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, output, self.spec)
+    def __init__(self, table: Table, ledgers: Sequence[Ledger] = ()):
+        self.table, self.ledgers = table, ledgers
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return stream
 
+    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        raise NotImplementedError
+        """Take in one batch. Spark repeats the last one after a stop, so this must be harmless to repeat."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: ``every`` so often, such as "1 hour", or else until the input runs out."""
@@ -39,6 +33,8 @@ class StreamJob:
 
         def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
+                for ledger in self.ledgers:
+                    ledger.compact(batch_id)
                 self.write_batch(batch, batch_id)
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(write_and_tidy)
@@ -51,46 +47,3 @@ class StreamJob:
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-@dataclass(frozen=True)
-class Landing:
-    """The weeks that a batch has rows in, and those that earlier batches had."""
-
-    touched: set
-    earlier: set
-
-
-class WeeklyLedger:
-    """Pre-aggregated input, kept by week and batch.
-
-    A repeated batch overwrites its own entries, a week is recomputed from its own folder alone, and since the
-    entries lie on shared storage there is no watermark after which a row would be too late.
-    """
-
-    def __init__(self, owner: Table, schema: StructType, week_column: str, parse_week: Callable[[str], object]):
-        entries = schemas.schema_of(schema, batch_id=schemas.LONG)
-        spec = TableSpec(f"{owner.spec.name}_ledger", entries, partition_by=(week_column, "batch_id"))
-        self._table = Table(owner.spark, owner.folder, spec)
-        self._week_prefix = f"{self._table.path}/{week_column}="
-        self._parse_week = parse_week
-
-    def land(self, entries: DataFrame, batch_id: int) -> Landing:
-        """Store one batch's entries. Which weeks are there is read off the folder names, without a scan."""
-        self._table.replace_partitions(entries.withColumn("batch_id", F.lit(batch_id)))
-        spark, landing = self._table.spark, Landing(set(), set())
-        for folder in files.children(spark, self._table.path):
-            if not folder.startswith(self._week_prefix):
-                continue
-            week = self._parse_week(folder.removeprefix(self._week_prefix))
-            own_entries = int(files.exists(spark, f"{folder}/batch_id={batch_id}"))
-            if own_entries:
-                landing.touched.add(week)
-            if files.count_children(spark, folder) > own_entries:
-                landing.earlier.add(week)
-        return landing
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The entries of all batches, or of one."""
-        entries = self._table.read()
-        return (entries if batch_id is None else entries.where(F.col("batch_id") == batch_id)).drop("batch_id")

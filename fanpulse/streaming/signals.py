@@ -1,23 +1,31 @@
 """Streams over raw signals."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, ScoringModel
 from fanpulse.functions.periods import seconds_between, window_start
-from fanpulse.operators.joins import join_lookup
+from fanpulse.operators.joins import join_lookup, with_keys_of
 from fanpulse.operators.scoring import in_weeks, mean_aggregates, weekly_totals
 from fanpulse.plans.season import affected_weeks, score_weeks
 from fanpulse.schemas import DOUBLE, INT, LONG, schema_of
-from fanpulse.sources.tables import SNAPSHOTS, TableSpec
-from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
+from fanpulse.sources.tables import SNAPSHOTS, Table, TableSpec
+from fanpulse.streaming.ledger import Ledger, VersionedTable
+from fanpulse.streaming.runtime import StreamJob
 from fanpulse.workspace import materialize
 
 WEEK_TOTALS = schema_of(week=INT, n_rows=LONG, **{f"{signal}_total": DOUBLE for signal in SIGNALS})
 AVERAGES = schema_of(fan_id=LONG, last_week=INT, n_rows=LONG, **{f"{signal}_avg": DOUBLE for signal in SIGNALS})
+COMPLETENESS = TableSpec(
+    "week_completeness",
+    schema_of(week=INT, n_rows=LONG, n_late_rows=LONG, n_fans=LONG, n_fans_only_late=LONG, max_late_seconds=LONG),
+    key=("week",),
+    partition_by=("week",),
+)
 
 
 class SnapshotStream(StreamJob):
@@ -27,14 +35,13 @@ class SnapshotStream(StreamJob):
     totals to a ledger, and only the weeks that it can have changed are scored again.
     """
 
-    spec = SNAPSHOTS
-
     def __init__(
         self, spark: SparkSession, output: str, model: ScoringModel = DEFAULT_MODEL, rule: ChurnRule = DEFAULT_RULE
     ):
-        super().__init__(spark, output)
         self.model, self.rule = model, rule
-        self.ledger = WeeklyLedger(self.table, schema_of(WEEK_TOTALS, fan_id=LONG), "week", int)
+        totals = TableSpec("weekly_snapshots_ledger", schema_of(WEEK_TOTALS, fan_id=LONG), partition_by=("week",))
+        self.ledger = Ledger(spark, output, totals)
+        super().__init__(Table(spark, output, SNAPSHOTS), [self.ledger])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(in_weeks(self.model.weeks)).drop("arrived_at")
@@ -51,48 +58,40 @@ class SnapshotStream(StreamJob):
 
     def close_season(self) -> DataFrame:
         """Once no more signals will come, also score the season's last weeks if they had none of their own."""
-        newest = self.ledger.read().agg(F.max("week")).first()[0]
+        self.ledger.finish_rewrites()
+        newest = self.ledger.entries().agg(F.max("week")).first()[0]
         if newest is not None and newest < self.model.season_weeks:
             self._store(self.model.weeks[newest:])
         return self.result()
 
     def _store(self, weeks: Collection[int]) -> None:
-        self.table.replace_partitions(score_weeks(self.table.read(), self.ledger.read(), weeks, self.model, self.rule))
+        scored = score_weeks(self.table.read(), self.ledger.entries(), weeks, self.model, self.rule)
+        self.table.replace_partitions(scored)
 
 
 class SignalAverageStream(StreamJob):
     """Keeps one row per fan with the recency-weighted means as of that fan's own latest week.
 
-    Each row carries the weekly totals of its window, which is all the state that the next batch needs. The table
-    is split into ``buckets`` by fan id, a number that must stay the same for its life, and a batch rewrites only
-    the buckets of its own fans.
+    Each row carries the weekly totals of its window, which is all the state that the next batch needs. A batch adds a
+    new version of the rows of its own fans, and leaves all others where they are.
     """
 
-    spec = TableSpec(
-        "signal_averages",
-        schema_of(AVERAGES, window_totals=ArrayType(WEEK_TOTALS), batch_id=LONG, bucket=INT),
-        key=("fan_id",),
-        partition_by=("bucket",),
-    )
+    table: VersionedTable
 
-    def __init__(self, spark: SparkSession, output: str, model: ScoringModel = DEFAULT_MODEL, buckets: int = 8):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, model: ScoringModel = DEFAULT_MODEL):
         self.model = model
-        self.bucket = F.pmod(F.xxhash64("fan_id"), F.lit(buckets)).alias("bucket")
+        # A fan's versions must stay together to be compacted, so the whole season is one part.
+        rows = schema_of(AVERAGES, window_totals=ArrayType(WEEK_TOTALS), part=INT)
+        table = VersionedTable(spark, output, TableSpec("signal_averages", rows, ("fan_id",), partition_by=("part",)))
+        super().__init__(table, [table])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(in_weeks(self.model.weeks)).drop("arrived_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.finish_rewrites()
         arrived = materialize(weekly_totals(batch))
-        buckets = [row.bucket for row in arrived.select(self.bucket).distinct().collect()]
-        stored = self.table.read().where(F.col("bucket").isin(buckets))
-        # A rewrite is all or nothing, so one row from this batch shows that it has been added already.
-        if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            return
-        totals = stored.select("fan_id", F.inline("window_totals")).unionByName(arrived)
-        self.table.rewrite(self._averages(totals).select("*", F.lit(batch_id).alias("batch_id"), self.bucket))
+        stored = self.table.current(arrived, before=batch_id).select("fan_id", F.inline("window_totals"))
+        self.table.update(self._averages(stored.unionByName(arrived)).withColumn("part", F.lit(0)), batch_id)
 
     def _averages(self, totals: DataFrame) -> DataFrame:
         figures = [name for name in WEEK_TOTALS.names if name != "week"]
@@ -108,28 +107,34 @@ class SignalAverageStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return super().result().select(*AVERAGES.names)
+        return self.table.current().select(*AVERAGES.names)
+
+
+def _added_up(*counts: str) -> list[Column]:
+    return [*[F.sum(name).alias(name) for name in counts], F.max("max_late_seconds").alias("max_late_seconds")]
 
 
 class CompletenessStream(StreamJob):
-    """Keeps one row per season week: how much had arrived when it closed, and how much came afterwards."""
+    """Keeps one row per season week: how much had arrived when it closed, and how much came afterwards.
 
-    spec = TableSpec(
-        "week_completeness",
-        schema_of(week=INT, n_rows=LONG, n_late_rows=LONG, n_fans=LONG, n_fans_only_late=LONG, max_late_seconds=LONG),
-        key=("week",),
-        partition_by=("week",),
-    )
+    A batch looks up only its own fans, to learn what it changes about the counts of distinct fans. A week's row is the
+    sum of these changes.
+    """
 
     def __init__(self, spark: SparkSession, output: str, calendar: DataFrame):
-        super().__init__(spark, output)
         self.closings = calendar.select("week", "closes_at")
-        arrivals = schema_of(fan_id=LONG, week=INT, n_rows=LONG, n_late_rows=LONG, max_late_seconds=LONG)
-        self.ledger = WeeklyLedger(self.table, arrivals, "week", int)
+        seen = schema_of(fan_id=LONG, week=INT, n_rows=LONG, n_late_rows=LONG, max_late_seconds=LONG)
+        self.arrivals = Ledger(spark, output, TableSpec("week_completeness_ledger", seen, partition_by=("week",)))
+        self.changes = Ledger(spark, output, replace(COMPLETENESS, name="week_completeness_changes"), self._totals)
+        super().__init__(Table(spark, output, COMPLETENESS), [self.arrivals, self.changes])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("fan_id", "week", "arrived_at")
 
+    @staticmethod
+    def _totals(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("week").agg(*_added_up("n_rows", "n_late_rows", "n_fans", "n_fans_only_late"))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = join_lookup(batch, self.closings, ["week"]).groupBy("week", "fan_id")
         arrivals = arrivals.agg(
@@ -137,17 +142,13 @@ class CompletenessStream(StreamJob):
             F.count_if(F.col("arrived_at") > F.col("closes_at")).alias("n_late_rows"),
             F.greatest(F.max(seconds_between("closes_at", "arrived_at")), F.lit(0)).alias("max_late_seconds"),
         )
-        landing = self.ledger.land(arrivals, batch_id)
-
-        merged = [
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_late_rows").alias("n_late_rows"),
-            F.max("max_late_seconds").alias("max_late_seconds"),
-        ]
-        only_late = F.when(F.col("n_late_rows") == F.col("n_rows"), F.col("fan_id"))
-        per_fan = self.ledger.read().where(in_weeks(landing.touched)).groupBy("week", "fan_id").agg(*merged)
-        self.table.replace_partitions(
-            per_fan.groupBy("week").agg(
-                *merged, F.count("fan_id").alias("n_fans"), F.count(only_late).alias("n_fans_only_late")
-            )
-        )
+        weeks, key = self.arrivals.land(arrivals, batch_id).touched, ["week", "fan_id"]
+
+        arrived, all_late = self.arrivals.entries(weeks, of=batch_id), F.col("n_late_rows") == F.col("n_rows")
+        earlier = with_keys_of(self.arrivals.entries(weeks, before=batch_id), arrived, key)
+        known = earlier.groupBy(*key).agg(F.bool_and(all_late).alias("was_only_late"))
+        is_new = F.col("fan_id").isNotNull() & F.col("was_only_late").isNull()
+        only_late = F.when(is_new & all_late, 1).when(F.col("was_only_late") & ~all_late, -1).otherwise(0)
+        changes = arrived.join(known, key, "left").withColumns({"n_fans": is_new.cast("int"), "n_fans_only_late": only_late})
+        self.changes.land(self._totals(changes), batch_id)
+        self.table.replace_partitions(self._totals(self.changes.entries(weeks)))

@@ -7,11 +7,11 @@ from fanpulse.config import DEFAULT_RULE, ChurnRule
 from fanpulse.functions.engagement import is_flagged, is_labelled, usable_score
 from fanpulse.operators.churn import with_streaks
 from fanpulse.operators.evaluation import outcome_counts
-from fanpulse.operators.joins import attach_fans
-from fanpulse.operators.scoring import in_weeks
+from fanpulse.operators.joins import attach_fans, with_keys_of
 from fanpulse.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from fanpulse.sources.tables import TableSpec
-from fanpulse.streaming.runtime import StreamJob, WeeklyLedger
+from fanpulse.sources.tables import Table, TableSpec
+from fanpulse.streaming.ledger import Ledger
+from fanpulse.streaming.runtime import StreamJob
 
 SCORES = schema_of(fan_id=LONG, week=INT, engagement_score=DOUBLE)
 
@@ -34,7 +34,7 @@ class DashboardStream(StreamJob):
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str, fans: DataFrame):
-        super().__init__(spark, output)
+        super().__init__(Table(spark, output, self.spec))
         self.fans = fans
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -60,26 +60,22 @@ class DeclineAlertStream(StreamJob):
     batch looks only at its own fans, in the weeks within one streak of its own.
     """
 
-    spec = TableSpec("decline_alerts", schema_of(SCORES, points_lost=DOUBLE), key=("fan_id", "week"))
+    spec = TableSpec("decline_alerts", schema_of(SCORES, points_lost=DOUBLE), ("fan_id", "week"), partition_by=("week",))
 
     def __init__(self, spark: SparkSession, output: str, rule: ChurnRule = DEFAULT_RULE):
-        super().__init__(spark, output)
         self.rule = rule
-        self.ledger = WeeklyLedger(self.table, SCORES, "week", int)
+        self.ledger = Ledger(spark, output, TableSpec("decline_alerts_ledger", SCORES, partition_by=("week",)))
+        super().__init__(Table(spark, output, self.spec), [self.ledger])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SCORES.names).dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         drops, score = self.rule.decline_weeks, F.col("engagement_score")
-        landing = self.ledger.land(batch, batch_id)
-        nearby = {week + step for week in landing.touched for step in range(-drops, drops + 1)}
-        scores = (
-            self.ledger.read()
-            .where(in_weeks(nearby))
-            .join(self.ledger.read(batch_id).select("fan_id").distinct(), "fan_id", "left_semi")
-            .repartition("fan_id")
-            .distinct()
-        )
+        weeks = self.ledger.land(batch, batch_id).touched
+        arrived = self.ledger.entries(weeks, of=batch_id)
+        nearby = {week + step for week in weeks for step in range(-drops, drops + 1)}
+        scores = with_keys_of(self.ledger.entries(nearby), arrived, ["fan_id"]).repartition("fan_id").distinct()
         fall = F.lag(score, drops).over(Window.partitionBy("fan_id").orderBy("week")) - score
-        self.table.append_missing(with_streaks(scores, self.rule).withColumn("points_lost", fall).where("is_declining"))
+        alerts = with_streaks(scores, self.rule).withColumn("points_lost", fall).where("is_declining")
+        self.table.append_missing(alerts, with_keys_of(self.table.read_partitions(nearby), arrived, ["fan_id"]))

@@ -11,7 +11,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from fanpulse.sources.files import OwnFolder, unique_name
+from fanpulse.sources.files import OwnFolder, qualified, unique_name
+
+SHARED_MOUNT_SETTING = "spark.fanpulse.scratch.sharedMount"
 
 _run_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
@@ -21,11 +23,15 @@ _step_folder: ContextVar[OwnFolder | None] = ContextVar("step_folder", default=N
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
     if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        return (configured or tempfile.gettempdir()).rstrip("/")
+    is_mounted = spark.conf.get(SHARED_MOUNT_SETTING, "false").lower() == "true"
+    if not configured or (qualified(spark, configured).startswith("file:") and not is_mounted):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that every executor can reach; "
+            f"a file: path counts only with {SHARED_MOUNT_SETTING}=true"
+        )
+    return configured.rstrip("/")
 
 
 def _run_folder(spark: SparkSession) -> OwnFolder:

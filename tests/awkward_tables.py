@@ -97,12 +97,18 @@ ADDED_ROWS = {
         (900_000, "search_interest", datetime(2025, 11, 2, 23, 59, 59), -4, True, LATE),
         (900_000, "pageviews", datetime(2025, 11, 3), 2**62, False, LATE),
         (900_000, "pageviews", datetime(2025, 11, 4), 2**62, False, LATE),
+        (900_001, "pageviews", datetime(2035, 1, 1), 1, False, LATE),
     ],
     "metric_log": [
         *[(900_000, date(2025, 9, 8 + 7 * (n % 3)), "pageviews", "pageview_count", 0.1) for n in range(7)],
         (900_001, MONDAY, "event_demand", None, inf),
         (None, None, None, None, None),
     ],
+    "renewals": [
+        (HOT_FAN, 1999, "club", inf, "Dormant", -2, False),
+        (HOT_FAN, 2006, "", -5.0, None, None, True),
+        (HOT_FAN, 2008, "premium", nan, "Engaged", None, False),
+    ],
 }
 
 

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fanpulse.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import Work
 
 
 @pytest.fixture(scope="session")
@@ -56,14 +58,46 @@ def setting(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def work_of(spark, tmp_path_factory):
+    """Runs an action and returns, from an event log of just that action, the metrics of each of its tasks."""
+
+    def measure(action):
+        context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
+        settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "test").read_text().splitlines())
+        return Work([event["Task Metrics"] for event in events if "Task Metrics" in event])
+
+    return measure
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -59,3 +60,22 @@ def fetch(sql: str, data_dir: str) -> list[tuple]:
 def data_files(folder: Path) -> set[Path]:
     """The data files under a folder. Spark names each file anew, so a rewritten one counts as another."""
     return set(folder.rglob("part-*"))
+
+
+@dataclass
+class Work:
+    """The metrics of the tasks that an action ran."""
+
+    tasks: list[dict]
+
+    @property
+    def n_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
+
+    @property
+    def n_written(self) -> int:
+        return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)
+
+    @property
+    def most_read_by_a_task(self) -> int:
+        return max(task["Input Metrics"]["Records Read"] for task in self.tasks)

@@ -1,8 +1,9 @@
 import pytest
 
-from fanpulse import cli
+from fanpulse import cli, schemas
 from fanpulse.config import ChurnRule, ScoringModel
-from fanpulse.queries import reports_sql
+from fanpulse.queries import reports_sql, value_sql
+from fanpulse.sources.exports import read_csv
 from fanpulse.sources.files import unique_name
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, data_files, fetch
@@ -27,6 +28,45 @@ def test_a_season_runs_with_the_parameters_given_and_can_be_continued(spark, com
     assert_rows(stored, brute_force.season(signals, ScoringModel(3, 2), ChurnRule(1, 40)))
 
 
+def test_a_scored_season_can_be_published_drilled_into_and_validated(spark, command, tmp_path, capsys):
+    scored, namespace = tmp_path / "scored", unique_name("test")
+    assert command("run-season", "--season-weeks", 9, "--output", scored, "--namespace", unique_name("test")) == 0
+    stored = spark.read.parquet(f"{scored}/tables/weekly_snapshots").collect()
+
+    assert command("publish-mart", "--output", scored, "--namespace", namespace, source=scored) == 0
+    assert_rows(spark.table(f"{namespace}.weekly_snapshots"), stored)
+
+    listed = spark.table(f"{namespace}.v_at_risk_current").join(spark.table(f"{namespace}.fans"), "fan_id").first()
+    assert command("drilldown", listed.fan_id, source=scored) == 0
+    assert str(listed.engagement_score) in capsys.readouterr().out
+
+    assert command("query", "statistical_validation", "--save", tmp_path / "validation", source=scored) == 0
+    validation = spark.read.parquet(str(tmp_path / "validation"))
+    assert validation.first().week == 9
+
+    assert command("review-season", "--output", tmp_path, "--namespace", unique_name("test"), source=scored) == 0
+    assert_rows(read_csv(spark, str(tmp_path), "statistical_validation", validation.schema), validation)
+    assert any(f"\n{listed.fan_id},9," in file.read_text() for file in data_files(tmp_path / "fan_drilldown"))
+
+
+def test_a_seeded_weekly_run_stores_real_values(spark, command, small_dir, tmp_path):
+    assert command("advance-week", "--seed", "--with-value", "--output", tmp_path, "--namespace", unique_name("test")) == 0
+    stored = spark.read.parquet(f"{tmp_path}/tables/weekly_snapshots")
+    expected = fetch(f"SELECT sum(clv) FROM ({value_sql.ESTIMATE_CLV})", small_dir)
+    assert_rows(stored.where("week < 18").groupBy().sum("clv"), expected)
+    assert not stored.where("week = 18 AND clv > 0").isEmpty()
+
+
+def test_a_csv_log_of_ones_own_can_be_continued(spark, command, tmp_path, capsys):
+    (tmp_path / "old").mkdir()
+    header = "week_start_date,subject_id,source,metric_name,value"
+    (tmp_path / "old/metric_log.csv").write_text(f"{header}\n2020-01-06,1,pageviews,pageview_count,5\n2020-01-13,1")
+    assert command("continue-csv-log", "--older", tmp_path / "old", "--output", tmp_path / "new") == 0
+    assert "wrong number of fields" in capsys.readouterr().out
+    log = read_csv(spark, str(tmp_path / "new"), "metric_log_csv", schemas.METRICS)
+    assert log.where("year(week_start_date) = 2020").count() == 1 < log.count()
+
+
 def test_the_weekly_run_stops_at_the_end_of_the_season(command, tmp_path):
     with pytest.raises(SystemExit, match="outside a season"):
         command("advance-week", "--output", tmp_path, "--week", 19)
@@ -54,7 +94,10 @@ def test_the_reviews_read_an_export_made_by_this_package(spark, command, small_d
         (["append-fans"], "fans"),
         (["upsert-fans"], "fans"),
         (["backfill-metrics"], "metric_log"),
-        (["stream", "dashboard"], "plan_dashboard"),
+        (["audit-inputs"], "rejects"),
+        (["sanity-report"], "input_sizes"),
+        (["extract-payloads"], "payload_records/status=rejected"),
+        (["stream", "dashboard", "--files-per-batch", 1], "plan_dashboard"),
     ],
 )
 def test_a_job_keeps_its_table_in_the_output_folder(command, tmp_path, arguments, written):

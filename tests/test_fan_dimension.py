@@ -54,10 +54,11 @@ def test_batches_go_in_whole_or_not_at_all_and_only_once(spark, fans, batches, t
     assert sorted(row.fan_id for row in table.read().collect()) == [1, 2, 10, 11, 21]
 
 
-def test_the_newest_row_wins_and_merging_again_changes_no_attribute(fans, batches, tmp_path):
+def test_the_newest_row_wins_however_the_batches_are_spread_over_runs(fans, batches, tmp_path):
     sent = batches([(1, 1, "first", 9), (2, 1, None, 9), (3, 1, "older", 8), (3, 7, "new", 8), (3, None, "x", 8)])
     attributes = [(1, 1, None, 0.1, False, None), (2, 5, "club", 0.5, False, None), (7, 1, "new", 0.1, False, None)]
-    merged = fan_dimension.upsert_fans(fans, sent, str(tmp_path))
-    assert_rows(merged, [(*row, kind) for row, kind in zip(attributes, ("replaced", "kept", "inserted"))])
-    assert_rows(fan_dimension.upsert_fans(fans, sent, str(tmp_path)).drop("change_kind"), attributes)
-    assert_rows(fan_dimension.upsert_fans(fans, batches([]), str(tmp_path)), [(*row, "kept") for row in attributes])
+    merged = [(*row, kind) for row, kind in zip(attributes, ("replaced", "kept", "inserted"))]
+    for delivered in (sent, sent, batches([]), batches([(4, 1, "stale", 2), (4, 7, "stale", 2)])):
+        assert_rows(fan_dimension.upsert_fans(fans, delivered, str(tmp_path)), merged)
+    newer = fan_dimension.upsert_fans(fans, batches([(5, 7, "newer", 20)]), str(tmp_path))
+    assert_rows(newer, [*merged[:2], (7, 1, "newer", 0.1, False, None, "inserted")])

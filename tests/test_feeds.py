@@ -3,12 +3,15 @@
 import json
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from fanpulse import schemas
+from fanpulse.cli import QUERIES
 from fanpulse.operators import feeds
 from fanpulse.plans import feed_loading
-from fanpulse.sources.metric_log import MetricLog, read_older_log
+from fanpulse.sources import unusual_json
+from fanpulse.sources.metric_log import CsvMetricLog, MetricLog, SalvagedLog, read_older_log
 from tests.support import assert_rows, data_files
 
 WEEK = date(2026, 8, 10)
@@ -84,13 +87,115 @@ def test_no_log_is_created_without_rows(spark, payloads, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_unreadable_logs_count_as_empty(spark, payloads, tmp_path):
+@pytest.fixture
+def damaged_source(frame, payloads, tmp_path):
+    """A data folder whose log has one file for each of subjects 1 and 2; the second file, cut short; and its bytes."""
+    source = tmp_path / "the source"
+    landed = payloads([(subject, "pageviews", VIEWS) for subject in (1, 2)])
+    landed.write.parquet(f"{source}/feed_payloads.parquet")
+    (source / "metric_log.parquet").mkdir()
+    for subject in (1, 2):
+        file = source / f"metric_log.parquet/{subject}.parquet"
+        pq.write_table(frame(schemas.METRICS, [(subject, WEEK, "pageviews", "pageview_count", 5.0)]).toArrow(), file)
+    whole = file.read_bytes()
+    file.write_bytes(whole[:-30])
+    return str(source), file, whole
+
+
+@pytest.mark.parametrize(
+    "name", ["weekly_metrics_wide", "metric_log_gaps", "normalize_metrics", "pending_sources", "backfill_metric_log"]
+)
+def test_a_damaged_log_file_is_an_error(spark, damaged_source, name):
+    with pytest.raises(Exception, match="2.parquet"):
+        QUERIES[name](spark, damaged_source[0]).collect()
+
+
+def test_the_weekly_run_goes_on_names_the_file_and_takes_its_rows_once_it_is_mended(spark, damaged_source, tmp_path):
+    (source, file, whole), output = damaged_source, tmp_path / "output"
+
+    def run():
+        report = feed_loading.run_week(spark, source, str(output)).where("status != 'skipped'").collect()
+        named = [line for part in data_files(output / "damaged_log_files") for line in part.read_text().splitlines()[1:]]
+        return [(row.subject_id, row.status) for row in report], [name.rpartition("/")[2] for name in named]
+
+    assert run() == ([(2, "pulled")], ["2.parquet"])
+    assert_rows(QUERIES["loaded_sources"](spark, source), [(1, WEEK, "pageviews")])
+    file.write_bytes(whole)
+    assert run() == ([], [])
+    assert_rows(MetricLog(spark, str(output)).read().select("subject_id", "value"), [(1, 5.0), (2, 5.0), (2, 3100.0)])
+
+    (output / f"metric_log/monday={WEEK}/part-cut.parquet").write_bytes(b"PAR1 cut short")
+    assert run() == ([], ["part-cut.parquet"])
+
+
+def test_a_log_that_is_no_parquet_at_all_counts_as_empty_in_the_weekly_run(spark, payloads, tmp_path):
     (tmp_path / "metric_log.parquet").write_bytes(b"\x00 not parquet")
-    (tmp_path / "metric_log").mkdir()
-    (tmp_path / "metric_log/part-0.parquet").write_bytes(b"PAR1 cut short")
-    log = MetricLog.continuing(read_older_log(spark, str(tmp_path)), str(tmp_path))
-    caught_up = feed_loading.backfill(log, payloads([(1, "pageviews", VIEWS)]))
-    assert_rows(caught_up, [(1, WEEK, "pageviews", "pageview_count", 3100.0, True)])
+    log = SalvagedLog.after(spark, str(tmp_path), str(tmp_path))
+    feed_loading.ingest_week(log, payloads([(1, "pageviews", VIEWS)]))
+    assert_rows(log.read(), [(1, WEEK, "pageviews", "pageview_count", 3100.0, 0)])
+
+
+def test_a_passing_read_error_fails_the_run_and_nothing_is_appended_twice(spark, payloads, tmp_path):
+    log, landed = SalvagedLog(spark, str(tmp_path)), payloads([(1, "pageviews", VIEWS)])
+    feed_loading.ingest_week(log, landed)
+    (file,) = data_files(tmp_path)
+    whole = file.read_bytes()
+    # For a while, the file still ends as Parquet does but can't be read.
+    file.write_bytes(bytes(len(whole) - 8) + whole[-8:])
+    with pytest.raises(Exception, match=file.name):
+        feed_loading.ingest_week(log, landed)
+    file.write_bytes(whole)
+    feed_loading.ingest_week(log, landed)
+    assert log.read().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("source", "array", "fields", "figures"),
+    [
+        ("pageviews", "items", '"views":{0}', [7.0]),
+        ("search_interest", "points", '"interest":{0}', [3.0]),
+        ("event_demand", "events", '"score":{0},"popularity":1', [1.0, 3.5]),
+    ],
+)
+def test_only_invalid_json_spoils_a_payload_whatever_its_unread_fields_hold(payloads, source, array, fields, figures):
+    def response(unread):
+        return f'{{"{array}":[{{{unread},{fields.format(3)}}},{{{fields.format(4)}}}]}}'
+
+    def nested(levels, core=""):
+        return f'"a":{"[" * levels}{core}{"]" * levels}'
+
+    valid = ['"a":"a","a":"b"', f'"a":"{"x" * 21_000_000}"', nested(1100), nested(50_000), f'"a":{"9" * 1200}']
+    plain = response('"a":1')
+    invalid = [f'{plain}],"x":[', f'{plain}],"x":[{{}}', f"{plain},{{}}", f"{plain}]}}", response('"a":NaN')]
+    invalid += [response(nested(1100, "oops")), response(nested(1100, "["))]
+    summaries = feeds.summarize_payloads(payloads([(1, source, text) for text in [*map(response, valid), *invalid]]))
+    expected = [(number, figures if number < len(valid) else None) for number in range(len(valid + invalid))]
+    assert_rows(summaries.select("payload_id", "metrics.value"), expected)
+
+
+def test_ordinary_payloads_never_reach_python(payloads, monkeypatch):
+    monkeypatch.setattr(unusual_json, "_response", divmod)
+    landed = payloads([(1, "pageviews", text) for text in (VIEWS, "<html>", VIEWS[:20], '{"a":1,"a":2}', None)])
+    assert_rows(feeds.metric_rows(feeds.summarize_payloads(landed)).select("value"), [(3100.0,), (0.0,)])
+
+
+def test_the_csv_log_is_continued_without_rewriting_or_repeating_anything(spark, frame, payloads, tmp_path):
+    older = [(1, WEEK, "pageviews", 'a "b",\nc', 0.1 + 0.2)] * 2 + [(None, None, "nan", "", float("nan"))]
+    kept = [*older[:2], (None,) * 5]
+    landed = [(1, "pageviews", VIEWS), (2, "pageviews", "{"), (2, "pageviews", VIEWS), (2, "search_interest", SEARCH)]
+    added = [(2, WEEK, "pageviews", "pageview_count", 3100.0), (2, WEEK, "search_interest", "search_interest_score", 42.0)]
+
+    def run(n_landed):
+        return feed_loading.continue_csv_log(frame(schemas.METRICS, older), payloads(landed[:n_landed]), str(tmp_path))
+
+    # An earlier run stopped when it had copied one row.
+    CsvMetricLog(spark, str(tmp_path)).append(frame(schemas.METRICS, older[:1]))
+    assert_rows(run(3), kept + added[:1])
+    earlier_files = data_files(tmp_path)
+    assert_rows(run(4), kept + added)
+    assert_rows(run(4), kept + added)
+    assert earlier_files < data_files(tmp_path)
+    assert all(file.read_text().count("subject_id,") == 1 for file in data_files(tmp_path))
 
 
 def test_backfilling_never_rewrites_the_log(frame, payloads, tmp_path):

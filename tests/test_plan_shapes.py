@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanpulse.cli import QUERIES
+from fanpulse.config import SIGNALS
 from fanpulse.operators import history, scoring
 from fanpulse.operators.joins import latest_week
 from fanpulse.sources.inputs import read_input, read_star
@@ -34,6 +35,14 @@ def test_one_weeks_means_read_only_its_window_and_sum_before_shuffling(spark, sm
     assert shuffle_keys(plan) == ["fan_id, week", "fan_id"]
 
 
+def test_an_ordinary_row_is_shuffled_once_and_a_hot_account_is_summed_first(spark, work_of):
+    fan = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("fan_id")
+    values = [F.lit(0.5).alias(f"{signal}_signal") for signal in SIGNALS]
+    means = scoring.trailing_means(scoring.signal_totals(spark.range(30_000).select(fan, F.lit(1).alias("week"), *values)))
+    assert 20_000 < work_of(means.write.format("noop").mode("overwrite").save).n_shuffled < 20_200
+    assert_rows(means.where("fan_id = -1 AND week = 1"), [(-1, 1, 10_000, 0.5, 0.5, 0.5)])
+
+
 def test_ranking_splits_each_week_and_leaves_scores_partitioned_for_windows_over_time(spark, small_dir, plan_of):
     scores = scoring.score_signals(read_input(spark, small_dir, "fan_signals"))
     plan = plan_of(history.with_score_delta(scores))

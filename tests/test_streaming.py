@@ -16,6 +16,7 @@ from fanpulse.queries import streams_sql
 from fanpulse.sources.inputs import read_input, stream_input
 from fanpulse.sources.metric_log import MetricLog, read_older_log
 from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
+from fanpulse.streaming.ledger import COMPACTION_SETTING, Ledger
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
 from tests import brute_force
@@ -36,6 +37,7 @@ JOBS = {
         lambda spark, output, data: DashboardStream(spark, output, read_input(spark, data, "fans")),
     ),
     "weekly_metrics": ("feed_readings", "observed_at", lambda spark, output, _: WeeklyMetricStream(spark, output)),
+    "settled_metrics": ("feed_readings", "observed_at", lambda spark, output, _: SettledMetricStream(spark, output)),
     "feed_ingest": (
         "feed_payloads",
         "payload_id",
@@ -67,8 +69,9 @@ def stop_before_commit(job, stream) -> None:
 def test_a_stream_loses_and_repeats_nothing_across_a_stop(spark, awkward_dir, tmp_path, name):
     table, order, set_up = JOBS[name]
     rows = pq.read_table(Path(awkward_dir, f"{table}.parquet")).sort_by(order)
-    # Payloads land strictly in order. Of other rows, every fifth early one comes late.
-    is_first = pa.array([n < len(rows) // 2 and (n % 5 > 0 or order == "payload_id") for n in range(len(rows))])
+    # Every fifth early row comes late, except for the two streams whose results depend on the order.
+    in_order = name in ("feed_ingest", "settled_metrics")
+    is_first = pa.array([n < len(rows) // 2 and (n % 5 > 0 or in_order) for n in range(len(rows))])
     arguments = spark, str(tmp_path / "output"), awkward_dir
 
     land(tmp_path, table, rows.filter(is_first))
@@ -79,6 +82,52 @@ def test_a_stream_loses_and_repeats_nothing_across_a_stop(spark, awkward_dir, tm
     assert_matches_sql(result, getattr(streams_sql, f"STREAM_{name.upper()}"), awkward_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "dashboard"])
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_other_keys(spark, medium_dir, tmp_path, work_of, name):
+    table, order, set_up = JOBS[name]
+    rows = pq.read_table(Path(medium_dir, f"{table}.parquet")).sort_by(order)
+
+    def deliver(some):
+        land(tmp_path, table, some)
+        job = set_up(spark, str(tmp_path / "output"), medium_dir)
+        return work_of(lambda: job.start(stream_input(spark, str(tmp_path), table)).awaitTermination())
+
+    everything = deliver(rows)
+    two_late_rows = deliver(rows.drop_null().slice(len(rows) // 3, 2))
+    # A subject has up to 168 readings a week, and each is shuffled to be told from its repeats.
+    allowance = 800 if name == "weekly_metrics" else 60
+    assert two_late_rows.n_shuffled <= allowance < everything.n_shuffled / 10
+    assert two_late_rows.n_written <= 10
+
+
+@pytest.mark.parametrize("name", ["signal_averages", "week_completeness", "weekly_metrics"])
+def test_compaction_bounds_the_folders_and_survives_a_stop(spark, awkward_dir, tmp_path, setting, monkeypatch, name):
+    table, _, set_up = JOBS[name]
+    rows, output = pq.read_table(Path(awkward_dir, f"{table}.parquet")), tmp_path / "output"
+    # Two weeks are enough, and every file has rows of both.
+    period = pc.field("week") if table == "fan_signals" else pc.iso_week(pc.field("observed_at")) - 42
+    rows = rows.filter(period.isin([2, 3]))
+    for start in range(4):
+        land(tmp_path, table, rows.take(list(range(start, len(rows), 4))))
+    for other in schemas.INPUTS.keys() - {table}:
+        (tmp_path / f"{other}.parquet").symlink_to(Path(awkward_dir, f"{other}.parquet"))
+    setting(COMPACTION_SETTING, "1")
+
+    def catch_up():
+        arrivals = stream_input(spark, str(tmp_path), table, files_per_batch=1)
+        return set_up(spark, str(output), awkward_dir).catch_up(arrivals)
+
+    def lose_rows_and_stop(ledger, merged, apply=Ledger._apply_rewrite):
+        apply(ledger, merged.limit(1))
+        raise ConnectionError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(Ledger, "_apply_rewrite", lose_rows_and_stop)
+        catch_up()
+    assert_matches_sql(catch_up(), getattr(streams_sql, f"STREAM_{name.upper()}"), str(tmp_path))
+    assert {folder.name for folder in output.rglob("batch_id=*")} == {"batch_id=2", "batch_id=3"}
+
+
 def test_snapshots_appear_with_their_signals_and_are_restated_for_late_ones(spark, frame, tmp_path):
     model, rule = ScoringModel(season_weeks=8, window=2), ChurnRule(decline_weeks=1, risk_percentile=50)
     generator = random.Random(2)
@@ -112,14 +161,16 @@ def test_an_alert_waits_for_its_last_week_and_is_never_repeated(spark, frame, tm
 
 
 def test_a_week_settles_once_after_its_grace_and_is_never_revised(spark, frame, tmp_path):
+    job = SettledMetricStream(spark, str(tmp_path / "output"), grace_days=2)
+
     def deliver(*readings):
-        rows = [(1, "pageviews", observed_at, views) for observed_at, views in readings]
+        rows = [(1, "pageviews", observed_at, views, False, datetime(2025, 11, 6)) for observed_at, views in readings]
         land(tmp_path, "feed_readings", frame(schemas.INPUTS["feed_readings"], rows).toArrow())
-        job = SettledMetricStream(spark, str(tmp_path / "output"), grace="2 days")
         return job.catch_up(stream_input(spark, str(tmp_path), "feed_readings")).select("week_start_date", "value")
 
     sunday_night, monday = (datetime(2025, 11, 2, 23), 10), (datetime(2025, 11, 3), 200)
-    assert_rows(deliver(sunday_night, monday), [])
+    assert_rows(deliver(sunday_night, monday, (datetime(2035, 1, 1), 9)), [])
     settled = [(date(2025, 10, 27), 15.0)]
     assert_rows(deliver(sunday_night, (datetime(2025, 10, 27), 5), (datetime(2025, 11, 5), 1)), settled)
     assert_rows(deliver((datetime(2025, 10, 28), 7)), settled)
+    assert_rows(job.set_aside().select("reading", "reason"), [(9, "dated after its arrival"), (7, "too late")])

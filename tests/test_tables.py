@@ -45,6 +45,9 @@ def test_publishing_again_replaces_the_tables_behind_the_views(frame, mart, snap
     inventory = publish(mart, fans, snapshots(WEEK_1 + WEEK_2))
     with pytest.raises(KeyViolation):
         publish(mart, fans.union(fans), snapshots(WEEK_1))
+    for faulty in (WEEK_1 * 2, [(None, 1)], [(1, None)]):
+        with pytest.raises(KeyViolation, match="weekly_snapshots"):
+            publish(mart, fans.limit(1), snapshots(faulty))
 
     assert sorted(row.n_rows for row in inventory.collect()) == [2, 2, 4, 4, 4]
     assert mart.view("v_at_risk_current").collect() == [(2, 10.0, "Dormant"), (1, 20.0, "Dormant")]
@@ -65,6 +68,12 @@ def test_seeding_completes_a_partial_copy_and_then_leaves_the_table_alone(spark,
     assert_rows(table.read(), WEEK_1)
 
 
+def test_seeding_needs_no_shuffle_and_a_checked_replacement_only_one(spark, snapshots, tmp_path, work_of):
+    table, rows = Table(spark, str(tmp_path), SNAPSHOTS), snapshots(WEEK_1 + WEEK_2)
+    assert work_of(lambda: table.seed(rows)).n_shuffled == 0
+    assert work_of(lambda: table.replace(rows)).n_shuffled == 4
+
+
 def test_a_rewrite_that_stops_halfway_is_finished_by_the_next_run(spark, snapshots, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), SNAPSHOTS)
     table.replace(snapshots(WEEK_1))
@@ -112,7 +121,20 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
     assert outer.count() == 2
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("folder", [None, "/var/scratch", "file:///var/scratch"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, folder):
     context = SimpleNamespace(applicationId="on-a-cluster", master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder}, _jvm=spark._jvm, _jsc=spark._jsc)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
+        workspace.scratch_folder(session, "stage")
+
+
+def test_a_result_outlives_the_scratch_tables_that_it_was_made_from(spark):
+    steps = []
+
+    def build():
+        steps.append(workspace.materialize(spark.range(3)))
+        return steps[0]
+
+    assert workspace.materialize_result(spark, build).count() == 3
+    assert not any(Path(name.removeprefix("file:")).exists() for name in steps[0].inputFiles())
