@@ -33,9 +33,10 @@ def log_gaps(log: DataFrame) -> DataFrame:
 
 
 def clean_log(log: DataFrame) -> DataFrame:
-    """One row per subject, week, source and metric of any name, with the mean of its finite values, as the log has it."""
+    """A log with one row per subject, week, source and metric of any name: the mean of its finite values."""
     key = ["subject_id", "week_start_date", "source", "metric_name"]
-    return log.withColumn("value", finite("value")).dropna().groupBy(*key).agg(stable_mean(F.col("value")).alias("value"))
+    usable = log.withColumn("value", finite("value")).dropna(subset=[*key, "value"])
+    return usable.groupBy(*key).agg(stable_mean(F.col("value")).alias("value"))
 
 
 def wide_metrics(log: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def cohort_retention(renewals: DataFrame) -> DataFrame:
 
     # A blank row for every cohort and season keeps the seasons in which nobody of the cohort was left.
     cohorts = active.select(*COHORT).distinct().withColumn("seasons", active.select(F.collect_set("season")).scalar())
-    blanks = cohorts.select(*COHORT, F.explode("seasons").alias("season")).where(F.col("season") >= F.col("first_season"))
+    blanks = cohorts.select(*COHORT, F.explode("seasons").alias("season")).where("season >= first_season")
     seasons = active.unionByName(blanks, allowMissingColumns=True).groupBy(*COHORT, "season")
     so_far = Window.partitionBy(*COHORT).orderBy("season")
     n_joined = F.first("n_active").over(so_far)

@@ -83,7 +83,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fan table after the offices' sign-ups, which it held at first, have been replaced with the data folder's fans."""
+    """The fan table after the sign-ups that it held at first have been replaced with the data folder's fans."""
     table, fans = scratch_mart(spark).fans, read_input(spark, data_dir, "fans")
     table.replace(fan_dimension.merge_fans(fans.limit(0), read_input(spark, data_dir, "fan_batches")))
     table.replace(fans)

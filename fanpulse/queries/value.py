@@ -37,7 +37,7 @@ def season_value_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assumed lifetime values and the churn flag of past seasons, against who renewed and what they went on to pay."""
+    """Past seasons' assumed lifetime values and churn flags, against who renewed and what they went on to pay."""
     return renewals.value_backtest(read_input(spark, data_dir, "renewals"))
 
 

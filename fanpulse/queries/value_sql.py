@@ -45,7 +45,7 @@ FROM (SELECT *, at_risk AS flagged FROM ({SEASON_SNAPSHOTS})) LEFT JOIN fans USI
 """
 
 _LEDGER = """(
-    SELECT *, coalesce(at_risk <> 0, false) AS flagged, CASE WHEN isfinite(price_paid) THEN price_paid ELSE 0 END AS paid
+    SELECT *, coalesce(at_risk <> 0, false) AS flagged, if(isfinite(price_paid), price_paid, 0) AS paid
     FROM renewals
 )"""
 

@@ -113,7 +113,8 @@ def _lines_of_folder(spark: SparkSession, folder: str, kind: FileKind) -> DataFr
     in_order = F.sort_array(F.collect_list(F.struct("line_index", as_written.alias("text"))))
     part = F.floor(F.col("line_index") / LINES_PER_REJECT)
     unreadable = placed.where("NOT is_readable").groupBy("folder", "file_name", "width", "places", "is_readable", part)
-    unreadable = unreadable.agg(F.min("line_index").alias("line_index"), F.array_join(in_order["text"], "").alias("line"))
+    whole_text = F.array_join(in_order["text"], "")
+    unreadable = unreadable.agg(F.min("line_index").alias("line_index"), whole_text.alias("line"))
     columns = ["folder", "file_name", *LINE_COLUMNS]
     return readable.select(*columns).union(unreadable.select(*columns))
 

@@ -77,7 +77,8 @@ def read_unusual(text: Column, array_name: Column) -> Column:
 
     @F.arrow_udf(RESPONSE)
     def read(texts: pa.Array, names: pa.Array) -> pa.Array:
-        return pa.array([raw and _response(raw, names[at].as_py()) for at, raw in enumerate(texts.to_pylist())], arrow_type)
+        responses = [raw and _response(raw, names[at].as_py()) for at, raw in enumerate(texts.to_pylist())]
+        return pa.array(responses, arrow_type)
 
     # Without the mark, the optimizer would repeat the call for each filter on its result.
     return read.asNondeterministic()(text.cast("binary"), array_name)

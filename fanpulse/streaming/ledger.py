@@ -61,7 +61,7 @@ class Ledger(Table):
         return entries.drop("batch_id")
 
     def compact(self, batch_id: int) -> None:
-        """Call this before a batch reads or lands anything. All earlier batches are final by then, and can be merged."""
+        """Call this before a batch reads or lands anything. Earlier batches are final by then, and can be merged."""
         self.finish_rewrites()
         most = int(self.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_MAX_BATCHES)))
         if crowded := [week for week, n_batches in self._batches_by_week().items() if n_batches > most]:

@@ -149,6 +149,7 @@ class CompletenessStream(StreamJob):
         known = earlier.groupBy(*key).agg(F.bool_and(all_late).alias("was_only_late"))
         is_new = F.col("fan_id").isNotNull() & F.col("was_only_late").isNull()
         only_late = F.when(is_new & all_late, 1).when(F.col("was_only_late") & ~all_late, -1).otherwise(0)
-        changes = arrived.join(known, key, "left").withColumns({"n_fans": is_new.cast("int"), "n_fans_only_late": only_late})
+        counted = {"n_fans": is_new.cast("int"), "n_fans_only_late": only_late}
+        changes = arrived.join(known, key, "left").withColumns(counted)
         self.changes.land(self._totals(changes), batch_id)
         self.table.replace_partitions(self._totals(self.changes.entries(weeks)))

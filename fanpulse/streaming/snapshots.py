@@ -60,7 +60,9 @@ class DeclineAlertStream(StreamJob):
     batch looks only at its own fans, in the weeks within one streak of its own.
     """
 
-    spec = TableSpec("decline_alerts", schema_of(SCORES, points_lost=DOUBLE), ("fan_id", "week"), partition_by=("week",))
+    spec = TableSpec(
+        "decline_alerts", schema_of(SCORES, points_lost=DOUBLE), key=("fan_id", "week"), partition_by=("week",)
+    )
 
     def __init__(self, spark: SparkSession, output: str, rule: ChurnRule = DEFAULT_RULE):
         self.rule = rule

@@ -64,7 +64,8 @@ def work_of(spark, tmp_path_factory):
 
     def measure(action):
         context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
-        settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        settings = context.getConf()
+        settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
             "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
         )

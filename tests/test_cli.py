@@ -50,7 +50,8 @@ def test_a_scored_season_can_be_published_drilled_into_and_validated(spark, comm
 
 
 def test_a_seeded_weekly_run_stores_real_values(spark, command, small_dir, tmp_path):
-    assert command("advance-week", "--seed", "--with-value", "--output", tmp_path, "--namespace", unique_name("test")) == 0
+    options = ["--output", tmp_path, "--namespace", unique_name("test")]
+    assert command("advance-week", "--seed", "--with-value", *options) == 0
     stored = spark.read.parquet(f"{tmp_path}/tables/weekly_snapshots")
     expected = fetch(f"SELECT sum(clv) FROM ({value_sql.ESTIMATE_CLV})", small_dir)
     assert_rows(stored.where("week < 18").groupBy().sum("clv"), expected)

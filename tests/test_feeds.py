@@ -115,7 +115,8 @@ def test_the_weekly_run_goes_on_names_the_file_and_takes_its_rows_once_it_is_men
 
     def run():
         report = feed_loading.run_week(spark, source, str(output)).where("status != 'skipped'").collect()
-        named = [line for part in data_files(output / "damaged_log_files") for line in part.read_text().splitlines()[1:]]
+        parts = data_files(output / "damaged_log_files")
+        named = [line for part in parts for line in part.read_text().splitlines()[1:]]
         return [(row.subject_id, row.status) for row in report], [name.rpartition("/")[2] for name in named]
 
     assert run() == ([(2, "pulled")], ["2.parquet"])
@@ -183,7 +184,8 @@ def test_the_csv_log_is_continued_without_rewriting_or_repeating_anything(spark,
     older = [(1, WEEK, "pageviews", 'a "b",\nc', 0.1 + 0.2)] * 2 + [(None, None, "nan", "", float("nan"))]
     kept = [*older[:2], (None,) * 5]
     landed = [(1, "pageviews", VIEWS), (2, "pageviews", "{"), (2, "pageviews", VIEWS), (2, "search_interest", SEARCH)]
-    added = [(2, WEEK, "pageviews", "pageview_count", 3100.0), (2, WEEK, "search_interest", "search_interest_score", 42.0)]
+    added = [(2, WEEK, "pageviews", "pageview_count", 3100.0)]
+    added.append((2, WEEK, "search_interest", "search_interest_score", 42.0))
 
     def run(n_landed):
         return feed_loading.continue_csv_log(frame(schemas.METRICS, older), payloads(landed[:n_landed]), str(tmp_path))

@@ -38,7 +38,8 @@ def test_one_weeks_means_read_only_its_window_and_sum_before_shuffling(spark, sm
 def test_an_ordinary_row_is_shuffled_once_and_a_hot_account_is_summed_first(spark, work_of):
     fan = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("fan_id")
     values = [F.lit(0.5).alias(f"{signal}_signal") for signal in SIGNALS]
-    means = scoring.trailing_means(scoring.signal_totals(spark.range(30_000).select(fan, F.lit(1).alias("week"), *values)))
+    signals = spark.range(30_000).select(fan, F.lit(1).alias("week"), *values)
+    means = scoring.trailing_means(scoring.signal_totals(signals))
     assert 20_000 < work_of(means.write.format("noop").mode("overwrite").save).n_shuffled < 20_200
     assert_rows(means.where("fan_id = -1 AND week = 1"), [(-1, 1, 10_000, 0.5, 0.5, 0.5)])
 

@@ -124,7 +124,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
 @pytest.mark.parametrize("folder", [None, "/var/scratch", "file:///var/scratch"])
 def test_a_cluster_without_a_shared_folder_is_refused(spark, folder):
     context = SimpleNamespace(applicationId="on-a-cluster", master="yarn", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder}, _jvm=spark._jvm, _jsc=spark._jsc)
+    settings = {"spark.checkpoint.dir": folder}
+    session = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_folder(session, "stage")
 

@@ -269,7 +269,8 @@ def test_reconcile_at_risk(query):
 
 def test_population_summary(query):
     fans, signals = [fan(1, label=2), fan(2, label=None), fan(3)], [(1, 1), (1, 1), (None, 1), (99, None)]
-    assert_rows(query("population_summary", fans=fans, fan_signals=signals, stored_snapshots=[]), [(3, 1, 4, 2, 2, 0, None)])
+    summary = query("population_summary", fans=fans, fan_signals=signals, stored_snapshots=[])
+    assert_rows(summary, [(3, 1, 4, 2, 2, 0, None)])
 
 
 # Made-up responses as (subject, source, text), all fetched at the same moment.
