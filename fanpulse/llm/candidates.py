@@ -1,6 +1,6 @@
 """From hash buckets to tasks of bounded size in which candidates are compared. No pair ever becomes a row.
 
-Near copies share many buckets. To compare them once rather than once per bucket, the buckets that have the same smallest
+Near copies share many buckets. To compare them once rather than once per bucket, the buckets with the same smallest
 node, their *leader*, are merged into one *circle*. A circle too large for one task is cut into *blocks*, and a *tile*
 is one block, or two blocks that are compared with each other.
 """
@@ -15,7 +15,7 @@ TILE = ("leader", "low_block", "high_block")
 
 
 def circles(entries: DataFrame, may_lead: Column, *aggregates: Column) -> DataFrame:
-    """``(leader, node, *aggregates)`` for the entries ``(bucket, node, ...)`` that share their bucket with another node.
+    """``(leader, node, *aggregates)`` for the entries ``(bucket, node, ...)`` whose bucket holds another node too.
 
     A bucket in which no entry ``may_lead`` forms no circle. One of the aggregates must be the node's ``weight``: how
     much of a block's room it takes.
@@ -57,7 +57,8 @@ def cross_group_tiles(members: DataFrame, block_size: int) -> DataFrame:
     cost a million comparisons. A circle that is all one group gets no tile.
     """
     groups = members.groupBy("leader", "group").agg(F.sum("weight").alias("weight"))
-    sizes = groups.groupBy("leader").agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "group")).alias("top"))
+    largest = F.max(F.struct("weight", "group")).alias("top")
+    sizes = groups.groupBy("leader").agg(F.sum("weight").alias("total"), largest)
     set_apart = F.when(F.col("total") > block_size, F.col("top.weight")).otherwise(0)
     layouts = sizes.where(F.col("total") > F.col("top.weight")).select(
         "leader",

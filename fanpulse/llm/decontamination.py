@@ -47,7 +47,7 @@ def _seeds(texts: DataFrame, rule: SeedRule) -> DataFrame:
     seeds = [
         F.when(
             position + len(mask) <= n_words,
-            F.xxhash64(F.lit(number), *[F.get("words", position + step) for step, bit in enumerate(mask) if bit == "1"]),
+            F.xxhash64(F.lit(number), *[F.get("words", position + at) for at, bit in enumerate(mask) if bit == "1"]),
         )
         for number, mask in enumerate(rule.masks)
     ]
@@ -67,7 +67,7 @@ def _sift(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _alignments(docs: DataFrame, items: DataFrame, rule: SeedRule) -> DataFrame:
-    """``(content, item, item_length, shift)`` wherever a seed of a text equals an item's, ``shift`` words further on."""
+    """``(content, item, item_length, shift)`` wherever a text has one of an item's seeds, ``shift`` words later."""
     index = materialize(_seeds(items, rule).toDF("item", "item_length", "item_position", "seed"))
     hits = join_lookup(materialize(_sift(_seeds(docs, rule).drop("n_words"), index)), index, ["seed"])
     shift = (F.col("position") - F.col("item_position")).alias("shift")
@@ -119,12 +119,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = S
 
     The document's words are counted from 0. Odd rows are treated as in :func:`flag_contaminated`.
     """
-    found = join_lookup(docs.select("doc_id", _content().alias("content")), _overlaps(docs, benchmark, rule), ["content"])
+    contents = docs.select("doc_id", _content().alias("content"))
+    found = join_lookup(contents, _overlaps(docs, benchmark, rule), ["content"])
     return found.select("doc_id", "item_id", "first_word", "last_word", "n_matched_words")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRule()) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` that a row overlaps and the ``n_matched_words`` of its best overlap.
+    """Add ``contaminated``, the sorted ``item_ids`` that a row overlaps, and its best overlap's ``n_matched_words``.
 
     They replace any columns of these names, and the others pass through. A row's result depends on its whole text
     alone, so null, tied and repeated ids and repeated rows need no rule. Null and empty texts match nothing, on either

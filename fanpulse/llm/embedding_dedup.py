@@ -60,7 +60,7 @@ def _cliques(members: DataFrame, vectors: DataFrame, threshold: float, block_siz
 
 
 def _first_meet_here(tile: pa.Table, left: np.ndarray, right: np.ndarray, hashing: CrossPolytope) -> np.ndarray:
-    """Which pairs are this circle's to count: those whose first common bucket, of all that they share, belongs to it."""
+    """Which pairs are this circle's to count: those for which the first of their common buckets belongs to it."""
     n_slots = hashing.tables * hashing.probes
     buckets = as_matrix(tile["buckets"]).reshape(len(tile), hashing.tables, hashing.probes)
     visits = [buckets[host][:, :, :1] == buckets[guest] for host, guest in ((left, right), (right, left))]
@@ -145,6 +145,7 @@ def near_duplicate_vectors(
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         counted = vectors.select("vec_id", "node").join(degrees, "node", "left").fillna(0, "n_links")
         grouped = with_component(counted, connected_components(links.select("node", "reached")))
-        return grouped.select("vec_id", "n_links", "component_id", (F.col("node") == F.col("component_id")).alias("kept"))
+        kept = F.col("node") == F.col("component_id")
+        return grouped.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
     return materialize_result(embeddings.sparkSession, build)

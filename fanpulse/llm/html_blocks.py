@@ -22,8 +22,8 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 SKIPPED_TAGS = "iframe noscript script style svg template textarea title".split()
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # The open elements that a start tag ends, where their end tags may be left out.
 IMPLIED_ENDS = {

@@ -122,7 +122,8 @@ def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining
         clusters = examples.groupBy("label").applyInArrow(lambda rows: _cluster(rows, idf, training), schema)
         fitted = clusters.toArrow().sort_by("label")
     centroids = np.ascontiguousarray(pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, N_FEATURES).T)
-    return LanguageModel(idf, centroids, *(fitted[name].to_pylist() for name in ("label", "usual_cosine", "usual_size")))
+    by_centroid = (fitted[name].to_pylist() for name in ("label", "usual_cosine", "usual_size"))
+    return LanguageModel(idf, centroids, *by_centroid)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.25) -> DataFrame:

@@ -133,7 +133,8 @@ def _contenders(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFr
     """The text and whole signature of each document that shares a band with another."""
     chosen = join_lookup(texts, members.select("node").distinct(), ["node"], most_rows=members.count())
     distinct = chosen.select("node", F.make_valid_utf8("text").alias("text")).dropna().distinct()
-    signed = map_texts(distinct, "text", "signature array<int>", lambda text: (method.signature(method.shingles(text)),))
+    fields = "signature array<int>"
+    signed = map_texts(distinct, "text", fields, lambda text: (method.signature(method.shingles(text)),))
     return materialize(signed)
 
 
@@ -151,8 +152,9 @@ def _components(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataF
     contenders = _contenders(texts, members, method)
 
     # This settles every circle that fits one block, and ties most of a crowded one to its leader.
-    tiles = candidates.leader_tiles(join_lookup(members, crowded, ["leader"], "left")).withColumn("group", F.col("node"))
-    components = connected_components(_confirmed_links(tiles, contenders, method).union(worded.select("node", "original")))
+    tiles = candidates.leader_tiles(join_lookup(members, crowded, ["leader"], "left"))
+    links = _confirmed_links(tiles.withColumn("group", F.col("node")), contenders, method)
+    components = connected_components(links.union(worded.select("node", "original")))
     if crowded.isEmpty():
         return components
 

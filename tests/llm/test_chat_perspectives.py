@@ -13,7 +13,8 @@ def trained_on(row):
 
 def test_every_participant_gets_a_turn_as_the_assistant(frame):
     turns = [(1, 3, "cy", "Me too"), (1, 0, "system", "Be brief"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Tea?")]
-    views = {row.participant: row for row in rotate_perspectives(frame(TURNS, [*turns, (1, 4, "ann", "Yes")])).collect()}
+    turns.append((1, 4, "ann", "Yes"))
+    views = {row.participant: row for row in rotate_perspectives(frame(TURNS, turns)).collect()}
     assert views["bo"].text == (
         "<|im_start|>system\nBe brief<|im_end|>\n"
         "<|im_start|>user name=ann\nHi 🙂<|im_end|>\n"

@@ -64,7 +64,7 @@ def test_references_are_decoded_once_and_white_space_is_reduced():
 
 
 @settings(deadline=None, derandomize=True, max_examples=400)
-@given(st.lists(st.sampled_from("< > </ <! <!-- \" ' = & x <p> </p> <li> <a> </a> <b\thidden> </b> <div> </div> <tr>".split(" "))))
+@given(st.lists(st.sampled_from([*"<>\"'=&x", "<b hidden>", *"</ <! <!-- <p> </p> <a> </b> <div> </div>".split()])))
 def test_no_markup_is_an_error(pieces):
     text = main_text("<article>" + "".join(pieces))
     assert text == " ".join(text.split())

@@ -19,7 +19,8 @@ def brute_force(rows, method):
     sets = {doc_id: shingle_set(text, method.shingle_words) for doc_id, text in rows}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= method.percent * len(sets[a] | sets[b])]
-    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in smallest_reachable(sets, links).items()]
+    components = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in components.items()]
 
 
 def test_groups_match_brute_force_when_circles_span_many_blocks(frame, either_join):

@@ -54,7 +54,8 @@ def test_each_class_spreads_the_same_mass_after_every_context(model):
 def test_scores_are_normalised_by_length_and_read_to_the_end(frame, model):
     rude, filler = with_inserts(1, INSULTS[:1], 100), prose(2, 50_000)
     texts = [rude, " ".join([rude] * 50), filler, f"{filler} {' '.join(INSULTS * 1000)}"]
-    once, often, clean, rude_ending = score_toxicity(frame(DOCS, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    scored = score_toxicity(frame(DOCS, list(enumerate(texts))), model)
+    once, often, clean, rude_ending = scored.orderBy("doc_id").collect()
     assert often.toxic_log_likelihood == pytest.approx(once.toxic_log_likelihood, abs=0.05)
     assert (clean.predicted, rude_ending.predicted) == (0, 1)
 
