@@ -12,9 +12,9 @@ from fanpulse.config import DEFAULT_RULE, ChurnRule
 from fanpulse.functions.cleaning import as_flag
 from fanpulse.functions.engagement import usable_score
 from fanpulse.operators.joins import join_lookup
-from fanpulse.operators.ranking import exact_percentiles
+from fanpulse.operators.ranking import Extent, count_extent, exact_percentiles, materialize_with_extent
 from fanpulse.operators.scoring import in_weeks
-from fanpulse.workspace import materialize, materialize_result
+from fanpulse.workspace import materialize
 
 
 def with_streaks(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequence[str] = ()) -> DataFrame:
@@ -36,10 +36,12 @@ def with_streaks(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequence
     )
 
 
-def score_percentiles(scores: DataFrame, percentiles: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def score_percentiles(
+    scores: DataFrame, percentiles: Sequence[float], by: Sequence[str] = (), extent: Extent | None = None
+) -> DataFrame:
     """``exact_percentiles`` of each week's finite scores."""
     usable = scores.select(*by, "week", usable_score().alias("score"))
-    return exact_percentiles(usable, "score", [*by, "week"], percentiles)
+    return exact_percentiles(usable, "score", [*by, "week"], percentiles, extent)
 
 
 def risk_thresholds(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
@@ -54,19 +56,23 @@ def risk_thresholds(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFr
     )
 
 
-def with_low_gate(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequence[str] = ()) -> DataFrame:
+def with_low_gate(
+    scores: DataFrame, rule: ChurnRule = DEFAULT_RULE, by: Sequence[str] = (), extent: Extent | None = None
+) -> DataFrame:
     """Add ``is_low``: the score is at or under its week's risk percentile.
 
     No score lies between the percentile and the score just under it, so the test uses that score and is free of
     interpolation error.
     """
-    gates = score_percentiles(scores, [rule.risk_percentile], by).select(*by, "week", "floor_value")
-    gated = join_lookup(scores, materialize(gates), [*by, "week"], "left")
+    group = [*by, "week"]
+    extent = extent or count_extent(scores, group)
+    gates = score_percentiles(scores, [rule.risk_percentile], by, extent).select(*group, "floor_value")
+    gated = join_lookup(scores, materialize(gates), group, "left", most_rows=extent.n_groups)
     return gated.select(*scores.columns, as_flag(usable_score() <= F.col("floor_value")).alias("is_low"))
 
 
-def _with_verdict(streaks: DataFrame, rule: ChurnRule, by: Sequence[str]) -> DataFrame:
-    return with_low_gate(streaks, rule, by).withColumn("at_risk", F.col("is_declining") & F.col("is_low"))
+def _with_verdict(streaks: DataFrame, rule: ChurnRule, by: Sequence[str], extent: Extent | None = None) -> DataFrame:
+    return with_low_gate(streaks, rule, by, extent).withColumn("at_risk", F.col("is_declining") & F.col("is_low"))
 
 
 def flag_history(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
@@ -98,7 +104,8 @@ def score_and_flag(
         tested = with_streaks(scores, rule, by).select(*scores.columns, "is_declining")
         return tested if weeks is None else tested.where(in_weeks(weeks))
 
-    return _with_verdict(materialize_result(spark, streaks), rule, by).drop("is_declining", "is_low")
+    stored, extent = materialize_with_extent(spark, streaks, [*by, "week"])
+    return _with_verdict(stored, rule, by, extent).drop("is_declining", "is_low")
 
 
 def sustained_flags(scores: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:

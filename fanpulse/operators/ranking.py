@@ -6,17 +6,18 @@ lie in the slices below it. The cuts only decide where rows go; any choice of cu
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanpulse.functions.columns import total
 from fanpulse.operators.joins import join_lookup
-from fanpulse.workspace import materialize
+from fanpulse.workspace import materialize, materialize_result
 
 ROWS_PER_SLICE = 50_000
 MIN_CUTS = 64
@@ -30,8 +31,26 @@ def _n_cuts(n_rows: int) -> int:
     return min(max(n_rows // ROWS_PER_SLICE, MIN_CUTS), MAX_CUTS)
 
 
-def _count_rows_and_groups(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
-    return tuple(rows.groupBy(*by).count().agg(total("count"), F.count("*")).first())
+class Extent(NamedTuple):
+    """A table's number of rows, and a number that its groups don't exceed."""
+
+    n_rows: int
+    n_groups: int
+
+
+def count_extent(rows: DataFrame, by: Sequence[str]) -> Extent:
+    return Extent(*rows.groupBy(*by).count().agg(total("count"), F.count("*")).first())
+
+
+def materialize_with_extent(
+    spark: SparkSession, build: Callable[[], DataFrame], by: Sequence[str]
+) -> tuple[DataFrame, Extent]:
+    """``materialize_result``, taking the extent for the integer columns ``by`` while the rows are written."""
+    observation = Observation()
+    spans = [(F.max(name).cast("long") - F.min(name)).alias(name) for name in by]
+    rows = materialize_result(spark, lambda: build().observe(observation, F.count("*").alias("n_rows"), *spans))
+    seen = observation.get
+    return rows, Extent(seen["n_rows"] or 0, math.prod((seen[name] or 0) + 2 for name in by))
 
 
 def with_slices(rows: DataFrame, value: str, n_rows: int | None = None) -> DataFrame:
@@ -66,13 +85,15 @@ def _slice_sizes(sliced: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str) -> DataFrame:
+def with_mid_ranks(
+    rows: DataFrame, value: str, by: Sequence[str], member: str, extent: Extent | None = None
+) -> DataFrame:
     """Rank ``value`` within each group, tied values sharing the mean of their ranks.
 
     Adds ``doubled_rank``, twice that mean and therefore an integer, and ``population``, the group's number of
     non-null values. A null value has no rank. ``member`` is the column that tells a group's rows apart.
     """
-    n_rows, n_groups = _count_rows_and_groups(rows, by)
+    n_rows, n_groups = extent or count_extent(rows, by)
     sliced = with_slices(rows, value, n_rows)
     # The counts alone give the rank in an all-tied slice. Its rows are ranked singly, so they may go to any task.
     all_tied = F.col("_all_tied")
@@ -87,14 +108,16 @@ def with_mid_ranks(rows: DataFrame, value: str, by: Sequence[str], member: str)
     return placed.select(*rows.columns, first_plus_last.alias("doubled_rank"), "population")
 
 
-def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[float], extent: Extent | None = None
+) -> DataFrame:
     """Linearly interpolated percentiles (0 to 100) of each group that has a non-null ``value``.
 
     One row per group and ``percentile``: ``population``; ``interpolated``, the percentile itself;
     ``floor_value``, the greatest value at or under it; and ``n_at_or_under``. Only the one or two slices that
     hold the percentile are shuffled.
     """
-    n_rows, n_groups = _count_rows_and_groups(rows, by)
+    n_rows, n_groups = extent or count_extent(rows, by)
     sliced = with_slices(rows.select(*by, value), value, n_rows)
     wanted = F.array(*[F.lit(Decimal(str(percentile))) for percentile in sorted(set(percentiles))])
     sizes = _slice_sizes(sliced, value, by).withColumn("percentile", F.explode(wanted))

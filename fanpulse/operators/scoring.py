@@ -15,8 +15,7 @@ from fanpulse.functions.cleaning import MILLION, finite, millionths
 from fanpulse.functions.engagement import blended_score, signal_percentile, tier_of
 from fanpulse.functions.periods import window_start
 from fanpulse.operators.joins import hot_key_hashes
-from fanpulse.operators.ranking import with_mid_ranks
-from fanpulse.workspace import materialize
+from fanpulse.operators.ranking import Extent, materialize_with_extent, with_mid_ranks
 
 
 def in_weeks(weeks: Collection[int], column: str = "week") -> Column:
@@ -107,10 +106,10 @@ def signal_ranks(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = ["fan_id", *by, "week"]
     averages = [f"{signal}_avg" for signal in SIGNALS]
-    stacked = materialize(means.select(*keys, *averages)).select(
-        *keys, F.posexplode(F.array(*averages)).alias("signal_no", "mean")
-    )
-    ranked = with_mid_ranks(stacked, "mean", [*by, "week", "signal_no"], member="fan_id")
+    stored, extent = materialize_with_extent(means.sparkSession, lambda: means.select(*keys, *averages), [*by, "week"])
+    stacked = stored.select(*keys, F.posexplode(F.array(*averages)).alias("signal_no", "mean"))
+    extent = Extent(*(len(SIGNALS) * size for size in extent))
+    ranked = with_mid_ranks(stacked, "mean", [*by, "week", "signal_no"], "fan_id", extent)
     side_by_side = [
         F.max(F.when(F.col("signal_no") == signal_no, F.col(figure))).alias(f"{signal}_{figure}")
         for signal_no, signal in enumerate(SIGNALS)

@@ -99,3 +99,11 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, setting, how
     assert_rows(joined, expected)
     tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 7)
     assert max(tasks.values()) < 2000 * 0.25
+
+
+@pytest.mark.parametrize(("weeks", "n_groups"), [([], 0), ([3, 3, None, 5], 3), ([-(2**31), 2**31 - 1], 2)])
+def test_the_extent_taken_while_writing_bounds_the_groups(spark, frame, weeks, n_groups):
+    rows = frame("week int", [(week,) for week in weeks])
+    stored, extent = ranking.materialize_with_extent(spark, lambda: rows.repartition("week"), ["week"])
+    assert ranking.count_extent(stored, ["week"]) == (len(weeks), n_groups)
+    assert extent.n_rows == len(weeks) and extent.n_groups >= n_groups
