@@ -112,7 +112,8 @@ def review_season(run: Run) -> DataFrame:
 
 def publish_mart(run: Run) -> DataFrame:
     """Publish the fans, the snapshots and the reporting views to a namespace."""
-    return publish(run.mart(), run.input("fans"), run.input("stored_snapshots"))
+    mart, fans = run.mart(), run.input("fans")
+    return publish(mart, fans, mart.priced(run.input("stored_snapshots"), fans))
 
 
 def export_csv(run: Run) -> DataFrame:
@@ -244,7 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(restate_season, catalog, scores, prices)
     command(publish_season, catalog, scores, prices)
     command(review_season, catalog, prices)
-    command(publish_mart, catalog).set_defaults(values=None)
+    command(publish_mart, catalog, prices)
     command(screen_signals, writes, scores)
     for action in (export_csv, append_fans, upsert_fans, backfill_metrics, engagement_report, churn_review):
         command(action, writes)

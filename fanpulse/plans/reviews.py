@@ -61,7 +61,8 @@ def review_season(mart: Mart, output: str) -> DataFrame:
 
     Its statistical validation and the series of the fans now at risk go to ``output``.
     """
-    mart.create_tables()
+    mart.fans.register()
+    mart.snapshots.register()
     mart.define_views()
     snapshots, fans = mart.view(SNAPSHOTS.name), mart.view(FANS.name)
     with scratch_scope(mart.spark):

@@ -219,6 +219,15 @@ class CatalogTable(Table):
         if self.spec.partition_by and files.exists(self.spark, self.path):
             self.spark.catalog.recoverPartitions(self.name)
 
+    def register(self) -> None:
+        """Point the name at this table's files and columns, whatever it stood for before. No file is removed."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name):
+            if catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is taken by a view or by a table whose files belong to the catalog")
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self.create()
+
     def create_namespace(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.folder})
 
@@ -227,7 +236,4 @@ class CatalogTable(Table):
         self.spark.catalog.refreshTable(self.name)
 
     def _replaced(self) -> None:
-        # The name is registered anew because the columns may have changed. The files belong to no catalog and stay.
-        self.create_namespace()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.create()
+        self.register()

@@ -55,6 +55,14 @@ def test_publishing_again_replaces_the_tables_behind_the_views(frame, mart, snap
     assert_rows(mart.view("v_tier_by_plan").where("week = 1"), [(1, "standard", 55.0, 1), (1, "premium", 80.0, 1)])
 
 
+def test_registering_a_name_never_drops_a_table_that_the_catalog_owns(spark, mart):
+    spark.sql(f"CREATE DATABASE {mart.namespace}")
+    spark.range(3).write.saveAsTable(mart.fans.name)
+    with pytest.raises(ValueError, match="belong to the catalog"):
+        mart.fans.register()
+    assert spark.table(mart.fans.name).count() == 3
+
+
 def test_a_namespace_cannot_smuggle_in_sql(spark, tmp_path):
     with pytest.raises(ValueError):
         CatalogTable(spark, str(tmp_path), FANS, "x; DROP TABLE y")
