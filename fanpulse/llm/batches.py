@@ -1,6 +1,7 @@
 """Running Python over a text column in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,22 @@ from fanpulse.llm.corpus import text_or_empty
 from fanpulse.sources.files import unique_name
 
 SLICE_BYTES = 1 << 20
+ROWS_PER_ANSWER = 256
 
-BatchFunction = Callable[[list[str]], list[tuple]]
+BatchFunction = Callable[[list[str]], Iterable[tuple]]
 
 
-def _slices(batch: pa.BinaryArray) -> Iterator[list[str]]:
-    """The batch's texts in runs of about a megabyte. A text is never divided."""
-    filled = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def _slices(batch: pa.BinaryArray, slice_bytes: int) -> Iterator[list[str]]:
+    """The batch's texts in runs of about ``slice_bytes``. A text is never divided."""
+    filled = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // slice_bytes
     edges = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
     for start, end in zip(edges, edges[1:]):
         yield [raw.decode(errors="replace") for raw in batch[start:end].to_pylist()]
 
 
-def map_text_batches(rows: DataFrame, column: str, fields: str, start_task: Callable[[], BatchFunction]) -> DataFrame:
+def map_text_batches(
+    rows: DataFrame, column: str, fields: str, start_task: Callable[[], BatchFunction], slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add ``fields`` to ``rows``, in place of any columns of the same names.
 
     ``start_task`` is called once in each task. The function that it returns turns a list of texts into one tuple of
@@ -39,8 +43,10 @@ def map_text_batches(rows: DataFrame, column: str, fields: str, start_task: Call
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         process = start_task()
         for batch in batches:
-            for texts in _slices(batch):
-                yield pa.array(process(texts), arrow_type)
+            for texts in _slices(batch, slice_bytes):
+                results = iter(process(texts))
+                while some := list(islice(results, ROWS_PER_ANSWER)):
+                    yield pa.array(some, arrow_type)
 
     result = unique_name("result")
     # Without the mark, the optimizer would repeat the call for a filter on one of its fields.
@@ -50,7 +56,7 @@ def map_text_batches(rows: DataFrame, column: str, fields: str, start_task: Call
 
 def map_texts(rows: DataFrame, column: str, fields: str, function: Callable[[str], tuple]) -> DataFrame:
     """Like :func:`map_text_batches`, for a function of one text that needs no setting up."""
-    return map_text_batches(rows, column, fields, lambda: lambda texts: [function(text) for text in texts])
+    return map_text_batches(rows, column, fields, lambda: lambda texts: map(function, texts))
 
 
 def as_matrix(column: pa.ChunkedArray) -> np.ndarray:

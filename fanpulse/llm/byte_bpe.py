@@ -2,27 +2,21 @@
 
 import base64
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fanpulse.llm.batches import BatchFunction, map_text_batches
-from fanpulse.llm.word_encoder import WordEncoder, encodes_word_by_word
+from fanpulse.llm.word_encoder import BATCH_BYTES, WordEncoder, byte_characters, encodes_word_by_word
 
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-ROWS_PER_STEP = 256
-
-
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in a vocabulary: itself if visible, else the next one from U+0100 on."""
-    spares = map(chr, range(256, 512))
-    return [own if own.isprintable() and own != " " else next(spares) for own in map(chr, range(256))]
+TOKEN_FIELDS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 
 
 @dataclass(frozen=True)
@@ -65,15 +59,33 @@ class ByteVocabulary:
         return [known.get(number, REPLACEMENT) for number in range(max(known) + 1)]
 
 
-def _start_encoding(vocabulary: ByteVocabulary, n_begun: np.ndarray, continues: np.ndarray) -> BatchFunction:
-    encoder = WordEncoder(vocabulary.definition)
+class _TokenTable:
+    """What follows from ids alone: their bytes, and the characters that these cover."""
+
+    def __init__(self, vocabulary: ByteVocabulary):
+        tokens = [*vocabulary.token_bytes(), REPLACEMENT]
+        begins = [[byte & 0xC0 != 0x80 for byte in token] for token in tokens]
+        self._bytes = pa.array(tokens, pa.binary())
+        self._n_begun = np.array([sum(marks) for marks in begins], np.int32)
+        self._continues = np.array([marks[:1] == [False] for marks in begins], np.int32)
 
-    def with_offsets(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        begun = n_begun.take(ids)
+    def offsets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begun = self._n_begun.take(ids)
         ends = np.cumsum(begun, dtype=np.int32)
-        return ids, ends - begun - continues.take(ids), ends
+        return ends - begun - self._continues.take(ids), ends
+
+    def decoded(self, ids: np.ndarray) -> bytes:
+        unknown = len(self._bytes) - 1
+        tokens = self._bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes() if len(ids) else b""
+
 
-    return lambda texts: [with_offsets(ids) for ids in encoder.encode(texts)]
+def _map_ids(docs: DataFrame, vocabulary: ByteVocabulary, fields: str, row: Callable[[np.ndarray], tuple]) -> DataFrame:
+    def start_task() -> BatchFunction:
+        encoder = WordEncoder(vocabulary.definition)
+        return lambda texts: map(row, encoder.encode(texts))
+
+    return map_text_batches(docs, "text", fields, start_task, BATCH_BYTES)
 
 
 def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -83,11 +95,8 @@ def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     tokens, and none is truncated. A row's result depends on its text alone, so ids, ties and repeated rows need no
     rule. The new columns replace any of the same names, the others pass through, and an empty table gives no rows.
     """
-    begins = [[byte & 0xC0 != 0x80 for byte in token] for token in vocabulary.token_bytes()]
-    n_begun = np.array([sum(marks) for marks in begins], np.int32)
-    continues = np.array([marks[:1] == [False] for marks in begins], np.int32)
-    fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return map_text_batches(docs, "text", fields, lambda: _start_encoding(vocabulary, n_begun, continues))
+    table = _TokenTable(vocabulary)
+    return _map_ids(docs, vocabulary, TOKEN_FIELDS, lambda ids: (ids, *table.offsets(ids)))
 
 
 def decode(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -97,33 +106,24 @@ def decode(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     What is left of a character at the edge of a cut sequence reads as U+FFFD, and so does a null or unknown id. A null
     list decodes as empty. The new columns replace any of the same names, and the others pass through.
     """
-    table = pa.array([*vocabulary.token_bytes(), REPLACEMENT], pa.binary())
-    unknown = len(table) - 1
-
-    def join_tokens(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = table.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), tokens), b"")
+    table = _TokenTable(vocabulary)
 
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([join_tokens(lists.slice(at, ROWS_PER_STEP)) for at in range(0, len(lists), ROWS_PER_STEP)])
+        return pa.array((table.decoded(ids.values.fill_null(-1).to_numpy()) for ids in lists), pa.binary())
 
-    decoded = rows.withColumn("decoded_bytes", to_bytes(_ids_or_empty("token_ids")))
+    decoded = rows.withColumn("decoded_bytes", to_bytes(F.coalesce("token_ids", F.array())))
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def packed_ids(column: str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form in which training jobs read them."""
+def encode_and_decode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """:func:`encode`, and in the same pass the ids' ``decoded_bytes``, by which a caller can prove them lossless.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        data = pa.py_buffer(lists.values.to_numpy().astype("<i4", copy=False))
-        offsets = pa.py_buffer(lists.offsets.to_numpy() * np.int32(4))
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, data])
-
-    return pack(_ids_or_empty(column))
+    ``packed_ids`` has the ids as little-endian unsigned 32-bit integers, the form in which training jobs read them.
+    """
+    table = _TokenTable(vocabulary)
 
+    def row(ids: np.ndarray) -> tuple:
+        return ids, *table.offsets(ids), ids.astype("<u4").tobytes(), table.decoded(ids)
 
-def _ids_or_empty(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("array<int>"), F.array())
+    return _map_ids(docs, vocabulary, f"{TOKEN_FIELDS}, packed_ids binary, decoded_bytes binary", row)

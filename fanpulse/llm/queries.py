@@ -42,10 +42,10 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(docs: DataFrame) -> DataFrame:
     """Encode and decode each text with the multilingual ranks, and digest both results."""
     vocabulary = byte_bpe.ByteVocabulary.from_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return byte_bpe.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         "token_ids",
     )

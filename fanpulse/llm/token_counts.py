@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.batches import BatchFunction, map_text_batches
 from fanpulse.llm.corpus import text_or_empty
-from fanpulse.llm.word_encoder import WordEncoder, encodes_word_by_word, load_tokenizer
+from fanpulse.llm.word_encoder import BATCH_BYTES, WordEncoder, encodes_word_by_word, load_tokenizer
 from fanpulse.operators.joins import fits_broadcast, join_lookup
 from fanpulse.sources.files import exists, unique_name
 from fanpulse.workspace import materialize
@@ -45,12 +45,12 @@ class TokenCounter:
     def start_task(self) -> BatchFunction:
         if self.is_sentencepiece:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [(len(ids),) for ids in processor.encode(texts, num_threads=1)]
+            return lambda texts: [(len(processor.encode(text)),) for text in texts]
         if self.by_word:
             encoder = WordEncoder(self.content.decode())
             return lambda texts: [(len(ids),) for ids in encoder.encode(texts)]
         tokenizer = load_tokenizer(self.content.decode())
-        return lambda texts: [(len(ids),) for ids in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return lambda texts: [(len(tokenizer.encode(text, add_special_tokens=False)),) for text in texts]
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,8 @@ def count_tokens(
     misses = known.where(F.col("n_tokens").isNull()).select("digest")
     if n_misses := misses.count():
         missed = _one_text_per_miss(texts, misses, n_misses)
-        fresh = materialize(map_text_batches(missed, "text", "n_tokens long", counter.start_task).drop("text"))
+        counted = map_text_batches(missed, "text", "n_tokens long", counter.start_task, BATCH_BYTES)
+        fresh = materialize(counted.drop("text"))
         cache.append(fresh, counter.version)
         counts = counts.unionByName(fresh.withColumn("cache_hit", F.lit(False)))
 

@@ -1,18 +1,30 @@
-"""Feeding texts to a byte-level tokenizer word by word, so that it sees each frequent word only once."""
+"""Feeding a batch of texts to a byte-level tokenizer, so that it sees each distinct word only once."""
 
 import json
 import os
 import re
-from array import array
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Byte-level pre-tokenization always starts a new match at a space that a word follows, so texts can be cut there.
-WORD_START = re.compile(r"(?= \S)")
-MOST_REMEMBERED_CHARS = 3_000_000
-WORDS_PER_CALL = 4096
+# The larger a batch, the smaller the share of its words that are distinct.
+BATCH_BYTES = 8 << 20
+WORDS_PER_STEP = 8192
+
+# Byte-level pre-tokenization starts a new match at every space, except perhaps at one that follows white space or
+# begins the text. While texts are cut into words, those are hidden as a byte that UTF-8 never uses.
+DOUBTFUL_SPACE = re.compile(r" (?<!\S )")
+HIDDEN_SPACE = b"\xff"
+# An added token that ends like this can't lie in a word of letters, nor reach into the stop or comma after one.
+MARKUP = re.compile(r"[<>|\[\]]")
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in a vocabulary: itself if visible, else the next one from U+0100 on."""
+    spares = map(chr, range(256, 512))
+    return [own if own.isprintable() and own != " " else next(spares) for own in map(chr, range(256))]
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -29,31 +41,54 @@ def encodes_word_by_word(definition: str) -> bool:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     reaches_across = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] for token in parts.get("added_tokens", ())
+        token["lstrip"] or token["rstrip"] or " " in token["content"] or not MARKUP.fullmatch(token["content"][-1:])
+        for token in parts.get("added_tokens", ())
     )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return is_byte_level and not (parts.get("normalizer") or parts["model"].get("dropout") or reaches_across)
+    alters_text = parts.get("normalizer") or splitter.get("add_prefix_space") or parts["model"].get("dropout")
+    return is_byte_level and not (alters_text or reaches_across)
+
+
+def _concatenated(parts: pa.ListArray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(parts.offsets.take(starts), parts.values)
 
 
 class WordEncoder:
-    """Gives the same ids as the tokenizer itself, if :func:`encodes_word_by_word`, in a bounded amount of memory."""
+    """Gives texts the same ids as the tokenizer itself does, provided that it :func:`encodes_word_by_word`."""
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
-
-    def _learn(self, words: set[str]) -> None:
-        if self._known_chars > MOST_REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known_chars += sum(map(len, new))
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            for word, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._known[word] = array("i", encoding.ids).tobytes()
+        self._merge = self._tokenizer.model.tokenize
+        self._characters = byte_characters()
+
+    def _ids(self, piece: bytes) -> list[int]:
+        word = piece.replace(HIDDEN_SPACE, b" ").decode()
+        if not word.removeprefix(" ").isalpha():
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        # This is a single match of the split pattern, so it can go straight to the merges at a third of the cost.
+        return [token.id for token in self._merge(word.encode().decode("latin-1").translate(self._characters))]
+
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        """A stop or comma after a letter is a match of its own, so that a word is merged once with or without it."""
+        pieces = []
+        for word in words:
+            pieces += (word[:-1], word[-1:]) if word[-1:] in b".," and word[-2:-1].isalpha() else (word, b"")
+        coded = pa.array(pieces, pa.binary()).dictionary_encode()
+        steps = (coded.dictionary.slice(at, WORDS_PER_STEP) for at in range(0, len(coded.dictionary), WORDS_PER_STEP))
+        ids = [pa.array(map(self._ids, step.to_numpy(zero_copy_only=False)), pa.list_(pa.int32())) for step in steps]
+        return _concatenated(pa.concat_arrays(ids).take(coded.indices), np.arange(0, len(pieces) + 1, 2))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        worded = [WORD_START.split(text) for text in texts]
-        self._learn(set(chain.from_iterable(worded)))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.intc) for words in worded]
+        hidden = HIDDEN_SPACE.decode(errors="surrogateescape")
+        guarded = (DOUBTFUL_SPACE.sub(hidden, text).encode(errors="surrogateescape") for text in texts)
+        worded = pc.split_pattern(pa.array(guarded, pa.binary()), " ")
+        coded, starts = worded.values.dictionary_encode(), worded.offsets.to_numpy()
+
+        # Every word but a text's first gets back the space before it.
+        words = [b" " + word for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        numbers = coded.indices.to_numpy().copy()
+        numbers[starts[:-1]] = len(words) + np.arange(len(texts))
+        words += worded.values.take(starts[:-1]).to_pylist()
+
+        ids = _concatenated(self._encode_words(words).take(numbers), starts)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])

@@ -56,10 +56,9 @@ def test_any_text_is_encoded_as_its_ranks_say(by_ranks, encoder, text):
     assert encoder.encode([text])[0].tolist() == by_ranks(text)
 
 
-def test_forgetting_words_changes_nothing(by_ranks, encoder, monkeypatch):
-    monkeypatch.setattr(word_encoder, "MOST_REMEMBERED_CHARS", 10)
-    for text in (prose(seed, 50) for seed in range(3)):
-        assert encoder.encode([text])[0].tolist() == by_ranks(text)
+def test_a_text_is_encoded_alike_in_any_batch(by_ranks, encoder):
+    texts = ["word", " word", "word word. word,, é.", "", " ", "word ", *TEXTS[5:]]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [by_ranks(text) for text in texts]
 
 
 def test_the_round_trip_gives_the_ranks_ids_and_the_texts_bytes(frame, by_ranks):
@@ -67,7 +66,8 @@ def test_the_round_trip_gives_the_ranks_ids_and_the_texts_bytes(frame, by_ranks)
     expected = []
     for doc_id, text in rows:
         ids = by_ranks(text or "")
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, (text or "").encode()))
         expected.append((doc_id, len(ids), *digests, ids))
     assert_rows(round_trip(frame(f"{DOCS}, token_ids string", [(*row, "x") for row in rows])), expected)
     assert round_trip(frame(DOCS, [])).isEmpty()
