@@ -29,7 +29,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 class CrossPolytope:
     """Each of ``tables`` hashes a vector to its nearest signed axis under each of ``rotations`` random rotations.
 
-    A rotation is three rounds of random sign flips and a Hadamard transform. Besides its home cell a vector probes the
+    A rotation is random sign flips and a Hadamard transform, three times over. Besides its own cell a vector probes the
     likeliest neighbouring ones, ``probes`` cells in all. Each further rotation divides a table's cells by twice the
     dimension, so raise ``rotations``, and ``tables`` with it, when unrelated vectors begin to crowd the cells.
     """

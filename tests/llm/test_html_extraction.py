@@ -10,6 +10,7 @@ from fanpulse.llm.min_cut import source_side
 from tests.llm.support import physical_plan, prose
 from tests.support import assert_rows
 
+# All pages in this file are made up for the tests, and some are deliberately broken.
 PAGES = "page_id long, html string"
 ONE, TWO, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 BODY, WANTED = f"<h1>Title</h1><p>{ONE}</p><p>Ok</p><p>{TWO}</p>", f"Title {ONE} Ok {TWO}"
