@@ -20,6 +20,8 @@ N_FEATURES = 1 << FEATURE_BITS
 # The odd number nearest to 2**32 over the golden ratio, for multiplicative hashing.
 GRAM_MULTIPLIER = np.uint32(0x9E3779B9)
 DOCUMENTS_PER_CENTROID = 50
+# Texts of a known language reach over half the usual cosine, and those of another in the same alphabet about a fifth.
+TOLERANCE = 0.35
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining
     return LanguageModel(idf, centroids, *by_centroid)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.25) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``lang_pred``, the language of the nearest centroid, its cosine as ``score``, and ``rejected``.
 
     A text is rejected as too distant when its cosine is under ``tolerance`` times what is usual for that language at
@@ -140,6 +142,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     return map_texts(docs, "text", fields, lambda text: model.classify(text, tolerance))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = 0.25) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
     """The rows that :func:`identify_languages` doesn't reject, with all their columns as they were."""
     return keeping_columns(docs, lambda rows: identify_languages(rows, model, tolerance).where(~F.col("rejected")))
