@@ -25,6 +25,7 @@ INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, where their end tags may be left out.
 IMPLIED_ENDS = {
     "dd": ("dd", "dt"),
@@ -99,6 +100,9 @@ def _declared_zone(tag: str, attributes: str) -> Zone:
         values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         if "hidden" in values or INVISIBLE.search(values.get("style", "")):
             return Zone.FURNITURE
+        if tag in HEADING_TAGS:
+            # A heading's id is made from its words, and says nothing about its purpose.
+            values.pop("id", None)
         for name in " ".join([values.get(key, "") for key in ("id", "class", "role", "itemprop")]).split():
             parts = [part.lower() for part in NAME_PART.findall(name)]
             if parts and parts[0] not in DESCRIBING_WORDS:

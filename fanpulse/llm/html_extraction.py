@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.batches import map_texts
 from fanpulse.llm.corpus import labelled_sample
-from fanpulse.llm.html_blocks import Block, Zone, split_blocks
+from fanpulse.llm.html_blocks import HEADING_TAGS, Block, Element, Zone, split_blocks
 from fanpulse.llm.min_cut import source_side
 
 # All costs are log-odds. Markup that names a block's purpose outweighs whatever its shape suggests, except that a
 # block of nothing but links can lose its place in an article.
 IN_ARTICLE, BESIDE_CONTENT, IN_FURNITURE = 5.0, -5.0, -9.0
-IN_LIKELIEST_BODY, BESIDE_LIKELIEST_BODY = 4.0, -2.5
+IN_LIKELIEST_BODY, BESIDE_UNTITLED_BODY = 4.0, -2.5
 TITLE_BONUS = 3
 SHAPE_LIMIT, LINK_LIST_LIMIT = 3.5, 6.0
 ADJACENT, SIBLING, ACROSS_ZONES = 0.5, 1.0, 0.2
 CAPACITY_UNITS = 1000
 
-PROSE_TAGS = ("blockquote", "h1", "h2", "h3", "h4", "p", "pre")
+PROSE_TAGS = ("blockquote", "p", "pre", *HEADING_TAGS)
 SENTENCE_ENDS = tuple(".!?…。！？:\"”")
 LONGEST_CLASS = 9
 MOSTLY_LINKS = 2
@@ -38,7 +38,7 @@ Shape = tuple[int, int, bool, bool]
 def _shape(block: Block) -> Shape:
     """The block's length in powers of two, its share of links in thirds, and whether it is a sentence or a heading."""
     length, links = min(len(block.text).bit_length(), LONGEST_CLASS), min(int(3 * block.link_share), MOSTLY_LINKS)
-    return length, links, block.text.endswith(SENTENCE_ENDS), block.element.tag in ("h1", "h2", "h3")
+    return length, links, block.text.endswith(SENTENCE_ENDS), block.element.tag in HEADING_TAGS
 
 
 @dataclass(frozen=True)
@@ -83,21 +83,34 @@ def _content_zone(blocks: list[Block]) -> Zone:
     return next((z for z in (Zone.ARTICLE, Zone.MAIN) if z in titled or prose[z] > fair_share), Zone.UNMARKED)
 
 
+def _extent(element: Element, blocks: list[Block]) -> range:
+    return range(len(blocks))[element.first_block : element.end_block]
+
+
 def _likeliest_body(blocks: list[Block], zone: Zone) -> range:
-    """Where no article is marked: the blocks of the element whose own paragraphs say most, and of siblings like it."""
+    """Where no article is marked: the blocks around the element whose own paragraphs say most.
+
+    That is the whole of an enclosing element that opens with the page's title, or else the run of siblings like it.
+    """
     prose = Counter()
     for block in blocks:
         if block.zone == zone:
             prose[block.element.parent if block.element.tag in PROSE_TAGS else block.element] += _prose(block)
     if not any(prose.values()):
         return range(0)
-    best = max(prose, key=lambda element: prose[element] * (TITLE_BONUS if element.holds_title else 1))
-    siblings = (other for other in prose if (other.parent, other.tag) == (best.parent, best.tag))
-    alike = [
-        range(len(blocks))[other.first_block : other.end_block]
-        for other in siblings
-        if other.attributes == best.attributes and (best.attributes or 4 * prose[other] > prose[best])
-    ]
+    titled = best = max(prose, key=lambda element: prose[element] * (TITLE_BONUS if element.holds_title else 1))
+
+    while titled.parent and not titled.holds_title:
+        titled = titled.parent
+    if titled.parent and blocks[titled.first_block].element.tag == "h1":
+        return _extent(titled, blocks)
+
+    look = best.parent, best.tag, best.attributes
+    siblings = (other for other in prose if (other.parent, other.tag, other.attributes) == look)
+    alike = [_extent(other, blocks) for other in siblings if best.attributes or 4 * prose[other] > prose[best]]
+    if len(alike) > 1 and all(len(part) == 1 for part in alike) and best.parent.parent:
+        # These siblings are paragraphs in all but name.
+        return _extent(best.parent, blocks)
     return range(min(part.start for part in alike), max(part.stop for part in alike))
 
 
@@ -105,6 +118,7 @@ def _markup_evidence(blocks: list[Block]) -> list[float]:
     """What each block's place in the page says for it. A title may stand just outside the content that it heads."""
     content = _content_zone(blocks)
     body = range(0) if content == Zone.ARTICLE else _likeliest_body(blocks, content)
+    beside_body = BESIDE_CONTENT if body and blocks[body[0]].element.tag == "h1" else BESIDE_UNTITLED_BODY
 
     def evidence(number: int, zone: Zone) -> float:
         if zone >= Zone.HEADER:
@@ -113,7 +127,7 @@ def _markup_evidence(blocks: list[Block]) -> list[float]:
             return BESIDE_CONTENT
         if zone == Zone.ARTICLE:
             return IN_ARTICLE
-        return IN_LIKELIEST_BODY if number in body else BESIDE_LIKELIEST_BODY
+        return IN_LIKELIEST_BODY if number in body else beside_body
 
     found = [evidence(number, block.zone) for number, block in enumerate(blocks)]
     titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and found[at] != IN_FURNITURE]

@@ -44,6 +44,10 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
         f'<div class="a1">{NOISE}</div><div class="b2">{BODY}</div><div class="c3">{COMMENT * 4}</div><div>© Us</div>',
         f'<h1>Title</h1><div class="t">{ONE}</div><h4>Ok</h4><div class="t">{TWO}</div><div class="u">Thank you.</div>',
         f'<div id="content"><div class="b2">{BODY}</div><div class="c3"><h3>4 replies</h3>{COMMENT * 4}</div></div>',
+        f'<main><h1>Title</h1><section><p>{ONE}</section><section><h2 id="related-work">Ok</h2><p>{TWO}</section>',
+        f"<main><h1>Title</h1><div><p>{ONE}</p></div><ul><li>Ok</li></ul><blockquote><p>{TWO}</p></blockquote></main>",
+        f"<div><p>{NOISE}</div><div><h1>Title</h1><div>{ONE}</div><div>Ok</div><p>{TWO}</div><div>{NOISE}</div>",
+        f'{LINKS}<div><div>Title</div><div class="t">{ONE} Ok</div><div class="t">{TWO}</div></div><div>Bye.</div>',
         f"<TABLE><TR><TD>{LINKS}<TD>{BODY}<TR><TD><A HREF=/>Home</A></TABLE>",
         f'<title>x</title><script>a = "<p>{NOISE}"</script><article>{BODY}<!-- <p>old --><p hidden>{NOISE}<style>p{{}}',
         f'<article><h1>Ti<b>tle</h1><p title="a>b">{ONE}<p><i>Ok<br><p>{TWO}{LINKS}</article>',
@@ -67,8 +71,9 @@ def test_references_are_decoded_once_and_white_space_is_reduced():
 @settings(deadline=None, derandomize=True, max_examples=400)
 @given(st.lists(st.sampled_from([*"<>\"'=&x", "<b hidden>", *"</ <! <!-- <p> </p> <a> </b> <div> </div>".split()])))
 def test_no_markup_is_an_error(pieces):
-    text = main_text("<article>" + "".join(pieces))
-    assert text == " ".join(text.split())
+    for opening in ("", "<article>", "<main><h1>"):
+        text = main_text(opening + "".join(pieces))
+        assert text == " ".join(text.split())
 
 
 def test_marked_pages_teach_the_classifier_for_unmarked_ones(frame):
