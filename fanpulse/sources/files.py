@@ -1,8 +1,8 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -40,10 +40,16 @@ def count_children(spark: SparkSession, folder: str) -> int:
     return len(file_system.listStatus(target))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The files that Spark would read at ``path``, which leaves out hidden ones and those of unfinished writes."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    return sorted(map(unquote, listed))
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The files at or under ``path`` with their sizes, less the hidden ones and those of unfinished writes."""
+    file_system, target = _resolve(spark, path)
+    root, listing, sizes = qualified(spark, path), file_system.listFiles(target, True), {}
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString()
+        if not re.search(r"/[._]", name.removeprefix(root)):
+            sizes[name] = status.getLen()
+    return sizes
 
 
 def is_whole_parquet(spark: SparkSession, path: str) -> bool:

@@ -53,7 +53,11 @@ def _older_paths(spark: SparkSession, data_dir: str) -> list[str]:
 
 def read_older_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's own log, which is empty if the folder has none."""
-    return _read_rows(spark, _older_paths(spark, data_dir))
+    paths = _older_paths(spark, data_dir)
+    # Spark fails on any other damaged file, but would pass over these without a word.
+    if emptied := [file for path in paths for file, size in files.data_files(spark, path).items() if not size]:
+        raise ValueError(f"{emptied[0]} has no bytes, so it is not a whole Parquet file")
+    return _read_rows(spark, paths)
 
 
 def salvage_older_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -110,6 +110,13 @@ def test_a_damaged_log_file_is_an_error(spark, damaged_source, name):
         QUERIES[name](spark, damaged_source[0]).collect()
 
 
+def test_a_log_file_cut_to_nothing_is_an_error_too(spark, damaged_source):
+    source, file, _ = damaged_source
+    file.write_bytes(b"")
+    with pytest.raises(ValueError, match="2.parquet"):
+        read_older_log(spark, source)
+
+
 def test_the_weekly_run_goes_on_names_the_file_and_takes_its_rows_once_it_is_mended(spark, damaged_source, tmp_path):
     (source, file, whole), output = damaged_source, tmp_path / "output"
 
