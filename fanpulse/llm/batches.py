@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,28 +14,27 @@ from pyspark.sql.types import StructType
 from fanpulse.llm.corpus import text_or_empty
 from fanpulse.sources.files import unique_name
 
-SLICE_BYTES = 1 << 20
+# Spark's own limit is 16 times this, and a task holds several copies of its batch outside the JVM's heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 ROWS_PER_ANSWER = 256
 
 BatchFunction = Callable[[list[str]], Iterable[tuple]]
 
 
-def _slices(batch: pa.BinaryArray, slice_bytes: int) -> Iterator[list[str]]:
-    """The batch's texts in runs of about ``slice_bytes``. A text is never divided."""
-    filled = np.cumsum(pc.binary_length(batch).to_numpy(), dtype=np.int64) // slice_bytes
-    edges = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
-    for start, end in zip(edges, edges[1:]):
-        yield [raw.decode(errors="replace") for raw in batch[start:end].to_pylist()]
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def map_text_batches(
-    rows: DataFrame, column: str, fields: str, start_task: Callable[[], BatchFunction], slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def map_text_batches(rows: DataFrame, column: str, fields: str, start_task: Callable[[], BatchFunction]) -> DataFrame:
     """Add ``fields`` to ``rows``, in place of any columns of the same names.
 
     ``start_task`` is called once in each task. The function that it returns turns a list of texts into one tuple of
     field values for each. A null text arrives empty. The other columns never leave the JVM.
+
+    Unless the session sets its own limit on Arrow batches, it is given one of 4 MB. A text is never divided.
     """
+    _limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -43,10 +42,11 @@ def map_text_batches(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         process = start_task()
         for batch in batches:
-            for texts in _slices(batch, slice_bytes):
-                results = iter(process(texts))
-                while some := list(islice(results, ROWS_PER_ANSWER)):
-                    yield pa.array(some, arrow_type)
+            results = iter(process([raw.decode(errors="replace") for raw in batch.to_pylist()]))
+            while some := list(islice(results, ROWS_PER_ANSWER)):
+                yield pa.array(some, arrow_type)
+        # The worker outlives the task, and would otherwise keep its peak.
+        pa.default_memory_pool().release_unused()
 
     result = unique_name("result")
     # Without the mark, the optimizer would repeat the call for a filter on one of its fields.

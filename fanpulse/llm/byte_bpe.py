@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fanpulse.llm.batches import BatchFunction, map_text_batches
-from fanpulse.llm.word_encoder import BATCH_BYTES, WordEncoder, byte_characters, encodes_word_by_word
+from fanpulse.llm.word_encoder import WordEncoder, byte_characters, encodes_word_by_word
 
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 TOKEN_FIELDS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
@@ -85,7 +85,7 @@ def _map_ids(docs: DataFrame, vocabulary: ByteVocabulary, fields: str, row: Call
         encoder = WordEncoder(vocabulary.definition)
         return lambda texts: map(row, encoder.encode(texts))
 
-    return map_text_batches(docs, "text", fields, start_task, BATCH_BYTES)
+    return map_text_batches(docs, "text", fields, start_task)
 
 
 def encode(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.batches import BatchFunction, map_text_batches
 from fanpulse.llm.corpus import text_or_empty
-from fanpulse.llm.word_encoder import BATCH_BYTES, WordEncoder, encodes_word_by_word, load_tokenizer
+from fanpulse.llm.word_encoder import WordEncoder, encodes_word_by_word, load_tokenizer
 from fanpulse.operators.joins import fits_broadcast, join_lookup
 from fanpulse.sources.files import exists, unique_name
 from fanpulse.workspace import materialize
@@ -105,7 +105,7 @@ def count_tokens(
     misses = known.where(F.col("n_tokens").isNull()).select("digest")
     if n_misses := misses.count():
         missed = _one_text_per_miss(texts, misses, n_misses)
-        counted = map_text_batches(missed, "text", "n_tokens long", counter.start_task, BATCH_BYTES)
+        counted = map_text_batches(missed, "text", "n_tokens long", counter.start_task)
         fresh = materialize(counted.drop("text"))
         cache.append(fresh, counter.version)
         counts = counts.unionByName(fresh.withColumn("cache_hit", F.lit(False)))

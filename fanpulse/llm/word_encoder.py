@@ -9,8 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The larger a batch, the smaller the share of its words that are distinct.
-BATCH_BYTES = 8 << 20
 WORDS_PER_STEP = 8192
 
 # Byte-level pre-tokenization starts a new match at every space, except perhaps at one that follows white space or
