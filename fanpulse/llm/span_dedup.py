@@ -7,8 +7,9 @@ and positions are shuffled for that, and the texts once, to meet the verdicts.
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -21,6 +22,12 @@ from fanpulse.sources.files import unique_name
 
 # A sentence ends with a line, with a stop and any closing quotes before white space, or with an East Asian stop.
 SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*""")
+# Kana and Han characters are written without spaces, and two of them count as a word.
+UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]{{1,2}}[^\w\s]*|[^\s{UNSPACED}]+")
+# A longer sentence is taken for text without punctuation, and divided into clauses of about five words.
+LONGEST_SENTENCE, CLAUSE_WORDS = 50, 5
 HASH_BYTES = 8
 
 
@@ -55,13 +62,37 @@ class SpanRule:
         return sorted(found)
 
 
+def _clause_ends(text: str, start: int, end: int) -> Iterator[int]:
+    """Only the two words around a gap decide whether a clause ends there, so a passage is divided alike anywhere."""
+    for before, after in pairwise(WORD.finditer(text, start, end)):
+        one, other = before[0].lower(), after[0].lower()
+        if one == other or xxhash.xxh3_64_intdigest(f"{one} {other}".encode()) % CLAUSE_WORDS == 0:
+            yield after.start()
+    yield end
+
+
 def split_sentences(text: str) -> tuple[list[int], list[list[str]]]:
-    """Where the sentences begin, followed by where the last one ends; and the lower-cased words of each."""
+    """Where the sentences begin, followed by where the last one ends; and the lower-cased words of each.
+
+    Where over 50 words run on without a stop, as in a transcript, each of their clauses counts as a sentence.
+    """
     first = len(text) - len(text.lstrip())
-    edges = [first, *(stop.end() for stop in SENTENCE_END.finditer(text, first))]
-    if edges[-1] < len(text):
-        edges.append(len(text))
-    return edges, [text[start:end].lower().split() for start, end in zip(edges, edges[1:])]
+    stops = [first, *(stop.end() for stop in SENTENCE_END.finditer(text, first))]
+    if stops[-1] < len(text):
+        stops.append(len(text))
+
+    split = WORD.findall if UNSPACED_CHARACTER.search(text) else str.split
+    edges, sentences = [first], []
+    for start, end in pairwise(stops):
+        words = split(text[start:end].lower())
+        if len(words) <= LONGEST_SENTENCE:
+            sentences.append(words)
+            edges.append(end)
+            continue
+        for clause_end in _clause_ends(text, start, end):
+            sentences.append(split(text[edges[-1] : clause_end].lower()))
+            edges.append(clause_end)
+    return edges, sentences
 
 
 def _span_hashes(text: str, rule: SpanRule) -> list[int]:

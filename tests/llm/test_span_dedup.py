@@ -59,6 +59,32 @@ def test_cuts_keep_the_layout_and_are_reported_in_code_points(frame):
     assert cut[1].removed_spans == [(9, 10 + len(PASSAGE))]
 
 
+def test_passages_are_found_in_text_without_punctuation(frame):
+    passages = [prose(seed, 51).replace(" ", "- ") + "-" for seed in range(40)]
+    hosts = [(prose(100 + at, 1 + at), prose(200 + at, 30)) for at in range(80)]
+    texts = [f"{before} {passage} {after}" for (before, after), passage in zip(hosts, passages * 2)]
+    cut = remove_repeated_spans(frame(DOCS, list(enumerate(texts)))).orderBy("doc_id").collect()
+
+    assert [row.text for row in cut[:40]] == texts[:40]
+    for row, (before, after) in zip(cut[40:], hosts[40:]):
+        # Only the clauses that reach out of the passage stay.
+        assert row.text.startswith(before) and row.text.endswith(after) and row.text.count("-") <= 31
+    assert sum(row.text.count("-") for row in cut[40:]) < 40 * 51 / 4
+
+
+def test_a_stutter_is_cut_but_a_long_sentence_of_its_own_stays(frame):
+    texts = ["la " * 500, prose(7, 5000), f"{prose(8, 60)}.", f"First. {prose(8, 60)}. Last."]
+    cut = remove_repeated_spans(frame(DOCS, list(enumerate(texts)))).select("doc_id", "text")
+    assert_rows(cut, enumerate(["la", texts[1], texts[2], "First. Last."]))
+
+
+def test_scripts_without_spaces_are_measured_by_their_characters(frame):
+    passage = "".join("".join(map(chr, range(first, first + 14))) + "。" for first in (0x4E00, 0x5E00, 0x6E00))
+    texts = [f"是。否。好。{passage}", f"甲。{passage}乙。", "是。否。好。丙。"]
+    cut = remove_repeated_spans(frame(DOCS, list(enumerate(texts)))).select("doc_id", "text")
+    assert_rows(cut, enumerate([texts[0], "甲。乙。", texts[2]]))
+
+
 def test_odd_rows(frame):
     long_text = " ".join(f"{prose(seed, 10)}." for seed in range(1000, 9000))
     rows = [(1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (None, f"{PASSAGE} Own."), (4, PASSAGE)]
