@@ -49,14 +49,20 @@ def leader_tiles(members: DataFrame) -> DataFrame:
     return dealt.withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
 
 
-def cross_group_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which any two members of a circle meet exactly once if their ``group`` differs.
+def divided_circles(members: DataFrame) -> DataFrame:
+    """The members of the circles that hold more than one ``group``."""
+    spreads = members.groupBy("leader").agg((F.min("group") < F.max("group")).alias("divided"))
+    return materialize(join_lookup(members, materialize(spreads.where("divided").select("leader")), ["leader"]))
+
+
+def cross_group_tiles(members: DataFrame, block_size: int, group: str = "group") -> DataFrame:
+    """Tiles in which any two members of a circle meet exactly once if they differ in the column ``group``.
 
     Two members meet in a tile of one block, or in a tile of two if their ``block`` differs. A crowded circle's largest
     group gets blocks of its own, which are never set against each other: a million settled copies and one stranger
     cost a million comparisons. A circle that is all one group gets no tile.
     """
-    groups = members.groupBy("leader", "group").agg(F.sum("weight").alias("weight"))
+    groups = members.groupBy("leader", F.col(group).alias("group")).agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "group")).alias("top")
     sizes = groups.groupBy("leader").agg(F.sum("weight").alias("total"), largest)
     set_apart = F.when(F.col("total") > block_size, F.col("top.weight")).otherwise(0)
@@ -67,7 +73,7 @@ def cross_group_tiles(members: DataFrame, block_size: int) -> DataFrame:
         F.ceil((F.col("total") - set_apart) / block_size).alias("n_mixed"),
     )
 
-    is_main, n_main, n_mixed = F.col("group") == F.col("main_group"), F.col("n_main"), F.col("n_mixed")
+    is_main, n_main, n_mixed = F.col(group) == F.col("main_group"), F.col("n_main"), F.col("n_mixed")
     n_partners = F.when(is_main, n_mixed).otherwise(n_mixed + n_main)
     return (
         join_lookup(members, materialize(layouts), ["leader"])

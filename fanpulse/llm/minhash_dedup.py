@@ -19,7 +19,7 @@ from fanpulse.llm import candidates
 from fanpulse.llm.batches import as_matrix, map_texts
 from fanpulse.llm.components import connected_components, with_component
 from fanpulse.llm.corpus import id_or_stand_in
-from fanpulse.operators.joins import join_lookup
+from fanpulse.operators.joins import join_lookup, with_keys_of
 from fanpulse.sources.files import unique_name
 from fanpulse.workspace import materialize, materialize_result
 
@@ -130,12 +130,44 @@ def _confirmed_links(tiles: DataFrame, contenders: DataFrame, method: MinHash) -
 
 
 def _contenders(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
-    """The text and whole signature of each document that shares a band with another."""
-    chosen = join_lookup(texts, members.select("node").distinct(), ["node"], most_rows=members.count())
+    """The text, set size and whole signature of each document that shares a band with another."""
+
+    def sign(text: str) -> tuple[int, np.ndarray]:
+        shingles = method.shingles(text)
+        return len(shingles), method.signature(shingles)
+
+    chosen = with_keys_of(texts, members, ["node"])
     distinct = chosen.select("node", F.make_valid_utf8("text").alias("text")).dropna().distinct()
-    fields = "signature array<int>"
-    signed = map_texts(distinct, "text", fields, lambda text: (method.signature(method.shingles(text)),))
-    return materialize(signed)
+    return materialize(map_texts(distinct, "text", "n_shingles long, signature array<int>", sign))
+
+
+def _prospects(contenders: DataFrame, method: MinHash) -> DataFrame:
+    """``(node, may_be_smaller)`` for the contenders that have enough shingles in common with the rest for a link.
+
+    At a similarity of ``t``, two sets share at least ``t`` of the larger one and ``2t / (1 + t)`` of the smaller. No
+    set can share a shingle that occurs only once, so counting those rules links out without comparing any pair.
+    """
+    texts = contenders.withColumn("owner", F.xxhash64("node", "text"))
+    sets = map_texts(texts, "text", "shingles array<long>", lambda text: (method.shingles(text).view(np.int64),))
+    uses = sets.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    lone = uses.agg(F.min("owner").alias("owner"), F.count("*").alias("n_uses")).where(F.col("n_uses") == 1)
+    counted = texts.select("node", "owner", "n_shingles").join(lone.groupBy("owner").count(), "owner", "left")
+
+    size = F.col("n_shingles")
+    shared = size - F.coalesce("count", F.lit(0))
+    may_be_smaller = F.bool_or((100 + method.percent) * shared >= 2 * method.percent * size).alias("may_be_smaller")
+    return materialize(counted.where(100 * shared >= method.percent * size).groupBy("node").agg(may_be_smaller))
+
+
+def _remaining_links(unsettled: DataFrame, contenders: DataFrame, method: MinHash) -> DataFrame:
+    """The links between the groups of crowded circles. Every pair that can't be ruled out is compared."""
+    prospects = _prospects(with_keys_of(contenders, unsettled, ["node"]), method)
+    # One of two linked sets is the smaller. Unattached documents that can't be, such as the pages of one template,
+    # therefore need not meet each other, and form one side like the members of a group.
+    aloof = ~F.col("may_be_smaller") & (F.col("node") == F.col("group"))
+    sided = join_lookup(unsettled, prospects, ["node"]).withColumn("side", F.struct(F.when(~aloof, F.col("group"))))
+    tiles = candidates.cross_group_tiles(materialize(sided), method.block_size, "side")
+    return _confirmed_links(tiles.drop("side", "may_be_smaller"), contenders, method)
 
 
 def _components(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataFrame:
@@ -158,10 +190,11 @@ def _components(texts: DataFrame, sketches: DataFrame, method: MinHash) -> DataF
     if crowded.isEmpty():
         return components
 
-    # Whatever is still apart within a crowded circle is compared exhaustively, so that no link is lost.
-    unsettled = with_component(join_lookup(members, crowded.select("leader"), ["leader"]), components)
-    tiles = candidates.cross_group_tiles(unsettled.withColumnRenamed("component_id", "group"), method.block_size)
-    return connected_components(_confirmed_links(tiles, contenders, method).union(components))
+    grouped = with_component(join_lookup(members, crowded.select("leader"), ["leader"]), components)
+    unsettled = candidates.divided_circles(grouped.withColumnRenamed("component_id", "group"))
+    if unsettled.isEmpty():
+        return components
+    return connected_components(_remaining_links(unsettled, contenders, method).union(components))
 
 
 def _grouped_nodes(docs: DataFrame, method: MinHash) -> DataFrame:

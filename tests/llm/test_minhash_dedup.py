@@ -37,6 +37,28 @@ def test_groups_match_brute_force_when_circles_span_many_blocks(frame, either_jo
     assert_rows(near_duplicate_groups(frame(DOCS, rows), method), brute_force(rows, method))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(frame, work_of):
+    template, method = prose(1, 102), MinHash(shingle_words=3, percent=85, block_size=8)
+
+    def shuffled_for(n_pages):
+        # Any two pages share 100 of their 120 shingles, which is just too few.
+        rows = [(page, f"{template} {substituted(prose(0, 10), range(10), page)}") for page in range(n_pages)]
+        rows.append((n_pages, f"{rows[7][1]} again"))
+        expected = [(page, 110, page, True) for page in range(n_pages)] + [(n_pages, 111, 7, False)]
+        return work_of(lambda: assert_rows(near_duplicate_groups(frame(DOCS, rows), method), expected)).n_shuffled
+
+    assert shuffled_for(1200) < 4.5 * shuffled_for(300)
+
+
+def test_a_page_that_shares_just_enough_of_a_template_keeps_its_link(frame):
+    template, method = prose(1, 87), MinHash(shingle_words=3, percent=85, block_size=4)
+    rows = [(page, f"{template} {substituted(prose(0, 14 + page % 3), range(16), page)}") for page in range(60)]
+    rows.append((60, template))
+    expected = brute_force(rows, method)
+    assert {(1, 100, 0, False), (2, 101, 2, True)} <= set(expected)
+    assert_rows(near_duplicate_groups(frame(DOCS, rows), method), expected)
+
+
 def test_odd_rows_and_the_threshold_itself(frame):
     numbered = [f"w{number}" for number in range(22)]
     long_text = prose(3, 60_000)
