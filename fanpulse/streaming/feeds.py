@@ -16,7 +16,7 @@ from fanpulse.schemas import DATE, LONG, METRICS, STRING, TIMESTAMP, schema_of
 from fanpulse.sources.metric_log import MetricLog
 from fanpulse.sources.payloads import PAGEVIEWS, SEARCH
 from fanpulse.sources.tables import Table, TableSpec
-from fanpulse.streaming.ledger import Ledger, VersionedTable
+from fanpulse.streaming.ledger import Ledger, VersionedTable, look_up
 from fanpulse.streaming.runtime import StreamJob
 from fanpulse.workspace import materialize
 
@@ -93,7 +93,7 @@ class WeeklyMetricStream(StreamJob):
         due = self.readings.entries([week for week in finished if week >= held_back])
         if late_weeks := [week for week in landing.touched if week < held_back]:
             late = self.readings.entries(late_weeks, of=batch_id)
-            due = due.union(with_keys_of(self.readings.entries(late_weeks), late, LOAD_KEY))
+            due = due.union(look_up(self.readings.entries(late_weeks), late, LOAD_KEY))
         self.table.update(_roll_up(due), batch_id)
 
     def result(self) -> DataFrame:

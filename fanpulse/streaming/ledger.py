@@ -1,6 +1,6 @@
 """State on shared storage for streams that may drop no late row, kept so that a batch costs what it holds."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -14,6 +14,20 @@ from fanpulse.sources.tables import Table, TableSpec
 
 COMPACTION_SETTING = "spark.fanpulse.ledger.maxBatches"
 DEFAULT_MAX_BATCHES = 64
+# With more ids than this, testing each row against all of them costs more than the skipped pages save.
+MOST_PUSHED_IDS = 200
+
+
+def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in ``wanted``. The first key is an integer id that orders the files.
+
+    A few ids are also handed to the scan, which then reads only the Parquet pages that can hold them. They go as
+    equalities, since Parquet tests a page against a list only by the list's least and greatest value.
+    """
+    ids = wanted.select(keys[0]).dropna().take(MOST_PUSHED_IDS + 1)
+    if len(ids) <= MOST_PUSHED_IDS:
+        stored = stored.where(" OR ".join(f"{keys[0]} = {value:d}" for (value,) in sorted(set(ids))) or "false")
+    return with_keys_of(stored, wanted, keys)
 
 
 @dataclass(frozen=True)
@@ -28,13 +42,15 @@ class Ledger(Table):
     """Entries kept by week, which is the one partition column of ``spec``, and under that by batch.
 
     A repeated batch overwrites its own entries, and a week is read from its own folder alone. When a week has gathered
-    many batches, their entries are put through ``merge`` and stored as those of one.
+    many batches, their entries are put through ``merge`` and stored as those of one. Every file is sorted by its first
+    column, for :func:`look_up`.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, spec: TableSpec, merge: Callable[[DataFrame], DataFrame] | None = None
     ):
         (self._week,) = spec.partition_by
+        self._sorted_by = next(name for name in spec.schema.names if name != self._week)
         self._merge = merge or (lambda entries: entries)
         entries = schemas.schema_of(spec.schema, batch_id=schemas.LONG)
         super().__init__(spark, folder, replace(spec, schema=entries, partition_by=(self._week, "batch_id")))
@@ -74,9 +90,13 @@ class Ledger(Table):
         folders = [folder for folder in files.children(self.spark, self.path) if folder.startswith(prefix)]
         return {parse(folder.removeprefix(prefix)): files.count_children(self.spark, folder) for folder in folders}
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return super()._clustered(rows).sortWithinPartitions(*self.spec.partition_by, self._sorted_by)
+
     def _apply_rewrite(self, rows: DataFrame) -> None:
         for (week,) in rows.select(self._week).distinct().collect():
-            writer = rows.where(F.col(self._week) == week).drop(self._week).write.partitionBy("batch_id")
+            entries = rows.where(F.col(self._week) == week).drop(self._week)
+            writer = entries.sortWithinPartitions("batch_id", self._sorted_by).write.partitionBy("batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._partition(week))
 
 
@@ -93,7 +113,7 @@ class VersionedTable(Ledger):
     def current(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The newest row of every key, or of those in ``keys``; as it stood ``before`` a batch, if given."""
         versions = self.entries(before=before)
-        return self._newest(versions if keys is None else with_keys_of(versions, keys, self.spec.key)).drop("version")
+        return self._newest(versions if keys is None else look_up(versions, keys, self.spec.key)).drop("version")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), "version").alias("newest")

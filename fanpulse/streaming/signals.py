@@ -9,12 +9,12 @@ from pyspark.sql.types import ArrayType
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, ScoringModel
 from fanpulse.functions.periods import seconds_between, window_start
-from fanpulse.operators.joins import join_lookup, with_keys_of
+from fanpulse.operators.joins import join_lookup
 from fanpulse.operators.scoring import in_weeks, mean_aggregates, weekly_totals
 from fanpulse.plans.season import affected_weeks, score_weeks
 from fanpulse.schemas import DOUBLE, INT, LONG, schema_of
 from fanpulse.sources.tables import SNAPSHOTS, Table, TableSpec
-from fanpulse.streaming.ledger import Ledger, VersionedTable
+from fanpulse.streaming.ledger import Ledger, VersionedTable, look_up
 from fanpulse.streaming.runtime import StreamJob
 from fanpulse.workspace import materialize
 
@@ -142,10 +142,10 @@ class CompletenessStream(StreamJob):
             F.count_if(F.col("arrived_at") > F.col("closes_at")).alias("n_late_rows"),
             F.greatest(F.max(seconds_between("closes_at", "arrived_at")), F.lit(0)).alias("max_late_seconds"),
         )
-        weeks, key = self.arrivals.land(arrivals, batch_id).touched, ["week", "fan_id"]
+        weeks, key = self.arrivals.land(arrivals, batch_id).touched, ["fan_id", "week"]
 
         arrived, all_late = self.arrivals.entries(weeks, of=batch_id), F.col("n_late_rows") == F.col("n_rows")
-        earlier = with_keys_of(self.arrivals.entries(weeks, before=batch_id), arrived, key)
+        earlier = look_up(self.arrivals.entries(weeks, before=batch_id), arrived, key)
         known = earlier.groupBy(*key).agg(F.bool_and(all_late).alias("was_only_late"))
         is_new = F.col("fan_id").isNotNull() & F.col("was_only_late").isNull()
         only_late = F.when(is_new & all_late, 1).when(F.col("was_only_late") & ~all_late, -1).otherwise(0)

@@ -10,7 +10,7 @@ from fanpulse.operators.evaluation import outcome_counts
 from fanpulse.operators.joins import attach_fans, with_keys_of
 from fanpulse.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from fanpulse.sources.tables import Table, TableSpec
-from fanpulse.streaming.ledger import Ledger
+from fanpulse.streaming.ledger import Ledger, look_up
 from fanpulse.streaming.runtime import StreamJob
 
 SCORES = schema_of(fan_id=LONG, week=INT, engagement_score=DOUBLE)
@@ -77,7 +77,7 @@ class DeclineAlertStream(StreamJob):
         weeks = self.ledger.land(batch, batch_id).touched
         arrived = self.ledger.entries(weeks, of=batch_id)
         nearby = {week + step for week in weeks for step in range(-drops, drops + 1)}
-        scores = with_keys_of(self.ledger.entries(nearby), arrived, ["fan_id"]).repartition("fan_id").distinct()
+        scores = look_up(self.ledger.entries(nearby), arrived, ["fan_id"]).repartition("fan_id").distinct()
         fall = F.lag(score, drops).over(Window.partitionBy("fan_id").orderBy("week")) - score
         alerts = with_streaks(scores, self.rule).withColumn("points_lost", fall).where("is_declining")
         self.table.append_missing(alerts, with_keys_of(self.table.read_partitions(nearby), arrived, ["fan_id"]))

@@ -76,6 +76,10 @@ class Work:
     def n_written(self) -> int:
         return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)
 
+    @property
+    def n_read(self) -> int:
+        return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
+
     @property
     def most_read_by_a_task(self) -> int:
         return max(task["Input Metrics"]["Records Read"] for task in self.tasks)
