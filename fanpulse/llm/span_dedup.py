@@ -1,16 +1,22 @@
-"""Removing repeated passages by sliding sentence spans.
+"""Removing repeated passages by sliding sentence spans, and by sliding word windows where they cut through sentences.
 
 Every span is hashed, and a pre-aggregated minimum finds the first place of each hash in the whole corpus, however
 often it occurs. Each document is then told which of its spans came first; all its other spans are repeats. Only hashes
-and positions are shuffled for that, and the texts once, to meet the verdicts.
+and positions are shuffled for that, and the texts to meet the verdicts.
+
+Windows of just over 50 words are judged in the same way, but one starts at every word, so they are sifted first. A
+window's anchor is the least hash among its runs of 20 tokens. Equal windows have equal anchors, so a window whose
+anchor occurs only once in the corpus neither repeats nor is repeated, and needs no verdict.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import accumulate, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -18,7 +24,9 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.batches import map_texts
 from fanpulse.llm.corpus import id_or_stand_in, keeping_columns
+from fanpulse.operators.joins import with_keys_of
 from fanpulse.sources.files import unique_name
+from fanpulse.workspace import materialize
 
 # A sentence ends with a line, with a stop and any closing quotes before white space, or with an East Asian stop.
 SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*""")
@@ -28,7 +36,13 @@ UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
 WORD = re.compile(rf"[{UNSPACED}]{{1,2}}[^\w\s]*|[^\s{UNSPACED}]+")
 # A longer sentence is taken for text without punctuation, and divided into clauses of about five words.
 LONGEST_SENTENCE, CLAUSE_WORDS = 50, 5
+# A token is a word or a single unspaced character, since pairs of them would depend on where a passage begins.
+TOKEN = re.compile(rf"[{UNSPACED}][^\w\s]*|[^\s{UNSPACED}]+")
+WINDOW_WORDS, ANCHOR_TOKENS = 51, 20
+# A run of tokens is hashed as the sum of their hashes, each times the odd factor of its place, modulo 2**64.
+FACTORS = np.frombuffer(b"".join(xxhash.xxh3_64_digest(b"%d" % at) for at in range(2 * WINDOW_WORDS)), "<i8") | 1
 HASH_BYTES = 8
+DOCUMENT = ["node", "version"]
 
 
 @dataclass(frozen=True)
@@ -48,18 +62,20 @@ class SpanRule:
 
         These lie inside every longer span and cover it, so it is enough to hash them.
         """
-        before = [0, *accumulate(map(len, sentences))]
-        found = set()
-        for edge, words in enumerate(before):
-            end = max(edge + self.sentences, bisect_left(before, words + self.min_words))
-            end = min(end, bisect_left(before, words + self.long_words))
-            if end < len(before):
-                found.add((edge, end))
-            start = min(edge - self.sentences, bisect_right(before, words - self.min_words) - 1)
-            start = max(start, bisect_right(before, words - self.long_words) - 1)
-            if start >= 0:
-                found.add((start, edge))
-        return sorted(found)
+        before = np.array([0, *accumulate(map(len, sentences))])
+        edges, find = np.arange(len(before)), before.searchsorted
+        ends = np.maximum(edges + self.sentences, find(before + self.min_words))
+        ends = np.minimum(ends, find(before + self.long_words))
+        starts = np.minimum(edges - self.sentences, find(before - self.min_words, "right") - 1)
+        starts = np.maximum(starts, find(before - self.long_words, "right") - 1)
+        found = [(edge, end) for edge, end in enumerate(ends.tolist()) if end <= len(sentences)]
+        found += [(start, edge) for edge, start in enumerate(starts.tolist()) if start >= 0]
+        return sorted(dict.fromkeys(found))
+
+
+def _has_unspaced(text: str) -> bool:
+    # In UTF-8 these characters begin with one of seven bytes, which are far quicker to rule out.
+    return any(map(text.encode().__contains__, range(0xE3, 0xEA))) and bool(UNSPACED_CHARACTER.search(text))
 
 
 def _clause_ends(text: str, start: int, end: int) -> Iterator[int]:
@@ -81,7 +97,7 @@ def split_sentences(text: str) -> tuple[list[int], list[list[str]]]:
     if stops[-1] < len(text):
         stops.append(len(text))
 
-    split = WORD.findall if UNSPACED_CHARACTER.search(text) else str.split
+    split = WORD.findall if _has_unspaced(text) else str.split
     edges, sentences = [first], []
     for start, end in pairwise(stops):
         words = split(text[start:end].lower())
@@ -95,25 +111,108 @@ def split_sentences(text: str) -> tuple[list[int], list[list[str]]]:
     return edges, sentences
 
 
-def _span_hashes(text: str, rule: SpanRule) -> list[int]:
+def _span_hashes(text: str, rule: SpanRule) -> np.ndarray:
     _, sentences = split_sentences(text)
     hashes = b"".join([xxhash.xxh3_64_digest(" ".join(words).encode()) for words in sentences])
     runs = (hashes[start * HASH_BYTES : end * HASH_BYTES] for start, end in rule.spans(sentences))
-    return [xxhash.xxh3_64_intdigest(run) - (1 << 63) for run in runs]
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, runs)), "<i8")
+
+
+def _token_hashes(tokens: list[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, map(str.encode, tokens))), "<i8")
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of each ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = extreme(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors among these token hashes, once for each place and in text order; and the anchor of each 51 tokens."""
+    if len(hashes) < WINDOW_WORDS:
+        return hashes[:0], hashes[:0]
+    runs, width = np.correlate(hashes, FACTORS[:ANCHOR_TOKENS]), WINDOW_WORDS - ANCHOR_TOKENS + 1
+    least = _sliding(np.minimum, runs, width)
+    padded = np.concatenate([least[:1].repeat(width - 1), least, least[-1:].repeat(width - 1)])
+    return runs[runs == _sliding(np.maximum, padded, width)], least
+
+
+def _spans_and_anchors(text: str, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    tokens = TOKEN.findall(text.lower()) if _has_unspaced(text) else text.lower().split()
+    anchors, _ = _anchors(_token_hashes(tokens))
+    return _span_hashes(text, rule), anchors
+
+
+def _windows(text: str, lone_anchors: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and hashes of the shortest token runs of over 50 words that may occur elsewhere, in order."""
+    unspaced = _has_unspaced(text)
+    tokens = TOKEN.findall(text.lower()) if unspaced else text.lower().split()
+    hashes = _token_hashes(tokens)
+    anchors, least = _anchors(hashes)
+    shared = np.sort(np.delete(anchors, lone_anchors))
+    starts = np.flatnonzero(shared.searchsorted(least) < shared.searchsorted(least, "right"))
+    if not len(starts):
+        return starts, starts, hashes[:0]
+    if not unspaced:
+        return starts, starts + WINDOW_WORDS, np.correlate(hashes, FACTORS[:WINDOW_WORDS])[starts]
+
+    # An unspaced character is half a word, so 51 tokens are extended, each way, until they are over 50 words.
+    halves = [0, *accumulate(1 if UNSPACED_CHARACTER.match(token) else 2 for token in tokens)]
+    needed, extended = 2 * WINDOW_WORDS - 1, set()
+    for start in starts.tolist():
+        extended.add((start, bisect_left(halves, halves[start] + needed)))
+        extended.add((bisect_right(halves, halves[start + WINDOW_WORDS] - needed) - 1, start + WINDOW_WORDS))
+    inside = sorted((start, end) for start, end in extended if start >= 0 and end <= len(tokens))
+    windows = [(start, end, hashes[start:end] @ FACTORS[: end - start]) for start, end in inside]
+    return tuple(np.array(windows, np.int64).reshape(-1, 3).T.copy())
+
+
+def _numbers(numbers: pa.ListScalar) -> list[int] | None:
+    return numbers.values.to_numpy().tolist() if numbers.is_valid else None
+
+
+def _window_hashes(text: Column, lone_anchors: Column) -> Column:
+    @F.arrow_udf("array<long>")
+    def compute(texts: pa.Array, lones: pa.Array) -> pa.Array:
+        found = (_windows(raw.as_py().decode(errors="replace"), _numbers(lone)) for raw, lone in zip(texts, lones))
+        return pa.array([hashes for _, _, hashes in found], pa.list_(pa.int64()))
+
+    return compute.asNondeterministic()(text.cast("binary"), lone_anchors)
+
+
+def _repeated_windows(text: str, lone_anchors: list[int], first_windows: list[int]) -> list[tuple[int, int]]:
+    """The code point ranges that repeated windows cover."""
+    starts, ends, _ = _windows(text, lone_anchors)
+    firsts = [number for number in first_windows if number >= 0]
+    starts, ends = np.delete(starts, firsts), np.maximum.accumulate(np.delete(ends, firsts))
+    edges = [*map(re.Match.start, islice(TOKEN.finditer(text), ends[-1] + 1)), len(text)]
+    gaps = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return [(edges[starts[first]], edges[ends[after - 1]]) for first, after in pairwise([0, *gaps, len(starts)])]
+
+
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
 
 
-def _cut_repeats(text: str, first_spans: set[int], rule: SpanRule) -> tuple[str, int, list[tuple[int, int]]]:
+def _cut_repeats(
+    text: str, rule: SpanRule, first_spans: list[int], lone_anchors: list[int], first_windows: list[int] | None
+) -> tuple[str, int, list[tuple[int, int]]]:
     edges, sentences = split_sentences(text)
-    runs: list[list[int]] = []
-    for number, (start, end) in enumerate(rule.spans(sentences)):
-        if number in first_spans:
-            continue
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end])
+    firsts, spans = set(first_spans), enumerate(rule.spans(sentences))
+    cuts = _merged([(edges[start], edges[end]) for number, (start, end) in spans if number not in firsts])
+    if first_windows is not None and cuts != [(edges[0], edges[-1])]:
+        cuts = _merged(cuts + _repeated_windows(text, lone_anchors, first_windows))
 
-    cuts = [(edges[start], edges[end]) for start, end in runs]
     pieces, position = [], 0
     for start, end in cuts:
         piece, cut = text[position:start], text[start:end]
@@ -123,59 +222,84 @@ def _cut_repeats(text: str, first_spans: set[int], rule: SpanRule) -> tuple[str,
         pieces.append(piece.rstrip() + ending if ends_line else piece)
         position = end
     rest = "".join(pieces) + text[position:] if position < len(text) else "".join(pieces).rstrip()
-    return rest, sum(end - start for start, end in runs), cuts
+    touched = {at for start, end in cuts for at in range(bisect_right(edges, start) - 1, bisect_left(edges, end))}
+    return rest, len(touched), cuts
 
 
-def _cut(text: Column, first_spans: Column, rule: SpanRule) -> Column:
+def _cut(text: Column, verdict: Column, rule: SpanRule) -> Column:
     span_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
     result_type = pa.struct({"text": pa.string(), "n_sentences": pa.int64(), "spans": pa.list_(span_type)})
 
     @F.arrow_udf("text string, n_sentences long, spans array<struct<start: int, end: int>>")
-    def compute(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+    def compute(texts: pa.Array, verdicts: pa.Array) -> pa.Array:
         results = [
-            _cut_repeats(raw.as_py().decode(errors="replace"), set(first.as_py()), rule) if first.is_valid else None
-            for raw, first in zip(texts, firsts)
+            _cut_repeats(raw.as_py().decode(errors="replace"), rule, *map(_numbers, lists)) if raw.is_valid else None
+            for raw, *lists in zip(texts, *verdicts.flatten())
         ]
         return pa.array(results, result_type)
 
-    return compute.asNondeterministic()(F.when(first_spans.isNotNull(), text.cast("binary")), first_spans)
+    return compute.asNondeterministic()(F.when(verdict.isNotNull(), text.cast("binary")), verdict)
+
+
+def _cleared(hashed: DataFrame) -> DataFrame:
+    """``(node, version, firsts, lone_anchors)``: the numbers of runs that come first and of anchors that occur once.
+
+    A document is left out if that is true of all its ``runs`` and ``anchors``.
+    """
+    # A mark of its own, which always comes first, keeps a document in sight even if all its runs are repeats. In
+    # place of a number it carries the negated count of the hashes.
+    marked = F.posexplode(F.concat(F.array(F.xxhash64(*DOCUMENT)), "runs", "anchors")).alias("index", "hash")
+    sized = hashed.withColumns({"n_runs": F.size("runs"), "n_anchors": F.size("anchors")})
+    index, n_runs, is_anchor = F.col("index"), F.col("n_runs"), F.col("is_anchor")
+    places = sized.select(*DOCUMENT, "n_runs", "n_anchors", marked).withColumn("is_anchor", index > n_runs)
+    number = F.when(is_anchor, index - n_runs).when(index > 0, index).otherwise(-n_runs - F.col("n_anchors")) - 1
+    first = F.min(F.struct(*DOCUMENT, number.alias("number"))).alias("first")
+    counted = places.groupBy("hash", "is_anchor").agg(first, F.count("*").alias("n_places"))
+    clear = counted.where(~is_anchor | (F.col("n_places") == 1)).select("first.*", "is_anchor")
+    numbers = clear.groupBy(*DOCUMENT).agg(
+        F.collect_list(F.when(~is_anchor, F.col("number"))).alias("firsts"),
+        F.collect_list(F.when(is_anchor, F.col("number"))).alias("lone_anchors"),
+    )
+    return numbers.where(F.size("firsts") + F.size("lone_anchors") != -F.array_min("firsts"))
 
 
 def _verdicts(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """``(node, version, first_spans)`` for each document that holds a repeat: the numbers of its other spans."""
-    hashed = map_texts(texts, "text", "spans array<long>", lambda text: (_span_hashes(text, rule),))
-    # A mark of its own, which always comes first, keeps a document in sight even if all its spans are repeats. In
-    # place of a number it carries the negated count of the spans.
-    marked = F.posexplode(F.concat(F.array(F.xxhash64("node", "version")), "spans")).alias("index", "span")
-    places = hashed.select("node", "version", F.size("spans").alias("n_spans"), marked)
-    number = F.when(F.col("index") > 0, F.col("index") - 1).otherwise(-F.col("n_spans") - 1).alias("number")
-    firsts = places.groupBy("span").agg(F.min(F.struct("node", "version", number)).alias("first")).select("first.*")
-    numbers = firsts.groupBy("node", "version").agg(F.collect_list("number").alias("first_spans"))
-    return numbers.where(F.size("first_spans") != -F.array_min("first_spans"))
+    """``(node, version, verdict)`` for each document that may hold a repeat: the numbers of what is not repeated."""
+    hashed = map_texts(texts, "text", "runs array<long>, anchors array<long>", partial(_spans_and_anchors, rule=rule))
+    spans = materialize(_cleared(hashed))
+    suspects = with_keys_of(texts, spans, DOCUMENT).join(spans.hint("shuffle_hash"), DOCUMENT)
+    runs = _window_hashes(F.col("text").cast("string"), F.col("lone_anchors"))
+    windows = _cleared(suspects.withColumns({"runs": runs, "anchors": F.array().cast("array<long>")}))
+    first_windows = materialize(windows.select(*DOCUMENT, F.col("firsts").alias("first_windows")))
+    verdict = F.struct(F.col("firsts").alias("first_spans"), "lone_anchors", "first_windows").alias("verdict")
+    return spans.join(first_windows.hint("shuffle_hash"), DOCUMENT, "left").select(*DOCUMENT, verdict)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut from ``text`` every sentence that lies in a span which occurs earlier in the corpus, by ``doc_id`` and place.
 
-    Each row also gets ``n_removed_sentences`` and ``removed_spans``, the code point ranges cut from its old text, in
-    place of any columns of these names; the other columns pass through. A span repeated within one text counts too.
+    A passage of over 50 words that occurs earlier is cut from its first word to its last, wherever its sentences end.
+
+    Each row also gets ``n_removed_sentences``, which counts those cut wholly or in part, and ``removed_spans``, the
+    code point ranges cut from its old text, in place of any columns of these names; the other columns pass through. A
+    span or passage repeated within one text counts too.
 
     A null, empty or untouched text is returned as it was, and one that is all repeats becomes empty. Texts of any
     length are read whole. Rows that repeat both id and text are one document and all get its result. Other ties of
     ids are broken by a hash of the text, and rows without an id come last. An empty table gives no rows.
     """
-    node, version, firsts, result = (unique_name(name) for name in ("node", "version", "firsts", "result"))
+    node, version, verdict, result = (unique_name(name) for name in ("node", "version", "verdict", "result"))
     keyed = docs.withColumns({node: id_or_stand_in("doc_id", "text"), version: F.hash("text")})
     verdicts = _verdicts(keyed.select(F.col(node).alias("node"), F.col(version).alias("version"), "text"), rule)
-    judged = keyed.join(verdicts.toDF(node, version, firsts).hint("shuffle_hash"), [node, version], "left")
-    cut = judged.withColumn(result, _cut(F.col("text").cast("string"), F.col(firsts), rule))
+    judged = keyed.join(verdicts.toDF(node, version, verdict).hint("shuffle_hash"), [node, version], "left")
+    cut = judged.withColumn(result, _cut(F.col("text").cast("string"), F.col(verdict), rule))
     return cut.withColumns(
         {
             "text": F.coalesce(F.col(result)["text"], F.col("text")),
             "n_removed_sentences": F.coalesce(F.col(result)["n_sentences"], F.lit(0)),
             "removed_spans": F.coalesce(F.col(result)["spans"], F.array()),
         }
-    ).drop(node, version, firsts, result)
+    ).drop(node, version, verdict, result)
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

@@ -3,15 +3,15 @@ import random
 import pytest
 
 from fanpulse.llm.span_dedup import SpanRule, drop_repeated_spans, remove_repeated_spans, split_sentences
-from tests.llm.support import DOCS, prose
+from tests.llm.support import DOCS, prose, words
 from tests.support import assert_rows
 
 PASSAGE = " ".join(f"{prose(seed, 8)}." for seed in range(3))
 
 
 def brute_force(documents, rule):
-    """Looks at every run of sentences that is long enough, not only the shortest ones."""
-    seen = set()
+    """Looks at every run of sentences that is long enough, not only the shortest ones, and at every 51 words."""
+    seen, seen_windows = set(), set()
     for doc_id, sentences in documents:
         covered = set()
         for start in range(len(sentences)):
@@ -21,7 +21,14 @@ def brute_force(documents, rule):
                 if n_words >= rule.long_words or (len(run) >= rule.sentences and n_words >= rule.min_words):
                     covered.update(range(start, end) if run in seen else ())
                     seen.add(run)
-        yield doc_id, " ".join(text for at, text in enumerate(sentences) if at not in covered), len(covered)
+        placed = [(at, word) for at, text in enumerate(sentences) for word in text.split()]
+        gone = {place for place, (at, _) in enumerate(placed) if at in covered}
+        for start in range(len(placed) - 50):
+            window = tuple(word for _, word in placed[start : start + 51])
+            gone.update(range(start, start + 51) if window in seen_windows else ())
+            seen_windows.add(window)
+        left = " ".join(word for place, (_, word) in enumerate(placed) if place not in gone)
+        yield doc_id, left, len({placed[place][0] for place in gone})
 
 
 @pytest.mark.parametrize(
@@ -72,6 +79,34 @@ def test_passages_are_found_in_text_without_punctuation(frame):
     assert sum(row.text.count("-") for row in cut[40:]) < 40 * 51 / 4
 
 
+def test_passages_of_over_50_words_are_cut_whole_from_inside_sentences(frame, either_join):
+    rows, expected = [], []
+    for seed, sentence_words in enumerate([8, 19, 26, 40, 50] * 8):
+        source = [word + "." * (at % sentence_words == 0) for at, word in enumerate(words(seed, 200), 1)]
+        passage = " ".join(source[seed + 1 :][: 51 if seed < 30 else 95])
+        before, after = f"Own{seed} start{seed} ", f"own{seed} end{seed}."
+        rows += [(seed, " ".join(source)), (100 + seed, f"{before}{passage.upper()} {after}")]
+        cut = (len(before), len(before) + len(passage) + 1)
+        expected += [(seed, " ".join(source), 0, []), (100 + seed, before + after, passage.count(". ") + 1, [cut])]
+    assert remove_repeated_spans(frame(DOCS, rows)).orderBy("doc_id").collect() == sorted(expected)
+
+
+def test_50_words_inside_sentences_stay_and_51_go_also_within_one_text(frame):
+    fifty, longer = f"{prose(1, 25)}. {prose(2, 25)}", f"{prose(3, 25)}. {prose(4, 26)}"
+    texts = [f"A {fifty} b.", f"C {fifty} d. ", f"E {longer} f. G {longer} h.", f"İ 字 {longer} j."]
+    cut = remove_repeated_spans(frame(DOCS, list(enumerate(texts)))).select("doc_id", "text")
+    assert_rows(cut, enumerate([*texts[:2], f"E {longer} f. G h.", "İ 字 j."]))
+
+
+def test_unspaced_passages_are_cut_whole_at_any_offset(frame):
+    passage = "".join(map(chr, range(0x5E00, 0x5E00 + 101)))
+    texts = [passage, f"甲{passage}乙", f"丙丁{passage}戊", f"己{passage[:100]}辛"]
+    cut = remove_repeated_spans(frame(DOCS, list(enumerate(texts[:3])))).select("doc_id", "text")
+    assert_rows(cut, enumerate([passage, "甲乙", "丙丁戊"]))
+    shorter = [(0, passage), (1, texts[3])]
+    assert_rows(drop_repeated_spans(frame(DOCS, shorter)), shorter)
+
+
 def test_a_stutter_is_cut_but_a_long_sentence_of_its_own_stays(frame):
     texts = ["la " * 500, prose(7, 5000), f"{prose(8, 60)}.", f"First. {prose(8, 60)}. Last."]
     cut = remove_repeated_spans(frame(DOCS, list(enumerate(texts)))).select("doc_id", "text")
