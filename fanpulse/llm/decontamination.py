@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.llm.corpus import keeping_columns, text_or_empty
+from fanpulse.llm.span_dedup import UNSPACED
 from fanpulse.operators.joins import join_lookup
 from fanpulse.sources.files import unique_name
 from fanpulse.workspace import materialize, materialize_result
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
 # The sieve is a Bloom filter held as a table of at most 2**19 rows of 64 bits, whatever the benchmark's size.
 SIEVE_ROW_BITS = 19
 
@@ -23,9 +24,9 @@ SIEVE_ROW_BITS = 19
 class SeedRule:
     """An overlap is a stretch of ``window`` aligned words of which at most ``substitutions`` differ.
 
-    Words are runs of letters and digits, in lower case. An item too short for that must appear whole, and one shorter
-    than the shortest mask is not looked for. The default masks are lossless: wherever two substitutions fall among 13
-    words, one of them fits between them.
+    Words are runs of letters and digits, in lower case, and each Kana or Han character is one of its own. An item too
+    short for that must appear whole, however few words it has. The default masks are lossless: wherever two
+    substitutions fall among 13 words, one of them fits between them.
     """
 
     masks: tuple[str, ...] = ("11110111", "1100111011", "11101001011")
@@ -41,15 +42,27 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(WORD), 0)
 
 
-def _seeds(texts: DataFrame, rule: SeedRule) -> DataFrame:
-    """``(content, n_words, position, seed)`` for every mask at every position where it fits."""
+def _short_lengths(items: DataFrame, rule: SeedRule) -> list[int]:
+    """The distinct lengths of the items that no mask fits."""
+    lengths = items.select(F.size(_words()).alias("n_words"))
+    short = lengths.where(F.col("n_words").between(1, min(map(len, rule.masks)) - 1))
+    return sorted(row.n_words for row in short.distinct().collect())
+
+
+def _seeds(texts: DataFrame, rule: SeedRule, short_lengths: list[int], only_whole: bool = False) -> DataFrame:
+    """``(content, n_words, position, seed)`` for every mask at every position where it fits.
+
+    Each of ``short_lengths`` adds a mask without gaps, which with ``only_whole`` must cover the whole text.
+    """
     n_words, position = F.size("words"), F.col("position")
+    masks = [(mask, F.lit(True)) for mask in rule.masks]
+    masks += [("1" * length, n_words == length if only_whole else F.lit(True)) for length in short_lengths]
     seeds = [
         F.when(
-            position + len(mask) <= n_words,
+            applies & (position + len(mask) <= n_words),
             F.xxhash64(F.lit(number), *[F.get("words", position + at) for at, bit in enumerate(mask) if bit == "1"]),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, (mask, applies) in enumerate(masks)
     ]
     worded = texts.select(_content().alias("content"), _words().alias("words"))
     placed = worded.withColumn("position", F.explode(F.sequence(F.lit(0), n_words)))
@@ -68,8 +81,10 @@ def _sift(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _alignments(docs: DataFrame, items: DataFrame, rule: SeedRule) -> DataFrame:
     """``(content, item, item_length, shift)`` wherever a text has one of an item's seeds, ``shift`` words later."""
-    index = materialize(_seeds(items, rule).toDF("item", "item_length", "item_position", "seed"))
-    hits = join_lookup(materialize(_sift(_seeds(docs, rule).drop("n_words"), index)), index, ["seed"])
+    lengths = _short_lengths(items, rule)
+    item_seeds = _seeds(items, rule, lengths, only_whole=True)
+    index = materialize(item_seeds.toDF("item", "item_length", "item_position", "seed"))
+    hits = join_lookup(materialize(_sift(_seeds(docs, rule, lengths).drop("n_words"), index)), index, ["seed"])
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     return materialize(hits.select("content", "item", "item_length", shift).distinct())
 

@@ -53,15 +53,32 @@ def test_overlaps_say_where_and_ignore_case_and_punctuation(frame):
     assert_rows(found, [(1, 8, 7, 35, 25), (2, 8, 0, 29, 30), (2, 8, 32, 61, 30)])
 
 
+def test_items_shorter_than_every_mask_are_found_whole(frame, either_join):
+    items = [(length, " ".join(f"w{length}x{at}" for at in range(length))) for length in range(1, 10)]
+    rows = [(length, f"{prose(length, 5)} {item.upper()}") for length, item in items]
+    rows += [(100 + length, f"{substituted(item, [length - 1])} {prose(length, 5)}") for length, item in items]
+    found = benchmark_overlaps(frame(DOCS, rows), frame(ITEMS, [*items, (10, "?!")]))
+    assert_rows(found, [(length, length, 5, 4 + length, length) for length, _ in items])
+
+
+def test_scripts_without_spaces_are_compared_by_their_characters(frame):
+    # Made up for the test: runs of consecutive Han and Kana code points, one of them with a character replaced.
+    han, kana = "".join(map(chr, range(0x5E00, 0x5E1E))), "".join(map(chr, range(0x30A2, 0x30A7)))
+    texts = [f"甲{han}乙", f"甲乙{han[:15]}丙{han[16:]}", f"abc{kana}です", f"{han[:10]}。{kana[:4]}"]
+    found = benchmark_overlaps(frame(DOCS, list(enumerate(texts))), frame(ITEMS, [(1, f"{han}。"), (2, kana)]))
+    assert_rows(found, [(0, 1, 1, 30, 30), (1, 1, 2, 31, 29), (2, 2, 1, 5, 5)])
+
+
 def test_odd_rows(frame):
     item, short, tiny, nameless = prose(1, 20), prose(2, 9), prose(3, 7), prose(4, 15)
     items = frame(ITEMS, [(1, item), (1, item), (6, item), (2, short), (3, tiny), (4, None), (5, ""), (None, nameless)])
-    clean = [(1, None), (2, ""), (3, tiny), (4, substituted(short, [4])), (5, "same id, other text")]
-    leaky = [(5, short), (5, short), (None, item), (6, nameless), (7, f"{prose(5, 80_000)} {item}")]
+    clean = [(1, None), (2, ""), (3, substituted(tiny, [3])), (4, substituted(short, [4]))]
+    clean.append((5, "same id, other text"))
+    leaky = [(5, short), (5, short), (None, item), (6, nameless), (7, f"{prose(5, 80_000)} {item}"), (8, tiny)]
     docs = frame(f"{DOCS}, contaminated string, content int", [(*row, "x", 7) for row in clean + leaky])
 
     flagged = flag_contaminated(docs, items).where("contaminated").select("doc_id", "item_ids", "n_matched_words")
-    assert_rows(flagged, [(5, [2], 9), (5, [2], 9), (None, [1, 6], 20), (6, [], 15), (7, [1, 6], 20)])
+    assert_rows(flagged, [(5, [2], 9), (5, [2], 9), (None, [1, 6], 20), (6, [], 15), (7, [1, 6], 20), (8, [3], 7)])
     assert_rows(drop_contaminated(docs, items), [(*row, "x", 7) for row in clean])
 
 
