@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.llm.corpus import text_or_empty
-from fanpulse.operators.joins import join_lookup
+from fanpulse.operators.joins import join_lookup, with_keys_of
 from fanpulse.workspace import materialize
 
 # The ChatML markers around a message, and a pattern for the same strings where a participant has typed them.
@@ -13,6 +13,8 @@ TYPED_MARKER = r"<\|(im_start|im_end)\|>"
 SYSTEM, UNNAMED = "system", "unknown"
 LAST_TURN = (1 << 63) - 1
 LOTS = 1 << 30
+# Turns are counted in nested ranges, each so many bits wider than the last, so that no window grows with a dialogue.
+RANGE_BITS = (9, 18, 18)
 PART = ("conversation", "page", "piece")
 
 
@@ -20,7 +22,7 @@ def _defused(text: Column) -> Column:
     return F.regexp_replace(text, TYPED_MARKER, "<| $1 |>")
 
 
-def _messages(turns: DataFrame, speaker: str, part_size: int) -> DataFrame:
+def _messages(turns: DataFrame, speaker: str) -> DataFrame:
     name = F.trim(F.regexp_replace(_defused(text_or_empty(speaker)), r"\s+", " "))
     messages = turns.select(
         # As a struct, a null id is a key like any other in joins.
@@ -29,18 +31,32 @@ def _messages(turns: DataFrame, speaker: str, part_size: int) -> DataFrame:
         F.when(name == "", UNNAMED).otherwise(name).alias("speaker"),
         _defused(text_or_empty("text")).alias("text"),
     )
-    lot = F.pmod(F.xxhash64("speaker", "text"), F.lit(LOTS))
-    return messages.withColumns({"page": F.expr(f"turn div {part_size:d}"), "lot": lot})
-
-
-def _with_pieces(messages: DataFrame, part_size: int) -> DataFrame:
-    """Divide the pages that repeated turn numbers have overfilled. Ties are ordered by their lot, and cut by it."""
-    sizes = messages.groupBy("conversation", "page", "turn").agg(F.count("*").alias("n_tied"))
-    filled = F.sum("n_tied").over(Window.partitionBy("conversation", "page").orderBy("turn"))
-    overflow = materialize(sizes.withColumn("filled", filled).where(F.col("filled") > part_size).drop("page"))
-    place = F.col("filled") - F.col("n_tied") + F.floor(F.col("n_tied") * (F.col("lot") / LOTS))
+    return messages.withColumn("lot", F.pmod(F.xxhash64("speaker", "text"), F.lit(LOTS)))
+
+
+def _with_earlier(sizes: DataFrame, range_bits: tuple[int, ...] = RANGE_BITS) -> DataFrame:
+    """Add to ``(conversation, turn, size)`` the total size of the conversation's ``earlier`` turns."""
+    if not range_bits:
+        running = F.sum("size").over(Window.partitionBy("conversation").orderBy("turn"))
+        return sizes.withColumn("earlier", running - F.col("size"))
+    keys = ["conversation", "range"]
+    ranged = sizes.withColumn("range", F.shiftright("turn", range_bits[0]))
+    totals = ranged.groupBy(*keys).agg(F.sum("size")).toDF("conversation", "turn", "size")
+    offsets = _with_earlier(totals, range_bits[1:]).select("conversation", "turn", "earlier").toDF(*keys, "offset")
+    earlier = F.col("offset") + F.sum("size").over(Window.partitionBy(*keys).orderBy("turn")) - F.col("size")
+    return ranged.join(offsets, keys).select("conversation", "turn", "size", earlier.alias("earlier"))
+
+
+def _with_parts(messages: DataFrame, part_size: int) -> DataFrame:
+    """Divide long dialogues by the running count of distinct messages. Ties are ordered by their lot, and cut by it."""
+    long_dialogues = materialize(messages.groupBy("conversation").count().where(F.col("count") > part_size))
+    lots = with_keys_of(messages.select("conversation", "turn", "lot"), long_dialogues, ["conversation"]).distinct()
+    sizes = materialize(lots.groupBy("conversation", "turn").agg(F.count("*").alias("size")))
+    overflow = materialize(_with_earlier(sizes).where(F.col("earlier") + F.col("size") > part_size))
+    place = F.col("earlier") + F.floor(F.col("size") * (F.col("lot") / LOTS))
+    page, part = (F.coalesce(F.floor(count / part_size), F.lit(0)) for count in (F.col("earlier"), place))
     placed = join_lookup(messages, overflow, ["conversation", "turn"], "left")
-    return placed.withColumn("piece", F.coalesce(F.floor(place / part_size), F.lit(0))).drop("filled", "n_tied")
+    return placed.withColumns({"page": page, "piece": part - page}).drop("earlier", "size")
 
 
 def _segment(message: Column) -> Column:
@@ -66,15 +82,16 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_size: int
     gets no rendering of its own. ``loss_spans`` is the mask: the code point ranges of ``text`` to train on, which are
     the participant's messages with their end markers. Markers typed into a message or name are defused.
 
-    No row holds much more than ``part_size`` messages. A longer dialogue goes on in further rows, and their texts in
-    the order of ``(page, piece)`` give all of it; ``page`` is the turn number over ``part_size``, and ``piece`` is 0
-    unless repeated turn numbers overfill a page. No message is shortened.
+    A dialogue of at most ``part_size`` messages is rendered whole, whatever its turn numbers, and no row holds much
+    more. A longer one goes on in further rows, and their texts in the order of ``(page, piece)`` give all of it;
+    ``page`` is the number of messages in earlier turns over ``part_size``, and ``piece`` is 0 unless repeated turn
+    numbers overfill a page. No message is shortened.
 
     A null text is empty, a null or blank speaker is ``unknown``, a null turn comes last, and the rows without a
     conversation form one. Repeated rows count once. Messages that tie on a turn all stay, in the order of a hash.
     Other columns are ignored. An empty table, or a dialogue in which only the system speaks, gives no rows.
     """
-    messages = _with_pieces(_messages(turns, speaker, part_size), part_size)
+    messages = _with_parts(_messages(turns, speaker), part_size)
     parts = messages.groupBy(*PART).agg(F.collect_set(F.struct("turn", "lot", "speaker", "text")).alias("messages"))
     speakers = messages.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("participant"))
     cast = join_lookup(messages.select(*PART).distinct(), materialize(speakers.distinct()), ["conversation"])

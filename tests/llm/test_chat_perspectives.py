@@ -47,6 +47,23 @@ def test_odd_rows(frame):
     assert rotate_perspectives(frame(TURNS, [])).isEmpty()
 
 
+def test_a_dialogue_that_fits_one_part_is_whole_whatever_its_turn_numbers(frame):
+    messages = [("system", "Be brief"), ("ann", "Tea?"), ("bo", "Yes"), ("ann", "Here")]
+    dense = [(1, turn, *message) for turn, message in enumerate(messages)]
+    sparse = [(1, turn, *message) for turn, message in zip([-1000, 2000, 3000, None], messages)]
+    expected, found = (rotate_perspectives(frame(TURNS, rows), part_size=4).collect() for rows in (dense, sparse * 3))
+    assert [row.n_messages for row in found] == [4, 4]
+    assert sorted(found) == sorted(expected)
+
+
+def test_long_dialogues_are_divided_by_their_count_of_messages(frame):
+    numbers = [-(1 << 62), -5, 0, 1, 2, *(7**power for power in range(1, 22))]
+    turns = [(None, turn, "ann", f"m{at}") for at, turn in enumerate(numbers)]
+    parts = rotate_perspectives(frame(TURNS, turns), part_size=8).orderBy("page", "piece").collect()
+    assert [(row.page, row.piece, row.n_messages) for row in parts] == [(0, 0, 8), (1, 0, 8), (2, 0, 8), (3, 0, 2)]
+    assert re.findall(r"\n(m\d+)<", "".join(row.text for row in parts)) == [text for *_, text in turns]
+
+
 def test_long_dialogues_and_tied_turns_come_in_small_parts_that_add_up(frame, either_join):
     turns = [(1, turn, "ab"[turn % 2], f"m{turn}") for turn in range(100)]
     turns += [(1, 37, "a", f"m37.{tie}") for tie in range(300)] + [(1, None, "late", "m999")]
