@@ -8,6 +8,16 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """``name`` as one SQL identifier, whatever dots, spaces or quotes it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(name: str) -> Column:
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))
+
+
 def evaluated_once(costly: Column) -> Column:
     """The value as a column of its own, which the optimizer can't copy into every later filter that uses it."""
     return F.explode(F.array(costly))

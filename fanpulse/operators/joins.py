@@ -1,14 +1,23 @@
 """Joins between facts and the tables that describe them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanpulse.functions.columns import named
+from fanpulse.functions.sizes import size_in_bytes
 from fanpulse.sources.files import unique_name
+from fanpulse.workspace import materialize
 
-BROADCAST_ROWS_SETTING = "spark.fanpulse.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS = "spark.fanpulse.broadcast.maxRows", 1_000_000
+BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.fanpulse.broadcast.maxBytes", 64 << 20
+
+# A Bloom filter is made of Spark's own bitmaps, each of 2**15 bits. A key sets three bits in one of them.
+BITMAP_ADDRESS_BITS = 15
+SIEVE_PROBES = 3
+SIEVE_BITS_PER_KEY = 16
 
 # A key is hot from this share of the facts on, so there can be at most 2,000 hot keys.
 HOT_SHARE = 0.0005
@@ -38,9 +47,26 @@ def latest_week(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week") == last_week(rows))
 
 
-def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether so many narrow rows may be sent to every executor."""
-    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(lookup: DataFrame, most_rows: int | None = None) -> bool:
+    """Whether the table is small enough, in rows and in bytes, to be sent to every executor.
+
+    It is read to find out, unless ``most_rows`` bounds its rows and its types bound their size.
+    """
+    spark = lookup.sparkSession
+    row_limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    if most_rows is not None and most_rows > row_limit:
+        return False
+    row_bytes = sum(size_in_bytes(named(column.name), column.dataType) for column in lookup.schema)
+    if isinstance(row_bytes, Column):
+        n_rows, n_bytes = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
+    else:
+        n_rows = lookup.count() if most_rows is None else most_rows
+        n_bytes = n_rows * row_bytes
+    return n_rows <= row_limit and (n_bytes or 0) <= _broadcast_bytes(spark)
 
 
 def join_lookup(
@@ -48,18 +74,23 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join to a lookup table, for facts in which one key may hold a large share of all rows.
 
-    Unless ``most_rows`` bounds its size, the lookup is counted first, so it should be a stored or materialized table.
-    A small one is broadcast and the facts stay where they are. Otherwise the hot keys are salted, which spreads each
+    The lookup is measured first, as :func:`fits_broadcast` says, so it should be a stored or materialized table. A
+    small one is broadcast and the facts stay where they are. Otherwise the hot keys are salted, which spreads each
     over many tasks.
     """
+    return _join(facts, lookup, keys, how, fits_broadcast(lookup, most_rows))
+
+
+def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:
     right = lookup.withColumnsRenamed({key: f"{_OTHER}{key}" for key in keys})
-    if fits_broadcast(facts.sparkSession, lookup.count() if most_rows is None else most_rows):
+    if is_small:
         right = F.broadcast(right)
     else:
         hot = hot_key_hashes(facts, keys)
         # The content separates a key's rows, and the partition id separates even exact copies. A retried task
         # must give each row the same salt, so doubles, which may have been summed in another order, stay out.
-        content = [name for name, kind in facts.dtypes if kind in EXACT_TYPES]
+        names = [name.lower() for name in facts.columns]
+        content = [named(name) for name, kind in facts.dtypes if kind in EXACT_TYPES and names.count(name.lower()) == 1]
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(SALTS)).cast("int")
         facts = facts.withColumn(_SALT, F.when(F.xxhash64(*keys).isin(hot), salt).otherwise(0))
         right_hash = F.xxhash64(*[F.col(f"{_OTHER}{key}").try_cast(facts.schema[key].dataType) for key in keys])
@@ -71,9 +102,40 @@ def join_lookup(
     return facts.join(right, matches, how).drop(_SALT, *[f"{_OTHER}{key}" for key in keys])
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others``, a stored table. If that is small, no other row is shuffled."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, most_rows=others.count())
+def _sieve_places(keys: Sequence[Column], n_bitmaps: int) -> tuple[Column, list[Column]]:
+    digest, last_bit = F.xxhash64(*keys), (1 << BITMAP_ADDRESS_BITS) - 1
+    bits = [F.shiftright(digest, probe * BITMAP_ADDRESS_BITS).bitwiseAND(last_bit) for probe in range(SIEVE_PROBES)]
+    return F.pmod(F.xxhash64(digest), F.lit(n_bitmaps)), bits
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int) -> DataFrame:
+    """The rows whose keys occur among the ``n_others`` rows of ``others``, and a few more, without shuffling any.
+
+    The sieve is a broadcast Bloom filter that lets about one stranger in 200 through. It never outgrows the broadcast
+    limit, so it passes more of them from 30 million keys on, and one in twelve at 100 million.
+    """
+    most_bits = min(n_others * SIEVE_BITS_PER_KEY, 8 * _broadcast_bytes(rows.sparkSession))
+    n_bitmaps = max(math.ceil(most_bits / (1 << BITMAP_ADDRESS_BITS)), 1)
+    number, bits = _sieve_places([F.col(key).try_cast(rows.schema[key].dataType) for key in keys], n_bitmaps)
+    marks = others.select(number.alias("number"), F.explode(F.array(*bits)).alias("bit")).repartition("number")
+    sieve = materialize(marks.groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+
+    def is_set(bit: Column) -> Column:
+        byte = F.substring(sieve["bitmap"], F.shiftright(bit, 3).cast("int") + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit.bitwiseAND(7).cast("int")) == 1
+
+    number, bits = _sieve_places([rows[key] for key in keys], n_bitmaps)
+    return rows.join(F.broadcast(sieve), [number == sieve["number"], *map(is_set, bits)], "left_semi")
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int | None = None) -> DataFrame:
+    """The rows whose keys occur in ``others``, a stored table that is counted unless ``n_others`` is given.
+
+    If it is small, no row is shuffled. Otherwise only those are that pass :func:`sift`.
+    """
+    wanted, n_others = others.select(*keys), others.count() if n_others is None else n_others
+    is_small = fits_broadcast(wanted, n_others)
+    return _join(rows if is_small else sift(rows, wanted, keys, n_others), wanted.distinct(), keys, "inner", is_small)
 
 
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -47,15 +47,18 @@ def frame(spark):
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
-    changed = []
+    before = {}
 
     def change(name, value):
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -62,6 +62,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def compute(rows: DataFrame) -> None:
+    """Produce every row and column, and keep none."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 @dataclass
 class Work:
     """The metrics of the tasks that an action ran."""
@@ -72,6 +77,14 @@ class Work:
     def n_shuffled(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self.tasks)
+
+    @property
+    def most_fetched_by_a_task(self) -> int:
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
+
     @property
     def n_written(self) -> int:
         return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)
