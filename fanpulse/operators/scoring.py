@@ -136,4 +136,6 @@ def score_signals(
     signals: DataFrame, model: ScoringModel = DEFAULT_MODEL, weeks: Collection[int] | None = None
 ) -> DataFrame:
     """Score and tier every fan with signals in a week's trailing window. Later weeks never affect earlier ones."""
+    if weeks is not None:
+        signals = signals.where(in_weeks(with_earlier_weeks(weeks, model.window - 1)))
     return score_means(trailing_means(signal_totals(signals), model, weeks), model)
