@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fanpulse.llm.batches import BatchFunction, map_text_batches
 from fanpulse.llm.corpus import text_or_empty
 from fanpulse.llm.word_encoder import WordEncoder, encodes_word_by_word, load_tokenizer
-from fanpulse.operators.joins import fits_broadcast, join_lookup
+from fanpulse.operators.joins import fits_broadcast, join_lookup, sift
 from fanpulse.sources.files import exists, unique_name
 from fanpulse.workspace import materialize
 
@@ -76,10 +76,10 @@ class CountCache:
 
 
 def _one_text_per_miss(texts: DataFrame, misses: DataFrame, n_misses: int) -> DataFrame:
-    """Copies are dropped before the one shuffle of the texts; with few misses, so are the texts already counted."""
-    if fits_broadcast(texts.sparkSession, n_misses):
+    """Copies and the texts already counted are dropped before the one shuffle of the texts."""
+    if fits_broadcast(misses, n_misses):
         return texts.join(F.broadcast(misses), "digest", "left_semi").dropDuplicates(["digest"])
-    return texts.dropDuplicates(["digest"]).join(misses, "digest")
+    return sift(texts, misses, ["digest"], n_misses).dropDuplicates(["digest"]).join(misses, "digest")
 
 
 def count_tokens(
