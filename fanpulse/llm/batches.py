@@ -12,18 +12,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from fanpulse.llm.corpus import text_or_empty
+from fanpulse.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from fanpulse.sources.files import unique_name
 
-# Spark's own limit is 16 times this, and a task holds several copies of its batch outside the JVM's heap.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 ROWS_PER_ANSWER = 256
 
 BatchFunction = Callable[[list[str]], Iterable[tuple]]
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own on Arrow batches the one that ``build_session`` sets."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def map_text_batches(rows: DataFrame, column: str, fields: str, start_task: Callable[[], BatchFunction]) -> DataFrame:
@@ -32,9 +32,8 @@ def map_text_batches(rows: DataFrame, column: str, fields: str, start_task: Call
     ``start_task`` is called once in each task. The function that it returns turns a list of texts into one tuple of
     field values for each. A null text arrives empty. The other columns never leave the JVM.
 
-    Unless the session sets its own limit on Arrow batches, it is given one of 4 MB. A text is never divided.
+    The session decides how large a batch is; see :func:`limit_batches`. A text is never divided.
     """
-    _limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse.llm import byte_bpe
+from fanpulse.llm.batches import limit_batches
 from fanpulse.llm.chat_perspectives import rotate_perspectives
 from fanpulse.llm.corpus import in_fold, read_table, text_or_empty, tokenizer_file
 from fanpulse.llm.decontamination import flag_contaminated
 from fanpulse.llm.embedding_dedup import near_duplicate_vectors
+from fanpulse.llm.host_quality import judge_documents
 from fanpulse.llm.html_extraction import extract_main_text, fit_block_classifier
 from fanpulse.llm.language_id import fit_languages, identify_languages
+from fanpulse.llm.lexical_search import rank_documents
+from fanpulse.llm.manifest import build_manifest, verify_rows
 from fanpulse.llm.minhash_dedup import MinHash, near_duplicate_groups
 from fanpulse.llm.span_dedup import remove_repeated_spans
 from fanpulse.llm.token_counts import CountCache, TokenCounter, count_tokens
@@ -22,6 +26,12 @@ CONTEXT_TOKENS = 512
 COUNT_CACHE_SETTING = "spark.fanpulse.tokenCounts.cacheDir"
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table whose texts a job will hand to Python. The session gets a limit on Arrow batches if it has none."""
+    limit_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and component among the vectors of its label, at a cosine of 0.98 or more."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
@@ -29,12 +39,12 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that came earlier in the corpus, and what was cut from it."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_spans(read_texts(spark, data_dir).select("doc_id", "text"))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth of the documents is held out from learning, to measure the scores on."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = read_texts(spark, data_dir), in_fold(0, 5)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -53,19 +63,19 @@ def round_trip(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    return round_trip(read_table(spark, data_dir, "documents")).drop("token_ids")
+    return round_trip(read_texts(spark, data_dir)).drop("token_ids")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the documents is held out from learning, to measure the accuracy on."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    docs, held_out = read_texts(spark, data_dir), in_fold(2, 4)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, and with which items."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     return flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
 
 
@@ -76,12 +86,12 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of near copies, at 85% of shared three-word shingles or more."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=3, percent=85))
+    return near_duplicate_groups(read_texts(spark, data_dir), MinHash(shingle_words=3, percent=85))
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_texts(spark, data_dir, "pages")
     return extract_main_text(pages, fit_block_classifier(pages)).select("page_id", "url", "text", "n_chars")
 
 
@@ -92,7 +102,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cache = CountCache(spark.conf.get(COUNT_CACHE_SETTING, None) or scratch_folder(spark, "token_counts"))
     counter = TokenCounter.from_file(tokenizer_file(COUNTING_TOKENIZER))
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     sized = docs.select("doc_id", "text", F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes"))
     counted = count_tokens(sized, counter, cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it passes both the base rules and the verdict on its source."""
+    return judge_documents(read_texts(spark, data_dir))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    return rank_documents(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"), top_k=20)
+
+
+def inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and each one's proof of belonging to it."""
+    docs = read_texts(spark, data_dir)
+    return verify_rows(docs, build_manifest(docs))

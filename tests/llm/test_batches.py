@@ -1,19 +1,30 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fanpulse.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, map_text_batches, map_texts
+from fanpulse.llm.batches import limit_batches, map_text_batches, map_texts
+from fanpulse.session import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 
 
-@pytest.mark.parametrize(("own_limit", "limit"), [(None, BATCH_BYTES), ("1m", 1 << 20)])
+@pytest.mark.parametrize(("own_limit", "limit"), [(None, ARROW_BATCH_BYTES), ("1m", 1 << 20)])
 def test_batches_are_small_unless_the_session_has_its_own_limit(spark, own_limit, limit):
     session = spark.newSession()
+    session.conf.unset(ARROW_BATCH_SETTING)
     if own_limit:
-        session.conf.set(BATCH_BYTES_SETTING, own_limit)
+        session.conf.set(ARROW_BATCH_SETTING, own_limit)
+    limit_batches(session)
     docs = session.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
     sized = map_text_batches(docs, "text", "size long", lambda: lambda texts: [(sum(map(len, texts)),)] * len(texts))
     assert sized.agg(F.max("size")).first()[0] == pytest.approx(limit, abs=100_000)
 
 
+def test_an_operator_leaves_the_callers_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.unset(ARROW_BATCH_SETTING)
+    before = session.conf.getAll
+    map_texts(session.range(1).select(F.lit("a").alias("text")), "text", "seen string", lambda text: (text,)).collect()
+    assert session.conf.getAll == before
+
+
 def test_bytes_that_are_not_utf8_arrive_as_replacement_characters(spark):
     docs = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert map_texts(docs, "text", "seen string", lambda text: (text,)).select("seen").first()[0] == "a�b"
