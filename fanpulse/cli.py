@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, DEFAULT_VALUES, ChurnRule, ScoringModel
 from fanpulse.operators.reports import tier_counts
-from fanpulse.plans import fan_dimension, feed_loading, reviews, season
+from fanpulse.plans import fan_dimension, feed_loading, refresh, reviews, season
 from fanpulse.plans.mart import Mart, export_season, publish
 from fanpulse.queries import churn, estimates, evaluation, feeds, reports, scoring, storage, streams, value
+from fanpulse.schemas import STRING, schema_of
 from fanpulse.session import build_session
-from fanpulse.sources.inputs import read_input, read_star, stream_input
-from fanpulse.sources.metric_log import MetricLog, read_older_log
+from fanpulse.sources.inputs import literal_frame, read_input, read_star, stream_input
+from fanpulse.sources.metric_log import MetricLog
 from fanpulse.sources.office_files import FAN_FILES, METRIC_FILES, SNAPSHOT_FILES, FileKind, load_folder, rejected_lines
+from fanpulse.sources.tables import FANS, SNAPSHOTS, Table
 from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
+from fanpulse.streaming.published import DEFAULT_NAMESPACE
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
 from fanpulse.workspace import scratch_scope
@@ -49,7 +52,7 @@ class Run:
         return Mart(self.spark, self.options.output, self.options.namespace, self.options.values)
 
     def metric_log(self) -> MetricLog:
-        return MetricLog.continuing(read_older_log(self.spark, self.options.source), self.options.output)
+        return MetricLog.after(self.spark, self.options.source, self.options.output)
 
     def model(self) -> ScoringModel:
         return ScoringModel(self.options.season_weeks, self.options.window)
@@ -57,18 +60,31 @@ class Run:
     def rule(self) -> ChurnRule:
         return ChurnRule(self.options.decline_weeks, self.options.risk_percentile)
 
+    def week(self, mart: Mart) -> int:
+        """The week asked for, or else the one after the mart's last."""
+        week = season.next_week(mart.snapshots) if self.options.week is None else self.options.week
+        if week not in self.model().weeks:
+            raise SystemExit(f"week {week} lies outside a season of {self.options.season_weeks} weeks")
+        return week
+
 
 # Each stream's input table, and how to set it up.
 STREAMS = {
     "snapshots": ("fan_signals", lambda run: SnapshotStream(run.spark, run.options.output, run.model(), run.rule())),
-    "signal-averages": ("fan_signals", lambda run: SignalAverageStream(run.spark, run.options.output, run.model())),
+    "signal-averages": (
+        "fan_signals",
+        lambda run: SignalAverageStream(run.spark, run.options.output, run.model(), run.options.namespace),
+    ),
     "completeness": (
         "fan_signals",
         lambda run: CompletenessStream(run.spark, run.options.output, run.input("season_weeks")),
     ),
     "decline-alerts": ("stored_snapshots", lambda run: DeclineAlertStream(run.spark, run.options.output, run.rule())),
     "dashboard": ("stored_snapshots", lambda run: DashboardStream(run.spark, run.options.output, run.input("fans"))),
-    "weekly-metrics": ("feed_readings", lambda run: WeeklyMetricStream(run.spark, run.options.output)),
+    "weekly-metrics": (
+        "feed_readings",
+        lambda run: WeeklyMetricStream(run.spark, run.options.output, run.options.namespace),
+    ),
     "settled-metrics": ("feed_readings", lambda run: SettledMetricStream(run.spark, run.options.output)),
     "feed-ingest": ("feed_payloads", lambda run: FeedIngestStream(run.metric_log())),
 }
@@ -86,10 +102,24 @@ def advance_week(run: Run) -> DataFrame:
     if run.options.seed:
         mart.fans.seed(run.input("fans"))
         mart.snapshots.seed(mart.priced(run.input("stored_snapshots")))
-    week = season.next_week(mart.snapshots.read()) if run.options.week is None else run.options.week
-    if week not in run.model().weeks:
-        raise SystemExit(f"week {week} lies outside a season of {run.options.season_weeks} weeks")
-    return tier_counts(season.advance_week(mart, run.input("fan_signals"), week, run.model(), run.rule()))
+    return tier_counts(season.advance_week(mart, run.input("fan_signals"), run.week(mart), run.model(), run.rule()))
+
+
+def refresh_mart(run: Run) -> DataFrame:
+    """Publish the fans' changes and one more scored week to a live mart, together or not at all."""
+    mart, batches, signals = run.mart(), run.input("fan_batches"), run.input("fan_signals")
+    refresh.open_mart(mart, run.options.source)
+    figures = refresh.refresh_week(mart, batches, signals, run.week(mart), run.model(), run.rule())
+    return figures.orderBy(F.desc("week"), "plan_tier")
+
+
+def list_superseded(run: Run) -> DataFrame:
+    """Deliver the folders that the mart in the source folder no longer uses, for a retention job to remove."""
+    tables = [Table(run.spark, f"{run.options.source}/tables", spec) for spec in (FANS, SNAPSHOTS)]
+    unused = [(table.name, folder) for table in tables for folder in table.superseded_folders()]
+    folders = literal_frame(run.spark, unused, schema_of(table_name=STRING, folder=STRING))
+    reviews.deliver(run.options.output, superseded_folders=folders)
+    return folders
 
 
 def restate_season(run: Run) -> DataFrame:
@@ -218,12 +248,14 @@ def build_parser() -> argparse.ArgumentParser:
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--output", required=True, help="folder in which the job keeps its tables and files")
     catalog = argparse.ArgumentParser(add_help=False, parents=[writes])
-    catalog.add_argument("--namespace", default="fanpulse", help="database that the tables are registered in")
+    catalog.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="database that the tables are registered in")
     scores = argparse.ArgumentParser(add_help=False)
     scores.add_argument("--season-weeks", type=int, default=DEFAULT_MODEL.season_weeks, help="length of the season")
     scores.add_argument("--window", type=int, default=DEFAULT_MODEL.window, help="weeks of signals behind a score")
     scores.add_argument("--decline-weeks", type=int, default=DEFAULT_RULE.decline_weeks, help="drops in a streak")
     scores.add_argument("--risk-percentile", type=float, default=DEFAULT_RULE.risk_percentile, help="low-score gate")
+    one_week = argparse.ArgumentParser(add_help=False, parents=[scores])
+    one_week.add_argument("--week", type=int, help="week to score; by default the one after the table's last")
     prices = argparse.ArgumentParser(add_help=False)
     prices.add_argument(
         "--with-value", dest="values", action="store_const", const=DEFAULT_VALUES, help="keep lifetime values too"
@@ -239,8 +271,8 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     command(run_season, catalog, scores, prices)
-    weekly = command(advance_week, catalog, scores, prices)
-    weekly.add_argument("--week", type=int, help="week to score; by default the one after the table's last")
+    command(refresh_mart, catalog, one_week, prices)
+    weekly = command(advance_week, catalog, one_week, prices)
     weekly.add_argument("--seed", action="store_true", help="start the tables from the source's fans and snapshots")
     command(restate_season, catalog, scores, prices)
     command(publish_season, catalog, scores, prices)
@@ -249,7 +281,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(screen_signals, writes, scores)
     for action in (export_csv, append_fans, upsert_fans, backfill_metrics, engagement_report, churn_review):
         command(action, writes)
-    for action in (audit_inputs, sanity_report, extract_payloads):
+    for action in (audit_inputs, sanity_report, extract_payloads, list_superseded):
         command(action, writes)
     command(continue_csv_log, writes).add_argument(
         "--older", help="folder of metric_log.csv files to start from, in place of the source's logs"
@@ -258,7 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--week", type=date.fromisoformat, help="Monday of the week to load; by default the last completed one"
     )
     command(drilldown).add_argument("fan_id", type=int)
-    streaming = command(stream, writes, scores)
+    streaming = command(stream, catalog, scores)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help='keep running at this interval, such as "1 hour"; by default catch up once')
     streaming.add_argument("--files-per-batch", type=int, help="most input files in a batch; by default all that wait")

@@ -47,7 +47,8 @@ def latest_week(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("week") == last_week(rows))
 
 
-def _broadcast_bytes(spark: SparkSession) -> int:
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be sent to every executor at once."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -66,7 +67,7 @@ def fits_broadcast(lookup: DataFrame, most_rows: int | None = None) -> bool:
     else:
         n_rows = lookup.count() if most_rows is None else most_rows
         n_bytes = n_rows * row_bytes
-    return n_rows <= row_limit and (n_bytes or 0) <= _broadcast_bytes(spark)
+    return n_rows <= row_limit and (n_bytes or 0) <= broadcast_bytes(spark)
 
 
 def join_lookup(
@@ -114,7 +115,7 @@ def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str], n_others: int)
     The sieve is a broadcast Bloom filter that lets about one stranger in 200 through. It never outgrows the broadcast
     limit, so it passes more of them from 30 million keys on, and one in twelve at 100 million.
     """
-    most_bits = min(n_others * SIEVE_BITS_PER_KEY, 8 * _broadcast_bytes(rows.sparkSession))
+    most_bits = min(n_others * SIEVE_BITS_PER_KEY, 8 * broadcast_bytes(rows.sparkSession))
     n_bitmaps = max(math.ceil(most_bits / (1 << BITMAP_ADDRESS_BITS)), 1)
     number, bits = _sieve_places([F.col(key).try_cast(rows.schema[key].dataType) for key in keys], n_bitmaps)
     marks = others.select(number.alias("number"), F.explode(F.array(*bits)).alias("bit")).repartition("number")

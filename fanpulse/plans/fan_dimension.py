@@ -93,10 +93,9 @@ def upsert_fans(fans: DataFrame, batches: DataFrame, output: str) -> DataFrame:
     The batch rows that won earlier merges compete again, so it doesn't matter how batches are spread over runs.
     """
     table = Table(fans.sparkSession, output, MERGED_FANS)
-    table.finish_rewrites()
     stored, columns = table.read(), [*FANS.schema.names, *SENDING]
     sent = restore_flags(batches).select(*columns).union(stored.where(F.col("sent_at").isNotNull()).select(*columns))
     only_stored = stored.where(F.col("sent_at").isNull()).join(fans, "fan_id", "left_anti")
     held = restore_flags(fans).select(*FANS.schema.names).union(only_stored.select(*FANS.schema.names))
-    table.rewrite(merge_fans(held, sent))
+    table.replace(merge_fans(held, sent))
     return table.read().drop(*SENDING)

@@ -21,14 +21,16 @@ from fanpulse.operators.feeds import (
 )
 from fanpulse.schemas import STRING, schema_of
 from fanpulse.sources.exports import has_export, write_csv
+from fanpulse.sources.folders import ParquetFolder
 from fanpulse.sources.inputs import literal_frame, read_input
 from fanpulse.sources.metric_log import CsvMetricLog, MetricLog, SalvagedLog
 from fanpulse.sources.payloads import DEMAND, PAGEVIEWS, parse_payloads
-from fanpulse.sources.tables import Table
 from fanpulse.workspace import materialize, scratch_scope
 
 
-def load_payloads(log: Table, payloads: DataFrame, logged: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+def load_payloads(
+    log: ParquetFolder, payloads: DataFrame, logged: DataFrame, order: Sequence[str] = FETCH_ORDER
+) -> DataFrame:
     """Append the first usable response of everything not yet ``logged``, the part of the log that could hold it.
 
     Returns the ``first_loads`` that were due. They are written down first, because once the log has grown the

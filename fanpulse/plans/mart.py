@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from fanpulse import schemas
 from fanpulse.config import ValueModel
 from fanpulse.operators.value import with_value
-from fanpulse.sources import files
+from fanpulse.sources.catalog import define_view
 from fanpulse.sources.exports import read_weekly_csv, write_csv, write_weekly_csv
-from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable
-from fanpulse.workspace import materialize, run_together, scratch_scope
+from fanpulse.sources.releases import Content, partition_number
+from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable, Publication
+from fanpulse.workspace import run_together
 
 VALUED_SNAPSHOTS = replace(SNAPSHOTS, schema=schemas.schema_of(SNAPSHOTS.schema, clv=schemas.DOUBLE))
 
 FINITE_SCORE = "IF(abs(engagement_score) < double('inf'), engagement_score, NULL)"
+AT_RISK_VIEW = "v_at_risk_current"
 VIEWS = {
     "v_engagement_trend": """
         SELECT fan_id, week, score AS engagement_score,
@@ -28,10 +30,11 @@ VIEWS = {
         FROM {snapshots} JOIN {fans} USING (fan_id)
         GROUP BY week, plan_tier
     """,
-    "v_at_risk_current": """
+    # The lower bound keeps older weeks closed, and the subquery keeps the view right the moment a later week is added.
+    AT_RISK_VIEW: """
         SELECT * EXCEPT (week, at_risk)
         FROM {snapshots}
-        WHERE at_risk AND week = (SELECT max(week) FROM {snapshots})
+        WHERE at_risk AND week >= {newest} AND week = (SELECT max(week) FROM {snapshots} WHERE week >= {newest})
         ORDER BY {score} NULLS LAST, fan_id
     """,
 }
@@ -40,7 +43,8 @@ VIEWS = {
 class Mart:
     """The tables ``fans`` and ``weekly_snapshots`` of one namespace, stored under ``output/tables``.
 
-    With ``values``, the snapshots also carry each fan's lifetime value.
+    Both are bucketed by fan, so the views shuffle no snapshot. With ``values``, the snapshots also carry each fan's
+    lifetime value.
     """
 
     def __init__(self, spark: SparkSession, output: str, namespace: str, values: ValueModel | None = None):
@@ -49,7 +53,8 @@ class Mart:
         self.values = values
         self.export_folder = f"{output}/csv"
         self.fans = CatalogTable(spark, f"{output}/tables", FANS, namespace)
-        self.snapshots = CatalogTable(spark, f"{output}/tables", VALUED_SNAPSHOTS if values else SNAPSHOTS, namespace)
+        snapshots = VALUED_SNAPSHOTS if values else SNAPSHOTS
+        self.snapshots = CatalogTable(spark, f"{output}/tables", snapshots, namespace, self._follow_newest_week)
 
     def priced(self, snapshots: DataFrame, fans: DataFrame | None = None) -> DataFrame:
         """The snapshots as this mart keeps them: with ``clv`` if it has values, by the plans of ``fans`` or its own."""
@@ -57,25 +62,36 @@ class Mart:
             return snapshots
         return with_value(snapshots, self.fans.read() if fans is None else fans, self.values, "left").drop("plan_tier")
 
+    def publication(self) -> Publication:
+        """For changes to both tables that must take effect together or not at all."""
+        return Publication(self.fans, self.snapshots)
+
     def create_tables(self) -> None:
-        """Create the namespace and both tables where they are absent; existing rows stay."""
-        self.fans.create()
-        self.snapshots.create()
+        """Create the namespace and both tables where they are absent, over whatever rows the folder holds."""
+        self.fans.register()
+        self.snapshots.register()
 
     def replace_tables(self, fans: DataFrame, snapshots: DataFrame) -> None:
-        """Replace both tables, even from themselves. If either set of rows breaks its key, nothing is touched."""
-        with scratch_scope(self.spark):
-            if files.exists(self.spark, self.fans.path) or files.exists(self.spark, self.snapshots.path):
-                fans = materialize(fans)
-            self.fans.check_key(fans)
-            self.snapshots.replace(snapshots)
-            self.fans.replace(fans, is_checked=True)
+        """Replace both tables, even from themselves. If either write fails or breaks its key, neither changes."""
+        with self.publication() as change:
+            change.replace(self.fans, fans)
+            change.replace(self.snapshots, snapshots)
 
     def define_views(self) -> None:
-        """Create or replace the views. The at-risk view carries ``clv`` if the snapshots do."""
-        for name, query in VIEWS.items():
-            body = query.format(snapshots=self.snapshots.name, fans=self.fans.name, score=FINITE_SCORE)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {body}")
+        """Create or redefine the views. The at-risk view carries ``clv`` if the snapshots do."""
+        newest = self.snapshots.newest_partition()
+        for name in VIEWS:
+            self._define_view(name, newest)
+
+    def _define_view(self, name: str, newest_week: int | None) -> None:
+        tables = {"snapshots": self.snapshots.name, "fans": self.fans.name}
+        query = VIEWS[name].format(**tables, score=FINITE_SCORE, newest=newest_week or 0)
+        define_view(self.spark, f"{self.namespace}.{name}", query)
+
+    def _follow_newest_week(self, snapshots: Content) -> None:
+        if self.spark.catalog.tableExists(f"{self.namespace}.{AT_RISK_VIEW}"):
+            newest = snapshots.newest_partition()
+            self._define_view(AT_RISK_VIEW, newest and partition_number(newest))
 
     def view(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")

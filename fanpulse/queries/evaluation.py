@@ -8,7 +8,7 @@ from fanpulse.operators import evaluation, significance, tuning
 from fanpulse.operators.joins import latest_week
 from fanpulse.plans import reviews
 from fanpulse.queries.storage import scan_fans_csv, scan_snapshot_csv
-from fanpulse.sources.inputs import read_input, read_star
+from fanpulse.sources.inputs import read_input, read_recent_star, read_star
 from fanpulse.workspace import scratch_folder
 
 
@@ -57,7 +57,7 @@ def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every possible score cut-off would catch in the latest week."""
-    snapshots, fans = read_star(spark, data_dir)
+    snapshots, fans = read_recent_star(spark, data_dir)
     return evaluation.precision_recall_curve(latest_week(snapshots), fans).drop("week")
 
 
@@ -94,7 +94,7 @@ def detection_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statistical_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final week's rank test, confidence intervals and test against chance, in one row."""
-    return significance.validate_latest_week(*read_star(spark, data_dir))
+    return significance.validate_latest_week(*read_recent_star(spark, data_dir))
 
 
 def bootstrap_season_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from fanpulse.functions.periods import compact_date, iso_date, week_label
 from fanpulse.operators import history, joins, reports, retention
 from fanpulse.plans import reviews
 from fanpulse.queries.storage import scan_snapshot_csv
-from fanpulse.sources.inputs import read_input, read_star
+from fanpulse.sources.inputs import read_input, read_recent_snapshots, read_star
 from fanpulse.workspace import scratch_folder
 
 
@@ -28,7 +28,7 @@ def score_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of the greatest stored week."""
-    return joins.latest_week(read_input(spark, data_dir, "stored_snapshots"))
+    return joins.latest_week(read_recent_snapshots(spark, data_dir))
 
 
 def attach_fan_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def at_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fans per tier in the latest stored week, largest tier first."""
-    return reports.tier_distribution(read_input(spark, data_dir, "stored_snapshots")).orderBy("list_position")
+    return reports.tier_distribution(read_recent_snapshots(spark, data_dir)).orderBy("list_position")
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's scores in 20 equal bins."""
-    return reports.score_histogram(read_input(spark, data_dir, "stored_snapshots"))
+    return reports.score_histogram(read_recent_snapshots(spark, data_dir))
 
 
 def population_summary(spark: SparkSession, data_dir: str) -> DataFrame:

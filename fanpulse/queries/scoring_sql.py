@@ -1,6 +1,7 @@
 """The scoring queries in plain SQL."""
 
 from fanpulse.queries.common_sql import LAST_WEEK, STORED, TIER, churn_rule
+from fanpulse.queries.storage_sql import UPSERT_FANS
 
 SEASON = "(SELECT range::INT AS week FROM range(1, 19))"
 
@@ -80,6 +81,16 @@ _STORED_AND_NEXT = f"""(
 )"""
 ADVANCE_WEEK = f"SELECT * FROM ({snapshots(_STORED_AND_NEXT)}) WHERE week = {_NEXT_WEEK}"
 
+REFRESH_MART_WEEK = f"""
+SELECT week, plan_tier, count(*) AS n_fans, avg(score) AS avg_engagement_score,
+       count(*) FILTER (flagged) AS at_risk_count
+FROM (
+    SELECT fan_id, week, score, flagged FROM {STORED}
+    UNION ALL SELECT fan_id, week, engagement_score, at_risk FROM ({ADVANCE_WEEK})
+) JOIN ({UPSERT_FANS}) USING (fan_id)
+GROUP BY week, plan_tier
+"""
+
 IN_SEASON_SNAPSHOTS = snapshots(scores(means("season_weeks", visible="r.arrived_at <= t.closes_at")))
 
 _BY_LAST_CLOSING = snapshots(scores(means(visible="r.arrived_at <= (SELECT max(closes_at) FROM season_weeks)")))

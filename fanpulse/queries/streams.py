@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse.queries.scratch import scratch_log
+from fanpulse.sources.files import unique_name
 from fanpulse.sources.inputs import read_input, stream_input
 from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
@@ -19,7 +20,7 @@ def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signal_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fan's latest recency-weighted means, kept current as signals stream in."""
-    job = SignalAverageStream(spark, scratch_folder(spark, "stream"))
+    job = SignalAverageStream(spark, scratch_folder(spark, "stream"), namespace=unique_name("fanpulse"))
     return job.catch_up(stream_input(spark, data_dir, "fan_signals"))
 
 
@@ -43,7 +44,7 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search and pageview metrics for every finished week, rolled up from live readings."""
-    job = WeeklyMetricStream(spark, scratch_folder(spark, "stream"))
+    job = WeeklyMetricStream(spark, scratch_folder(spark, "stream"), unique_name("fanpulse"))
     return job.catch_up(stream_input(spark, data_dir, "feed_readings"))
 
 

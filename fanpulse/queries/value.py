@@ -6,7 +6,7 @@ from fanpulse.config import DEFAULT_VALUES, ValueModel
 from fanpulse.operators import renewals, value
 from fanpulse.plans.season import run_season
 from fanpulse.queries.scratch import scratch_mart
-from fanpulse.sources.inputs import read_input, read_star
+from fanpulse.sources.inputs import read_input, read_recent_star, read_star
 
 
 def estimate_clv(spark: SparkSession, data_dir: str, values: ValueModel = DEFAULT_VALUES) -> DataFrame:
@@ -22,7 +22,7 @@ def clv_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def at_risk_value_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current at-risk list by value, with how much of it the first calls would cover."""
-    return value.at_risk_value_list(*read_star(spark, data_dir)).orderBy("list_position")
+    return value.at_risk_value_list(*read_recent_star(spark, data_dir)).orderBy("list_position")
 
 
 def clv_weekly_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

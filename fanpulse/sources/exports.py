@@ -1,6 +1,12 @@
-"""CSV for other tools: quoted as RFC 4180 asks, with headers, and readable again without loss."""
+"""CSV for other tools: quoted as RFC 4180 asks, with headers, and readable again without loss.
 
-from pyspark.sql import DataFrame, SparkSession
+A quoted field may hold a line break, so no reader can start in the middle of a file. Files are therefore kept small,
+and a large export is read by as many tasks as it has files.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +23,13 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark's own setting, which by default sets no limit. This many snapshots are about 10 MB.
+FILE_ROWS_SETTING, FILE_ROWS = "spark.sql.files.maxRecordsPerFile", 250_000
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    file_rows = int(rows.sparkSession.conf.get(FILE_ROWS_SETTING)) or FILE_ROWS
+    return rows.write.options(**DIALECT, maxRecordsPerFile=file_rows)
 
 
 def exportable(rows: DataFrame) -> DataFrame:
@@ -28,12 +41,19 @@ def exportable(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, output: str, name: str) -> None:
     """Write ``rows`` to the folder ``output/name``, replacing an earlier export of that name."""
-    exportable(rows).write.mode("overwrite").options(**DIALECT).csv(f"{output}/{name}")
+    _writer(exportable(rows)).mode("overwrite").csv(f"{output}/{name}")
+
 
+def append_csv(rows: DataFrame, output: str, name: str, keep_together: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the folder ``output/name`` as new files, and leave the earlier ones as they are.
 
-def append_csv(rows: DataFrame, output: str, name: str) -> None:
-    """Add ``rows`` to the folder ``output/name`` as new files, and leave the earlier ones as they are."""
-    exportable(rows).write.mode("append").options(**DIALECT).csv(f"{output}/{name}")
+    The few rows that agree in ``keep_together`` go into one file, which is then as large as a shuffle partition.
+    """
+    if keep_together:
+        writer = _writer(exportable(rows).repartition(*keep_together)).option("maxRecordsPerFile", 0)
+    else:
+        writer = _writer(exportable(rows))
+    writer.mode("append").csv(f"{output}/{name}")
 
 
 def read_csv(spark: SparkSession, output: str, name: str, schema: StructType) -> DataFrame:
@@ -60,7 +80,7 @@ def write_weekly_csv(snapshots: DataFrame, output: str, keep_other_weeks: bool =
     Snapshots are stored week by week, so they are written without a shuffle.
     """
     labelled = exportable(snapshots).withColumn("week_label", week_label("week"))
-    writer = labelled.write.mode("overwrite").partitionBy("week_label").options(**DIALECT)
+    writer = _writer(labelled).mode("overwrite").partitionBy("week_label")
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_weeks else "static").csv(f"{output}/snapshots")
 
 

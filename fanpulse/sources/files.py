@@ -4,7 +4,7 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A whole Parquet file begins and ends with the first of these marks, or with the second if its footer is encrypted.
 PARQUET_MARKS = (b"PAR1", b"PARE")
@@ -40,16 +40,14 @@ def count_children(spark: SparkSession, folder: str) -> int:
     return len(file_system.listStatus(target))
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """The files at or under ``path`` with their sizes, less the hidden ones and those of unfinished writes."""
-    file_system, target = _resolve(spark, path)
-    root, listing, sizes = qualified(spark, path), file_system.listFiles(target, True), {}
-    while listing.hasNext():
-        status = listing.next()
-        name = status.getPath().toString()
-        if not re.search(r"/[._]", name.removeprefix(root)):
-            sizes[name] = status.getLen()
-    return sizes
+def count_listed(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
+def listed_by(scan: DataFrame) -> list[str]:
+    """The URIs of those files, spelled as in the scan's ``_metadata.file_path``."""
+    return [re.sub(r"^([\w+.-]+):///", r"\1:/", uri) for uri in scan.inputFiles()]
 
 
 def is_whole_parquet(spark: SparkSession, path: str) -> bool:
@@ -72,6 +70,33 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and never in place of another."""
+    draft = OwnFolder(spark, path.rpartition("/")[0], "draft")
+    try:
+        file_system, target = _resolve(spark, f"{draft.path}/text")
+        with closing(file_system.create(target)) as stream:
+            stream.write(text.encode())
+        move(spark, f"{draft.path}/text", path)
+    finally:
+        draft.discard()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that must be free."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    if not file_system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def unique_name(label: str) -> str:
     """``label`` with a random suffix, fit to name a folder or a namespace."""
     return f"{label}_{uuid.uuid4().hex[:16]}"

@@ -10,26 +10,47 @@ from pyspark.sql.types import StructType
 from fanpulse import schemas
 from fanpulse.functions.cleaning import as_flag
 from fanpulse.sources import files
+from fanpulse.sources.releases import Release
 
 FLAG_COLUMNS = ("is_planted_churn", "at_risk")
 
-# Where the output folder of a scored season keeps the two tables that reports read.
-SEASON_TABLES = {
-    "fans": ("tables/fans", schemas.FANS),
-    "stored_snapshots": ("tables/weekly_snapshots", schemas.SNAPSHOTS),
-}
+# What the output folder of a scored season calls the two tables that reports read.
+SEASON_TABLES = {"fans": ("fans", schemas.FANS), "stored_snapshots": ("weekly_snapshots", schemas.SNAPSHOTS)}
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_folders(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet rows in some folders under ``root``, with the partition values that their paths name."""
+    if not folders:
+        return empty_frame(spark, schema)
+    # The partitions of one table may lie under different parents, one for each write.
+    reader = spark.read.schema(schema).options(basePath=root, ignoreInvalidPartitionPaths=True)
+    return reader.parquet(*folders).select(*schema.names)
+
+
+def _read_season_table(spark: SparkSession, tables: str, name: str, newest_only: bool) -> DataFrame:
+    table, schema = SEASON_TABLES[name]
+    content = Release.current(spark, tables).tables.get(table)
+    if content is None:
+        raise FileNotFoundError(f"no table {table} has been published in {tables}")
+    partitions = [content.newest_partition()] if newest_only and content.folders else content.folders
+    return read_folders(spark, f"{tables}/{table}", [f"{tables}/{content.folders[p]}" for p in partitions], schema)
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str, newest_only: bool = False) -> DataFrame:
     """An input table under its declared schema, with every value as it was stored.
 
-    The output folder of a scored season serves as a data folder too, for its fans and its snapshots.
+    The output folder of a scored season serves as a data folder too, for its fans and its snapshots. It knows which
+    of its weeks is the newest, and with ``newest_only`` no other is read from it.
     """
-    path, schema = f"{data_dir}/{name}.parquet", schemas.INPUTS[name]
+    path = f"{data_dir}/{name}.parquet"
     if name in SEASON_TABLES and not files.exists(spark, path) and files.exists(spark, f"{data_dir}/tables"):
-        place, schema = SEASON_TABLES[name]
-        return spark.read.schema(schema).parquet(f"{data_dir}/{place}").select(*schema.names)
-    return spark.read.schema(schema).parquet(path)
+        return _read_season_table(spark, f"{data_dir}/tables", name, newest_only)
+    return spark.read.schema(schemas.INPUTS[name]).parquet(path)
+
+
+def read_recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reports on the latest week: just that week where the folder knows which it is, and else all weeks."""
+    return restore_flags(read_as_stored(spark, data_dir, "stored_snapshots", newest_only=True))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +63,11 @@ def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_input(spark, data_dir, "stored_snapshots"), read_input(spark, data_dir, "fans")
 
 
+def read_recent_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """That pair, for reports on the latest week."""
+    return read_recent_snapshots(spark, data_dir), read_input(spark, data_dir, "fans")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream, which picks up new files as they land."""
     reader = spark.readStream.schema(schemas.INPUTS[name])

@@ -7,16 +7,19 @@ go on without a file, and only once that file has been proved not to be Parquet.
 import logging
 from collections.abc import Collection
 from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import schemas
 from fanpulse.functions.periods import iso_week_start
+from fanpulse.operators.feeds import LOAD_KEY
 from fanpulse.sources import files
+from fanpulse.sources.damage import damaged_files, without_files
 from fanpulse.sources.exports import append_csv, exportable, read_csv
+from fanpulse.sources.folders import ParquetFolder, TableSpec
 from fanpulse.sources.inputs import empty_frame
-from fanpulse.sources.tables import Table, TableSpec
 
 # ``payload_id`` names the response that a row was loaded from. It is null in rows taken over from an older log.
 # The rows of one load share their subject and source, so they go into one file.
@@ -31,49 +34,36 @@ CSV_METRIC_LOG = TableSpec("metric_log_csv", schemas.METRICS)
 logger = logging.getLogger(__name__)
 
 
-def _sort_out(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str]]:
-    """The whole and the damaged data files at these paths."""
-    whole, damaged = [], []
-    for path in paths:
-        for file in files.data_files(spark, path):
-            (whole if files.is_whole_parquet(spark, file) else damaged).append(file)
-    for file in damaged:
-        logger.warning("%s is not a whole Parquet file; going on without its rows", file)
-    return whole, damaged
+def _salvaged(rows: DataFrame, paths: list[str]) -> tuple[DataFrame, list[str]]:
+    """A scan of these paths less its damaged files, and their names."""
+    damaged = damaged_files(rows.sparkSession, paths)
+    for uri in damaged:
+        logger.warning("%s is not a whole Parquet file; going on without its rows", unquote(uri))
+    return without_files(rows, damaged), [unquote(uri) for uri in damaged]
 
 
-def _read_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(schemas.METRICS).parquet(*paths) if paths else empty_frame(spark, schemas.METRICS)
-
-
-def _older_paths(spark: SparkSession, data_dir: str) -> list[str]:
+def _older_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     path = f"{data_dir}/metric_log.parquet"
-    return [path] if files.exists(spark, path) else []
+    if not files.exists(spark, path):
+        return empty_frame(spark, schemas.METRICS), []
+    return spark.read.schema(schemas.METRICS).parquet(path), [path]
 
 
 def read_older_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's own log, which is empty if the folder has none."""
-    paths = _older_paths(spark, data_dir)
-    # Spark fails on any other damaged file, but would pass over these without a word.
-    if emptied := [file for path in paths for file, size in files.data_files(spark, path).items() if not size]:
-        raise ValueError(f"{emptied[0]} has no bytes, so it is not a whole Parquet file")
-    return _read_rows(spark, paths)
+    rows, paths = _older_log(spark, data_dir)
+    # Spark would fail on most damaged files by itself, but pass over one without bytes.
+    if damaged := damaged_files(spark, paths):
+        raise ValueError(f"{unquote(damaged[0])} is not a whole Parquet file")
+    return rows
 
 
 def salvage_older_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The rows of that log's whole files, and the names of its damaged ones."""
-    whole, damaged = _sort_out(spark, _older_paths(spark, data_dir))
-    return _read_rows(spark, whole), damaged
-
-
-class _Log(Table):
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the log if need be. Without rows nothing is written, and no log is created."""
-        if not rows.isEmpty():
-            super().append(rows)
+    return _salvaged(*_older_log(spark, data_dir))
 
 
-class MetricLog(_Log):
+class MetricLog(ParquetFolder):
     """The log that the feed jobs append to, partitioned by week."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -87,6 +77,16 @@ class MetricLog(_Log):
             log.seed(older_rows.withColumn("payload_id", F.lit(None)), is_whole)
         return log
 
+    @classmethod
+    def after(cls, spark: SparkSession, data_dir: str, folder: str):
+        """The log in ``folder``, continuing the data folder's. Once that has been taken over whole, it isn't read."""
+        log = cls(spark, folder)
+        return log if log.is_seeded() else cls._taking_over(spark, data_dir, folder)
+
+    @classmethod
+    def _taking_over(cls, spark: SparkSession, data_dir: str, folder: str):
+        return cls.continuing(read_older_log(spark, data_dir), folder)
+
     def read_weeks(self, days: Collection[date]) -> DataFrame:
         """The rows of the weeks that hold these days. No other week's files are even listed."""
         return self.read_partitions({day - timedelta(days=day.weekday()) for day in days})
@@ -106,20 +106,20 @@ class SalvagedLog(MetricLog):
         self.damaged_files: set[str] = set()
 
     @classmethod
-    def after(cls, spark: SparkSession, data_dir: str, folder: str) -> "SalvagedLog":
-        """The log in ``folder``, continuing the data folder's. Its start stays open until that one is whole again."""
+    def _taking_over(cls, spark: SparkSession, data_dir: str, folder: str) -> "SalvagedLog":
+        """The log's start stays open until the older one is whole again."""
         rows, damaged = salvage_older_log(spark, data_dir)
         log = cls.continuing(rows, folder, is_whole=not damaged)
         log.damaged_files.update(damaged)
         return log
 
     def _load(self, paths: list[str]) -> DataFrame:
-        whole, damaged = _sort_out(self.spark, paths)
+        rows, damaged = _salvaged(super()._load(paths), paths)
         self.damaged_files.update(damaged)
-        return super()._load(whole if damaged else paths)
+        return rows
 
 
-class CsvMetricLog(_Log):
+class CsvMetricLog(ParquetFolder):
     """The log for tools that read CSV. Every append adds new files, each with one header."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -132,4 +132,5 @@ class CsvMetricLog(_Log):
         return exportable(super()._conform(rows).replace("nan", None))
 
     def _add(self, rows: DataFrame, in_order: bool = False) -> None:
-        append_csv(self._conform(rows), self.folder, self.spec.name)
+        # A copy is completed row by row after a stop. A load isn't, so its rows must not be cut apart.
+        append_csv(self._conform(rows), self.folder, self.spec.name, keep_together=() if in_order else LOAD_KEY)

@@ -1,239 +1,303 @@
-"""The Parquet tables that the jobs keep, with the key checks and safe reruns that plain files lack.
+"""Tables with a primary key, which change whole or not at all.
 
-Each table has one writer at a time.
+New rows are first written to a fresh folder and checked there. Only then are the catalog and the release switched to
+that folder, so a write that fails leaves the earlier rows as they were, and a query that is under way finishes on
+them. Each output folder has one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fanpulse import schemas
-from fanpulse.sources import files
-from fanpulse.sources.inputs import empty_frame, restore_flags
-
-
-class KeyViolation(ValueError):
-    """Rows were refused because a primary key would be repeated or null."""
+from fanpulse.operators.lookups import look_up
+from fanpulse.sources import catalog, files
+from fanpulse.sources.folders import StoredRows, TableSpec, in_short_pages
+from fanpulse.sources.inputs import read_folders
+from fanpulse.sources.releases import WHOLE, Content, Release, partition_number
+from fanpulse.workspace import scratch_scope
 
+FANS = TableSpec("fans", schemas.FANS, key=("fan_id",))
+SNAPSHOTS = TableSpec("weekly_snapshots", schemas.SNAPSHOTS, key=("fan_id", "week"), partition_by=("week",))
 
-@dataclass(frozen=True)
-class TableSpec:
-    """Within a partition, rows that agree in ``cluster_by`` go into one file. It defaults to the key."""
+BUCKETS_SETTING = "spark.fanpulse.tables.buckets"
+# Unless that is set, there is a bucket for so many ids or for so many of the cluster's cores, whichever gives more.
+IDS_PER_BUCKET, CORES_PER_BUCKET = 5_000_000, 4
+LOAD = "load"
 
-    name: str
-    schema: StructType
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
 
+class KeyViolation(ValueError):
+    """Rows were refused because a primary key would be repeated or null."""
 
-FANS = TableSpec("fans", schemas.FANS, key=("fan_id",))
-SNAPSHOTS = TableSpec("weekly_snapshots", schemas.SNAPSHOTS, key=("fan_id", "week"), partition_by=("week",))
 
+class Table(StoredRows):
+    """A keyed table, partitioned by at most one integer column of its key.
 
-class Table:
-    """The table ``spec.name`` inside ``folder``. Rows are matched to its columns by name."""
+    Each of its writes is a :class:`Publication` of its own. New rows may be derived from the table itself.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.folder = files.qualified(spark, folder)
-        self.path = f"{self.folder}/{spec.name}"
+        if not spec.key or len(spec.partition_by) > 1 or not set(spec.partition_by) <= set(spec.key):
+            raise ValueError(f"{spec.name} needs a key, and can be partitioned only by one column of it")
+        super().__init__(spark, folder, spec)
+        self.name = spec.name
+
+    def exists(self) -> bool:
+        return self.spec.name in Release.current(self.spark, self.folder).tables
 
     def read(self) -> DataFrame:
-        """The current rows; none if the table has never been written."""
-        return self._load([self.path] if files.exists(self.spark, self.path) else [])
+        return self._load(self._content().folders.values())
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows that have one of ``values`` in the first partition column."""
-        return self._load([path for path in map(self._partition, sorted(values)) if files.exists(self.spark, path)])
+        folders = self._content().folders
+        return self._load([folder for partition, folder in folders.items() if partition_number(partition) in values])
 
-    def check_key(self, rows: DataFrame) -> None:
-        """Raise ``KeyViolation`` unless every row has a complete key of its own."""
-        key = self.spec.key
-        is_faulty = F.greatest(F.col("count") > 1, *[F.col(name).isNull() for name in key])
-        fault = rows.groupBy(*key).count().where(is_faulty).orderBy(*key).first()
-        if fault is not None:
-            raise KeyViolation(f"{self.spec.name}: a key is repeated or null, first {fault.asDict()}")
-
-    def replace(self, rows: DataFrame, is_checked: bool = False) -> None:
-        """Make ``rows`` the table's whole content, or raise ``KeyViolation`` and change nothing.
+    def newest_partition(self) -> int | None:
+        """The greatest value of the partition column that has rows. No data file is opened or listed for it."""
+        newest = self._content().newest_partition()
+        return newest and partition_number(newest)
 
-        A partitioned table's key is checked during the write, which Spark stages and swaps in only if it succeeds.
-        The rows of an unpartitioned one must not be read from the table itself; see ``rewrite``.
-        """
-        needs_check = bool(self.spec.key) and not is_checked
-        if self.spec.partition_by:
-            earlier = {folder: files.children(self.spark, folder) for folder in self._partitions()}
-            self._overwrite(rows, check_key=needs_check)
-            nothing = empty_frame(self.spark, self.spec.schema).drop(*self.spec.partition_by)
-            for folder, content in earlier.items():
-                # Spark names every file anew, so a partition with the same files as before got no rows.
-                if files.children(self.spark, folder) == content:
-                    nothing.write.mode("overwrite").parquet(folder)
-        else:
-            if needs_check:
-                self.check_key(rows)
-            self._overwrite(rows)
-        self._replaced()
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        with Publication(self) as change:
+            change.replace(self, rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall in, and no others. An unpartitioned table is one partition."""
-        self._overwrite(rows)
-        self._changed()
+        """Replace the partitions that ``rows`` fall in, and no others."""
+        with Publication(self) as change:
+            change.replace_partitions(self, rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows``, or none if one would break the key."""
-        if self.spec.key:
-            self.check_key(rows.select(*self.spec.key).unionByName(self.read().select(*self.spec.key)))
-        self._add(rows)
+        with Publication(self) as change:
+            change.append(self, rows)
 
-    def append_missing(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
-        """Add those of ``rows`` that aren't stored yet, which makes repeating the call harmless.
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses. They can be removed once no query or write is under way."""
+        in_use = {f"{self.folder}/{folder}" for folder in self._content().folders.values()}
+        folders = [path for path in files.children(self.spark, self.path) if path.startswith(f"{self.path}/{LOAD}_")]
+        partly_used = {folder.rpartition("/")[0] for folder in in_use}.intersection(folders)
+        folders += [folder for load in partly_used for folder in self._partitions_in(load).values()]
+        return sorted(set(folders) - in_use - partly_used)
 
-        A caller who knows which of the ``stored`` rows they could repeat spares the table a whole scan.
-        """
-        self._add(self._missing(rows, stored))
+    def _add(self, rows: DataFrame, in_order: bool = False) -> None:
+        with Publication(self) as change:
+            change.append(self, rows, are_new=True, in_order=in_order)
 
-    def seed(self, rows: DataFrame, is_whole: bool = True) -> None:
-        """Start the table from ``rows``, copied in their own order and so without a shuffle.
+    def _content(self) -> Content:
+        return Release.current(self.spark, self.folder).content(self.spec.name)
 
-        A copy that was cut short, or whose rows weren't whole, is completed next time. A finished one is left alone.
-        """
-        marker = f"{self.path}/_SEEDED"
-        if not files.exists(self.spark, marker):
-            self._add(self._missing(rows), in_order=True)
-            if is_whole:
-                files.touch(self.spark, marker)
+    def _columns(self) -> dict[str, str]:
+        return {column.name: column.dataType.simpleString() for column in self.spec.schema}
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """``replace_partitions`` for rows that are derived from the table itself.
+    def _load(self, folders: Collection[str]) -> DataFrame:
+        return read_folders(self.spark, self.path, [f"{self.folder}/{folder}" for folder in folders], self.spec.schema)
 
-        The new rows are staged in full before anything is overwritten. If the job stops after that,
-        ``finish_rewrites`` completes the change, so a job that rewrites must call it before it reads.
-        """
-        staged = files.OwnFolder(self.spark, f"{self.path}_staged", "rewrite")
-        self._conform(rows).write.parquet(f"{staged.path}/rows")
-        staged.seal()
-        self._apply_staged(staged.path)
-        staged.discard()
-
-    def finish_rewrites(self) -> None:
-        """Complete a ``rewrite`` that an earlier run staged but may not have applied."""
-        for staged in files.children(self.spark, f"{self.path}_staged"):
-            content = files.children(self.spark, staged)
-            if f"{staged}/{files.OwnFolder.SEAL}" in content and f"{staged}/_APPLIED" not in content:
-                self._apply_staged(staged)
-                files.touch(self.spark, f"{staged}/_APPLIED")
-
-    def _apply_staged(self, staged: str) -> None:
-        self._apply_rewrite(self.spark.read.schema(self.spec.schema).parquet(f"{staged}/rows"))
-
-    def _apply_rewrite(self, rows: DataFrame) -> None:
-        self.replace_partitions(rows)
-
-    def _partition(self, value: object) -> str:
-        return f"{self.path}/{self.spec.partition_by[0]}={value}"
-
-    def _partitions(self) -> list[str]:
-        return [folder for folder in files.children(self.spark, self.path) if folder.startswith(self._partition(""))]
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.spec.schema.names)
-
-    def _missing(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return rows
-        stored = self.read() if stored is None else stored
-        if self.spec.key:
-            return rows.join(stored, list(self.spec.key), "left_anti")
-        return self._conform(rows).exceptAll(self._conform(stored))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return restore_flags(rows).select(*[F.col(column.name).cast(column.dataType) for column in self.spec.schema])
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _partitions_in(self, load: str) -> dict[str, str]:
         if not self.spec.partition_by:
-            return rows
-        # Ranges split a large week evenly over many tasks, and keep a small one in a single file.
-        within = self.spec.cluster_by or self.spec.key or rows.columns
-        return rows.repartitionByRange(*dict.fromkeys([*self.spec.partition_by, *within]))
+            return {WHOLE: load}
+        inside = {path.rpartition("/")[2]: path for path in files.children(self.spark, load)}
+        return {name: path for name, path in inside.items() if name.startswith(f"{self.spec.partition_by[0]}=")}
 
-    def _overwrite(self, rows: DataFrame, check_key: bool = False) -> None:
-        rows, key = self._clustered(self._conform(rows)), self.spec.key
+    def _write(self, rows: DataFrame, load: str, n_buckets: int, in_order: bool) -> None:
+        """Write ``rows`` sorted by id, and check their key on the way, within the one shuffle that lays them out."""
+        rows, id_column = self._conform(rows), self.spec.key[0]
         complaint = f"{self.spec.name}: a key is repeated or null, such as "
-        if check_key:
-            # The rows of a key are in one task already, so this window needs no shuffle of its own.
-            is_faulty = F.greatest(F.col("_n_rows") > 1, *[F.col(name).isNull() for name in key])
-            refusal = F.when(is_faulty, F.raise_error(F.concat(F.lit(complaint), F.struct(*key).cast("string"))))
-            same_key = Window.partitionBy(*dict.fromkeys([*self.spec.partition_by, *key]))
-            rows = rows.withColumn("_n_rows", F.count("*").over(same_key)).where(refusal.isNull()).drop("_n_rows")
+        if n_buckets:
+            rows = self._refusing_bad_keys(self._bucketed(rows, n_buckets), complaint, "_task").drop("_task")
+        elif not in_order:
+            rows = self._refusing_bad_keys(self._clustered(rows), complaint)
+        writer = in_short_pages(rows).format("parquet").partitionBy(*self.spec.partition_by).option("path", load)
         try:
-            writer = rows.write.partitionBy(*self.spec.partition_by).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path)
+            if n_buckets:
+                # Spark writes buckets only for a named table. It is an external one, so its files outlive the name.
+                staged = files.unique_name(f"{self.name}_staged")
+                writer.bucketBy(n_buckets, id_column).sortBy(id_column).saveAsTable(staged)
+                self.spark.sql(f"DROP TABLE {staged}")
+            else:
+                writer.mode("append").save()
         except (PySparkException, Py4JJavaError) as error:
             if found := re.search(re.escape(complaint) + r"\{.*?\}", str(error)):
                 raise KeyViolation(found[0]) from None
             raise
 
-    def _add(self, rows: DataFrame, in_order: bool = False) -> None:
-        rows = self._conform(rows) if in_order else self._clustered(self._conform(rows))
-        rows.write.partitionBy(*self.spec.partition_by).mode("append").parquet(self.path)
-        self._changed()
+    def _bucketed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """Deal the files, one for each partition and bucket, evenly to the tasks that ``_task`` numbers."""
+        n_tasks = max(n_buckets, self.spark.sparkContext.defaultParallelism if self.spec.partition_by else 1)
+        partition = sum(F.coalesce(name, F.lit(0)).cast("long") for name in self.spec.partition_by)
+        file = partition * n_buckets + F.pmod(F.hash(self.spec.key[0]), F.lit(n_buckets))
+        return rows.withColumn("_task", F.pmod(file, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "_task")
 
-    def _changed(self) -> None:
-        """Called after a write that kept some of the earlier rows."""
+    def _refusing_bad_keys(self, rows: DataFrame, complaint: str, *dealt_by: str) -> DataFrame:
+        key = self.spec.key
+        same_key = Window.partitionBy(*dict.fromkeys([*self.spec.partition_by, *key, *dealt_by])).orderBy(key[0])
+        is_faulty = F.greatest(F.col("_copy") > 1, *[F.col(name).isNull() for name in key])
+        refusal = F.when(is_faulty, F.raise_error(F.concat(F.lit(complaint), F.struct(*key).cast("string"))))
+        return rows.withColumn("_copy", F.row_number().over(same_key)).where(refusal.isNull()).drop("_copy")
 
-    def _replaced(self) -> None:
-        """Called after a write that kept none."""
+    def _refuse_stored_keys(self, arrivals: dict[str, str]) -> None:
+        """Hold staged partitions against the same stored ones, of which only the pages around their ids are read."""
+        with scratch_scope(self.spark):
+            stored, key = self._searchable(arrivals.keys()).select(*self.spec.key), self.spec.key
+            if taken := look_up(stored, self._load(arrivals.values()), key).orderBy(*key).first():
+                raise KeyViolation(f"{self.spec.name}: a key is stored already, first {taken.asDict()}")
 
+    def _searchable(self, partitions: Collection[str]) -> DataFrame:
+        folders = self._content().folders
+        return self._load([folders[partition] for partition in partitions])
+
+    def _first_buckets(self, rows: DataFrame) -> int:
+        """How many buckets the output folder gets if these are the first rows in it."""
+        return 0
+
+    def _show(self, release: Release) -> None:
+        """Let readers other than this class see the table as ``release`` has it."""
 
-class CatalogTable(Table):
-    """A table that SQL can also reach, as ``namespace.name``."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, namespace: str):
-        if not re.fullmatch(r"\w+(\.\w+)*", namespace):
-            raise ValueError(f"{namespace!r} is not a valid namespace")
+class CatalogTable(Table):
+    """A table that SQL can also reach, as ``namespace.name``, bucketed and sorted by the id that its key begins with.
+
+    All tables of a folder get the same number of buckets, once and for all, so joins and windows on that id need no
+    shuffle. ``on_switch`` is called with the table's content whenever the name has been pointed at it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: TableSpec,
+        namespace: str,
+        on_switch: Callable[[Content], None] | None = None,
+    ):
         super().__init__(spark, folder, spec)
-        self.namespace = namespace
-        self.name = f"{namespace}.{spec.name}"
-
-    def create(self) -> None:
-        """Create the namespace and the table if they are absent, picking up any files already in place."""
-        self.create_namespace()
-        partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION :path",
-            {"path": self.path},
-        )
-        if self.spec.partition_by and files.exists(self.spark, self.path):
-            self.spark.catalog.recoverPartitions(self.name)
+        self.namespace, self.name = namespace, catalog.qualified_name(namespace, spec.name)
+        self._on_switch = on_switch
 
     def register(self) -> None:
-        """Point the name at this table's files and columns, whatever it stood for before. No file is removed."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            if catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is taken by a view or by a table whose files belong to the catalog")
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.create()
-
-    def create_namespace(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION :folder", {"folder": self.folder})
-
-    def _changed(self) -> None:
-        self.create()
-        self.spark.catalog.refreshTable(self.name)
-
-    def _replaced(self) -> None:
+        """Point the name at the table's current rows, creating it and its namespace if need be. No file is touched."""
+        release = Release.current(self.spark, self.folder)
+        self._show(release if release.number else Release(n_buckets=self._first_buckets(self.read())))
+
+    def _write(self, rows: DataFrame, load: str, n_buckets: int, in_order: bool) -> None:
+        catalog.create_namespace(self.spark, self.namespace, self.folder)
+        super()._write(rows, load, n_buckets, in_order)
+
+    def _searchable(self, partitions: Collection[str]) -> DataFrame:
+        # Through the catalog, a search for single ids also skips the buckets that can't hold them.
         self.register()
+        return self.spark.table(self.name).where(" OR ".join(partitions) or "true")
+
+    def _first_buckets(self, rows: DataFrame) -> int:
+        if chosen := self.spark.conf.get(BUCKETS_SETTING, None):
+            return int(chosen)
+        (n_ids,) = rows.agg(F.approx_count_distinct(self.spec.key[0])).first()
+        wanted = max(n_ids / IDS_PER_BUCKET, self.spark.sparkContext.defaultParallelism / CORES_PER_BUCKET)
+        return min(math.ceil(wanted), int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+    def _show(self, release: Release) -> None:
+        content = release.content(self.spec.name)
+        partitions = {partition: f"{self.folder}/{folder}" for partition, folder in content.folders.items()}
+        location = self.path if self.spec.partition_by else partitions.pop(WHOLE, f"{self.path}/empty")
+        columns, bucket_by = content.columns or self._columns(), self.spec.key[:1] if release.n_buckets else ()
+        layout = self.spec.partition_by, partitions, bucket_by, release.n_buckets
+        catalog.create_namespace(self.spark, self.namespace, self.folder)
+        catalog.ExternalTable(columns, location, *layout).put(self.spark, self.name)
+        if self._on_switch:
+            self._on_switch(content)
+
+
+class Publication:
+    """Changes to tables of one folder that take effect together when the ``with`` block ends, or not at all.
+
+    Each method stages its rows, and raises ``KeyViolation`` if they would break the key. A replacement returns them as
+    staged, for further use without being computed again. The release is written last. A job that is killed before
+    that has published nothing, and the next one to register the tables puts the catalog right.
+    """
+
+    def __init__(self, *tables: Table):
+        ((self._spark, self._folder),) = {(table.spark, table.folder) for table in tables}
+        current = Release.current(self._spark, self._folder)
+        self._tables, self._release = tables, replace(current, number=current.number + 1)
+        self._loads: list[files.OwnFolder] = []
+        self._additions: dict[str, str] = {}
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        staged = self._stage(table, rows)
+        self._record(table, Content(), staged)
+        return table._load(staged.values())
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+        staged = self._stage(table, rows)
+        self._record(table, self._release.content(table.spec.name), staged)
+        return table._load(staged.values())
+
+    def append(self, table: Table, rows: DataFrame, are_new: bool = False, in_order: bool = False) -> None:
+        """A new partition needs no look at stored rows. An existing one is searched, and then gains the new files.
+
+        Those are moved in one by one. If the job is killed in that moment, ``append_missing`` adds the rest.
+        """
+        stored, staged = self._release.content(table.spec.name), self._stage(table, rows, in_order)
+        joining = {partition: staged.pop(partition) for partition in staged.keys() & stored.folders.keys()}
+        if joining and not are_new:
+            table._refuse_stored_keys(joining)
+        for partition, folder in joining.items():
+            for file in files.children(self._spark, f"{self._folder}/{folder}"):
+                if file.endswith(".parquet"):
+                    self._additions[file] = f"{self._folder}/{stored.folders[partition]}/{file.rpartition('/')[2]}"
+        self._record(table, stored, staged)
+
+    def _stage(self, table: Table, rows: DataFrame, in_order: bool = False) -> dict[str, str]:
+        if table not in self._tables or any(load.path.startswith(f"{table.path}/") for load in self._loads):
+            raise ValueError(f"{table.name} isn't part of this publication, or has been changed in it already")
+        if not self._release.tables:
+            self._release = replace(self._release, n_buckets=table._first_buckets(rows))
+        load = files.OwnFolder(self._spark, table.path, LOAD)
+        self._loads.append(load)
+        table._write(rows, load.path, self._release.n_buckets, in_order)
+        partitions = table._partitions_in(load.path)
+        return {partition: path.removeprefix(f"{self._folder}/") for partition, path in partitions.items()}
+
+    def _record(self, table: Table, kept: Content, staged: dict[str, str]) -> None:
+        content = Content(kept.columns | table._columns(), kept.folders | staged)
+        self._release = replace(self._release, tables=self._release.tables | {table.spec.name: content})
+
+    def __enter__(self) -> "Publication":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error is None:
+            self._commit()
+        self._discard_unused()
+
+    def _commit(self) -> None:
+        moved = []
+        try:
+            for staged, place in self._additions.items():
+                files.move(self._spark, staged, place)
+                moved.append(staged)
+            self._show(self._release)
+            self._release.write(self._spark, self._folder)
+        except Exception:
+            for staged in moved:
+                files.move(self._spark, self._additions[staged], staged)
+            # If this fails too, the staged folders stay, since the catalog may still point at them.
+            self._show(Release.current(self._spark, self._folder))
+            self._discard_unused()
+            raise
+
+    def _show(self, release: Release) -> None:
+        for table in self._tables:
+            table._show(release)
+
+    def _discard_unused(self) -> None:
+        tables = Release.current(self._spark, self._folder).tables.values()
+        in_use = [f"{self._folder}/{folder}" for content in tables for folder in content.folders.values()]
+        for load in self._loads:
+            if not any(folder.startswith(load.path) for folder in in_use):
+                load.discard()

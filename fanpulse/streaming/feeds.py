@@ -11,13 +11,15 @@ from fanpulse.functions.columns import whole_quotient
 from fanpulse.functions.periods import iso_week_start
 from fanpulse.operators.feeds import LOAD_KEY
 from fanpulse.operators.joins import with_keys_of
+from fanpulse.operators.lookups import look_up
 from fanpulse.plans.feed_loading import load_payloads
 from fanpulse.schemas import DATE, LONG, METRICS, STRING, TIMESTAMP, schema_of
+from fanpulse.sources.folders import ParquetFolder, TableSpec
 from fanpulse.sources.metric_log import MetricLog
 from fanpulse.sources.payloads import PAGEVIEWS, SEARCH
-from fanpulse.sources.tables import Table, TableSpec
-from fanpulse.streaming.ledger import Ledger, VersionedTable, look_up
-from fanpulse.streaming.runtime import StreamJob
+from fanpulse.streaming.ledger import Ledger
+from fanpulse.streaming.published import DEFAULT_NAMESPACE, PublishedTable
+from fanpulse.streaming.runtime import PublishedStreamJob, StreamJob
 from fanpulse.workspace import materialize
 
 READINGS = schema_of(subject_id=LONG, source=STRING, observed_at=TIMESTAMP, reading=LONG, week_start_date=DATE)
@@ -66,17 +68,16 @@ class FeedIngestStream(StreamJob):
         return super().result().where(F.col("payload_id").isNotNull())
 
 
-class WeeklyMetricStream(StreamJob):
-    """Rolls single readings up into Monday-to-Sunday metrics.
+class WeeklyMetricStream(PublishedStreamJob):
+    """Rolls single readings up into Monday-to-Sunday metrics, published as ``namespace.weekly_metrics``.
 
     A week is published once a later one has a reading. After that, a late reading publishes a new version of its own
     subject's figure and of no other. A reading that is delivered twice counts once.
     """
 
-    table: VersionedTable
-
-    def __init__(self, spark: SparkSession, output: str):
-        table = VersionedTable(spark, output, _by_week("weekly_metrics", READING_METRICS, LOAD_KEY))
+    def __init__(self, spark: SparkSession, output: str, namespace: str = DEFAULT_NAMESPACE):
+        spec = _by_week("weekly_metrics", READING_METRICS, LOAD_KEY)
+        table = PublishedTable(spark, output, spec, namespace, READING_METRICS.names)
         self.readings = Ledger(spark, output, _by_week("weekly_metrics_ledger", READINGS))
         super().__init__(table, [table, self.readings])
 
@@ -96,9 +97,6 @@ class WeeklyMetricStream(StreamJob):
             due = due.union(look_up(self.readings.entries(late_weeks), late, LOAD_KEY))
         self.table.update(_roll_up(due), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table.current()
-
 
 class SettledMetricStream(StreamJob):
     """The same metrics for consumers that can't take a correction: each week is written once and never revised.
@@ -115,7 +113,7 @@ class SettledMetricStream(StreamJob):
         self.refused = Ledger(spark, output, _by_week("settled_metrics_set_aside", refused))
         days = schema_of(newest_day=DATE, week_start_date=DATE)
         self.progress = Ledger(spark, output, _by_week("settled_metrics_progress", days))
-        table = Table(spark, output, _by_week("settled_metrics", READING_METRICS, LOAD_KEY))
+        table = ParquetFolder(spark, output, _by_week("settled_metrics", READING_METRICS, LOAD_KEY))
         super().__init__(table, [self.readings, self.refused, self.progress])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """State on shared storage for streams that may drop no late row, kept so that a batch costs what it holds."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -8,26 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import schemas
-from fanpulse.operators.joins import with_keys_of
+from fanpulse.operators.lookups import look_up
 from fanpulse.sources import files
-from fanpulse.sources.tables import Table, TableSpec
+from fanpulse.sources.folders import ParquetFolder, TableSpec, in_short_pages
 
 COMPACTION_SETTING = "spark.fanpulse.ledger.maxBatches"
 DEFAULT_MAX_BATCHES = 64
-# With more ids than this, testing each row against all of them costs more than the skipped pages save.
-MOST_PUSHED_IDS = 200
-
-
-def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose keys occur in ``wanted``. The first key is an integer id that orders the files.
-
-    A few ids are also handed to the scan, which then reads only the Parquet pages that can hold them. They go as
-    equalities, since Parquet tests a page against a list only by the list's least and greatest value.
-    """
-    ids = wanted.select(keys[0]).dropna().take(MOST_PUSHED_IDS + 1)
-    if len(ids) <= MOST_PUSHED_IDS:
-        stored = stored.where(" OR ".join(f"{keys[0]} = {value:d}" for (value,) in sorted(set(ids))) or "false")
-    return with_keys_of(stored, wanted, keys)
 
 
 @dataclass(frozen=True)
@@ -38,7 +24,7 @@ class Landing:
     earlier: set
 
 
-class Ledger(Table):
+class Ledger(ParquetFolder):
     """Entries kept by week, which is the one partition column of ``spec``, and under that by batch.
 
     A repeated batch overwrites its own entries, and a week is read from its own folder alone. When a week has gathered
@@ -96,7 +82,7 @@ class Ledger(Table):
     def _apply_rewrite(self, rows: DataFrame) -> None:
         for (week,) in rows.select(self._week).distinct().collect():
             entries = rows.where(F.col(self._week) == week).drop(self._week)
-            writer = entries.sortWithinPartitions("batch_id", self._sorted_by).write.partitionBy("batch_id")
+            writer = in_short_pages(entries.sortWithinPartitions("batch_id", self._sorted_by)).partitionBy("batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._partition(week))
 
 
@@ -110,10 +96,9 @@ class VersionedTable(Ledger):
     def update(self, rows: DataFrame, batch_id: int) -> None:
         self.replace_partitions(rows.withColumns({"version": F.lit(batch_id), "batch_id": F.lit(batch_id)}))
 
-    def current(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The newest row of every key, or of those in ``keys``; as it stood ``before`` a batch, if given."""
-        versions = self.entries(before=before)
-        return self._newest(versions if keys is None else look_up(versions, keys, self.spec.key)).drop("version")
+    def current(self, keys: DataFrame, partitions: Collection | None = None, before: int | None = None) -> DataFrame:
+        """The newest row of each of the ``keys``, which lie in these ``partitions``, as it stood ``before`` a batch."""
+        return self._newest(look_up(self.entries(partitions, before=before), keys, self.spec.key)).drop("version")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), "version").alias("newest")

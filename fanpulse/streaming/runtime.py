@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fanpulse.sources.tables import Table
+from fanpulse.sources.folders import ParquetFolder
 from fanpulse.streaming.ledger import Ledger
+from fanpulse.streaming.published import PublishedTable
 from fanpulse.workspace import scratch_scope
 
 
@@ -16,7 +17,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, table: Table, ledgers: Sequence[Ledger] = ()):
+    def __init__(self, table: ParquetFolder, ledgers: Sequence[Ledger] = ()):
         self.table, self.ledgers = table, ledgers
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,3 +48,16 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class PublishedStreamJob(StreamJob):
+    """A stream whose output is read by its name in the catalog, from the moment that it starts."""
+
+    table: PublishedTable
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.table.publish()
+        return super().start(stream, every)
+
+    def result(self) -> DataFrame:
+        return self.table.rows()

@@ -10,14 +10,20 @@ from pyspark.sql.types import ArrayType
 from fanpulse.config import DEFAULT_MODEL, DEFAULT_RULE, SIGNALS, ChurnRule, ScoringModel
 from fanpulse.functions.periods import seconds_between, window_start
 from fanpulse.operators.joins import join_lookup
+from fanpulse.operators.lookups import look_up
 from fanpulse.operators.scoring import in_weeks, mean_aggregates, weekly_totals
 from fanpulse.plans.season import affected_weeks, score_weeks
 from fanpulse.schemas import DOUBLE, INT, LONG, schema_of
-from fanpulse.sources.tables import SNAPSHOTS, Table, TableSpec
-from fanpulse.streaming.ledger import Ledger, VersionedTable, look_up
-from fanpulse.streaming.runtime import StreamJob
+from fanpulse.sources.folders import ParquetFolder, TableSpec
+from fanpulse.sources.tables import SNAPSHOTS
+from fanpulse.streaming.ledger import Ledger
+from fanpulse.streaming.published import DEFAULT_NAMESPACE, PublishedTable
+from fanpulse.streaming.runtime import PublishedStreamJob, StreamJob
 from fanpulse.workspace import materialize
 
+# These two decide where a fan's state is stored, so they can't change while an output is being continued.
+FAN_RANGE_BITS, N_FAN_RANGES = 12, 64
+
 WEEK_TOTALS = schema_of(week=INT, n_rows=LONG, **{f"{signal}_total": DOUBLE for signal in SIGNALS})
 AVERAGES = schema_of(fan_id=LONG, last_week=INT, n_rows=LONG, **{f"{signal}_avg": DOUBLE for signal in SIGNALS})
 COMPLETENESS = TableSpec(
@@ -41,7 +47,7 @@ class SnapshotStream(StreamJob):
         self.model, self.rule = model, rule
         totals = TableSpec("weekly_snapshots_ledger", schema_of(WEEK_TOTALS, fan_id=LONG), partition_by=("week",))
         self.ledger = Ledger(spark, output, totals)
-        super().__init__(Table(spark, output, SNAPSHOTS), [self.ledger])
+        super().__init__(ParquetFolder(spark, output, SNAPSHOTS), [self.ledger])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(in_weeks(self.model.weeks)).drop("arrived_at")
@@ -69,20 +75,25 @@ class SnapshotStream(StreamJob):
         self.table.replace_partitions(scored)
 
 
-class SignalAverageStream(StreamJob):
-    """Keeps one row per fan with the recency-weighted means as of that fan's own latest week.
+def _fan_range() -> Column:
+    """Stretches of neighbouring ids, dealt in turn to a fixed number of folders, so sparse ids make no more of them."""
+    return F.pmod(F.shiftright("fan_id", FAN_RANGE_BITS), F.lit(N_FAN_RANGES)).cast("int").alias("fan_range")
 
-    Each row carries the weekly totals of its window, which is all the state that the next batch needs. A batch adds a
-    new version of the rows of its own fans, and leaves all others where they are.
-    """
 
-    table: VersionedTable
+class SignalAverageStream(PublishedStreamJob):
+    """Keeps ``namespace.signal_averages``: one row per fan, with the recency-weighted means as of its own latest week.
+
+    Each version carries the weekly totals of its window, which is all the state that the next batch needs. A batch
+    reads only its own fans' ranges and adds a new version of their rows. Each range is compacted on its own.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, model: ScoringModel = DEFAULT_MODEL):
+    def __init__(
+        self, spark: SparkSession, output: str, model: ScoringModel = DEFAULT_MODEL, namespace: str = DEFAULT_NAMESPACE
+    ):
         self.model = model
-        # A fan's versions must stay together to be compacted, so the whole season is one part.
-        rows = schema_of(AVERAGES, window_totals=ArrayType(WEEK_TOTALS), part=INT)
-        table = VersionedTable(spark, output, TableSpec("signal_averages", rows, ("fan_id",), partition_by=("part",)))
+        rows = schema_of(AVERAGES, window_totals=ArrayType(WEEK_TOTALS), fan_range=INT)
+        spec = TableSpec("signal_averages", rows, ("fan_id",), partition_by=("fan_range",))
+        table = PublishedTable(spark, output, spec, namespace, AVERAGES.names)
         super().__init__(table, [table])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -90,8 +101,10 @@ class SignalAverageStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(weekly_totals(batch))
-        stored = self.table.current(arrived, before=batch_id).select("fan_id", F.inline("window_totals"))
-        self.table.update(self._averages(stored.unionByName(arrived)).withColumn("part", F.lit(0)), batch_id)
+        ranges = [number for (number,) in arrived.select(_fan_range()).distinct().collect()]
+        stored = self.table.current(arrived, ranges, before=batch_id).select("fan_id", F.inline("window_totals"))
+        # Laying the rows out samples them first, which would otherwise read and merge the state twice.
+        self.table.update(materialize(self._averages(stored.unionByName(arrived))).select("*", _fan_range()), batch_id)
 
     def _averages(self, totals: DataFrame) -> DataFrame:
         figures = [name for name in WEEK_TOTALS.names if name != "week"]
@@ -106,9 +119,6 @@ class SignalAverageStream(StreamJob):
             .agg(*mean_aggregates(), F.collect_list(F.struct(*WEEK_TOTALS.names)).alias("window_totals"))
         )
 
-    def result(self) -> DataFrame:
-        return self.table.current().select(*AVERAGES.names)
-
 
 def _added_up(*counts: str) -> list[Column]:
     return [*[F.sum(name).alias(name) for name in counts], F.max("max_late_seconds").alias("max_late_seconds")]
@@ -126,7 +136,7 @@ class CompletenessStream(StreamJob):
         seen = schema_of(fan_id=LONG, week=INT, n_rows=LONG, n_late_rows=LONG, max_late_seconds=LONG)
         self.arrivals = Ledger(spark, output, TableSpec("week_completeness_ledger", seen, partition_by=("week",)))
         self.changes = Ledger(spark, output, replace(COMPLETENESS, name="week_completeness_changes"), self._totals)
-        super().__init__(Table(spark, output, COMPLETENESS), [self.arrivals, self.changes])
+        super().__init__(ParquetFolder(spark, output, COMPLETENESS), [self.arrivals, self.changes])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("fan_id", "week", "arrived_at")

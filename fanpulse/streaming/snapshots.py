@@ -8,10 +8,12 @@ from fanpulse.functions.engagement import is_flagged, is_labelled, usable_score
 from fanpulse.operators.churn import with_streaks
 from fanpulse.operators.evaluation import outcome_counts
 from fanpulse.operators.joins import attach_fans, with_keys_of
+from fanpulse.operators.lookups import look_up
 from fanpulse.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from fanpulse.sources.tables import Table, TableSpec
-from fanpulse.streaming.ledger import Ledger, look_up
+from fanpulse.sources.folders import ParquetFolder, TableSpec
+from fanpulse.streaming.ledger import Ledger
 from fanpulse.streaming.runtime import StreamJob
+from fanpulse.workspace import materialize
 
 SCORES = schema_of(fan_id=LONG, week=INT, engagement_score=DOUBLE)
 
@@ -30,11 +32,13 @@ class DashboardStream(StreamJob):
             true_positives=LONG,
             false_negatives=LONG,
         ),
+        partition_by=("week",),
+        cluster_by=("week",),
     )
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str, fans: DataFrame):
-        super().__init__(Table(spark, output, self.spec))
+        super().__init__(ParquetFolder(spark, output, self.spec))
         self.fans = fans
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ class DashboardStream(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch)
+        self.table.replace_partitions(materialize(batch))
 
 
 class DeclineAlertStream(StreamJob):
@@ -67,7 +71,7 @@ class DeclineAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, rule: ChurnRule = DEFAULT_RULE):
         self.rule = rule
         self.ledger = Ledger(spark, output, TableSpec("decline_alerts_ledger", SCORES, partition_by=("week",)))
-        super().__init__(Table(spark, output, self.spec), [self.ledger])
+        super().__init__(ParquetFolder(spark, output, self.spec), [self.ledger])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SCORES.names).dropna()

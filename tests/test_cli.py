@@ -5,6 +5,7 @@ from fanpulse.config import ChurnRule, ScoringModel
 from fanpulse.queries import reports_sql, value_sql
 from fanpulse.sources.exports import read_csv
 from fanpulse.sources.files import unique_name
+from fanpulse.sources.inputs import read_input
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, data_files, fetch
 
@@ -31,10 +32,10 @@ def test_a_season_runs_with_the_parameters_given_and_can_be_continued(spark, com
 def test_a_scored_season_can_be_published_drilled_into_and_validated(spark, command, tmp_path, capsys):
     scored, namespace = tmp_path / "scored", unique_name("test")
     assert command("run-season", "--season-weeks", 9, "--output", scored, "--namespace", unique_name("test")) == 0
-    stored = spark.read.parquet(f"{scored}/tables/weekly_snapshots").collect()
+    stored = read_input(spark, str(scored), "stored_snapshots").collect()
 
     assert command("publish-mart", "--output", scored, "--namespace", namespace, source=scored) == 0
-    assert_rows(spark.table(f"{namespace}.weekly_snapshots"), stored)
+    assert_rows(spark.table(f"{namespace}.weekly_snapshots").select(*schemas.SNAPSHOTS.names), stored)
 
     listed = spark.table(f"{namespace}.v_at_risk_current").join(spark.table(f"{namespace}.fans"), "fan_id").first()
     assert command("drilldown", listed.fan_id, source=scored) == 0
@@ -52,7 +53,7 @@ def test_a_scored_season_can_be_published_drilled_into_and_validated(spark, comm
 def test_a_seeded_weekly_run_stores_real_values(spark, command, small_dir, tmp_path):
     options = ["--output", tmp_path, "--namespace", unique_name("test")]
     assert command("advance-week", "--seed", "--with-value", *options) == 0
-    stored = spark.read.parquet(f"{tmp_path}/tables/weekly_snapshots")
+    stored = spark.table(f"{options[-1]}.weekly_snapshots")
     expected = fetch(f"SELECT sum(clv) FROM ({value_sql.ESTIMATE_CLV})", small_dir)
     assert_rows(stored.where("week < 18").groupBy().sum("clv"), expected)
     assert not stored.where("week = 18 AND clv > 0").isEmpty()
@@ -116,3 +117,14 @@ def test_the_mart_is_published_to_the_namespace_given(spark, command, tmp_path,
     assert command("publish-mart", "--output", tmp_path, "--namespace", namespace) == 0
     assert len(spark.catalog.listTables(namespace)) == 5
     assert "v_at_risk_current" in capsys.readouterr().out
+
+
+def test_a_mart_is_refreshed_and_names_the_folders_that_it_has_left_behind(spark, command, tmp_path):
+    namespace, mart = unique_name("test"), tmp_path / "mart"
+    assert command("refresh-mart", "--output", mart, "--namespace", namespace) == 0
+    assert spark.sql(f"SELECT max(week) FROM {namespace}.v_tier_by_plan").first()[0] == 18
+    with pytest.raises(SystemExit, match="week 19 lies outside"):
+        command("refresh-mart", "--output", mart, "--namespace", namespace)
+    assert command("list-superseded", "--output", tmp_path, source=mart) == 0
+    listed = spark.read.csv(str(tmp_path / "superseded_folders"), header=True)
+    assert_rows(listed.select("table_name"), [("fans",)])

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,8 @@ from fanpulse import schemas
 from fanpulse.cli import QUERIES
 from fanpulse.operators import feeds
 from fanpulse.plans import feed_loading
-from fanpulse.sources import unusual_json
-from fanpulse.sources.metric_log import CsvMetricLog, MetricLog, SalvagedLog, read_older_log
+from fanpulse.sources import damage, files, unusual_json
+from fanpulse.sources.metric_log import CsvMetricLog, MetricLog, SalvagedLog, read_older_log, salvage_older_log
 from tests.support import assert_rows, data_files
 
 WEEK = date(2026, 8, 10)
@@ -136,6 +137,32 @@ def test_the_weekly_run_goes_on_names_the_file_and_takes_its_rows_once_it_is_men
     assert run() == ([], ["part-cut.parquet"])
 
 
+@pytest.mark.parametrize("small_file_bytes", [damage.SMALL_FILE_BYTES, 100])
+def test_only_damaged_files_are_opened_outside_the_executors(spark, damaged_source, monkeypatch, small_file_bytes):
+    (source, file, whole), touched = damaged_source, []
+    for number in range(60):
+        file.with_name(f"sound {number}%.parquet").write_bytes(whole)
+    file.with_name("100% é+empty.parquet").write_bytes(b"")
+    monkeypatch.setattr(damage, "SMALL_FILE_BYTES", small_file_bytes)
+
+    def noting(spark, path, resolve=files._resolve):
+        touched.append(path.rpartition("/")[2])
+        return resolve(spark, path)
+
+    monkeypatch.setattr(files, "_resolve", noting)
+    rows, damaged = salvage_older_log(spark, source)
+    assert damaged == [f"file:{file.with_name('100% é+empty.parquet')}", f"file:{file}"] and rows.count() == 61
+    assert sorted(touched) == ["100% é+empty.parquet", "2.parquet", "metric_log.parquet"]
+
+
+def test_an_older_log_that_was_taken_over_whole_is_never_read_again(spark, damaged_source, tmp_path, work_of):
+    source, file, whole = damaged_source
+    file.write_bytes(whole)
+    assert SalvagedLog.after(spark, source, str(tmp_path)).read().count() == 2
+    for kind in (MetricLog, SalvagedLog):
+        assert not work_of(partial(kind.after, spark, source, str(tmp_path))).tasks
+
+
 def test_a_log_that_is_no_parquet_at_all_counts_as_empty_in_the_weekly_run(spark, payloads, tmp_path):
     (tmp_path / "metric_log.parquet").write_bytes(b"\x00 not parquet")
     log = SalvagedLog.after(spark, str(tmp_path), str(tmp_path))
@@ -211,9 +238,9 @@ def test_backfilling_never_rewrites_the_log(frame, payloads, tmp_path):
     older = [(1, WEEK, "pageviews", None, None)] * 2
     landed = payloads([(1, "pageviews", VIEWS), (1, "search_interest", SEARCH)])
     feed_loading.backfill(MetricLog.continuing(frame(schemas.METRICS, older), str(tmp_path)), landed)
-    files = data_files(tmp_path)
+    earlier_files = data_files(tmp_path)
     log = feed_loading.backfill(MetricLog.continuing(frame(schemas.METRICS, older), str(tmp_path)), landed)
-    assert data_files(tmp_path) == files
+    assert data_files(tmp_path) == earlier_files
     added = (1, WEEK, "search_interest", "search_interest_score", 42.0, True)
     assert_rows(log, [*[(*row, False) for row in older], added])
 

@@ -1,8 +1,9 @@
 from pyspark.sql import functions as F
 
+from fanpulse.operators.lookups import CELLS, MOST_RANGES, look_up
 from fanpulse.schemas import INT, LONG, schema_of
-from fanpulse.sources.tables import TableSpec
-from fanpulse.streaming.ledger import COMPACTION_SETTING, MOST_PUSHED_IDS, VersionedTable, look_up
+from fanpulse.sources.folders import TableSpec
+from fanpulse.streaming.ledger import COMPACTION_SETTING, VersionedTable
 from tests.support import assert_rows
 
 VISITS = TableSpec("visits", schema_of(fan_id=LONG, n_visits=LONG, week=INT), ("fan_id",), partition_by=("week",))
@@ -27,6 +28,19 @@ def test_a_few_keys_are_read_without_scanning_the_others(spark, frame, tmp_path,
 
 
 def test_any_number_of_keys_is_found(spark):
-    for n_wanted in (0, MOST_PUSHED_IDS, MOST_PUSHED_IDS + 50):
+    for n_wanted in (0, MOST_RANGES, MOST_RANGES + 50, CELLS + 50):
         wanted = spark.range(0, 2 * n_wanted, 2)
-        assert_rows(look_up(spark.range(1000), wanted, ["id"]), wanted)
+        assert_rows(look_up(spark.range(10_000), wanted, ["id"]), wanted)
+
+
+def test_ids_at_both_ends_of_the_integers_are_found(spark, frame):
+    ends = frame("id long", [(-(2**63),), (-1,), (2**63 - 1,)])
+    for wanted in (ends, ends.union(spark.range(CELLS))):
+        assert_rows(look_up(ends.union(spark.range(2 * CELLS)), wanted, ["id"]), wanted)
+
+
+def test_many_keys_in_a_few_stretches_are_read_without_scanning_the_others(spark, tmp_path, work_of):
+    table, fans = VersionedTable(spark, str(tmp_path), VISITS), spark.range(N_FANS).toDF("fan_id")
+    table.update(fans.withColumns({"n_visits": F.lit(1), "week": F.lit(0)}), 0)
+    found = table.current(spark.range(3000).union(spark.range(90_000, 93_000)).toDF("fan_id"))
+    assert work_of(found.collect).n_read < N_FANS / 5 and found.count() == 6000

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from fanpulse import schemas
 from fanpulse.config import ChurnRule, ScoringModel
 from fanpulse.queries import streams_sql
+from fanpulse.sources.files import unique_name
 from fanpulse.sources.inputs import read_input, stream_input
 from fanpulse.sources.metric_log import MetricLog, read_older_log
 from fanpulse.streaming.feeds import FeedIngestStream, SettledMetricStream, WeeklyMetricStream
@@ -20,7 +21,7 @@ from fanpulse.streaming.ledger import COMPACTION_SETTING, Ledger
 from fanpulse.streaming.signals import CompletenessStream, SignalAverageStream, SnapshotStream
 from fanpulse.streaming.snapshots import DashboardStream, DeclineAlertStream
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, data_files
 
 # Per stream: its input table, the column that mostly orders its arrival, and how to set it up.
 JOBS = {
@@ -174,3 +175,87 @@ def test_a_week_settles_once_after_its_grace_and_is_never_revised(spark, frame,
     assert_rows(deliver(sunday_night, (datetime(2025, 10, 27), 5), (datetime(2025, 11, 5), 1)), settled)
     assert_rows(deliver((datetime(2025, 10, 28), 7)), settled)
     assert_rows(job.set_aside().select("reading", "reason"), [(9, "dated after its arrival"), (7, "too late")])
+
+
+PUBLISHED = {
+    "signal_averages": ("fan_signals", lambda spark, *place: SignalAverageStream(spark, place[0], namespace=place[1])),
+    "weekly_metrics": ("feed_readings", WeeklyMetricStream),
+}
+
+
+def signal(fan_id, value):
+    return fan_id, 1, value, value, value
+
+
+def views(subject_id, day, value):
+    return subject_id, "pageviews", datetime(2025, 11, day), value, False, datetime(2025, 12, 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "deliveries", "after_two", "after_three"),
+    [
+        (
+            "signal_averages",
+            "fan_id, attendance_avg",
+            [[signal(1, 0.2), signal(2, 0.5), signal(10**12, 1.0)], [signal(1, 0.4)], [signal(1, 0.9)]],
+            [(1, 0.3), (2, 0.5), (10**12, 1.0)],
+            [(1, 0.5), (2, 0.5), (10**12, 1.0)],
+        ),
+        (
+            "weekly_metrics",
+            "subject_id, value",
+            [[views(1, 3, 10), views(2, 3, 7), views(3, 10, 1), views(4, 17, 1)], [views(1, 4, 5)], [views(1, 5, 1)]],
+            [(1, 15.0), (2, 7.0), (3, 1.0)],
+            [(1, 16.0), (2, 7.0), (3, 1.0)],
+        ),
+    ],
+)
+def test_plain_sql_gets_one_row_per_key_after_a_late_batch_a_stop_and_a_compaction(
+    spark, frame, tmp_path, setting, monkeypatch, name, columns, deliveries, after_two, after_three
+):
+    (table, set_up), namespace, reader = PUBLISHED[name], unique_name("test"), spark.newSession()
+    setting(COMPACTION_SETTING, "1")
+
+    def deliver(rows=None):
+        if rows is not None:
+            land(tmp_path, table, frame(schemas.INPUTS[table], rows).toArrow())
+        set_up(spark, str(tmp_path / "the club's"), namespace).catch_up(stream_input(spark, str(tmp_path), table))
+
+    def published():
+        return reader.sql(f"SELECT {columns} FROM {namespace}.{name}")
+
+    def lose_rows_and_stop(ledger, merged, apply=Ledger._apply_rewrite):
+        apply(ledger, merged.limit(1))
+        raise ConnectionError("stopped by the test")
+
+    deliver([])
+    assert_rows(published(), [])
+    deliver(deliveries[0])
+    deliver(deliveries[1])
+    assert_rows(published(), after_two)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(Ledger, "_apply_rewrite", lose_rows_and_stop)
+        deliver(deliveries[2])
+    assert_rows(published(), after_two)
+    deliver()
+    assert_rows(published(), after_three)
+
+    # A catalog that lives in memory starts empty again.
+    spark.sql(f"DROP VIEW {namespace}.{name}")
+    deliver()
+    assert_rows(published(), after_three)
+
+
+def test_a_batch_of_neighbouring_fans_reads_and_compacts_only_their_range(spark, frame, tmp_path, setting, work_of):
+    output = tmp_path / "output"
+    setting(COMPACTION_SETTING, "1")
+
+    def deliver(fans):
+        land(tmp_path, "fan_signals", frame(schemas.SIGNALS, [signal(fan, 0.5) for fan in fans]).toArrow())
+        SignalAverageStream(spark, str(output)).catch_up(stream_input(spark, str(tmp_path), "fan_signals"))
+
+    deliver(range(60_000))
+    earlier_files = data_files(output)
+    assert work_of(lambda: deliver(range(9000, 10_000))).n_read < 12_000
+    deliver(range(9000, 10_000))
+    assert {file.parents[1].name for file in data_files(output) ^ earlier_files} == {"fan_range=2"}

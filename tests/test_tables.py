@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from fanpulse import schemas, workspace
 from fanpulse.plans.mart import Mart, export_season, publish
-from fanpulse.sources.exports import read_csv
+from fanpulse.sources.exports import FILE_ROWS, read_csv, read_weekly_csv, write_weekly_csv
 from fanpulse.sources.files import unique_name
+from fanpulse.sources.folders import ParquetFolder
 from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable, KeyViolation, Table
 from tests.support import assert_rows, data_files
 
@@ -83,18 +84,18 @@ def test_seeding_needs_no_shuffle_and_a_checked_replacement_only_one(spark, snap
 
 
 def test_a_rewrite_that_stops_halfway_is_finished_by_the_next_run(spark, snapshots, tmp_path, monkeypatch):
-    table = Table(spark, str(tmp_path), SNAPSHOTS)
-    table.replace(snapshots(WEEK_1))
+    table = ParquetFolder(spark, str(tmp_path), SNAPSHOTS)
+    table.append(snapshots(WEEK_1))
 
-    def lose_rows_and_stop(rows):
-        table.replace(snapshots(WEEK_1[:1]))
+    def lose_rows_and_stop(rows, overwrite=table.replace_partitions):
+        overwrite(snapshots(WEEK_1[:1]))
         raise ConnectionError
 
     monkeypatch.setattr(table, "replace_partitions", lose_rows_and_stop)
     with pytest.raises(ConnectionError):
         table.rewrite(table.read().withColumn("tier", F.lit("first")))
 
-    restarted = Table(spark, str(tmp_path), SNAPSHOTS)
+    restarted = ParquetFolder(spark, str(tmp_path), SNAPSHOTS)
     restarted.finish_rewrites()
     assert_rows(restarted.read().select("fan_id", "tier"), [(1, "first"), (2, "first")])
     restarted.rewrite(restarted.read().withColumn("tier", F.lit("second")))
@@ -119,6 +120,16 @@ def test_csv_exports_lose_nothing_and_replace_earlier_ones(spark, frame, snapsho
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_one_large_week_is_read_back_by_several_tasks(spark, tmp_path, work_of):
+    fields = "id AS fan_id", "1 AS week", "id / 8 AS engagement_score", "'two\nlines' AS tier", "true AS at_risk"
+    week = spark.range(2 * FILE_ROWS + 1, numPartitions=1).selectExpr(*fields)
+    write_weekly_csv(week, str(tmp_path))
+    figures = F.count("*"), F.bit_xor(F.xxhash64(*week.columns))
+    expected = week.agg(*figures).collect()
+    work = work_of(lambda: assert_rows(read_weekly_csv(spark, str(tmp_path)).agg(*figures), expected))
+    assert work.most_read_by_a_task <= FILE_ROWS + 1
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = workspace.materialize(spark.range(2))

@@ -348,3 +348,77 @@ def test_engagement_market_correlation(query):
         ),
         [(1, "s", "mixed", 3, 0.5), (1, "s", "flat", 3, None), (1, "s", "short", 2, None)],
     )
+
+
+# Fan 1 leaves for a year and returns, fan 2 gets a refund, and fan 3 has no plan and is the whole of its cohort.
+RENEWALS = [
+    (1, 2020, "club", 100.0, "Engaged", 0, False),
+    (1, 2022, "standard", 40.0, "Dormant", 1, True),
+    (1, 2023, "standard", nan, None, None, True),
+    (2, 2020, "club", 200.0, "Engaged", None, True),
+    (2, 2021, "club", -30.0, "Cooling", 2, False),
+    (3, 2021, None, 10.0, "Engaged", 0, False),
+]
+
+
+def test_clv_backtest(query):
+    assert_rows(
+        query("clv_backtest", renewals=RENEWALS),
+        [
+            (2020, "club", "Engaged", False, 3, 2, 0.5, 75_000.0, 1.5, 5.0, 5 / 75_000),
+            (2021, "club", "Cooling", True, 2, 1, 0.0, 15_000.0, 0.0, 0.0, 0.0),
+            (2022, "standard", "Dormant", True, 1, 1, 1.0, 500.0, 1.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_cohort_retention(query):
+    assert_rows(
+        query("cohort_retention", renewals=RENEWALS),
+        [
+            (2020, "club", 2020, 2, 2, 2, 1.0, 300.0, 150.0),
+            (2020, "club", 2021, 2, 1, 1, 0.5, -30.0, 135.0),
+            (2020, "club", 2022, 2, 1, 0, 0.0, 40.0, 155.0),
+            (2020, "club", 2023, 2, 1, 0, 0.0, 0.0, 155.0),
+            (2021, None, 2021, 1, 1, 1, 1.0, 10.0, 10.0),
+            (2021, None, 2022, 1, 0, 0, 0.0, 0.0, 10.0),
+            (2021, None, 2023, 1, 0, 0, 0.0, 0.0, 10.0),
+        ],
+    )
+
+
+def test_publish_scored_season(query):
+    # Fan 1's means are 1, 7.4/11, 6/15 and 4.6/18, so it falls behind one steady fan a week. Fan 4 is unlisted.
+    levels = {1: [1.0, 0.4, 0.0, 0.0], 2: [0.8] * 4, 3: [0.5] * 4, 4: [0.3] * 4}
+    signals = [(fan_id, week, *[level] * 3) for fan_id in levels for week, level in enumerate(levels[fan_id], 15)]
+    assert_rows(
+        query("publish_scored_season", fan_signals=signals, fans=[fan(1, label=1), fan(2), fan(3, plan=None)]),
+        [
+            (15, "club", 2, 87.5, 0, 0),
+            (15, None, 1, 50.0, 0, 0),
+            (16, "club", 2, 87.5, 0, 0),
+            (16, None, 1, 50.0, 0, 0),
+            (17, "club", 2, 75.0, 0, 0),
+            (17, None, 1, 75.0, 0, 0),
+            (18, "club", 2, 62.5, 1, 1),
+            (18, None, 1, 75.0, 0, 0),
+        ],
+    )
+
+
+def test_refresh_mart_week(query):
+    stored = [*scores(1, {1: 90.0, 2: 80.0, 3: 70.0}), (2, 3, nan, None, 2), (9, 3, 5.0, None, 1)]
+    sent = [(*fan(1, "premium"), 1, 1, datetime(2025, 9, 2)), (*fan(1, "older"), 2, 1, datetime(2025, 9, 1))]
+    sent += [(*fan(2, None), 3, 2, datetime(2025, 9, 1)), (*fan(None), 4, 2, datetime(2025, 9, 1))]
+    signals = [(1, 4, 0.1, 0.1, 0.1), (2, 2, 0.9, 0.9, 0.9)]
+    assert_rows(
+        query("refresh_mart_week", fans=[fan(1)], stored_snapshots=stored, fan_batches=sent, fan_signals=signals),
+        [
+            (1, "premium", 1, 90.0, 0),
+            (2, "premium", 1, 80.0, 0),
+            (3, "premium", 1, 70.0, 0),
+            (3, None, 1, None, 1),
+            (4, "premium", 1, 50.0, 1),
+            (4, None, 1, 100.0, 0),
+        ],
+    )
