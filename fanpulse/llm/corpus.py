@@ -1,5 +1,6 @@
 """The corpus tables: reading them, naming their rows, and drawing training examples from them."""
 
+import math
 import os
 from collections.abc import Callable
 
@@ -30,6 +31,30 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
+
+
+def with_text_results(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the columns of ``results``, a stored table by text ``digest``, in place of any of the same names."""
+    key, found, names = unique_name("digest"), unique_name("found"), results.drop("digest").columns
+    packed = results.select(F.col("digest").alias(key), F.struct(*names).alias(found))
+    joined = join_lookup(docs.withColumn(key, text_digest()), packed, [key], "left")
+    return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
+
+
+def bounded_shares(rows: DataFrame, key: Column, size: Column, most: int) -> list[DataFrame]:
+    """Deal a stored table by its unique ``key`` into shares whose ``size`` is at most ``most`` and one more row."""
+    n_shares = 1
+    while True:
+        share = F.pmod(F.xxhash64(key), F.lit(n_shares))
+        loads = rows.groupBy(share).agg((F.sum(size) - F.max(size)).alias("load"))
+        heaviest = loads.agg(F.max("load")).first()[0] or 0
+        if heaviest <= most:
+            return [rows.where(share == number) for number in range(n_shares)]
+        n_shares = math.ceil(n_shares * heaviest / most)
+
+
 def id_or_stand_in(id_column: str, *content: str) -> Column:
     """A row's id. A missing one is replaced by a number of 2**62 or more that follows from the row's content."""
     stand_in = F.shiftrightunsigned(F.xxhash64(*content), 2) + FIRST_STAND_IN

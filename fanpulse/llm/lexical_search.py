@@ -5,7 +5,6 @@ multiplies tiles of item weights by tiles of document impacts and keeps only its
 are whole numbers throughout, so a ranking doesn't depend on tile sizes, partitions or the order of additions.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from fanpulse.functions.columns import whole_quotient
 from fanpulse.llm.batches import map_texts
-from fanpulse.llm.corpus import text_or_empty
+from fanpulse.llm.corpus import bounded_shares, text_or_empty
 from fanpulse.llm.score_tiles import ItemTile, Postings
 from fanpulse.workspace import materialize, materialize_result
 
@@ -77,16 +76,8 @@ def split_terms(text: str) -> list[bytes]:
 def _item_batches(items: DataFrame, batch_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, dealt by hash into as many batches as it takes for each to be measured within the bound."""
     distinct = materialize(items.select("item_id", F.make_valid_utf8(text_or_empty("text")).alias("text")).distinct())
-    size, n_batches = F.octet_length("text").cast("long") + ITEM_OVERHEAD_BYTES, 1
-    while True:
-        batch = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_batches))
-        loads = distinct.groupBy(batch).agg((F.sum(size) - F.max(size)).alias("load"))
-        heaviest = loads.agg(F.max("load")).first()[0] or 0
-        if heaviest <= batch_bytes:
-            break
-        n_batches = math.ceil(n_batches * heaviest / batch_bytes)
-    for number in range(n_batches):
-        yield distinct.where(batch == number).toArrow()
+    size = F.octet_length("text").cast("long") + ITEM_OVERHEAD_BYTES
+    return (batch.toArrow() for batch in bounded_shares(distinct, F.struct("item_id", "text"), size, batch_bytes))
 
 
 def _item_counts(texts: list[str]) -> tuple[dict[bytes, int], Postings]:
