@@ -2,22 +2,29 @@
 
 A seed is the hash of the words that a mask selects at some position, so a substituted word spoils only the seeds that
 select it. Equal seeds line a document up with a benchmark item, and the two are then compared word by word.
+
+Many items can share a seed, as in "which of the following is the most likely". Such a *crowded* seed would line every
+document that has it up with all of them. It is therefore widened by the words around it, in each way that an overlap
+can have, and only those wide seeds are joined.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fanpulse.functions.columns import evaluated_once
 from fanpulse.llm.corpus import keeping_columns, text_or_empty
 from fanpulse.llm.span_dedup import UNSPACED
-from fanpulse.operators.joins import join_lookup
+from fanpulse.operators.joins import join_lookup, with_keys_of
 from fanpulse.sources.files import unique_name
 from fanpulse.workspace import materialize, materialize_result
 
 WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
 # The sieve is a Bloom filter held as a table of at most 2**19 rows of 64 bits, whatever the benchmark's size.
 SIEVE_ROW_BITS = 19
+CROWDED_FROM = 16
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,33 @@ class SeedRule:
     Words are runs of letters and digits, in lower case, and each Kana or Han character is one of its own. An item too
     short for that must appear whole, however few words it has. The default masks are lossless: wherever two
     substitutions fall among 13 words, one of them fits between them.
+
+    An item that is shorter than every mask may be an everyday phrase, like "A." or "none of the above". It contaminates
+    only if it is rare: for each of its words, it may be in ``rare_share`` of the rows, or in ``rare_texts`` different
+    texts if that is more.
     """
 
     masks: tuple[str, ...] = ("11110111", "1100111011", "11101001011")
     window: int = 13
     substitutions: int = 2
+    rare_share: float = 0.0001
+    rare_texts: int = 2
+
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
+
+    @property
+    def n_matches(self) -> int:
+        return self.window - self.substitutions
+
+    def wide_masks(self) -> list[list[int]]:
+        """The offsets of an overlap's matching words from its first, in each possible way, and of short items.
+
+        There are 66 ways by default, and ``window - 1`` choose ``substitutions`` in general.
+        """
+        overlaps = [[0, *later] for later in combinations(range(1, self.window), self.n_matches - 1)]
+        return overlaps + [list(range(length)) for length in range(self.shortest_mask, self.n_matches)]
 
 
 def _content() -> Column:
@@ -45,7 +74,7 @@ def _words() -> Column:
 def _short_lengths(items: DataFrame, rule: SeedRule) -> list[int]:
     """The distinct lengths of the items that no mask fits."""
     lengths = items.select(F.size(_words()).alias("n_words"))
-    short = lengths.where(F.col("n_words").between(1, min(map(len, rule.masks)) - 1))
+    short = lengths.where(F.col("n_words").between(1, rule.shortest_mask - 1))
     return sorted(row.n_words for row in short.distinct().collect())
 
 
@@ -79,14 +108,85 @@ def _sift(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
     return seeds.join(F.broadcast(sieve), passes, "left_semi")
 
 
-def _alignments(docs: DataFrame, items: DataFrame, rule: SeedRule) -> DataFrame:
-    """``(content, item, item_length, shift)`` wherever a text has one of an item's seeds, ``shift`` words later."""
-    lengths = _short_lengths(items, rule)
-    item_seeds = _seeds(items, rule, lengths, only_whole=True)
-    index = materialize(item_seeds.toDF("item", "item_length", "item_position", "seed"))
-    hits = join_lookup(materialize(_sift(_seeds(docs, rule, lengths).drop("n_words"), index)), index, ["seed"])
+def _wide_seeds(texts: DataFrame, places: DataFrame, rule: SeedRule, only_whole: bool = False) -> DataFrame:
+    """``(content, n_words, position, seed)`` for every wide mask that can hold a seed at one of the ``places``."""
+    first = F.greatest(F.col("position") - (rule.window - rule.shortest_mask), F.lit(0))
+    starts = places.select("content", F.explode(F.sequence(first, "position")).alias("start"))
+    by_text = materialize(starts.groupBy("content").agg(F.collect_set("start").alias("starts")))
+    placed = _suspects(texts, by_text).join(by_text, "content").withColumn("position", F.explode("starts"))
+    window = F.transform(F.slice("words", F.col("position") + 1, rule.window), lambda word: F.xxhash64(word))
+    windows = placed.select("content", F.size("words").alias("n_words"), "position", window.alias("window"))
+    masked = windows.withColumn("mask", F.explode(F.from_json(F.lit(str(rule.wide_masks())), "array<array<int>>")))
+    fits = F.element_at("mask", -1) < F.size("window")
+    if only_whole:
+        fits &= F.size("mask") == F.least("n_words", F.lit(rule.n_matches))
+    seed = F.xxhash64("mask", F.transform("mask", lambda offset: F.get("window", offset)))
+    return masked.where(fits).select("content", "n_words", "position", evaluated_once(seed).alias("seed"))
+
+
+def _suspects(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(content, words)`` for each distinct text whose ``content`` is wanted."""
+    chosen = with_keys_of(texts.select(_content().alias("content"), "text"), wanted, ["content"])
+    return chosen.distinct().select("content", _words().alias("words"))
+
+
+def _as_index(seeds: DataFrame) -> DataFrame:
+    return seeds.toDF("item", "item_length", "item_position", "seed")
+
+
+def _lined_up(hits: DataFrame, index: DataFrame) -> DataFrame:
     shift = (F.col("position") - F.col("item_position")).alias("shift")
-    return materialize(hits.select("content", "item", "item_length", shift).distinct())
+    return join_lookup(hits, index, ["seed"]).select("content", "item", "item_length", shift)
+
+
+class _Search:
+    """The seeds that the documents share with a benchmark. Texts go by ``content``, so copies are verified once."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, rule: SeedRule):
+        self.rule, self.texts, self.items = rule, docs.select("text"), benchmark.select("text").distinct()
+        self.names = materialize(benchmark.select(_content().alias("item"), "item_id").distinct())
+        lengths = _short_lengths(self.items, rule)
+        self.index = materialize(_as_index(_seeds(self.items, rule, lengths, only_whole=True)))
+        self.hits = materialize(_sift(_seeds(self.texts, rule, lengths).drop("n_words"), self.index))
+        self.common = self._common_phrases() if lengths else self.index.select("seed").limit(0)
+
+    def _common_phrases(self) -> DataFrame:
+        """The seeds of the short items that too many texts have."""
+        rule = self.rule
+        short = self.index.where(F.col("item_length") < rule.shortest_mask).select("seed", "item_length").distinct()
+        counts = join_lookup(self.hits, materialize(short), ["seed"]).groupBy("seed", "item_length")
+        allowance = F.col("item_length") * max(rule.rare_texts, rule.rare_share * self.texts.count())
+        common = counts.agg(F.count_distinct("content").alias("n_texts")).where(F.col("n_texts") > allowance)
+        return materialize(common.select("seed"))
+
+    def _alignments(self, every_item: bool) -> DataFrame:
+        """``(content, item, item_length, shift)`` wherever a text may overlap an item, ``shift`` words later."""
+        masked = self.index.where(F.col("item_length") >= self.rule.shortest_mask)
+        crowded = materialize(masked.groupBy("seed").count().where(F.col("count") >= CROWDED_FROM).select("seed"))
+        ordinary = materialize(self.index.join(crowded.union(self.common), "seed", "left_anti"))
+        alignments = _lined_up(self.hits, ordinary)
+        if not crowded.isEmpty():
+            in_items, in_texts = (with_keys_of(seeds, crowded, ["seed"]) for seeds in (self.index, self.hits))
+            places = in_items.select("item", "item_position").toDF("content", "position")
+            wide = _as_index(_wide_seeds(self.items, places, self.rule, only_whole=True))
+            # Equal wide seeds are an overlap, so one item that has the seed is enough to condemn a text.
+            wide = materialize(wide if every_item else wide.dropDuplicates(["seed"]))
+            hits = materialize(_sift(_wide_seeds(self.texts, in_texts, self.rule).drop("n_words"), wide))
+            alignments = alignments.union(_lined_up(hits, materialize(_sift(wide, hits))))
+        return materialize(alignments.distinct())
+
+    def overlaps(self, every_item: bool = True) -> DataFrame:
+        """The verified overlaps of each text: with every item, or else with at least one if there is any."""
+        alignments = self._alignments(every_item)
+        return self._named(_verified(alignments, _suspects(self.texts, alignments), self.items, self.rule))
+
+    def mentions(self) -> DataFrame:
+        """``(content, item_id)`` wherever a text has a short item that is too common to contaminate it."""
+        common = materialize(self.index.join(self.common, "seed"))
+        return self._named(_lined_up(self.hits, common).select("content", "item"))
+
+    def _named(self, found: DataFrame) -> DataFrame:
+        return join_lookup(found, self.names, ["item"]).drop("item")
 
 
 def _verified(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule: SeedRule) -> DataFrame:
@@ -94,8 +194,7 @@ def _verified(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule
     text_start, item_start = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     excerpts = alignments.join(suspects, "content").withColumn("words", F.slice("words", text_start + 1, length))
     item_words = materialize(items.select(_content().alias("item"), _words().alias("item_words")))
-    n_item_words = item_words.agg(F.sum(F.size("item_words") + 1)).first()[0] or 0
-    paired = join_lookup(excerpts, item_words, ["item"], most_rows=n_item_words)
+    paired = join_lookup(excerpts, item_words, ["item"])
 
     agree = F.zip_with("words", F.slice("item_words", item_start + 1, length), lambda ours, theirs: ours == theirs)
     matches = F.array_compact(F.transform(agree, lambda same, offset: F.when(same, text_start + offset)))
@@ -113,54 +212,59 @@ def _verified(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule
     return found.where(F.col("first_word").isNotNull()).withColumn("n_matched_words", F.size(inside)).drop("matches")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SeedRule) -> DataFrame:
-    """The verified overlaps of each distinct text, so that copies are verified once."""
-
-    def build() -> DataFrame:
-        items = benchmark.select("text").distinct()
-        alignments = _alignments(docs.select("text"), items, rule)
-        texts = docs.select(_content().alias("content"), "text")
-        hit = join_lookup(texts, alignments.select("content").distinct(), ["content"], most_rows=alignments.count())
-        suspects = hit.distinct().select("content", _words().alias("words"))
-        names = benchmark.select(_content().alias("item"), "item_id").distinct()
-        verified = _verified(alignments, suspects, items, rule)
-        return join_lookup(verified, names, ["item"], most_rows=benchmark.count()).drop("item")
-
-    return materialize_result(docs.sparkSession, build)
-
-
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRule()) -> DataFrame:
     """``(doc_id, item_id, first_word, last_word, n_matched_words)`` for each place where a row overlaps an item.
 
     The document's words are counted from 0. Odd rows are treated as in :func:`flag_contaminated`.
     """
-    contents = docs.select("doc_id", _content().alias("content"))
-    found = join_lookup(contents, _overlaps(docs, benchmark, rule), ["content"])
+    overlaps = materialize_result(docs.sparkSession, lambda: _Search(docs, benchmark, rule).overlaps())
+    found = join_lookup(docs.select("doc_id", _content().alias("content")), overlaps, ["content"])
     return found.select("doc_id", "item_id", "first_word", "last_word", "n_matched_words")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRule()) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` that a row overlaps, and its best overlap's ``n_matched_words``.
 
-    They replace any columns of these names, and the others pass through. A row's result depends on its whole text
-    alone, so null, tied and repeated ids and repeated rows need no rule. Null and empty texts match nothing, on either
-    side. A repeated item counts once, and one without an id contaminates without being listed. With an empty benchmark
-    every row is clean, and an empty table gives no rows.
+    ``common_item_ids`` lists the short items that the row has but that are too common to count against it. These four
+    replace any columns of their names, and the others pass through. Rows are told apart by their whole text alone, so
+    null, tied and repeated ids and repeated rows need no rule. Null and empty texts match nothing, on either side. A
+    repeated item counts once, and one without an id contaminates without being listed. With an empty benchmark every
+    row is clean, and an empty table gives no rows.
     """
     content, summary = unique_name("content"), unique_name("summary")
-    overlaps = _overlaps(docs, benchmark, rule)
-    found = F.struct(F.array_sort(F.collect_set("item_id")).alias("ids"), F.max("n_matched_words").alias("n_words"))
-    summaries = overlaps.groupBy(F.col("content").alias(content)).agg(found.alias(summary))
-    flagged = join_lookup(docs.withColumn(content, _content()), summaries, [content], "left", overlaps.count())
+
+    def summarize() -> DataFrame:
+        search, is_overlap = _Search(docs, benchmark, rule), F.col("n_matched_words").isNotNull()
+        found = search.overlaps().unionByName(search.mentions(), allowMissingColumns=True)
+        item_id = F.col("item_id")
+        ids, common = (F.array_sort(F.collect_set(F.when(kind, item_id))) for kind in (is_overlap, ~is_overlap))
+        figures = F.struct(ids.alias("ids"), common.alias("common"), F.max("n_matched_words").alias("n_words"))
+        return found.groupBy(F.col("content").alias(content)).agg(figures.alias(summary))
+
+    summaries = materialize_result(docs.sparkSession, summarize)
+    flagged = join_lookup(docs.withColumn(content, _content()), summaries, [content], "left")
     return flagged.withColumns(
         {
-            "contaminated": F.col(summary).isNotNull(),
+            "contaminated": F.col(summary)["n_words"].isNotNull(),
             "item_ids": F.coalesce(F.col(summary)["ids"], F.array()),
             "n_matched_words": F.coalesce(F.col(summary)["n_words"], F.lit(0)),
+            "common_item_ids": F.coalesce(F.col(summary)["common"], F.array()),
         }
     ).drop(content, summary)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: SeedRule = SeedRule()) -> DataFrame:
-    """The rows that :func:`flag_contaminated` finds clean, with all their columns as they were."""
-    return keeping_columns(docs, lambda rows: flag_contaminated(rows, benchmark, rule).where(~F.col("contaminated")))
+    """The rows that :func:`flag_contaminated` finds clean, with all their columns as they were.
+
+    It doesn't ask which items a row overlaps, so a passage that all items share costs no more than one of its own.
+    """
+
+    def find() -> DataFrame:
+        overlaps = _Search(docs, benchmark, rule).overlaps(every_item=False)
+        return overlaps.select("content", F.lit(True).alias("leaks")).distinct()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        leaking = materialize_result(docs.sparkSession, find)
+        return join_lookup(rows.withColumn("content", _content()), leaking, ["content"], "left").where("leaks IS NULL")
+
+    return keeping_columns(docs, keep)

@@ -2,10 +2,12 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from fanpulse import workspace
 from fanpulse.llm.decontamination import SeedRule, benchmark_overlaps, drop_contaminated, flag_contaminated
 from tests.llm.support import DOCS, physical_plan, prose, substituted
-from tests.support import assert_rows
+from tests.support import assert_rows, compute
 
 ITEMS = "item_id long, text string"
 
@@ -69,6 +71,41 @@ def test_scripts_without_spaces_are_compared_by_their_characters(frame):
     assert_rows(found, [(0, 1, 1, 30, 30), (1, 1, 2, 31, 29), (2, 2, 1, 5, 5)])
 
 
+def test_items_that_share_a_stem_are_told_apart_without_losing_an_overlap(frame):
+    draw, stem = random.Random(6), "which of the following is the most likely"
+
+    def around(stem, most):
+        before, after = (draw.choices("abc", k=draw.randint(0, n)) for n in (most, 4))
+        return " ".join([*before, stem, *after])
+
+    items = [(item_id, around(stem, 3)) for item_id in range(60)]
+    items = [(item_id, item) for item_id, item in items if len(item.split()) > 9]
+    rows = [(doc_id, around(substituted(stem, [draw.randrange(16)]), 5)) for doc_id in range(150)]
+    expected = [(doc_id, [at for at, item in items if overlaps(text, item) or item in text]) for doc_id, text in rows]
+    assert 30 < sum(bool(ids) for _, ids in expected) < 140
+
+    assert_rows(flag_contaminated(frame(DOCS, rows), frame(ITEMS, items)).select("doc_id", "item_ids"), expected)
+    clean = [row for row, (_, ids) in zip(rows, expected) if not ids]
+    assert_rows(drop_contaminated(frame(DOCS, rows), frame(ITEMS, items)), clean)
+
+
+@pytest.mark.parametrize(("operator", "stem_words"), [(flag_contaminated, 8), (drop_contaminated, 14)])
+def test_a_shared_stem_makes_no_table_of_documents_times_items(frame, work_of, operator, stem_words):
+    def shuffled(n):
+        texts = [(at, f"{prose(at, 6)} {prose(-1, stem_words)} {prose(at + 10_000, 6)}") for at in range(2, 2 + 2 * n)]
+        return work_of(lambda: compute(operator(frame(DOCS, texts[:n]), frame(ITEMS, texts[n:])))).n_shuffled
+
+    assert shuffled(400) < 5 * shuffled(100)
+
+
+def test_an_everyday_phrase_is_reported_but_condemns_nothing(frame):
+    rows = [(doc_id, f"{prose(doc_id, 9)} a {prose(-doc_id, 9)} a") for doc_id in range(20)] + [(20, "a rare quokka")]
+    docs, items = frame(f"{DOCS}, `meta.url` string", rows), frame(ITEMS, [(1, "A."), (2, "Quokka!")])
+    flagged = flag_contaminated(docs, items).select("doc_id", "contaminated", "item_ids", "common_item_ids")
+    assert_rows(flagged, [(doc_id, False, [], [1]) for doc_id in range(20)] + [(20, True, [2], [1])])
+    assert_rows(drop_contaminated(docs, items).select("doc_id", "text"), rows[:20])
+
+
 def test_odd_rows(frame):
     item, short, tiny, nameless = prose(1, 20), prose(2, 9), prose(3, 7), prose(4, 15)
     items = frame(ITEMS, [(1, item), (1, item), (6, item), (2, short), (3, tiny), (4, None), (5, ""), (None, nameless)])
