@@ -12,80 +12,113 @@ A rare word that happens to turn up in the smaller class therefore says nothing.
 """
 
 import math
-import re
 from dataclasses import dataclass
-from itertools import repeat
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from fanpulse.llm.batches import map_texts
-from fanpulse.llm.corpus import labelled_sample
-from fanpulse.operators.joins import join_lookup
-from fanpulse.workspace import materialize, scratch_scope
+from fanpulse.llm.corpus import labelled_sample, text_digest, with_text_results
+from fanpulse.llm.decontamination import WORD
+from fanpulse.operators.joins import broadcast_bytes, join_lookup
+from fanpulse.workspace import materialize
 
 CLASSES = ("ordinary", "toxic")
-# Longer runs of letters count as several words, which bounds the size of a model's entries.
-WORD = re.compile(r"\w{1,40}")
-TEXT_START = ""
-UNKNOWN = 0
+LIKELIHOODS = [f"{name}_log_likelihood" for name in CLASSES]
+WORD_PATTERN = regex.compile(WORD, regex.VERSION1)
+TEXT_START = 0
+# An odd number near 2**63 over the golden ratio, which folds the hashes of two words into one.
+PAIR_MULTIPLIER = np.int64(0x4F1BBCDCBFA53E0B)
 
 
-def split_words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+def word_hashes(text: str) -> np.ndarray:
+    """Words of any length as 64-bit hashes: runs of letters, marks and digits, and each Kana or Han character alone."""
+    words = WORD_PATTERN.findall(text.lower(), concurrent=False)
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How the models are fitted.
 
-    At most ``max_documents`` whole texts of each class are read, and each of a model's tables has at most
-    ``max_entries`` rows. An expression is distinctive when one class uses it ``min_ratio`` times as often as the other
-    and the difference passes the Bayesian information criterion.
+    At most ``max_documents`` whole texts of each class are read, and every count in them is used. An expression is
+    distinctive when one class uses it ``min_ratio`` times as often as the other and the difference passes the Bayesian
+    information criterion.
     """
 
     max_documents: int = 10_000
-    max_entries: int = 100_000
     discount: float = 0.75
     min_ratio: float = 8.0
 
 
+@dataclass(frozen=True)
+class _Part:
+    """One term of both models: a stored table with a column for each class, and the values for keys that it lacks."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    unseen: tuple[float, float]
+
+    def joined_to(self, facts: DataFrame, name: str) -> DataFrame:
+        values = self.rows.select(*self.keys, F.array(*CLASSES).alias(name))
+        joined = join_lookup(facts, values, self.keys, "left")
+        return joined.withColumn(name, F.coalesce(name, F.lit(list(self.unseen))))
+
+
+class _SortedPart:
+    """The same term as two arrays, which a task searches by itself."""
+
+    def __init__(self, part: _Part):
+        table = part.rows.toArrow()
+        keys = self._folded(*[table[name].to_numpy() for name in part.keys])
+        order = np.argsort(keys)
+        # A last key above all others spares the search a bounds check, and its row holds the values for unseen keys.
+        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self._values = np.vstack([np.column_stack([table[name].to_numpy() for name in CLASSES])[order], part.unseen])
+
+    @staticmethod
+    def _folded(*hashes: np.ndarray) -> np.ndarray:
+        return reduce(lambda first, second: first * PAIR_MULTIPLIER + second, hashes)
+
+    def __call__(self, *hashes: np.ndarray) -> np.ndarray:
+        keys = self._folded(*hashes)
+        places = np.searchsorted(self._keys, keys)
+        return self._values[np.where(self._keys[places] == keys, places, -1)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both classes' models, as arrays with one column per class. ``index`` numbers the known words from 1."""
+    """In each class, P(word | context) is ``pairs(context, word) + backoffs(context) * words(word)``."""
 
-    index: dict[str, int]
-    word_probabilities: np.ndarray
-    context_backoffs: np.ndarray
-    pair_keys: np.ndarray
-    pair_probabilities: np.ndarray
+    pairs: _Part
+    backoffs: _Part
+    words: _Part
     prior_log_odds: float
 
-    def probabilities(self, words: list[str]) -> np.ndarray:
-        """The probability of each word after the one before it, under each class."""
-        numbers = np.fromiter(map(self.index.get, [TEXT_START, *words], repeat(UNKNOWN)), np.int64, len(words) + 1)
-        contexts, following = numbers[:-1], numbers[1:]
-        keys = contexts * len(self.word_probabilities) + following
-        places = np.searchsorted(self.pair_keys, keys)
-        own = self.pair_probabilities[places] * (self.pair_keys[places] == keys)[:, None]
-        return own + self.context_backoffs[contexts] * self.word_probabilities[following]
+    def n_bytes(self) -> int:
+        """The size of all three terms as arrays."""
+        return sum(8 * (1 + len(CLASSES)) * part.rows.count() for part in (self.pairs, self.backoffs, self.words))
+
+
+def _with_words(docs: DataFrame) -> DataFrame:
+    return map_texts(docs, "text", "words array<long>", lambda text: (word_hashes(text),)).drop("text")
 
-    def log_likelihoods(self, text: str) -> tuple[float, float]:
-        """The text's mean log-probability per word under each class; zeros if it has no word."""
-        words = split_words(text)
-        return tuple(np.log(self.probabilities(words)).mean(axis=0)) if words else (0.0, 0.0)
+
+def _triples(worded: DataFrame, owner: str) -> DataFrame:
+    """``(owner, earlier, context, word)`` for every word of every text."""
+    placed = worded.select(owner, "words", F.posexplode("words").alias("position", "word"))
+    context, earlier = (F.coalesce(F.get("words", F.col("position") - back), F.lit(TEXT_START)) for back in (1, 2))
+    return placed.select(owner, earlier.alias("earlier"), context.alias("context"), "word")
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
     """``(context, word, ordinary, toxic)``: how many different words precede each pair in each class."""
-    worded = map_texts(examples, "text", "words array<string>", lambda text: (split_words(text),))
-    placed = worded.select("label", "words", F.posexplode("words").alias("position", "word"))
-    earlier = [F.coalesce(F.get("words", F.col("position") - back), F.lit(TEXT_START)) for back in (1, 2)]
-    triples = placed.select("label", F.hash(earlier[1]), earlier[0].alias("context"), "word").distinct()
     counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(CLASSES)]
-    return triples.groupBy("context", "word").agg(*counts)
+    return _triples(_with_words(examples), "label").distinct().groupBy("context", "word").agg(*counts)
 
 
 def _evidence(totals: list[Column], min_ratio: float) -> Column:
@@ -97,60 +130,43 @@ def _evidence(totals: list[Column], min_ratio: float) -> Column:
     return F.when(F.greatest(*scaled) >= min_ratio * F.least(*scaled), 2 * (terms[0] + terms[1])).otherwise(0)
 
 
-def _best(rows: DataFrame, merit: Column, training: ToxicityTraining) -> pa.Table:
-    return rows.orderBy(merit.desc(), *rows.columns).limit(training.max_entries).toArrow()
-
-
-def _class_counts(table: pa.Table, prefix: str = "") -> np.ndarray:
-    return np.column_stack([table[prefix + name].to_numpy() for name in CLASSES]).astype(float)
+def _discounted(count: Column, total: Column, training: ToxicityTraining) -> Column:
+    return F.greatest(count - training.discount, F.lit(0.0)) / F.greatest(total, F.lit(1))
 
 
-def _distinctive_pairs(pairs: DataFrame, least_evidence: float, training: ToxicityTraining) -> pa.Table:
+def _pair_parts(pairs: DataFrame, least_evidence: float, training: ToxicityTraining) -> tuple[_Part, _Part]:
+    """The distinctive pairs' own probabilities, and what they leave for the backoff after each context."""
     contexts = pairs.groupBy("context").agg(
         *[F.sum(name).alias(f"all_{name}") for name in CLASSES], F.max(F.greatest(*CLASSES)).alias("most")
     )
     recurring = pairs.where(F.greatest(*CLASSES) > 1)
     weighed = join_lookup(recurring, materialize(contexts.where(F.col("most") > 1)), ["context"])
     evidence = _evidence([F.col(f"all_{name}") for name in CLASSES], training.min_ratio)
-    return _best(weighed.where(evidence > least_evidence), evidence, training)
+    shares = [_discounted(F.col(name), F.col(f"all_{name}"), training).alias(name) for name in CLASSES]
+    own = materialize(weighed.where(evidence > least_evidence).select("context", "word", *shares))
+    left = materialize(own.groupBy("context").agg(*[(1 - _steady_sum(F.col(name))).alias(name) for name in CLASSES]))
+    return _Part(own, ("context", "word"), (0.0, 0.0)), _Part(left, ("context",), (1.0, 1.0))
 
 
-def _estimate(pairs: DataFrame, prior_log_odds: float, training: ToxicityTraining) -> ToxicityModel:
-    words = materialize(pairs.groupBy("word").agg(*[F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]))
-    n_words, *totals = (value or 0 for value in words.agg(F.count("*"), *map(F.sum, CLASSES)).first())
-    least_evidence = math.log(sum(totals) + 1)
-    evidence = _evidence([F.lit(total) for total in totals], training.min_ratio)
-    own = _best(words.where(evidence > least_evidence), evidence, training)
-    shared = _best(words.where(evidence <= least_evidence), F.col("ordinary") + F.col("toxic"), training)
-    own_pairs = _distinctive_pairs(pairs, least_evidence, training)
+def _steady_sum(shares: Column) -> Column:
+    """A sum of probabilities that doesn't depend on the order of the rows."""
+    return F.coalesce(F.sum(shares.cast("decimal(38,30)")).cast("double"), F.lit(0.0))
 
-    columns = own["word"], shared["word"], own_pairs["context"], own_pairs["word"]
-    known = dict.fromkeys(word for column in columns for word in column.to_pylist())
-    index = {word: number for number, word in enumerate(known, 1)}
-    own_rows, shared_rows, contexts, following = (np.array([index[w] for w in c.to_pylist()], int) for c in columns)
-    size = len(index) + 1
 
-    def discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        return np.maximum(counts - training.discount, 0) / np.maximum(totals, 1)
+def _word_part(words: DataFrame, totals: list[int], least_evidence: float, training: ToxicityTraining) -> _Part:
+    is_own = _evidence([F.lit(total) for total in totals], training.min_ratio) > least_evidence
+    both = F.col("ordinary") + F.col("toxic")
+    own = [F.when(is_own, _discounted(F.col(c), F.lit(n), training)).otherwise(0.0) for c, n in zip(CLASSES, totals)]
+    shared = F.when(is_own, 0).otherwise(both)
+    sums = F.count("*"), F.sum(shared), F.sum(_discounted(shared, F.lit(1), training)), *map(_steady_sum, own)
+    n_words, n_shared, n_kept, *own_masses = (value or 0 for value in words.agg(*sums).first())
 
     # What the pooled counts give up is spread evenly over the words seen and as many unseen ones.
-    pooled = np.zeros(size)
-    pooled[shared_rows] = discounted(_class_counts(shared).sum(axis=1), sum(totals) - _class_counts(own).sum())
-    pooled += (1 - pooled.sum()) / (2 * n_words + 1)
-
-    word_probabilities = np.zeros((size, len(CLASSES)))
-    word_probabilities[own_rows] = discounted(_class_counts(own), np.array(totals))
-    word_probabilities += np.outer(pooled, 1 - word_probabilities.sum(axis=0))
-
-    pair_probabilities = discounted(_class_counts(own_pairs), _class_counts(own_pairs, "all_"))
-    backoffs = np.ones((size, len(CLASSES)))
-    np.subtract.at(backoffs, contexts, pair_probabilities)
-
-    # A last key above all others spares the lookup a bounds check.
-    keys = np.append(contexts * size + following, size * size)
-    order = np.argsort(keys)
-    pair_probabilities = np.vstack([pair_probabilities, np.zeros(len(CLASSES))])[order]
-    return ToxicityModel(index, word_probabilities, backoffs, keys[order], pair_probabilities, prior_log_odds)
+    spread = (1 - n_kept / max(n_shared, 1)) / (2 * n_words + 1)
+    pooled = _discounted(shared, F.lit(n_shared), training) + spread
+    shares = [(share + (1 - mass) * pooled).alias(name) for name, share, mass in zip(CLASSES, own, own_masses)]
+    unseen = tuple((1 - mass) * spread for mass in own_masses)
+    return _Part(materialize(words.select("word", *shares)), ("word",), unseen)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
@@ -160,11 +176,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     examples, the two models are equal and every text gets the smoothed share of toxic labels as its score.
     """
     toxic = F.col("toxic").cast("boolean").cast("int")
-    with scratch_scope(docs.sparkSession):
-        marks = materialize(labels.groupBy("doc_id").agg(F.max(toxic).alias("label")).dropna())
-        n_toxic, n_ordinary = marks.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-        pairs = materialize(_pair_counts(labelled_sample(docs, marks, training.max_documents)))
-        return _estimate(pairs, math.log((n_toxic + 1) / (n_ordinary + 2)), training)
+    marks = materialize(labels.groupBy("doc_id").agg(F.max(toxic).alias("label")).dropna())
+    n_toxic, n_ordinary = marks.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    pairs = materialize(_pair_counts(labelled_sample(docs, marks, training.max_documents)))
+    words = materialize(pairs.groupBy("word").agg(*[F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]))
+    totals = [total or 0 for total in words.agg(*map(F.sum, CLASSES)).first()]
+    least_evidence = math.log(sum(totals) + 1)
+    parts = *_pair_parts(pairs, least_evidence, training), _word_part(words, totals, least_evidence, training)
+    return ToxicityModel(*parts, math.log((n_toxic + 1) / (n_ordinary + 2)))
+
+
+def _measure_in_tasks(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    pairs, backoffs, words = map(_SortedPart, (model.pairs, model.backoffs, model.words))
+
+    def log_likelihoods(text: str) -> tuple[float, float]:
+        hashes = word_hashes(text)
+        if not len(hashes):
+            return 0.0, 0.0
+        contexts = np.append(TEXT_START, hashes[:-1])
+        return tuple(np.log(pairs(contexts, hashes) + backoffs(contexts) * words(hashes)).mean(axis=0))
+
+    return map_texts(docs, "text", ", ".join(f"{name} double" for name in LIKELIHOODS), log_likelihoods)
+
+
+def _measure_by_joins(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Only hashes are shuffled, with frequent words salted. Copies of a text are pooled, which changes no mean."""
+    terms = _triples(materialize(_with_words(docs.select(text_digest(), "text"))), "digest").drop("earlier")
+    for name, part in {"pair": model.pairs, "backoff": model.backoffs, "alone": model.words}.items():
+        terms = part.joined_to(terms, name)
+    logs = [F.log(F.col("pair")[at] + F.col("backoff")[at] * F.col("alone")[at]) for at in range(len(CLASSES))]
+    means = terms.groupBy("digest").agg(*[F.avg(log).alias(name) for name, log in zip(LIKELIHOODS, logs)])
+    measured = with_text_results(docs, materialize(means))
+    return measured.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in LIKELIHOODS})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence_words: int = 200) -> DataFrame:
@@ -174,9 +217,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence_words: int =
     doesn't grow with length; from 0.5 on, ``predicted`` is 1. A null or wordless text gets the prior. A row's result
     depends on its whole text alone, however long, so ids, ties and repeated rows need no rule. The new columns replace
     any of the same names, the others pass through, and an empty table gives no rows.
+
+    A model within the broadcast limit goes to the texts as arrays. A larger one is joined, with the same scores.
     """
-    fields = "ordinary_log_likelihood double, toxic_log_likelihood double"
-    measured = map_texts(docs, "text", fields, model.log_likelihoods)
+    is_small = model.n_bytes() <= broadcast_bytes(docs.sparkSession)
+    measured = _measure_in_tasks(docs, model) if is_small else _measure_by_joins(docs, model)
     ratio = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
     scored = measured.withColumn("score", 1 / (1 + F.exp(-(evidence_words * ratio + model.prior_log_odds))))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

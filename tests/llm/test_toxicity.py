@@ -1,9 +1,11 @@
+import math
 import random
+from collections import Counter
 
-import numpy as np
 import pytest
 
-from fanpulse.llm.toxicity import ToxicityTraining, fit_toxicity, score_toxicity
+from fanpulse.llm.toxicity import fit_toxicity, score_toxicity, word_hashes
+from fanpulse.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.support import DOCS, prose, words
 from tests.support import assert_rows
 
@@ -20,12 +22,57 @@ def with_inserts(seed, inserts, n_words=80):
     return " ".join(text)
 
 
+TOXIC = [with_inserts(seed, [*INSULTS[: 1 + seed % 3], " ".join(PHRASE)]) for seed in range(60)]
+# Copies must not make their harmless words look toxic.
+TOXIC += [with_inserts(999, INSULTS)] * 40
+ORDINARY = [with_inserts(seed, PHRASE) for seed in range(100, 400)]
+
+
+class PlainKneserNey:
+    def __init__(self, *classes):
+        padded = [[["", "", *text.split()] for text in texts] for texts in classes]
+        triples = [{triple for text in texts for triple in zip(text, text[1:], text[2:])} for texts in padded]
+        pairs = [Counter(triple[1:] for triple in seen) for seen in triples]
+        after = [Counter(triple[1] for triple in seen) for seen in triples]
+        counts = [Counter(word for _, word in seen) for seen in pairs]
+        totals, pooled = [seen.total() for seen in counts], counts[0] + counts[1]
+
+        def own_shares(ns, totals):
+            seen = sum(n * math.log(n * sum(totals) / (sum(ns) * total)) for n, total in zip(ns, totals) if n)
+            low, high = sorted([ns[0] * totals[1], ns[1] * totals[0]])
+            if high >= 8 * low and 2 * seen > math.log(pooled.total() + 1):
+                return [max(n - 0.75, 0) / max(total, 1) for n, total in zip(ns, totals)]
+
+        self.words = {word: own for word in pooled if (own := own_shares([seen[word] for seen in counts], totals))}
+        self.pairs = {
+            pair: own
+            for pair, most in (pairs[0] | pairs[1]).items()
+            if most > 1 and (own := own_shares([seen[pair] for seen in pairs], [seen[pair[0]] for seen in after]))
+        }
+        shared = Counter({word: n for word, n in pooled.items() if word not in self.words})
+        n_shared = shared.total()
+        self.shared = {word: (n - 0.75) / n_shared for word, n in shared.items()}
+        self.vocabulary, self.spread = list(pooled), (1 - sum(self.shared.values())) / (2 * len(pooled) + 1)
+
+    def probability(self, label, context, word):
+        left = 1 - sum(own[label] for own in self.words.values())
+        alone = self.words.get(word, (0, 0))[label] + left * (self.shared.get(word, 0) + self.spread)
+        backoff = 1 - sum(own[label] for pair, own in self.pairs.items() if pair[0] == context)
+        return self.pairs.get((context, word), (0, 0))[label] + backoff * alone
+
+    def log_likelihood(self, label, text):
+        pairs = list(zip(["", *text.split()], text.split()))
+        return sum(math.log(self.probability(label, *pair)) for pair in pairs) / max(len(pairs), 1)
+
+
+@pytest.fixture(scope="module")
+def plain():
+    return PlainKneserNey(ORDINARY, TOXIC)
+
+
 @pytest.fixture(scope="module")
 def model(frame):
-    texts = [with_inserts(seed, [*INSULTS[: 1 + seed % 3], " ".join(PHRASE)]) for seed in range(60)]
-    # Copies must not make their harmless words look toxic.
-    texts += [with_inserts(999, INSULTS)] * 40
-    texts += [with_inserts(seed, PHRASE) for seed in range(100, 400)]
+    texts = TOXIC + ORDINARY
     labels = [(doc_id, int(doc_id < 100)) for doc_id in range(400)]
     odd_labels = [(0, 0), (0, 1), (200, None), (None, 1), (400, 0)]
     return fit_toxicity(frame(DOCS, [*enumerate(texts), (400, None), (None, "x")]), frame(LABELS, labels + odd_labels))
@@ -38,17 +85,25 @@ def test_unseen_texts_are_told_apart_by_words_and_by_pairs(frame, model):
     assert_rows(scored.select("doc_id", "predicted"), [(at, int(at < len(toxic))) for at in range(len(toxic + clean))])
 
 
-def test_each_class_spreads_the_same_mass_after_every_context(model):
-    vocabulary = list(model.index)
+@pytest.mark.parametrize("most_bytes", ["10000000", "1000"])
+def test_arrays_and_joins_both_give_a_plain_kneser_ney_model(frame, model, plain, setting, most_bytes):
+    setting(BROADCAST_BYTES_SETTING, most_bytes)
+    texts = [*TOXIC[58:62], ORDINARY[0], prose(700, 2000), "sour turnip neverseen sour ba", ""]
+    scored = score_toxicity(frame(f"{DOCS}, digest int, `meta.url` int", list(enumerate(texts))), model)
+    expected = [(at, plain.log_likelihood(0, text), plain.log_likelihood(1, text)) for at, text in enumerate(texts)]
+    assert_rows(scored.select("doc_id", "ordinary_log_likelihood", "toxic_log_likelihood"), expected)
+    assert model.words.rows.count() == len(plain.vocabulary) and plain.pairs
+
+
+def test_that_model_sums_to_one_after_every_context(plain):
+    for label, context in [(label, context) for label in (0, 1) for context in ("sour", "ba", "neverseen")]:
+        known = sum(plain.probability(label, context, word) for word in plain.vocabulary)
+        assert known + (len(plain.vocabulary) + 1) * plain.probability(label, context, "neverseen") == pytest.approx(1)
 
-    def known_and_unknown(context):
-        known = sum(model.probabilities([context, word])[1] for word in vocabulary)
-        return known, model.probabilities([context, "neverseen"])[1]
 
-    # Whatever the known words leave must go to the same number of unknown ones, if each distribution sums to one.
-    n_unknown = [(1 - known) / each for known, each in map(known_and_unknown, ["sour", "ba", "neverseen"])]
-    assert np.ravel(n_unknown) == pytest.approx(round(n_unknown[0][0]))
-    assert n_unknown[0][0] > len(vocabulary)
+def test_words_keep_their_marks_and_length_and_each_han_character_is_one():
+    assert [len(word_hashes(text)) for text in ("हिन्दी भाषा", "这是一句话。", "x" * 500)] == [2, 5, 1]
+    assert len({*word_hashes("किताब"), *word_hashes("कुतुब"), *word_hashes("x" * 500), *word_hashes("x" * 501)}) == 4
 
 
 def test_scores_are_normalised_by_length_and_read_to_the_end(frame, model):
@@ -71,6 +126,5 @@ def test_wordless_texts_get_the_prior_and_other_columns_pass(frame, model):
 @pytest.mark.parametrize(("labels", "prior"), [([], 1 / 3), ([(1, 0), (2, 0)], 1 / 5)])
 def test_without_both_classes_every_text_gets_the_prior(frame, labels, prior):
     docs = frame(DOCS, [(1, prose(1, 300)), (2, prose(2, 300))])
-    model = fit_toxicity(docs, frame(LABELS, labels), ToxicityTraining(max_entries=10))
-    assert len(model.index) <= 10
+    model = fit_toxicity(docs, frame(LABELS, labels))
     assert_rows(score_toxicity(docs, model).select("score"), [(prior,), (prior,)])
