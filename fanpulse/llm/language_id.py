@@ -1,7 +1,9 @@
 """Language identification by the nearest of several centroids per language, over TF-IDF vectors of letter n-grams."""
 
 import math
+import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.llm.batches import map_texts
-from fanpulse.llm.corpus import keeping_columns, labelled_sample
-from fanpulse.workspace import materialize, scratch_scope
+from fanpulse.llm.corpus import bounded_shares, keeping_columns, labelled_sample, text_digest, with_text_results
+from fanpulse.operators.joins import broadcast_bytes
+from fanpulse.workspace import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -20,33 +23,35 @@ N_FEATURES = 1 << FEATURE_BITS
 # The odd number nearest to 2**32 over the golden ratio, for multiplicative hashing.
 GRAM_MULTIPLIER = np.uint32(0x9E3779B9)
 DOCUMENTS_PER_CENTROID = 50
+# A stored feature takes 8 bytes. In a task, a centroid with this many is held dense, in 4 bytes for every feature.
+DENSE_FROM = N_FEATURES // 16
 # Texts of a known language reach over half the usual cosine, and those of another in the same alphabet about a fifth.
 TOLERANCE = 0.35
 
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """At most ``max_documents`` whole texts of each language are clustered into up to ``centroids`` centroids.
-
-    More than ``max_languages`` labels are an error, which bounds the size of the model.
-    """
+    """At most ``max_documents`` whole texts of each language are clustered into up to ``centroids`` centroids."""
 
     max_documents: int = 2000
     centroids: int = 4
     iterations: int = 8
-    max_languages: int = 256
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed runs of one to four characters in the text, and how often each occurs; none if it has no letter.
 
-    Letters are lower-cased, and whatever stands between words counts as one space.
+    Letters are lower-cased and keep their combining marks, and whatever stands between words counts as one space.
     """
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<U1")
     is_letter = np.strings.isalpha(characters)
     if not is_letter.any():
         return np.empty(0, np.int32), np.empty(0, np.int32)
-    codes = np.where(is_letter, characters.view("<u4"), ord(" "))[is_letter | np.append(True, is_letter[:-1])]
+    codes = characters.view("<u4")
+    others = set(codes[~is_letter & (codes > 0x7F)].tolist())
+    marks = [code for code in others if unicodedata.category(chr(code)).startswith("M")]
+    in_word = is_letter | np.isin(codes, marks) if marks else is_letter
+    codes = np.where(in_word, codes, ord(" "))[in_word | np.append(True, in_word[:-1])]
 
     hashes = [codes * GRAM_MULTIPLIER]
     for offset in range(1, LONGEST_GRAM):
@@ -62,20 +67,46 @@ def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nda
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids as columns, each with its language, and that language's median cosine and number of features."""
+    """``centroids`` is a stored table of sparse unit vectors, each with its language's median cosine and size."""
 
     idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
-    usual_cosines: list[float]
-    usual_sizes: list[float]
+    centroids: DataFrame
+
+
+class _Classifier:
+    """Some centroids as a task holds them: the full ones as columns of a matrix, and the others listed by feature."""
+
+    def __init__(self, idf: np.ndarray, centroids: pa.Table):
+        centroids = centroids.sort_by("label")
+        self.idf, self.languages = idf, centroids["label"].to_pylist()
+        self.usual_cosines, self.usual_sizes = (centroids[name].to_pylist() for name in ("usual_cosine", "usual_size"))
+        features, weights = (pc.list_flatten(centroids[name]).to_numpy() for name in ("features", "weights"))
+        sizes = pc.list_value_length(centroids["features"]).to_numpy()
+        owners, is_dense = np.arange(len(sizes), dtype=np.int32).repeat(sizes), (sizes >= DENSE_FROM).repeat(sizes)
+
+        self._dense_owners, columns = np.unique(owners[is_dense], return_inverse=True)
+        self._dense = np.zeros((N_FEATURES, len(self._dense_owners)), np.float32)
+        self._dense[features[is_dense], columns] = weights[is_dense]
+        listed = np.flatnonzero(~is_dense)[np.argsort(features[~is_dense], kind="stable")]
+        self._owners, self._weights = owners[listed], weights[listed]
+        self._starts = np.searchsorted(features[listed], np.arange(N_FEATURES + 1))
+
+    def _products(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        products = np.zeros(len(self.languages))
+        products[self._dense_owners] = weights @ self._dense.take(features, axis=0)
+        if len(self._owners):
+            sizes = self._starts[features + 1] - self._starts[features]
+            entries = np.arange(sizes.sum()) + np.repeat(self._starts[features] - (sizes.cumsum() - sizes), sizes)
+            terms = self._weights[entries] * weights.repeat(sizes)
+            products += np.bincount(self._owners[entries], terms, len(products))
+        return products
 
     def classify(self, text: str, tolerance: float) -> tuple[str, float, bool]:
         features, counts = gram_counts(text)
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, not len(features)
         weights = _tf_idf(features, counts, self.idf)
-        cosines = weights @ self.centroids.take(features, axis=0) / np.linalg.norm(weights)
+        cosines = self._products(features, weights) / np.linalg.norm(weights)
         nearest = int(cosines.argmax())
         # A short text shows only part of its language, so its cosine falls with the root of its size.
         expected = self.usual_cosines[nearest] * math.sqrt(min(1, len(features) / self.usual_sizes[nearest]))
@@ -102,30 +133,30 @@ def _cluster(examples: pa.Table, idf: np.ndarray, training: LanguageTraining) ->
 
     usual = {"usual_cosine": float(np.median(cosines.max(axis=0))), "usual_size": float(np.median(sizes))}
     language = {"label": examples["label"][0].as_py(), **usual}
-    return pa.table({**{name: [value] * len(centroids) for name, value in language.items()}, "centroid": centroids})
+    held = [np.flatnonzero(centroid).astype(np.int32) for centroid in centroids]
+    vectors = {"number": np.arange(len(held)), "features": held, "weights": list(map(np.take, centroids, held))}
+    return pa.table({name: [value] * len(held) for name, value in language.items()} | vectors)
 
 
 def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
-    """Learn centroids from the rows of ``(doc_id, text, lang)`` that have an id, a language and a letter."""
+    """Learn centroids from the rows of ``(doc_id, text, lang)`` that have an id, a language and a letter.
+
+    There may be any number of languages. Rows that share an id are one example, by their greatest text, for each
+    language that they name. Other columns are ignored, and an empty table gives a model without languages.
+    """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    with scratch_scope(docs.sparkSession):
-        sample = labelled_sample(docs, labels, training.max_documents)
-        counted = map_texts(sample, "text", "features array<int>, counts array<int>", gram_counts)
-        examples = materialize(counted.drop("text").where(F.size("features") > 0))
-        n_examples, n_languages = examples.agg(F.count("*"), F.count_distinct("label")).first()
-        if n_languages > training.max_languages:
-            raise ValueError(f"found {n_languages} languages; raise max_languages if there are really so many")
-
-        spread = examples.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
-        document_frequency = np.bincount(spread["feature"].to_numpy(), spread["count"].to_numpy(), N_FEATURES)
-        idf = (1 + np.log((1 + n_examples) / (1 + document_frequency))).astype(np.float32)
-
-        schema = "label string, usual_cosine double, usual_size double, centroid array<float>"
-        clusters = examples.groupBy("label").applyInArrow(lambda rows: _cluster(rows, idf, training), schema)
-        fitted = clusters.toArrow().sort_by("label")
-    centroids = np.ascontiguousarray(pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, N_FEATURES).T)
-    by_centroid = (fitted[name].to_pylist() for name in ("label", "usual_cosine", "usual_size"))
-    return LanguageModel(idf, centroids, *by_centroid)
+    sample = labelled_sample(docs, labels, training.max_documents)
+    counted = map_texts(sample, "text", "features array<int>, counts array<int>", gram_counts)
+    examples = materialize(counted.drop("text").where(F.size("features") > 0))
+
+    spread = examples.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
+    document_frequency = np.bincount(spread["feature"].to_numpy(), spread["count"].to_numpy(), N_FEATURES)
+    idf = (1 + np.log((1 + examples.count()) / (1 + document_frequency))).astype(np.float32)
+
+    language = "label string, usual_cosine double, usual_size double"
+    schema = f"{language}, number long, features array<int>, weights array<float>"
+    clusters = examples.groupBy("label").applyInArrow(lambda rows: _cluster(rows, idf, training), schema)
+    return LanguageModel(idf, materialize(clusters))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
@@ -137,9 +168,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
     A row's result depends on its whole text alone, however long, so ids and repeated rows need no rule. The new
     columns replace any of the same names, the others pass through, and an empty table gives no rows.
+
+    Centroids beyond the broadcast limit go to the texts in several shares, and the nearest of all wins.
     """
-    fields = "lang_pred string, score double, rejected boolean"
-    return map_texts(docs, "text", fields, lambda text: model.classify(text, tolerance))
+
+    def nearest_in(share: DataFrame, texts: DataFrame) -> DataFrame:
+        classifier, fields = _Classifier(model.idf, share.toArrow()), "lang_pred string, score double, rejected boolean"
+        return map_texts(texts, "text", fields, lambda text: classifier.classify(text, tolerance))
+
+    n_features = F.size("features")
+    size = F.when(n_features >= DENSE_FROM, 4 * N_FEATURES).otherwise(8 * n_features) + F.octet_length("label")
+    shares = bounded_shares(model.centroids, F.struct("label", "number"), size, broadcast_bytes(docs.sparkSession))
+    if len(shares) == 1:
+        return nearest_in(shares[0], docs)
+    texts = docs.select(text_digest(), "text")
+    verdicts = (materialize(nearest_in(share, texts).drop("text")) for share in shares if not share.isEmpty())
+    best = F.min_by(F.struct("lang_pred", "score", "rejected"), F.struct(-F.col("score"), "lang_pred")).alias("best")
+    nearest = reduce(DataFrame.union, verdicts).groupBy("digest").agg(best).select("digest", "best.*")
+    return with_text_results(docs, materialize(nearest))
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
