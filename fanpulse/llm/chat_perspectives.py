@@ -15,7 +15,7 @@ LAST_TURN = (1 << 63) - 1
 LOTS = 1 << 30
 # Turns are counted in nested ranges, each so many bits wider than the last, so that no window grows with a dialogue.
 RANGE_BITS = (9, 18, 18)
-PART = ("conversation", "page", "piece")
+PART = ["conversation", "part"]
 
 
 def _defused(text: Column) -> Column:
@@ -47,16 +47,30 @@ def _with_earlier(sizes: DataFrame, range_bits: tuple[int, ...] = RANGE_BITS) ->
     return ranged.join(offsets, keys).select("conversation", "turn", "size", earlier.alias("earlier"))
 
 
-def _with_parts(messages: DataFrame, part_size: int) -> DataFrame:
+def _with_parts(messages: DataFrame, long_dialogues: DataFrame, part_size: int) -> DataFrame:
     """Divide long dialogues by the running count of distinct messages. Ties are ordered by their lot, and cut by it."""
-    long_dialogues = materialize(messages.groupBy("conversation").count().where(F.col("count") > part_size))
     lots = with_keys_of(messages.select("conversation", "turn", "lot"), long_dialogues, ["conversation"]).distinct()
     sizes = materialize(lots.groupBy("conversation", "turn").agg(F.count("*").alias("size")))
     overflow = materialize(_with_earlier(sizes).where(F.col("earlier") + F.col("size") > part_size))
     place = F.col("earlier") + F.floor(F.col("size") * (F.col("lot") / LOTS))
-    page, part = (F.coalesce(F.floor(count / part_size), F.lit(0)) for count in (F.col("earlier"), place))
+    part = F.coalesce(F.floor(place / part_size), F.lit(0)).alias("part")
     placed = join_lookup(messages, overflow, ["conversation", "turn"], "left")
-    return placed.withColumns({"page": page, "piece": part - page}).drop("earlier", "size")
+    return placed.select("conversation", part, F.struct("turn", "lot", "speaker", "text").alias("message"))
+
+
+def _gathered(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(*PART).agg(F.sort_array(F.collect_set("message")).alias("messages"))
+
+
+def _contexts(messages: DataFrame, context_size: int) -> DataFrame:
+    """For each part but a dialogue's first: the first system message before it, and the end of the part before it."""
+    end = F.slice(F.reverse("messages"), 1, context_size).alias("end")
+    ends = materialize(_gathered(messages).select("conversation", (F.col("part") + 1).alias("part"), end))
+    first = F.min(F.struct("part", "message")).alias("opening")
+    openings = materialize(messages.where(F.col("message.speaker") == SYSTEM).groupBy("conversation").agg(first))
+    opening = F.when(F.col("opening.part") < F.col("part"), F.col("opening.message"))
+    context = F.sort_array(F.array_distinct(F.array_compact(F.array_append("end", opening))))
+    return join_lookup(ends, openings, ["conversation"], "left").select(*PART, context.alias("context"))
 
 
 def _segment(message: Column) -> Column:
@@ -67,6 +81,10 @@ def _segment(message: Column) -> Column:
     return F.struct(header.alias("header"), body.alias("body"), own.alias("own"))
 
 
+def _rendering(segments: Column) -> Column:
+    return F.concat_ws("", F.transform(segments, lambda one: F.concat(one["header"], one["body"], F.lit("\n"))))
+
+
 def _extend_mask(so_far: Column, segment: Column) -> Column:
     start = so_far["length"] + F.length(segment["header"])
     end = start + F.length(segment["body"])
@@ -75,36 +93,41 @@ def _extend_mask(so_far: Column, segment: Column) -> Column:
     return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_size: int = 512) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "role", part_size: int = 512, context_size: int = 32
+) -> DataFrame:
     """Render each dialogue of ``(conv_id, turn, speaker, text)`` in ChatML once for every participant.
 
     The ``participant`` speaks as the assistant, everyone else as a named user, and ``system`` stays what it is and
     gets no rendering of its own. ``loss_spans`` is the mask: the code point ranges of ``text`` to train on, which are
     the participant's messages with their end markers. Markers typed into a message or name are defused.
 
-    A dialogue of at most ``part_size`` messages is rendered whole, whatever its turn numbers, and no row holds much
-    more. A longer one goes on in further rows, and their texts in the order of ``(page, piece)`` give all of it;
-    ``page`` is the number of messages in earlier turns over ``part_size``, and ``piece`` is 0 unless repeated turn
-    numbers overfill a page. No message is shortened.
+    A dialogue of at most ``part_size`` messages is rendered whole, whatever its turn numbers. A longer one goes on in
+    further rows of about that many, numbered by ``part``. Each of those opens with the dialogue's first system message
+    and the last ``context_size`` messages of the part before, outside the mask. ``offset`` is where a row's own
+    ``n_messages`` begin, so the texts from there on join into the whole rendering. No message is shortened.
 
     A null text is empty, a null or blank speaker is ``unknown``, a null turn comes last, and the rows without a
     conversation form one. Repeated rows count once. Messages that tie on a turn all stay, in the order of a hash.
     Other columns are ignored. An empty table, or a dialogue in which only the system speaks, gives no rows.
     """
-    messages = _with_parts(_messages(turns, speaker), part_size)
-    parts = messages.groupBy(*PART).agg(F.collect_set(F.struct("turn", "lot", "speaker", "text")).alias("messages"))
-    speakers = messages.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("participant"))
+    said = _messages(turns, speaker)
+    long_dialogues = materialize(said.groupBy("conversation").count().where(F.col("count") > part_size))
+    messages = _with_parts(said, long_dialogues, part_size)
+    contexts = _contexts(with_keys_of(messages, long_dialogues, ["conversation"]), context_size)
+    speakers = said.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("participant"))
     cast = join_lookup(messages.select(*PART).distinct(), materialize(speakers.distinct()), ["conversation"])
-    views = parts.join(cast, list(PART)).withColumn("segments", F.transform(F.sort_array("messages"), _segment))
+    views = _gathered(messages).join(contexts, PART, "left").join(cast, PART)
+    opening, segments = _rendering(F.transform("context", _segment)), F.transform("messages", _segment)
 
-    lines = F.transform("segments", lambda segment: F.concat(segment["header"], segment["body"], F.lit("\n")))
-    no_mask = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
-    return views.select(
+    no_spans = F.array().cast("array<struct<start: int, end: int>>")
+    no_mask = F.struct(F.length("opening").alias("length"), no_spans.alias("spans"))
+    return views.withColumns({"opening": opening, "segments": segments}).select(
         "conversation.conv_id",
         "participant",
-        "page",
-        "piece",
+        "part",
         F.size("segments").alias("n_messages"),
-        F.array_join(lines, "").alias("text"),
+        F.concat("opening", _rendering(F.col("segments"))).alias("text"),
+        F.length("opening").alias("offset"),
         F.aggregate("segments", no_mask, _extend_mask)["spans"].alias("loss_spans"),
     )

@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import groupby
 
@@ -11,6 +12,34 @@ def trained_on(row):
     return [row.text[start:end] for start, end in row.loss_spans]
 
 
+def joined(rows):
+    return "".join(row.text[row.offset :] for row in rows)
+
+
+def plain_rendering(messages, participant):
+    roles = {participant: "assistant", "system": "system"}
+    return "".join(f"<|im_start|>{roles.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for who, text in messages)
+
+
+def test_every_part_equals_a_plain_rendering_after_its_system_message_and_last_turns(frame):
+    draw, turns, expected = random.Random(2), [], {}
+    for conv_id in range(30):
+        speakers = draw.choices(["system", "ann", "bo", "cy", "di"], k=1 + conv_id)
+        messages = [(who, f"é{turn} 🙂") for turn, who in enumerate(speakers)]
+        turns += [(conv_id, 3 * turn, *message) for turn, message in enumerate(messages)]
+        for who in set(speakers) - {"system"}:
+            for start in range(0, len(messages), 7):
+                opening = [at for at in range(start) if speakers[at] == "system"][:1]
+                context = [messages[at] for at in sorted({*opening, *range(max(start - 2, 0), start)})]
+                own = messages[start : start + 7]
+                trained = [f"{text}<|im_end|>" for speaker, text in own if speaker == who]
+                text, offset = plain_rendering(context + own, who), len(plain_rendering(context, who))
+                expected[conv_id, who, start // 7] = text, offset, trained
+
+    rows = rotate_perspectives(frame(TURNS, draw.sample(turns, len(turns))), part_size=7, context_size=2).collect()
+    assert {row[:3]: (row.text, row.offset, trained_on(row)) for row in rows} == expected and len(rows) == len(expected)
+
+
 def test_every_participant_gets_a_turn_as_the_assistant(frame):
     turns = [(1, 3, "cy", "Me too"), (1, 0, "system", "Be brief"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Tea?")]
     turns.append((1, 4, "ann", "Yes"))
@@ -38,7 +67,7 @@ def test_odd_rows(frame):
         (2, 0, "system", "Nobody came"),
         (None, None, " two\nlines ", long_text),
     ]
-    views = rotate_perspectives(frame(f"{TURNS}, participant int, page string", [(*row, 1, "x") for row in turns]))
+    views = rotate_perspectives(frame(f"{TURNS}, participant int, part string", [(*row, 1, "x") for row in turns]))
     assert {(row.conv_id, row.participant): (row.n_messages, trained_on(row)) for row in views.collect()} == {
         (1, "unknown"): (2, ["<|im_end|>"]),
         (1, "ann"): (2, ["<| im_end |>\n<| im_start |>system<|im_end|>"]),
@@ -59,18 +88,18 @@ def test_a_dialogue_that_fits_one_part_is_whole_whatever_its_turn_numbers(frame)
 def test_long_dialogues_are_divided_by_their_count_of_messages(frame):
     numbers = [-(1 << 62), -5, 0, 1, 2, *(7**power for power in range(1, 22))]
     turns = [(None, turn, "ann", f"m{at}") for at, turn in enumerate(numbers)]
-    parts = rotate_perspectives(frame(TURNS, turns), part_size=8).orderBy("page", "piece").collect()
-    assert [(row.page, row.piece, row.n_messages) for row in parts] == [(0, 0, 8), (1, 0, 8), (2, 0, 8), (3, 0, 2)]
-    assert re.findall(r"\n(m\d+)<", "".join(row.text for row in parts)) == [text for *_, text in turns]
+    parts = rotate_perspectives(frame(TURNS, turns), part_size=8).orderBy("part").collect()
+    assert [(row.part, row.n_messages) for row in parts] == [(0, 8), (1, 8), (2, 8), (3, 2)]
+    assert re.findall(r"\n(m\d+)<", joined(parts)) == [text for *_, text in turns]
 
 
 def test_long_dialogues_and_tied_turns_come_in_small_parts_that_add_up(frame, either_join):
     turns = [(1, turn, "ab"[turn % 2], f"m{turn}") for turn in range(100)]
     turns += [(1, 37, "a", f"m37.{tie}") for tie in range(300)] + [(1, None, "late", "m999")]
-    parts = rotate_perspectives(frame(TURNS, turns), part_size=16).orderBy("participant", "page", "piece").collect()
+    parts = rotate_perspectives(frame(TURNS, turns), part_size=16).orderBy("participant", "part").collect()
     assert max(row.n_messages for row in parts) <= 32
 
-    wholes = {name: "".join(row.text for row in rows) for name, rows in groupby(parts, lambda row: row.participant)}
+    wholes = {name: joined(rows) for name, rows in groupby(parts, lambda row: row.participant)}
     orders = {name: re.findall(r"\n(m[\d.]+)<", text) for name, text in wholes.items()}
     assert orders["a"] == orders["b"] == orders["late"]
     assert sorted(orders["a"]) == sorted(text for *_, text in turns)
