@@ -1,11 +1,12 @@
-"""Cutting a page into text blocks, each with its place in the document tree and the zone that the markup puts it in.
+"""Cutting a page into text blocks, each with its element in the document tree and what the markup calls it.
 
 Broken markup is never an error, and the work is linear in the page's length however deeply it nests.
 """
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -44,40 +45,63 @@ FURNITURE_WORDS = ADVERT_WORDS | set(
     "related replies reply search share sidebar signup social subscribe toolbar topbar widget".split()
 )
 MAIN_WORDS = set("article content entry main post story".split())
+# Words that only say which piece or side of something an element is, as in "comment-list".
+PIECE_WORDS = set(
+    "area bar block body bottom box container inner item left links list page right section site slot text top wrap "
+    "wrapper".split()
+)
 # A class that begins like this describes its element without naming its purpose, as in "has-sidebar".
 DESCRIBING_WORDS = set("category has is no tag with without".split())
 
-SKIPPED_UNTIL = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in SKIPPED_TAGS}
+SENTENCE_ENDS = tuple(".!?…。！？:\"”")
+# A block with this much text outside links is a paragraph, and so is a sentence with half as much.
+PARAGRAPH_CHARS = 80
 
+SKIPPED_UNTIL = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in SKIPPED_TAGS}
 
-class Zone(IntEnum):
-    """What the markup says about a part of the page. An element takes the highest zone of itself and its ancestors."""
 
-    UNMARKED = 0
-    MAIN = 1
-    ARTICLE = 2
-    HEADER = 3
-    FURNITURE = 4
+class Name(IntEnum):
+    """How plainly the markup calls an element, or one of its ancestors, part of the page's furniture.
 
+    "comment-list" says nothing else. "binary-search" and "comments-open" only hold such a word among others.
+    """
 
-CONTENT_TAGS = {"article": Zone.ARTICLE, "main": Zone.MAIN}
+    PLAIN = 0
+    SUSPECT = 1
+    FURNITURE = 2
 
 
 @dataclass(eq=False)
 class Element:
-    """``first_block`` and ``end_block`` slice the page's blocks to those inside the element."""
+    """``first_block`` and ``end_block`` slice the page's blocks to those inside the element.
+
+    An element with a ``look`` is a *box*: something set apart from the text around it, unlike a section or a list.
+    ``box`` is the nearest one at or above it, and elements under the same chain of looks share their ``route``.
+    """
 
     tag: str
     parent: "Element | None"
-    zone: Zone
     attributes: str = ""
+    name: Name = Name.PLAIN
+    look: str | None = None
+    box: "Element | None" = None
+    article: "Element | None" = None
+    route: int = 0
     first_block: int = 0
     end_block: int | None = None
+    prose: float = 0
     in_link: bool = False
-    in_content: bool = False
-    n_chars: int = 0
+    in_main: bool = False
+    in_header: bool = False
+    is_title: bool = False
     holds_title: bool = False
-    holds_main: bool = False
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass
@@ -86,45 +110,52 @@ class Block:
     link_share: float
     element: Element
 
-    @property
-    def zone(self) -> Zone:
-        """Its element's zone, except that the title in an article's own header belongs to the article."""
-        element = self.element
-        is_own_title = element.zone == Zone.HEADER and element.in_content and element.tag == "h1"
-        return Zone.ARTICLE if is_own_title else element.zone
-
-
-def _declared_zone(tag: str, attributes: str) -> Zone:
-    words = set()
-    if attributes:
-        values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-        if "hidden" in values or INVISIBLE.search(values.get("style", "")):
-            return Zone.FURNITURE
-        if tag in HEADING_TAGS:
-            # A heading's id is made from its words, and says nothing about its purpose.
-            values.pop("id", None)
-        for name in " ".join([values.get(key, "") for key in ("id", "class", "role", "itemprop")]).split():
-            parts = [part.lower() for part in NAME_PART.findall(name)]
-            if parts and parts[0] not in DESCRIBING_WORDS:
-                words.update(parts)
-    if tag in INLINE_TAGS:
-        return Zone.FURNITURE if words & ADVERT_WORDS else Zone.UNMARKED
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
-        return Zone.FURNITURE
-    if tag == "header" or "header" in words:
-        return Zone.HEADER
-    return CONTENT_TAGS.get(tag, Zone.MAIN if words & MAIN_WORDS else Zone.UNMARKED)
-
-
-class _Page:
-    """The tree and the blocks of a page while it is being read."""
+    def __post_init__(self):
+        self.prose = len(self.text) * (1 - min(self.link_share, 1))
+        self.is_heading = self.element.tag in HEADING_TAGS
+        self.is_sentence = self.text.endswith(SENTENCE_ENDS)
+        self.is_paragraph = self.prose >= PARAGRAPH_CHARS / (1 + self.is_sentence) and not self.is_heading
+
+
+def _described(tag: str, parent: Element, attributes: str) -> Element:
+    """A new element with what its own tag, id, classes and role say about it."""
+    element = Element(tag, parent, attributes, in_main=tag == "main", in_header=tag == "header")
+    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if tag in FURNITURE_TAGS or "hidden" in values or INVISIBLE.search(values.get("style", "")):
+        element.name = Name.FURNITURE
+    if tag in HEADING_TAGS:
+        # A heading's id is made from its words, and says nothing about its purpose.
+        values.pop("id", None)
+    names = " ".join([values.get(key, "") for key in ("class", "id", "role", "itemprop")]).split() if values else []
+    for name in names:
+        words = [word.lower() for word in NAME_PART.findall(name)]
+        if not words or words[0] in DESCRIBING_WORDS:
+            continue
+        others = set(words) - FURNITURE_WORDS - MAIN_WORDS - PIECE_WORDS
+        if not (ADVERT_WORDS if tag in INLINE_TAGS else FURNITURE_WORDS).isdisjoint(words):
+            element.name = max(element.name, Name.SUSPECT if others else Name.FURNITURE)
+        elif others == {"header"}:
+            element.in_header |= tag == "div"
+        else:
+            element.in_main |= not others and not MAIN_WORDS.isdisjoint(words)
+    if names and tag == "div" and not element.in_main:
+        element.look = "div." + (names[0].rstrip("0123456789") if values.get("class", "").strip() else "")
+    return element
+
+
+class Page:
+    """The tree and the blocks of a page, with character references decoded and white space reduced to single spaces."""
 
     def __init__(self):
-        root = Element("body", None, Zone.UNMARKED)
+        root = Element("body", None)
         self.elements, self.blocks = [root], []
         self._open, self._containers, self._n_open = [root], [root], Counter()
         self._pieces, self._link_chars = [], 0
 
+    def extent(self, element: Element) -> range:
+        """The numbers of the blocks inside an element."""
+        return range(len(self.blocks))[element.first_block : element.end_block]
+
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
@@ -135,7 +166,7 @@ class _Page:
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, self._link_chars / len(text), self._containers[-1]))
-            self._containers[-1].n_chars += len(text)
+            self._containers[-1].prose += self.blocks[-1].prose
         self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -149,11 +180,11 @@ class _Page:
                 self.end(inner)
         if tag in VOID_TAGS:
             return
-        element = Element(tag, self._containers[-1], _declared_zone(tag, attributes), attributes)
+        element = _described(tag, self._containers[-1], attributes)
         element.in_link = self._open[-1].in_link or (tag == "a" and "href" in attributes.lower())
         self._open.append(element)
         self._n_open[tag] += 1
-        if tag not in INLINE_TAGS or element.zone != Zone.UNMARKED:
+        if tag not in INLINE_TAGS or element.name == Name.FURNITURE:
             self.end_block()
             element.first_block = len(self.blocks)
             self._containers.append(element)
@@ -172,29 +203,78 @@ class _Page:
         if tag not in INLINE_TAGS:
             self.end_block()
 
-    def settle_zones(self) -> None:
-        """Hand zones down the tree, passing over wrappers that are named like furniture but hold the article."""
+    def _mark_titles(self, in_site_header: set[Element]) -> None:
+        """Every h1 outside the site's own header is a title. Without any, the first of the highest headings is."""
+        headings = [block.element for block in self.blocks if block.is_heading and block.element not in in_site_header]
+        titles = [heading for heading in headings if heading.tag == "h1"]
+        for title in titles or sorted(headings, key=lambda heading: (not heading.article, heading.tag))[:1]:
+            title.is_title = True
+
+    def _mark_threads(self) -> None:
+        """Siblings that each open with a short linked line, like a signed comment, are boxes even without a name.
+
+        So is an element that holds a row of them and little else.
+        """
+        rows = defaultdict(list)
+        for element in self.elements:
+            if element.tag in ("div", "li") and len(self.extent(element)) > 1 and not element.holds_title:
+                line = self.blocks[element.first_block]
+                if line.link_share and not (line.is_paragraph or line.is_sentence or line.is_heading):
+                    rows[element.parent].append(element)
+        for parent, row in rows.items():
+            is_thread = parent.prose - sum(entry.prose for entry in row) < PARAGRAPH_CHARS and not parent.holds_title
+            if len(row) > 1:
+                for element in [*row, parent] if is_thread else row:
+                    element.look = element.look or "thread"
+
+    def _hand_down_boxes(self) -> None:
+        root, *elements = self.elements
+        root.box, routes = root, {}
+        for element in elements:
+            parent = element.parent
+            look = element.look, element.name == Name.FURNITURE != parent.name
+            element.box = element if any(look) else parent.box
+            element.route = routes.setdefault((parent.route, look), len(routes) + 1) if any(look) else parent.route
+
+    def settle(self) -> None:
+        """Once the page has been read, tell each element what lies above and below it."""
         root, *elements = self.elements
+        in_site_header = set()
+        for element in elements:
+            parent = element.parent
+            element.in_main |= parent.in_main
+            element.article = element if element.tag == "article" else parent.article
+            if parent in in_site_header or element.in_header and parent is root:
+                in_site_header.add(element)
+        self._mark_titles(in_site_header)
+
+        holding_content = set()
         for element in reversed(elements):
-            element.parent.n_chars += element.n_chars
-            element.parent.holds_title |= element.holds_title or element.tag == "h1"
-            is_main = element.tag == "main" or (element.tag == "article" and element.holds_title)
-            element.parent.holds_main |= element.holds_main or is_main
+            element.parent.prose += element.prose
+            element.parent.holds_title |= element.holds_title or element.is_title
+            if element.tag == "main" or element.is_title or element in holding_content:
+                holding_content.add(element.parent)
+
         for element in elements:
             parent = element.parent
-            is_wrapper = (element.holds_main or element.holds_title) and 2 * element.n_chars > root.n_chars
-            if is_wrapper and element.zone >= Zone.HEADER and element.tag not in ("header", "nav"):
-                element.zone = CONTENT_TAGS.get(element.tag, Zone.UNMARKED)
-            elif element.tag == "article" and parent.zone == Zone.ARTICLE and not element.holds_title:
-                # HTML nests one article in another for a reader's comment on it.
-                element.zone = Zone.FURNITURE
-            element.in_content = parent.in_content or element.zone in (Zone.MAIN, Zone.ARTICLE)
-            element.zone = max(element.zone, parent.zone)
-
-
-def split_blocks(markup: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space reduced to single spaces."""
-    page, position = _Page(), 0
+            # HTML nests one article in another for a reader's comment on it.
+            is_comment = element.tag == "article" and parent.article and not element.holds_title
+            if element in in_site_header or is_comment:
+                element.name = Name.FURNITURE
+            # What holds the title and most of the prose is the page's frame, whatever it is called.
+            may_frame = element in holding_content or element.tag == "form" and not root.holds_title
+            if may_frame and 2 * element.prose > root.prose and element.tag != "nav":
+                element.name, element.in_header = Name.PLAIN, element.tag == "header"
+            if element.in_header:
+                element.look = "header" if element.holds_title else None
+            element.in_header = element.look == "header" or parent.in_header
+            element.name = max(element.name, parent.name)
+        self._mark_threads()
+        self._hand_down_boxes()
+
+
+def read_page(markup: str) -> Page:
+    page, position = Page(), 0
     while found := MARKUP.search(markup, position):
         if found.start() > position:
             page.add_text(markup[position : found.start()])
@@ -212,5 +292,5 @@ def split_blocks(markup: str) -> list[Block]:
             page.start(tag, attributes)
     page.add_text(markup[position:])
     page.end_block()
-    page.settle_zones()
-    return page.blocks
+    page.settle()
+    return page

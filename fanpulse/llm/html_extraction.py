@@ -1,143 +1,128 @@
 """The main text of web pages, by a minimum cut between content and boilerplate.
 
-A classifier gives each block its log-odds of being content, from its shape and from the markup around it. These are
-the capacities to the source or the sink. Edges between consecutive blocks, and between siblings in the document tree,
-charge for labelling them differently. So a lone link stays with its article, while a list of links is cut away.
+A classifier gives each block its log-odds of being content: from its shape, from its place in the document tree, and
+from what the markup calls it, which never counts for more than its shape can. These are the capacities to the source or
+the sink. Edges between consecutive blocks, and between siblings in the tree, charge for labelling them differently. So
+a lone link stays with its article, while a list of links is cut away.
 """
 
 import math
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.llm.batches import map_texts
 from fanpulse.llm.corpus import labelled_sample
-from fanpulse.llm.html_blocks import HEADING_TAGS, Block, Element, Zone, split_blocks
+from fanpulse.llm.html_blocks import Block, Name, read_page
+from fanpulse.llm.html_layout import Place, places
 from fanpulse.llm.min_cut import source_side
 
-# All costs are log-odds. Markup that names a block's purpose outweighs whatever its shape suggests, except that a
-# block of nothing but links can lose its place in an article.
-IN_ARTICLE, BESIDE_CONTENT, IN_FURNITURE = 5.0, -5.0, -9.0
-IN_LIKELIEST_BODY, BESIDE_UNTITLED_BODY = 4.0, -2.5
-TITLE_BONUS = 3
+# All costs are log-odds. These are the classifier's weights before it has seen a page.
+PLACE_PRIOR = {
+    Place.FLOW: 5.0,
+    Place.BOX: -0.75,
+    Place.INSERT: -4.5,
+    Place.APPENDIX: -4.5,
+    Place.NEAR_BODY: -2.5,
+    Place.OUTSIDE: -5.0,
+}
+NAME_PRIOR = {Name.PLAIN: 0.0, Name.SUSPECT: -1.5, Name.FURNITURE: -3.0}
 SHAPE_LIMIT, LINK_LIST_LIMIT = 3.5, 6.0
-ADJACENT, SIBLING, ACROSS_ZONES = 0.5, 1.0, 0.2
+ADJACENT, SIBLING, ACROSS_PLACES = 0.5, 1.0, 0.2
 CAPACITY_UNITS = 1000
 
-PROSE_TAGS = ("blockquote", "p", "pre", *HEADING_TAGS)
-SENTENCE_ENDS = tuple(".!?…。！？:\"”")
 LONGEST_CLASS = 9
 MOSTLY_LINKS = 2
 PRIOR_BLOCKS = 50
+# How strongly the weights are held to their prior, against the mean loss of a block, and the steps that fit them.
+PRIOR_PULL, FITTING_STEPS = 0.25, 100
 
 Shape = tuple[int, int, bool, bool]
+EXAMPLE = "length: int, links: int, sentence: boolean, heading: boolean, place: int, name: int, content: boolean"
 
 
 def _shape(block: Block) -> Shape:
     """The block's length in powers of two, its share of links in thirds, and whether it is a sentence or a heading."""
     length, links = min(len(block.text).bit_length(), LONGEST_CLASS), min(int(3 * block.link_share), MOSTLY_LINKS)
-    return length, links, block.text.endswith(SENTENCE_ENDS), block.element.tag in HEADING_TAGS
+    return length, links, block.is_sentence, block.is_heading
 
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """How many content and boilerplate blocks of each shape were seen. For unseen shapes, a rule of thumb decides."""
+    """How many content and boilerplate blocks of each shape were seen, and a weight for each place and kind of name.
+
+    For unseen shapes, a rule of thumb decides.
+    """
 
     counts: dict[Shape, tuple[int, int]] = field(default_factory=dict)
+    place_weights: tuple[float, ...] = tuple(PLACE_PRIOR.values())
+    name_weights: tuple[float, ...] = tuple(NAME_PRIOR.values())
 
-    def log_odds(self, block: Block) -> float:
-        shape = length, links, is_sentence, is_heading = _shape(block)
+    def shape_log_odds(self, shape: Shape) -> float:
+        length, links, is_sentence, is_heading = shape
         prior = 1 / (1 + math.exp(6.5 - max(length, 5) + 2.5 * links - is_sentence - is_heading))
         n_content, n_boilerplate = self.counts.get(shape, (0, 0))
         odds = (n_content + PRIOR_BLOCKS * prior) / (n_boilerplate + PRIOR_BLOCKS * (1 - prior))
         return max(min(math.log(odds), SHAPE_LIMIT), -(LINK_LIST_LIMIT if links == MOSTLY_LINKS else SHAPE_LIMIT))
 
-
-def _marked_shapes(markup: str) -> list[tuple]:
-    marked = (block for block in split_blocks(markup) if block.zone >= Zone.ARTICLE)
-    return [(*_shape(block), block.zone == Zone.ARTICLE) for block in marked]
+    def log_odds(self, block: Block, place: Place) -> float:
+        return self.shape_log_odds(_shape(block)) + self.place_weights[place] + self.name_weights[block.element.name]
+
+    @classmethod
+    def fit(cls, examples: dict[tuple[Shape, int, int, bool], int]) -> "BlockClassifier":
+        """From counts of ``(shape, place, name, is_content)``: shapes by their odds, the weights by regression."""
+        counts: dict[Shape, tuple[int, int]] = {}
+        for (shape, _, _, is_content), n in examples.items():
+            n_content, n_boilerplate = counts.get(shape, (0, 0))
+            counts[shape] = (n_content + n, n_boilerplate) if is_content else (n_content, n_boilerplate + n)
+        by_shape = cls(counts)
+        if not examples:
+            return by_shape
+
+        shapes, at, called, is_content = map(list, zip(*examples))
+        features = np.hstack([np.eye(len(Place))[at], np.eye(len(Name))[called]])
+        offsets = np.array([by_shape.shape_log_odds(shape) for shape in shapes])
+        shares = np.array(list(examples.values())) / (sum(examples.values()) + PRIOR_BLOCKS)
+        weights = prior = np.array(by_shape.place_weights + by_shape.name_weights)
+        for _ in range(FITTING_STEPS):
+            errors = is_content - 1 / (1 + np.exp(-offsets - features @ weights))
+            weights = weights + (shares * errors) @ features - PRIOR_PULL * (weights - prior)
+            weights[len(Place) :] = weights[len(Place) :].clip(-SHAPE_LIMIT, SHAPE_LIMIT)
+        fitted = tuple(weights.tolist())
+        return replace(by_shape, place_weights=fitted[: len(Place)], name_weights=fitted[len(Place) :])
+
+
+def _examples(markup: str) -> list[tuple]:
+    """The blocks that a page's own markup leaves no doubt about: its one article's unboxed text, and its furniture."""
+    page, found = read_page(markup), []
+    articles = {block.element.article for block in page.blocks if block.element.name == Name.PLAIN} - {None}
+    for block, place in zip(page.blocks, places(page)):
+        element = block.element
+        is_content = articles == {element.article} and element.box is element.article.box
+        # A list in an article is as often one of links to other pages.
+        if is_content and element.tag != "li" or element.name == Name.FURNITURE:
+            found.append((*_shape(block), int(place), int(element.name), is_content))
+    return found
 
 
 def fit_block_classifier(pages: DataFrame, max_pages: int = 2000) -> BlockClassifier:
-    """Learn block shapes from at most ``max_pages`` of ``(page_id, html)``, labelled by their own semantic markup."""
-    docs = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"), F.lit("page").alias("label"))
-    fields = "blocks array<struct<length: int, links: int, sentence: boolean, heading: boolean, content: boolean>>"
-    marked = map_texts(labelled_sample(docs, docs, max_pages), "text", fields, lambda markup: (_marked_shapes(markup),))
-    shapes = marked.select(F.inline("blocks")).groupBy("length", "links", "sentence", "heading")
-    counts = shapes.agg(F.count_if("content"), F.count_if(~F.col("content"))).collect()
-    return BlockClassifier({tuple(row[:4]): tuple(row[4:]) for row in counts})
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - min(block.link_share, 1))
-
+    """Fit the classifier to at most ``max_pages`` of ``(page_id, html)``, labelled by their own semantic markup.
 
-def _content_zone(blocks: list[Block]) -> Zone:
-    """The most specific zone that holds the page's title or a fair share of its prose."""
-    prose = [0.0] * len(Zone)
-    for block in blocks:
-        prose[block.zone] += _prose(block)
-    titled, fair_share = {block.zone for block in blocks if block.element.tag == "h1"}, sum(prose[: Zone.HEADER]) / 4
-    return next((z for z in (Zone.ARTICLE, Zone.MAIN) if z in titled or prose[z] > fair_share), Zone.UNMARKED)
-
-
-def _extent(element: Element, blocks: list[Block]) -> range:
-    return range(len(blocks))[element.first_block : element.end_block]
-
-
-def _likeliest_body(blocks: list[Block], zone: Zone) -> range:
-    """Where no article is marked: the blocks around the element whose own paragraphs say most.
-
-    That is the whole of an enclosing element that opens with the page's title, or else the run of siblings like it.
+    Rows without an id, and null or empty pages, teach nothing. Rows that share an id count once, by their greatest
+    markup. Other columns are ignored, and an empty table gives the classifier that has seen no page.
     """
-    prose = Counter()
-    for block in blocks:
-        if block.zone == zone:
-            prose[block.element.parent if block.element.tag in PROSE_TAGS else block.element] += _prose(block)
-    if not any(prose.values()):
-        return range(0)
-    titled = best = max(prose, key=lambda element: prose[element] * (TITLE_BONUS if element.holds_title else 1))
-
-    while titled.parent and not titled.holds_title:
-        titled = titled.parent
-    if titled.parent and blocks[titled.first_block].element.tag == "h1":
-        return _extent(titled, blocks)
-
-    look = best.parent, best.tag, best.attributes
-    siblings = (other for other in prose if (other.parent, other.tag, other.attributes) == look)
-    alike = [_extent(other, blocks) for other in siblings if best.attributes or 4 * prose[other] > prose[best]]
-    if len(alike) > 1 and all(len(part) == 1 for part in alike) and best.parent.parent:
-        # These siblings are paragraphs in all but name.
-        return _extent(best.parent, blocks)
-    return range(min(part.start for part in alike), max(part.stop for part in alike))
-
-
-def _markup_evidence(blocks: list[Block]) -> list[float]:
-    """What each block's place in the page says for it. A title may stand just outside the content that it heads."""
-    content = _content_zone(blocks)
-    body = range(0) if content == Zone.ARTICLE else _likeliest_body(blocks, content)
-    beside_body = BESIDE_CONTENT if body and blocks[body[0]].element.tag == "h1" else BESIDE_UNTITLED_BODY
-
-    def evidence(number: int, zone: Zone) -> float:
-        if zone >= Zone.HEADER:
-            return IN_FURNITURE
-        if zone < content:
-            return BESIDE_CONTENT
-        if zone == Zone.ARTICLE:
-            return IN_ARTICLE
-        return IN_LIKELIEST_BODY if number in body else beside_body
-
-    found = [evidence(number, block.zone) for number, block in enumerate(blocks)]
-    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and found[at] != IN_FURNITURE]
-    if all(found[at] < 0 for at in titles):
-        for at in titles:
-            found[at] = max(found[at : at + 3])
-    return found
+    docs = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"), F.lit("page").alias("label"))
+    sample = labelled_sample(docs, docs, max_pages)
+    marked = map_texts(sample, "text", f"blocks array<struct<{EXAMPLE}>>", lambda markup: (_examples(markup),))
+    blocks = marked.select(F.inline("blocks"))
+    # At most 120 shapes, in 6 places, under 3 kinds of name and with 2 labels.
+    rows = sorted(blocks.groupBy(*blocks.columns).count().collect())
+    return BlockClassifier.fit({(row[:4], *row[4:7]): row["count"] for row in rows})
 
 
-def _smoothness_edges(blocks: list[Block], evidence: list[float]) -> list[tuple[int, int, int]]:
+def _smoothness_edges(blocks: list[Block], at: list[Place]) -> list[tuple[int, int, int]]:
     pairs, last_child = [], {}
     for number, block in enumerate(blocks):
         if number:
@@ -146,18 +131,18 @@ def _smoothness_edges(blocks: list[Block], evidence: list[float]) -> list[tuple[
             pairs.append((last_child[block.element.parent], number, SIBLING))
         last_child[block.element.parent] = number
     return [
-        (one, other, round(CAPACITY_UNITS * cost * (1 if evidence[one] == evidence[other] else ACROSS_ZONES)))
+        (one, other, round(CAPACITY_UNITS * cost * (1 if at[one] == at[other] else ACROSS_PLACES)))
         for one, other, cost in pairs
     ]
 
 
 def main_text(markup: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The blocks of one page that the minimum cut labels as content, in page order and joined by spaces."""
-    blocks = split_blocks(markup)
-    evidence = _markup_evidence(blocks)
-    terminals = [round(CAPACITY_UNITS * (classifier.log_odds(block) + said)) for block, said in zip(blocks, evidence)]
-    is_content = source_side(terminals, _smoothness_edges(blocks, evidence))
-    return " ".join(block.text for block, kept in zip(blocks, is_content) if kept)
+    page = read_page(markup)
+    at = places(page)
+    terminals = [round(CAPACITY_UNITS * log_odds) for log_odds in map(classifier.log_odds, page.blocks, at)]
+    is_content = source_side(terminals, _smoothness_edges(page.blocks, at))
+    return " ".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
 
 
 def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:

@@ -1,11 +1,14 @@
 import random
+import re
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fanpulse.llm.html_extraction import extract_main_text, fit_block_classifier, main_text
+from fanpulse.llm import html_extraction
+from fanpulse.llm.corpus import read_table
+from fanpulse.llm.html_extraction import BlockClassifier, extract_main_text, fit_block_classifier, main_text
 from fanpulse.llm.min_cut import source_side
 from tests.llm.support import physical_plan, prose
 from tests.support import assert_rows
@@ -13,7 +16,8 @@ from tests.support import assert_rows
 # All pages in this file are made up for the tests, and some are deliberately broken.
 PAGES = "page_id long, html string"
 ONE, TWO, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
-BODY, WANTED = f"<h1>Title</h1><p>{ONE}</p><p>Ok</p><p>{TWO}</p>", f"Title {ONE} Ok {TWO}"
+PARAGRAPHS = f"<p>{ONE}</p><p>Ok</p><p>{TWO}</p>"
+BODY, WANTED = f"<h1>Title</h1>{PARAGRAPHS}", f"Title {ONE} Ok {TWO}"
 COMMENT = f'<div><div><a href="/u">Someone</a> wrote</div><p>{NOISE}</p></div>'
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(6)) + "</ul>"
 
@@ -31,30 +35,92 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
         assert cost(source_side(terminals, edges)) == min(map(cost, product([False, True], repeat=7)))
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article><footer>{NOISE}</footer>",
-        f'<div id="cookieNotice">{NOISE}</div><main>{BODY}<form><p>{NOISE}</form></main><aside>{NOISE}</aside>',
-        f'<div class="post-content">{BODY}</div><div class="comments"><div class="content"><p>{NOISE * 5}</div></div>',
-        f'<article><header><h1>Title</h1>By someone</header><p>{ONE}<div class="ad">{NOISE}</div>Ok<p>{TWO}</article>',
-        f"<article>{BODY}<section><article><p>{NOISE}</p></article></section></article><div><p>{NOISE}</p></div>",
-        f'<body class="sidebar"><form><div class="content-sidebar-wrap"><article>{BODY}</article>{LINKS}</div></form>',
-        f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>2025</div>",
-        f'<div class="a1">{NOISE}</div><div class="b2">{BODY}</div><div class="c3">{COMMENT * 4}</div><div>© Us</div>',
-        f'<h1>Title</h1><div class="t">{ONE}</div><h4>Ok</h4><div class="t">{TWO}</div><div class="u">Thank you.</div>',
-        f'<div id="content"><div class="b2">{BODY}</div><div class="c3"><h3>4 replies</h3>{COMMENT * 4}</div></div>',
-        f'<main><h1>Title</h1><section><p>{ONE}</section><section><h2 id="related-work">Ok</h2><p>{TWO}</section>',
-        f"<main><h1>Title</h1><div><p>{ONE}</p></div><ul><li>Ok</li></ul><blockquote><p>{TWO}</p></blockquote></main>",
-        f"<div><p>{NOISE}</div><div><h1>Title</h1><div>{ONE}</div><div>Ok</div><p>{TWO}</div><div>{NOISE}</div>",
-        f'{LINKS}<div><div>Title</div><div class="t">{ONE} Ok</div><div class="t">{TWO}</div></div><div>Bye.</div>',
-        f"<TABLE><TR><TD>{LINKS}<TD>{BODY}<TR><TD><A HREF=/>Home</A></TABLE>",
-        f'<title>x</title><script>a = "<p>{NOISE}"</script><article>{BODY}<!-- <p>old --><p hidden>{NOISE}<style>p{{}}',
-        f'<article><h1>Ti<b>tle</h1><p title="a>b">{ONE}<p><i>Ok<br><p>{TWO}{LINKS}</article>',
-    ],
-)
-def test_layouts(page):
+LAYOUTS = [
+    f"<header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article><footer>{NOISE}</footer>",
+    f'<div id="cookieNotice">{NOISE}</div><main>{BODY}<form><p>{NOISE}</form></main><aside>{NOISE}</aside>',
+    f'<div class="post-content">{BODY}</div><div class="comments"><div class="content"><p>{NOISE * 5}</div></div>',
+    f'<article><header><h1>Title</h1>By someone</header><p>{ONE}<div class="ad">{NOISE}</div>Ok<p>{TWO}</article>',
+    f"<article>{BODY}<section><article><p>{NOISE}</p></article></section></article><div><p>{NOISE}</p></div>",
+    f'<body class="sidebar"><form><div class="content-sidebar-wrap"><article>{BODY}</article>{LINKS}</div></form>',
+    f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>2025</div>",
+    f'<div class="a1">{NOISE}</div><div class="b2">{BODY}</div><div class="c3">{COMMENT * 4}</div><div>© Us</div>',
+    f'<h1>Title</h1><div class="t">{ONE}</div><h4>Ok</h4><div class="t">{TWO}</div><div class="u">Thank you.</div>',
+    f'<div id="content"><div class="b2">{BODY}</div><div class="c3"><h3>4 replies</h3>{COMMENT * 4}</div></div>',
+    f'<main><h1>Title</h1><section><p>{ONE}</section><section><h2 id="related-work">Ok</h2><p>{TWO}</section>',
+    f"<main><h1>Title</h1><div><p>{ONE}</p></div><ul><li>Ok</li></ul><blockquote><p>{TWO}</p></blockquote></main>",
+    f"<div><p>{NOISE}</div><div><h1>Title</h1><div>{ONE}</div><div>Ok</div><p>{TWO}</div><div>{NOISE}</div>",
+    f'{LINKS}<div><div>Title</div><div class="t">{ONE} Ok</div><div class="t">{TWO}</div></div><div>Bye.</div>',
+    f"<TABLE><TR><TD>{LINKS}<TD>{BODY}<TR><TD><A HREF=/>Home</A></TABLE>",
+    f'<title>x</title><script>a = "<p>{NOISE}"</script><article>{BODY}<!-- <p>old --><p hidden>{NOISE}<style>p{{}}',
+    f'<article><h1>Ti<b>tle</h1><p title="a>b">{ONE}<p><i>Ok<br><p>{TWO}{LINKS}</article>',
+]
+# Names that speak against parts of the article.
+LAYOUTS += [
+    f'<article><h1>Title</h1><div class="entry-content comments-open">{PARAGRAPHS}</div></article>',
+    f'{LINKS}<div><h1>Title</h1><div class="article-body ad-free">{PARAGRAPHS}</div></div><footer>{NOISE}</footer>',
+    f'<div class="layout sidebar-left"><aside>{NOISE}</aside><article><h2>Title</h2>{PARAGRAPHS}</article></div>',
+    f"<header><h1>Site</h1></header><form>{LINKS}<div><h2>Title</h2>{PARAGRAPHS}</div></form><footer>{NOISE}</footer>",
+    f'<article><h1>Title</h1><p>{ONE}</p><section id="binary-search"><h2>Ok</h2><p>{TWO}</p></section></article>',
+    f'<article><h1>Title</h1><section id="social-impact"><p>{ONE}</section><h2 class="section-header">Ok</h2><p>{TWO}',
+    f"<article><h1>Title</h1><p>{ONE}</p><section><header><h2>Ok</h2></header><p>{TWO}</p></section></article>",
+    f'<article><h1>Title</h1><p>{ONE}</p><table><tr class="header"><th>Ok</th></tr></table><p>{TWO}</p></article>',
+    f"<article><header><h1>Title</h1><p>{ONE}</p></header><p>Ok</p><p>{TWO}</p></article>",
+]
+# Adverts, comments and teasers that no name gives away.
+LAYOUTS += [
+    f'<article>{BODY}<div id="disqus_thread"><p>{NOISE}</p><p>{NOISE}</p><p>{NOISE}</p></div></article>',
+    f'<article>{BODY}<div id="disqus_thread">{COMMENT * 6}</div></article>',
+    f'<article><h1>Title</h1><p>{ONE}</p><div class="werbung"><h4>Anzeige</h4><p>{NOISE}</p></div><p>Ok<p>{TWO}',
+    f'<article>{BODY}<div class="werbung">{NOISE}</div><div class="kommentare"><h2>Kommentare</h2><p>{NOISE}</div>',
+    f'<article>{BODY}<section class="kommentare"><h3>Kommentare</h3>{COMMENT * 3}</section></article>',
+    f"<main><article>{BODY}</article><article><h2><a href=/next>Another</a></h2><p>{NOISE}</p></article></main>",
+    f"<article><h2>Title</h2>{PARAGRAPHS}</article><article><h2>Another</h2><p>{NOISE}</p></article>",
+]
+# Boxes that belong to the article.
+LAYOUTS += [
+    f'<article><h1>Title</h1><p>{ONE}</p><div class="highlight"><pre>Ok</pre></div><p>{TWO}</p></article>',
+    f'<article><h1>Title</h1><div class="standfirst"><p>{ONE}</div><div class="heading"><h2>Ok</h2></div><p>{TWO}',
+    f'<article><h1>Title</h1><p>{ONE}</p><div class="wide"><table><tr><td>Ok<td>{TWO}</table></div></article>',
+]
+
+
+def with_meaningless_names(page):
+    def scrambled(found):
+        return f'{found[1]}="{"".join(random.Random(found[2]).choices("qxzjkw", k=6))}"'
+
+    return re.sub(r'\b(class|id)="([^"]*)"', scrambled, page)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, medium_dir):
+    return fit_block_classifier(read_table(spark, medium_dir, "pages"))
+
+
+@pytest.mark.parametrize("page", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_layouts_with_their_names_and_without(page):
     assert main_text(page) == WANTED
+    assert main_text(with_meaningless_names(page)) == WANTED
+
+
+def test_fitting_to_one_template_or_to_these_pages_spoils_no_layout(frame, fitted):
+    assert fitted.place_weights != BlockClassifier().place_weights
+    for classifier in (fitted, fit_block_classifier(frame(PAGES, list(enumerate(LAYOUTS))))):
+        assert [main_text(page, classifier) for page in LAYOUTS] == [WANTED] * len(LAYOUTS)
+
+
+def test_rows_of_sections_and_second_halves_continue_an_article():
+    section, half = f'<div class="section"><h2>Ok</h2><p>{TWO}</p></div>', f"<p>{ONE}</p><p>{TWO}</p>"
+    assert main_text(f"<article>{BODY}{section * 2}</article>") == f"{WANTED} Ok {TWO} Ok {TWO}"
+    halves = f'<article><div class="free">{half}</div><div class="paid">{half}</div></article>'
+    assert main_text(halves) == f"{ONE} {TWO} {ONE} {TWO}"
+
+
+def test_the_classifier_and_the_edges_overrule_a_misleading_name(monkeypatch):
+    page = f'<article><h1>Title</h1><div class="sidebar"><p>{ONE}<p>See <a href="/x">this</a><p>{TWO}</div></article>'
+    assert main_text(page) == f"Title {ONE} See this {TWO}"
+    monkeypatch.setattr(html_extraction, "_smoothness_edges", lambda *_: [])
+    assert main_text(page) == f"Title {ONE} {TWO}"
+    assert main_text(page.replace("sidebar", "x")) == f"Title {ONE} See this {TWO}"
 
 
 def test_neighbours_keep_a_block_that_would_go_on_its_own():
