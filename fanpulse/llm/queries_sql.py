@@ -89,7 +89,9 @@ HOST_QUALITY = r"""
                    OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words AS failed
         FROM measured
     ),
-    hosts AS (SELECT host, count(*) AS n, count(*) FILTER (failed) AS k FROM judged WHERE host IS NOT NULL GROUP BY host),
+    hosts AS (
+        SELECT host, count(*) AS n, count(*) FILTER (failed) AS k FROM judged WHERE host IS NOT NULL GROUP BY host
+    ),
     prior AS (
         SELECT avg(k / n) AS mean, (var_samp(k / n) / (mean * (1 - mean)) - avg(1 / n)) / (1 - avg(1 / n)) AS rho,
                CASE WHEN isfinite(rho) AND rho > 0 THEN least(greatest(1 / rho - 1, 2), 1000) ELSE 1000 END AS strength
@@ -111,7 +113,9 @@ _TERMS = r"""
 
 LEXICAL_SEARCH = f"""
     WITH
-    postings AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+    postings AS (
+        SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+    ),
     lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
     corpus AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
     norms AS (SELECT doc_id, 100 - 25 + (25 * n * n_docs) // n_terms AS m FROM lengths, corpus),

@@ -124,7 +124,8 @@ def test_odd_rows(frame):
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark, frame, tmp_path):
     (row,), nothing = corpus({"a": 1}), frame(ROWS, [])
     one = frame(ROWS, [row])
-    assert_rows(recorded(verify_rows(one, build_manifest(one)).where("verified")), [(row[0], *[leaf(row)] * 3, digest())])
+    verified = verify_rows(one, build_manifest(one)).where("verified")
+    assert_rows(recorded(verified), [(row[0], *[leaf(row)] * 3, digest())])
 
     build_manifest(nothing).save(str(tmp_path))
     empty = Manifest.load(spark, str(tmp_path))
