@@ -10,9 +10,8 @@ from fanpulse.schemas import LONG, STRING, schema_of
 from fanpulse.sources import office_files
 from fanpulse.sources.exports import write_csv
 from fanpulse.sources.payloads import parse_payloads, request_succeeded
-from fanpulse.sources.tables import Table, TableSpec
 
-REJECTS = TableSpec("rejects", schema_of(origin=STRING, item_id=LONG, line_no=LONG, reason=STRING, raw_text=STRING))
+REJECTS = schema_of(origin=STRING, item_id=LONG, line_no=LONG, reason=STRING, raw_text=STRING)
 
 
 def _rejected_lines(export_files: DataFrame, kind: office_files.FileKind) -> DataFrame:
@@ -48,7 +47,6 @@ def audit_inputs(
     """
     kinds = office_files.FAN_FILES, office_files.SNAPSHOT_FILES, office_files.METRIC_FILES
     found = [*(_rejected_lines(export_files, kind) for kind in kinds), _rejected_payloads(payloads)]
-    table = Table(fans.sparkSession, output, REJECTS)
-    table.replace(reduce(DataFrame.union, found).toDF(*REJECTS.schema.names))
+    reduce(DataFrame.union, found).toDF(*REJECTS.names).to(REJECTS).write.mode("overwrite").parquet(f"{output}/rejects")
     write_csv(input_sizes(signals, fans), output, "input_sizes")
-    return table.read()
+    return fans.sparkSession.read.schema(REJECTS).parquet(f"{output}/rejects")
