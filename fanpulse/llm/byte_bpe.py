@@ -104,7 +104,8 @@ def decode(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
 
     All of a row's bytes are joined before they are read as UTF-8, so characters split between tokens come back whole.
     What is left of a character at the edge of a cut sequence reads as U+FFFD, and so does a null or unknown id. A null
-    list decodes as empty. The new columns replace any of the same names, and the others pass through.
+    list decodes as empty. A row's result depends on its own ids alone, however many, so repeated rows need no rule. The
+    new columns replace any of the same names, the others pass through, and an empty table gives no rows.
     """
     table = _TokenTable(vocabulary)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fanpulse.llm import candidates
 from fanpulse.llm.batches import as_matrix, map_texts
 from fanpulse.llm.components import connected_components, with_component
-from fanpulse.llm.corpus import id_or_stand_in
+from fanpulse.llm.corpus import id_or_stand_in, keeping_columns
 from fanpulse.operators.joins import join_lookup, with_keys_of
 from fanpulse.sources.files import unique_name
 from fanpulse.workspace import materialize, materialize_result
@@ -225,7 +225,12 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     """
     node, place = unique_name("node"), unique_name("place")
     dropped = _grouped_nodes(docs, method).where(~F.col("kept")).select(F.col("node").alias(node)).distinct()
-    kept = docs.withColumn(node, id_or_stand_in("doc_id", "text")).join(dropped.hint("shuffle_hash"), node, "left_anti")
-    others = [docs[position] for position, name in enumerate(docs.columns) if name != "text"]
-    repeats = Window.partitionBy(node, F.xxhash64("text")).orderBy(F.to_json(F.struct(*others)))
-    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(node, place)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn(node, id_or_stand_in("doc_id", "text"))
+        kept = keyed.join(dropped.hint("shuffle_hash"), node, "left_anti")
+        others = F.to_json(F.struct(*rows.drop("text").columns))
+        repeats = Window.partitionBy(node, F.xxhash64("text")).orderBy(others)
+        return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+
+    return keeping_columns(docs, keep)

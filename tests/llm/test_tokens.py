@@ -89,6 +89,8 @@ def test_cut_characters_and_unknown_ids_decode_as_replacements(frame, vocabulary
     cut, unknown, null = decode(rows, vocabulary).orderBy("doc_id").collect()
     assert (cut.decoded_text, unknown.decoded_text, null.decoded_text) == ("a�", "a���", "")
     assert "a漢".encode().startswith(cut.decoded_bytes)
+    assert sorted(decode(rows.union(rows), vocabulary).collect())[::2] == [cut, unknown, null]
+    assert decode(rows.limit(0), vocabulary).isEmpty()
 
 
 def test_other_kinds_of_tokenizer_are_refused():
