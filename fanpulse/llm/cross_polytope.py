@@ -1,12 +1,28 @@
 """Multiprobe cross-polytope hashing (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015)."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SMALLEST_WIDTH = 64
 FLIPS_PER_ROTATION = 3
 VERTICES_TRIED = 3
+VECTORS_PER_STEP = 1024
+COARSE_ROTATIONS = 2
+COARSE_CELLS = (2 * SMALLEST_WIDTH) ** COARSE_ROTATIONS
+
+
+def matrices_by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions and values of the vectors that aren't null or empty, in small matrices of one dimension each."""
+    dimensions = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    for dimension in np.unique(dimensions[dimensions > 0]):
+        alike = np.flatnonzero(dimensions == dimension)
+        for rows in np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_STEP)):
+            yield rows, vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), dimension)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -25,6 +41,36 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def _padded_columns(vectors: np.ndarray) -> np.ndarray:
+    n_vectors, dimension = vectors.shape
+    padded = np.zeros((max(SMALLEST_WIDTH, 1 << (dimension - 1).bit_length()), n_vectors), np.float32)
+    padded[:dimension] = vectors.T
+    return padded
+
+
+def _random_signs(seed: int, tables: int, rotations: int, width: int) -> np.ndarray:
+    return np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, rotations, FLIPS_PER_ROTATION, width, 1))
+
+
+def _rotated(columns: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    for flips in rotation:
+        columns = hadamard(columns * flips)
+    return columns
+
+
+def coarse_cells(vectors: np.ndarray, tables: int, seed: int) -> np.ndarray:
+    """For each vector its cell, one of ``COARSE_CELLS``, in each table.
+
+    Only the first axes of a rotation compete, so that a wide angle survives as often in any dimension.
+    """
+    padded, cells = _padded_columns(vectors), np.zeros((len(vectors), tables), np.int64)
+    for table, rotations in enumerate(_random_signs(seed, tables, COARSE_ROTATIONS, len(padded))):
+        for rotation in rotations:
+            reach = _rotated(padded, rotation)[:SMALLEST_WIDTH]
+            cells[:, table] = cells[:, table] * 2 * SMALLEST_WIDTH + np.vstack([reach, -reach]).argmax(axis=0)
+    return cells
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
     """Each of ``tables`` hashes a vector to its nearest signed axis under each of ``rotations`` random rotations.
@@ -45,21 +91,15 @@ class CrossPolytope:
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, table after table, its home cell followed by the cells that it probes."""
-        n_vectors, dimension = units.shape
-        width = max(SMALLEST_WIDTH, 1 << (dimension - 1).bit_length())
-        padded = np.zeros((width, n_vectors), np.float32)
-        padded[:dimension] = units.T
-        shape = (self.tables, self.rotations, FLIPS_PER_ROTATION, width, 1)
-        signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
+        padded = _padded_columns(units)
+        signs = _random_signs(self.seed, self.tables, self.rotations, len(padded))
         return np.hstack([self._probe_table(padded, table) for table in signs])
 
     def _probe_table(self, padded: np.ndarray, table_signs: np.ndarray) -> np.ndarray:
         width, n_vectors = padded.shape
         cells, costs = np.zeros((n_vectors, 1), np.int64), np.zeros((n_vectors, 1), np.float32)
         for rotation in table_signs:
-            rotated = padded
-            for flips in rotation:
-                rotated = hadamard(rotated * flips)
+            rotated = _rotated(padded, rotation)
             axes = np.argsort(-np.abs(rotated.T), axis=1)[:, :VERTICES_TRIED]
             reach = np.take_along_axis(rotated.T, axes, axis=1)
             vertices, gaps = 2 * axes + (reach < 0), (np.abs(reach[:, :1]) - np.abs(reach)) ** 2

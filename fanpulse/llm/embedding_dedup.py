@@ -1,6 +1,8 @@
 """Near-duplicate embeddings: cross-polytope buckets find the candidates, and their exact cosine decides."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +14,30 @@ from fanpulse.llm import candidates
 from fanpulse.llm.batches import as_matrix
 from fanpulse.llm.components import connected_components, with_component
 from fanpulse.llm.corpus import id_or_stand_in
-from fanpulse.llm.cross_polytope import CrossPolytope, unit_rows
+from fanpulse.llm.cross_polytope import CrossPolytope, matrices_by_dimension, unit_rows
+from fanpulse.llm.crowds import CrowdSearch, crowd_vectors
 from fanpulse.operators.joins import join_lookup
 from fanpulse.workspace import materialize, materialize_result
 
-VECTORS_PER_STEP = 1024
+ROWS_PER_STRIP = 256
 ROUNDING_MARGIN = 1e-12
 
+# Given a tile and both rows of some pairs in it, says which of the pairs are this tile's to count.
+Claim = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+
 
 def _buckets(vector: Column, scope: Column, hashing: CrossPolytope) -> Column:
     """The buckets that a vector lives in or probes, which differ from scope to scope; null for an unusable vector."""
 
     @F.arrow_udf("array<long>")
     def compute(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
-        dimensions, scopes = pc.list_value_length(vectors).fill_null(0).to_numpy(), scopes.to_numpy()
-        buckets = [None] * len(vectors)
-        for dimension in np.unique(dimensions[dimensions > 0]):
-            alike = np.flatnonzero(dimensions == dimension)
-            for rows in np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_STEP)):
-                values = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), dimension)
-                usable = np.isfinite(values).all(axis=1) & values.any(axis=1)
-                if usable.any():
-                    for row, cells in zip(rows[usable], hashing.cells(unit_rows(values[usable]))):
-                        tables = np.arange(len(cells)) // hashing.probes
-                        buckets[row] = (cells * hashing.tables + tables) ^ scopes[row]
+        buckets, scopes = [None] * len(vectors), scopes.to_numpy()
+        for rows, values in matrices_by_dimension(vectors):
+            usable = np.isfinite(values).all(axis=1) & values.any(axis=1)
+            if usable.any():
+                for row, cells in zip(rows[usable], hashing.cells(unit_rows(values[usable]))):
+                    tables = np.arange(len(cells)) // hashing.probes
+                    buckets[row] = (cells * hashing.tables + tables) ^ scopes[row]
         return pa.array(buckets, pa.list_(pa.int64()))
 
     return compute(vector, scope)
@@ -60,14 +62,23 @@ def _cliques(members: DataFrame, vectors: DataFrame, threshold: float, block_siz
 
 
 def _first_meet_here(tile: pa.Table, left: np.ndarray, right: np.ndarray, hashing: CrossPolytope) -> np.ndarray:
-    """Which pairs are this circle's to count: those for which the first of their common buckets belongs to it."""
+    """A circle counts the pairs whose first common bucket belongs to it, unless they lie within one crowd."""
     n_slots = hashing.tables * hashing.probes
     buckets = as_matrix(tile["buckets"]).reshape(len(tile), hashing.tables, hashing.probes)
     visits = [buckets[host][:, :, :1] == buckets[guest] for host, guest in ((left, right), (right, left))]
     meetings = np.hstack([visit.reshape(len(left), n_slots) for visit in visits])
     first = meetings.argmax(axis=1)
     guest = np.where(first < n_slots, right, left)
-    return meetings.any(axis=1) & (tile["slots"].to_numpy()[guest] >> (first % n_slots) & 1 == 1)
+    in_one_crowd = pc.equal(tile["crowd"].take(left), tile["crowd"].take(right)).fill_null(False).to_numpy()
+    return meetings.any(axis=1) & (tile["slots"].to_numpy()[guest] >> (first % n_slots) & 1 == 1) & ~in_one_crowd
+
+
+def _first_share_this_bin(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A crowd's bin counts the pairs that no earlier table has put together."""
+    unmet = np.arange(len(left))
+    for bins in as_matrix(tile["bins"]).T[: tile["table"][0].as_py()]:
+        unmet = unmet[bins[left[unmet]] != bins[right[unmet]]]
+    return np.bincount(unmet, minlength=len(left)) > 0
 
 
 def _smallest_reachable(n_rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -79,39 +90,73 @@ def _smallest_reachable(n_rows: int, left: np.ndarray, right: np.ndarray) -> np.
     return smallest
 
 
-def _verified_links(tiles: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFrame:
+def _verified_links(tiles: DataFrame, threshold: float, claim: Claim) -> DataFrame:
     """For each tile and vector that has links there: their number, and the smallest node that they lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         nodes, groups, blocks = (tile[name].to_numpy() for name in ("node", "group", "block"))
+        low_block, high_block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+        low, high = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
         units = unit_rows(as_matrix(tile["vector"]))
-        linked = (units @ units.T >= threshold) & (groups[:, None] != groups)
-        if tile["low_block"][0] != tile["high_block"][0]:
-            linked &= blocks[:, None] != blocks
-        left, right = np.nonzero(np.triu(linked))
-        here = _first_meet_here(tile, left, right, hashing)
-        left, right = left[here], right[here]
-        n_links = np.bincount(np.concatenate([left, right]), minlength=len(tile))
-        reached = nodes[_smallest_reachable(len(tile), left, right)]
-        return pa.table({"node": nodes, "n_links": n_links, "reached": reached}).filter(n_links > 0)
+        partners, n_links, smallest = units[high].T, np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for start in range(0, len(low), ROWS_PER_STRIP):
+            strip = low[start : start + ROWS_PER_STRIP]
+            linked = (units[strip] @ partners >= threshold) & (groups[strip, None] != groups[high])
+            if low_block == high_block:
+                linked &= strip[:, None] < high
+            if linked.any():
+                rows, columns = np.nonzero(linked)
+                here = claim(tile, strip[rows], high[columns])
+                left, right = strip[rows[here]], high[columns[here]]
+                n_links += np.bincount(np.concatenate([left, right]), minlength=len(tile))
+                smallest = _smallest_reachable(len(tile), smallest[left], smallest[right])[smallest]
+        return pa.table({"node": nodes, "n_links": n_links, "reached": nodes[smallest]}).filter(n_links > 0)
 
     return tiles.groupBy(*candidates.TILE).applyInArrow(verify, "node long, n_links long, reached long")
 
 
-def _links(vectors: DataFrame, threshold: float, hashing: CrossPolytope, block_size: int) -> DataFrame:
+def _circle_tiles(vectors: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of the circles, in which neither a crowd nor a clique needs to be set against itself."""
+    party = F.struct("crowd", F.when(F.col("crowd").isNull(), F.col("group")).alias("group"))
+    places = candidates.cross_group_tiles(members.withColumn("party", party), block_size, "party")
+    return join_lookup(vectors.drop("vec_id"), places.drop("party"), ["node"])
+
+
+def _crowd_tiles(crowded: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of the crowds, each of whose bins is laid out like a circle."""
+    entries = crowded.select("node", "group", "crowd", F.posexplode("bins").alias("table", "bin"))
+    key = F.xxhash64("crowd", "table", "bin").alias("leader")
+    members = entries.select(key, "node", "group", "table", F.lit(1).alias("weight"))
+    return join_lookup(crowded.drop("group", "crowd"), candidates.cross_group_tiles(members, block_size), ["node"])
+
+
+def _links(
+    vectors: DataFrame, threshold: float, hashing: CrossPolytope, block_size: int, crowd_search: CrowdSearch
+) -> DataFrame:
     entries = vectors.select("node", F.posexplode("buckets").alias("slot", "bucket"))
     at_home = F.col("slot") % hashing.probes == 0
     slots = F.bit_or(F.expr("shiftleft(1L, slot)")).alias("slots")
     members = candidates.circles(entries, at_home, slots, F.lit(1).alias("weight"))
 
     cliques = _cliques(members, vectors, threshold, block_size)
-    sizes = cliques.groupBy("group").agg((F.count("*") - 1).alias("n_links"))
-    within = join_lookup(cliques, sizes, ["group"], most_rows=cliques.count()).withColumnRenamed("group", "reached")
+    sizes, n_settled = cliques.groupBy("group").agg((F.count("*") - 1).alias("n_links")), cliques.count()
+    links = join_lookup(cliques, sizes, ["group"], most_rows=n_settled).withColumnRenamed("group", "reached")
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, cliques, ["node"], "left", n_settled).withColumn("group", F.coalesce("group", "node"))
+
+    members = with_group(members)
+    crowded = crowd_vectors(with_group(vectors), members, threshold, block_size, crowd_search)
+    if crowded is None:
+        members = members.withColumn("crowd", F.lit(None).cast("long"))
+    else:
+        members = join_lookup(members, crowded.select("node", "crowd"), ["node"], "left")
+        tiles = _crowd_tiles(crowded, crowd_search.block_size)
+        links = links.unionByName(_verified_links(tiles, threshold, _first_share_this_bin))
 
-    grouped = join_lookup(members, cliques, ["node"], "left").withColumn("group", F.coalesce("group", "node"))
-    tiles = join_lookup(vectors.drop("vec_id"), candidates.cross_group_tiles(grouped, block_size), ["node"])
-    return materialize(_verified_links(tiles, threshold, hashing).unionByName(within))
+    tiles, claim = _circle_tiles(vectors, members, block_size), partial(_first_meet_here, hashing=hashing)
+    return materialize(_verified_links(tiles, threshold, claim).unionByName(links))
 
 
 def near_duplicate_vectors(
@@ -120,12 +165,14 @@ def near_duplicate_vectors(
     within: str | None = None,
     hashing: CrossPolytope = CrossPolytope(),
     block_size: int = 256,
+    crowd_search: CrowdSearch = CrowdSearch(),
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each vector of ``(vec_id, embedding)``.
 
     Two vectors are candidates when one lives in a bucket that the other probes, and linked when their cosine in double
     precision is at least ``threshold``. If ``within`` names a column, they must also have the same value there, and
     not null. ``component_id`` is the smallest id that can be reached through links, and that vector is ``kept``.
+    Where many unlinked vectors fill the same buckets, ``crowd_search`` finds the candidates among them.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, is linked with nothing, and vectors of
     different lengths never link. Rows that share an id give one row, for the greatest of their vectors. A row without
@@ -141,7 +188,7 @@ def near_duplicate_vectors(
         buckets = _buckets(comparable, F.xxhash64("scope", F.size(comparable)), hashing).alias("buckets")
         vectors = materialize(distinct.select("node", "version.*").select("vec_id", "node", "vector", buckets))
 
-        links = _links(vectors, threshold, hashing, block_size)
+        links = _links(vectors, threshold, hashing, block_size, crowd_search)
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         counted = vectors.select("vec_id", "node").join(degrees, "node", "left").fillna(0, "n_links")
         grouped = with_component(counted, connected_components(links.select("node", "reached")))

@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fanpulse.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
+from fanpulse.llm import embedding_dedup
+from fanpulse.llm.cross_polytope import CrossPolytope, coarse_cells, hadamard, unit_rows
+from fanpulse.llm.crowds import CORE_RADIUS, CrowdSearch, crowd_vectors
 from fanpulse.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.support import smallest_reachable
 from tests.support import assert_rows
@@ -18,6 +20,19 @@ def at_cosine(units, cosine, draw):
     return cosine * units + np.sqrt(1 - cosine**2) * sideways
 
 
+def all_pairs_result(ids, units, labels):
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    links = [(ids[a], ids[b]) for a, b in zip(*np.nonzero(linked))]
+    n_links = Counter(a for a, _ in links)
+    return [(node, n_links[node], root, node == root) for node, root in smallest_reachable(ids, links).items()]
+
+
+def topic(n_vectors, draw):
+    """A centre, and vectors around it whose cosines with each other are about 0.91."""
+    centre = unit_rows(draw.normal(size=(1, 64)))
+    return centre, at_cosine(np.tile(centre, (n_vectors, 1)), math.sqrt(0.91), draw)
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]) / 4
     assert hadamard(np.eye(16)) == pytest.approx(matrix)
@@ -48,16 +63,55 @@ def test_links_match_brute_force_when_circles_span_many_blocks(frame, either_joi
         chain.append(at_cosine(chain[-1], 0.985, draw))
     units = np.vstack([centres, tight, tight[:5], loose, pairs, *chain])
     ids, labels = draw.permutation(len(units)).tolist(), (draw.random(len(units)) < 0.1).astype(int)
-
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
-    links = [(ids[a], ids[b]) for a, b in zip(*np.nonzero(linked))]
-    n_links = Counter(a for a, _ in links)
-    expected = [(node, n_links[node], root, node == root) for node, root in smallest_reachable(ids, links).items()]
+    expected = all_pairs_result(ids, units, labels)
 
     rows = zip(ids, (units * draw.uniform(0.1, 9, (len(units), 1))).tolist(), labels.tolist())
     assert_rows(near_duplicate_vectors(frame(VECTORS, list(rows)), within="label", block_size=16), expected)
 
 
+@pytest.mark.parametrize("dimension", [16, 64, 300])
+def test_the_widest_linked_pairs_of_a_crowd_share_a_cell_and_others_hardly_do(dimension):
+    draw, search = np.random.default_rng(dimension), CrowdSearch()
+    offsets, widest = unit_rows(draw.normal(size=(4000, dimension))), 1 - 0.5 / CORE_RADIUS**2
+    a, b = (coarse_cells(x, search.tables, search.seed) for x in (offsets, at_cosine(offsets, widest, draw)))
+    assert (a == b).any(axis=1).mean() >= 0.999
+    assert (a[1:] == b[:-1]).mean() < 0.002
+
+
+@pytest.mark.parametrize("search, n_tables", [(CrowdSearch(block_size=300), 1), (CrowdSearch(40, block_size=20), 40)])
+def test_a_crowd_with_copies_a_core_and_a_fringe_matches_brute_force(frame, monkeypatch, search, n_tables):
+    draw, widths = np.random.default_rng(2), []
+    centre, crowd = topic(800, draw)
+    partners = at_cosine(crowd[:60], draw.uniform(0.975, 0.995, (60, 1)), draw)
+    copies = at_cosine(np.tile(crowd[60], (30, 1)), 0.9999, draw)
+    inwards_and_outwards = [unit_rows(centre + step * (crowd[61:64] - centre)) for step in (0.2, 0.6, 1.5, 2, 2.5, 3)]
+    units = np.vstack([crowd, partners, copies, *inwards_and_outwards])
+    ids, labels = draw.permutation(len(units)).tolist(), (draw.random(len(units)) < 0.01).astype(int)
+
+    def watched(*arguments):
+        found = crowd_vectors(*arguments)
+        widths.extend(len(row.bins) for row in found.select("bins").collect())
+        return found
+
+    monkeypatch.setattr(embedding_dedup, "crowd_vectors", watched)
+    rows = frame(VECTORS, list(zip(ids, (units * draw.uniform(0.1, 9, (len(units), 1))).tolist(), labels.tolist())))
+    result = near_duplicate_vectors(rows, within="label", block_size=8, crowd_search=search)
+    assert_rows(result, all_pairs_result(ids, units, labels))
+    assert widths.count(n_tables) > 800
+
+
+def test_four_times_the_vectors_of_one_topic_shuffle_at_most_six_times_the_bytes(frame, work_of):
+    def bytes_shuffled(n_vectors):
+        draw = np.random.default_rng(3)
+        crowd = topic(n_vectors, draw)[1]
+        units = np.vstack([crowd, at_cosine(crowd[::20], 0.98001, draw)])
+        rows = frame(VECTORS, [(at, vector, 0) for at, vector in enumerate(units.tolist())])
+        expected = all_pairs_result(range(len(units)), units, np.zeros(len(units)))
+        return work_of(lambda: assert_rows(near_duplicate_vectors(rows), expected)).bytes_shuffled
+
+    assert bytes_shuffled(8000) <= 6 * bytes_shuffled(2000)
+
+
 def test_odd_vectors_link_with_nothing(frame):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(10 + at, vector, 1) for at, vector in enumerate(odd * 2)]
