@@ -10,10 +10,10 @@ from fanpulse import schemas
 from fanpulse.config import ValueModel
 from fanpulse.operators.value import with_value
 from fanpulse.sources.catalog import define_view
-from fanpulse.sources.exports import read_weekly_csv, write_csv, write_weekly_csv
+from fanpulse.sources.exports import read_weekly_csv, stage_csv, stage_weekly_csv
 from fanpulse.sources.releases import Content, partition_number
 from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable, Publication
-from fanpulse.workspace import run_together
+from fanpulse.workspace import run_together, scratch_scope
 
 VALUED_SNAPSHOTS = replace(SNAPSHOTS, schema=schemas.schema_of(SNAPSHOTS.schema, clv=schemas.DOUBLE))
 
@@ -121,7 +121,11 @@ def publish(mart: Mart, fans: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def export_season(fans: DataFrame, snapshots: DataFrame, output: str) -> DataFrame:
-    """Write the fans and each week as CSV in place of an earlier export, and return the weeks as read back."""
+    """Write the fans and each week as CSV in place of an earlier export, and return the weeks as read back.
+
+    Neither part of an earlier export is touched until the rows of both have been computed.
+    """
     spark = snapshots.sparkSession
-    run_together(spark, lambda: write_weekly_csv(snapshots, output), lambda: write_csv(fans, output, "fans"))
+    with scratch_scope(spark):
+        run_together(spark, stage_weekly_csv(snapshots, output), stage_csv(fans, output, "fans"))
     return read_weekly_csv(spark, output, snapshots.schema)

@@ -1,7 +1,5 @@
 """The checks and reports that analysts run: on raw signals, on exported files alone, and on a scored season."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +7,19 @@ from fanpulse.config import DEFAULT_MODEL, ScoringModel
 from fanpulse.operators import evaluation, history, quality, reports, significance
 from fanpulse.operators.joins import latest_week
 from fanpulse.plans.mart import Mart
-from fanpulse.sources.exports import write_csv
+from fanpulse.sources.exports import stage_csv
 from fanpulse.sources.tables import FANS, SNAPSHOTS
 from fanpulse.workspace import run_together, scratch_scope
 
 
 def deliver(output: str, **parts: DataFrame) -> None:
-    """Write each part of a report as CSV to its own folder in ``output``."""
+    """Write each part of a report as CSV to its own folder in ``output``.
+
+    If a part that was delivered before can't be computed, no part changes.
+    """
     spark = next(iter(parts.values())).sparkSession
-    run_together(spark, *[partial(write_csv, rows, output, name) for name, rows in parts.items()])
+    with scratch_scope(spark):
+        run_together(spark, *[stage_csv(rows, output, name) for name, rows in parts.items()])
 
 
 def screen_signals(signals: DataFrame, fans: DataFrame, output: str, model: ScoringModel = DEFAULT_MODEL) -> DataFrame:
