@@ -15,6 +15,7 @@ from fanpulse.plans.mart import Mart, export_season, publish
 from fanpulse.queries import churn, estimates, evaluation, feeds, reports, scoring, storage, streams, value
 from fanpulse.schemas import STRING, schema_of
 from fanpulse.session import build_session
+from fanpulse.sources.deliveries import superseded_deliveries
 from fanpulse.sources.inputs import literal_frame, read_input, read_star, stream_input
 from fanpulse.sources.metric_log import MetricLog
 from fanpulse.sources.office_files import FAN_FILES, METRIC_FILES, SNAPSHOT_FILES, FileKind, load_folder, rejected_lines
@@ -114,9 +115,11 @@ def refresh_mart(run: Run) -> DataFrame:
 
 
 def list_superseded(run: Run) -> DataFrame:
-    """Deliver the folders that the mart in the source folder no longer uses, for a retention job to remove."""
+    """Deliver the folders that the source's mart, exports and reports no longer use, for a retention job to remove."""
     tables = [Table(run.spark, f"{run.options.source}/tables", spec) for spec in (FANS, SNAPSHOTS)]
     unused = [(table.name, folder) for table in tables for folder in table.superseded_folders()]
+    for output in run.options.source, f"{run.options.source}/csv":
+        unused += [("deliveries", folder) for folder in superseded_deliveries(run.spark, output)]
     folders = literal_frame(run.spark, unused, schema_of(table_name=STRING, folder=STRING))
     reviews.deliver(run.options.output, superseded_folders=folders)
     return folders

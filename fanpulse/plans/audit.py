@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fanpulse.operators.reports import input_sizes
 from fanpulse.schemas import LONG, STRING, schema_of
 from fanpulse.sources import office_files
-from fanpulse.sources.exports import write_csv
+from fanpulse.sources.deliveries import Delivery
+from fanpulse.sources.exports import stage_csv
 from fanpulse.sources.payloads import parse_payloads, request_succeeded
 
 REJECTS = schema_of(origin=STRING, item_id=LONG, line_no=LONG, reason=STRING, raw_text=STRING)
@@ -47,6 +48,7 @@ def audit_inputs(
     """
     kinds = office_files.FAN_FILES, office_files.SNAPSHOT_FILES, office_files.METRIC_FILES
     found = [*(_rejected_lines(export_files, kind) for kind in kinds), _rejected_payloads(payloads)]
-    reduce(DataFrame.union, found).toDF(*REJECTS.names).to(REJECTS).write.mode("overwrite").parquet(f"{output}/rejects")
-    write_csv(input_sizes(signals, fans), output, "input_sizes")
+    with Delivery(fans.sparkSession, output) as delivery:
+        reduce(DataFrame.union, found).toDF(*REJECTS.names).to(REJECTS).write.parquet(delivery.folder("rejects"))
+        stage_csv(delivery, input_sizes(signals, fans), "input_sizes")
     return fans.sparkSession.read.schema(REJECTS).parquet(f"{output}/rejects")

@@ -21,6 +21,7 @@ from fanpulse.operators.feeds import (
 )
 from fanpulse.schemas import STRING, schema_of
 from fanpulse.sources.exports import has_export, write_csv
+from fanpulse.sources.deliveries import deliver_parquet
 from fanpulse.sources.folders import ParquetFolder
 from fanpulse.sources.inputs import literal_frame, read_input
 from fanpulse.sources.metric_log import CsvMetricLog, MetricLog, SalvagedLog
@@ -98,7 +99,6 @@ def extract_records(payloads: DataFrame, output: str) -> DataFrame:
 
     Payloads that can't be read are set aside, with their text, in that table's ``status=rejected`` partition.
     """
-    path = f"{output}/payload_records"
     is_readable = F.col("is_readable")
     unpacked = parse_payloads(payloads, (DEMAND, PAGEVIEWS)).select(
         "payload_id",
@@ -108,7 +108,6 @@ def extract_records(payloads: DataFrame, output: str) -> DataFrame:
         F.when(~is_readable, F.col("payload")).alias("raw_text"),
         F.when(is_readable, "accepted").otherwise("rejected").alias("status"),
     )
-    unpacked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
-    accepted = payloads.sparkSession.read.schema(unpacked.schema).parquet(path).where(F.col("status") == "accepted")
+    accepted = deliver_parquet(unpacked, output, "payload_records", ["status"]).where(F.col("status") == "accepted")
     records = accepted.select("payload_id", "source", F.inline("records"))
     return records.select("payload_id", "record_no", "source", "score", "popularity", "views")

@@ -1,7 +1,7 @@
 """The reporting mart: two tables and the three views that dashboards read."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from fanpulse import schemas
 from fanpulse.config import ValueModel
 from fanpulse.operators.value import with_value
 from fanpulse.sources.catalog import define_view
+from fanpulse.sources.deliveries import Delivery
 from fanpulse.sources.exports import read_weekly_csv, stage_csv, stage_weekly_csv
 from fanpulse.sources.releases import Content, partition_number
 from fanpulse.sources.tables import FANS, SNAPSHOTS, CatalogTable, Publication
-from fanpulse.workspace import run_together, scratch_scope
+from fanpulse.workspace import run_together
 
 VALUED_SNAPSHOTS = replace(SNAPSHOTS, schema=schemas.schema_of(SNAPSHOTS.schema, clv=schemas.DOUBLE))
 
@@ -123,9 +124,9 @@ def publish(mart: Mart, fans: DataFrame, snapshots: DataFrame) -> DataFrame:
 def export_season(fans: DataFrame, snapshots: DataFrame, output: str) -> DataFrame:
     """Write the fans and each week as CSV in place of an earlier export, and return the weeks as read back.
 
-    Neither part of an earlier export is touched until the rows of both have been computed.
+    Neither part of an earlier export is touched until the files of both have been written.
     """
     spark = snapshots.sparkSession
-    with scratch_scope(spark):
-        run_together(spark, stage_weekly_csv(snapshots, output), stage_csv(fans, output, "fans"))
+    with Delivery(spark, output) as delivery:
+        run_together(spark, partial(stage_weekly_csv, delivery, snapshots), partial(stage_csv, delivery, fans, "fans"))
     return read_weekly_csv(spark, output, snapshots.schema)

@@ -1,5 +1,7 @@
 """The checks and reports that analysts run: on raw signals, on exported files alone, and on a scored season."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,19 +9,17 @@ from fanpulse.config import DEFAULT_MODEL, ScoringModel
 from fanpulse.operators import evaluation, history, quality, reports, significance
 from fanpulse.operators.joins import latest_week
 from fanpulse.plans.mart import Mart
+from fanpulse.sources.deliveries import Delivery, deliver_parquet
 from fanpulse.sources.exports import stage_csv
 from fanpulse.sources.tables import FANS, SNAPSHOTS
 from fanpulse.workspace import run_together, scratch_scope
 
 
 def deliver(output: str, **parts: DataFrame) -> None:
-    """Write each part of a report as CSV to its own folder in ``output``.
-
-    If a part that was delivered before can't be computed, no part changes.
-    """
+    """Write each part of a report as CSV to its own folder in ``output``. If one part fails, none changes."""
     spark = next(iter(parts.values())).sparkSession
-    with scratch_scope(spark):
-        run_together(spark, *[stage_csv(rows, output, name) for name, rows in parts.items()])
+    with Delivery(spark, output) as delivery:
+        run_together(spark, *[partial(stage_csv, delivery, rows, name) for name, rows in parts.items()])
 
 
 def screen_signals(signals: DataFrame, fans: DataFrame, output: str, model: ScoringModel = DEFAULT_MODEL) -> DataFrame:
@@ -28,12 +28,9 @@ def screen_signals(signals: DataFrame, fans: DataFrame, output: str, model: Scor
     Under ``output/signals``, accepted rows lie unchanged in ``status=accepted`` and all others in
     ``status=quarantined``, in one folder per verdict.
     """
-    path = f"{output}/signals"
     status = F.when(F.col("verdict") == quality.ACCEPTED, "accepted").otherwise("quarantined")
     screened = quality.with_signal_verdicts(signals, fans, model).withColumn("status", status)
-    writer = screened.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status", "verdict").parquet(path)
-    return quality.verdict_counts(signals.sparkSession.read.schema(screened.schema).parquet(path))
+    return quality.verdict_counts(deliver_parquet(screened, output, "signals", ["status", "verdict"]))
 
 
 def season_sanity_report(signals: DataFrame, fans: DataFrame, output: str) -> DataFrame:

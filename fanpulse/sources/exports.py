@@ -3,12 +3,10 @@
 A quoted field may hold a line break, so no reader can start in the middle of a file. Files are therefore kept small,
 and a large export is read by as many tasks as it has files.
 
-Spark empties a folder before it overwrites it. Rows that replace an earlier export are therefore computed into scratch
-space first, so a failure in computing them leaves that export as it was, and they may be derived from it.
+An export is a :class:`Delivery`, so a failure leaves the earlier one as it was, and the rows may be derived from it.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +16,8 @@ from fanpulse import schemas
 from fanpulse.functions.cleaning import nan_to_null
 from fanpulse.functions.periods import week_label
 from fanpulse.sources import files
+from fanpulse.sources.deliveries import Delivery
 from fanpulse.sources.inputs import restore_flags
-from fanpulse.workspace import materialize, scratch_scope
 
 DIALECT = {
     "header": True,
@@ -44,19 +42,15 @@ def exportable(rows: DataFrame) -> DataFrame:
     return restore_flags(rows).withColumns(doubles | texts)
 
 
-def stage_csv(rows: DataFrame, output: str, name: str) -> Callable[[], None]:
-    """Make ``rows`` ready to replace ``output/name``, in their order, and return the step that replaces it."""
-    rows, folder = exportable(rows), f"{output}/{name}"
-    if files.exists(rows.sparkSession, folder):
-        place = files.unique_name("place")
-        rows = materialize(rows.withColumn(place, F.monotonically_increasing_id())).orderBy(place).drop(place)
-    return partial(_writer(rows).mode("overwrite").csv, folder)
+def stage_csv(delivery: Delivery, rows: DataFrame, name: str) -> None:
+    """Write ``rows``, in their order, as the folder ``name`` of a delivery."""
+    _writer(exportable(rows)).csv(delivery.folder(name))
 
 
 def write_csv(rows: DataFrame, output: str, name: str) -> None:
     """Write ``rows`` to the folder ``output/name``, replacing an earlier export of that name."""
-    with scratch_scope(rows.sparkSession):
-        stage_csv(rows, output, name)()
+    with Delivery(rows.sparkSession, output) as delivery:
+        stage_csv(delivery, rows, name)
 
 
 def append_csv(rows: DataFrame, output: str, name: str, keep_together: Sequence[str] = ()) -> None:
@@ -89,29 +83,19 @@ def read_columns(spark: SparkSession, output: str, name: str, schema: StructType
     return texts.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
-def stage_weekly_csv(snapshots: DataFrame, output: str, keep_other_weeks: bool = False) -> Callable[[], None]:
-    """Make the weeks ready to replace those in ``output/snapshots``, and return the step that replaces them.
+def stage_weekly_csv(delivery: Delivery, snapshots: DataFrame, keep_other_weeks: bool = False) -> None:
+    """Write each week as its own folder of a delivery, ``snapshots/week_label=week_NN``.
 
-    Unless an exported week has to go, Spark writes the new files aside and swaps the folders when all are finished.
+    Snapshots are stored week by week, so they are written without a shuffle.
     """
-    labelled, folder = exportable(snapshots).withColumn("week_label", week_label("week")), f"{output}/snapshots"
-    exported = {path.partition("/week_label=")[2] for path in files.children(snapshots.sparkSession, folder)} - {""}
-    swap_weeks = keep_other_weeks
-    if exported and not keep_other_weeks:
-        labelled = materialize(labelled)
-        renewed = labelled.select("week_label").where(F.col("week_label").isin(exported)).distinct()
-        swap_weeks = renewed.count() == len(exported)
-    writer = _writer(labelled).mode("overwrite").partitionBy("week_label")
-    return partial(writer.option("partitionOverwriteMode", "dynamic" if swap_weeks else "static").csv, folder)
+    labelled = exportable(snapshots).withColumn("week_label", week_label("week"))
+    _writer(labelled).partitionBy("week_label").csv(delivery.folder("snapshots", keep_other_weeks))
 
 
 def write_weekly_csv(snapshots: DataFrame, output: str, keep_other_weeks: bool = False) -> None:
-    """Write each week to its own folder, ``output/snapshots/week_label=week_NN``.
-
-    Snapshots are stored week by week, so they are written without a shuffle.
-    """
-    with scratch_scope(snapshots.sparkSession):
-        stage_weekly_csv(snapshots, output, keep_other_weeks)()
+    """Export the weeks to ``output``, in place of all earlier ones or only of the same ones."""
+    with Delivery(snapshots.sparkSession, output) as delivery:
+        stage_weekly_csv(delivery, snapshots, keep_other_weeks)
 
 
 def read_weekly_csv(spark: SparkSession, output: str, schema: StructType = schemas.SNAPSHOTS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,14 +90,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that must be free."""
+    """Give a file or folder a name that must be free."""
     (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
     if file_system.exists(target):
         raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
     if not file_system.rename(source, target):
         raise OSError(f"{path} could not be moved to {new_path}")
 
 
+def move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Make these moves in order. If one fails, those before it are undone."""
+    made = []
+    try:
+        for path, new_path in moves:
+            move(spark, path, new_path)
+            made.append((path, new_path))
+    except Exception:
+        for path, new_path in reversed(made):
+            move(spark, new_path, path)
+        raise
+
+
 def unique_name(label: str) -> str:
     """``label`` with a random suffix, fit to name a folder or a namespace."""
     return f"{label}_{uuid.uuid4().hex[:16]}"

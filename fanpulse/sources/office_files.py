@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from fanpulse import schemas
 from fanpulse.operators.joins import join_lookup
 from fanpulse.sources import files
+from fanpulse.sources.deliveries import deliver_parquet
 from fanpulse.sources.exports import has_export, read_columns
 from fanpulse.sources.inputs import empty_frame
 from fanpulse.workspace import materialize, scratch_scope
@@ -151,10 +152,8 @@ def parse_files(office_files: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def _keep(parsed: DataFrame, kind: FileKind, output: str) -> DataFrame:
-    path = f"{output}/{kind.name}_lines"
     parsed = parsed.withColumn("status", F.when(F.col("problem").isNull(), "accepted").otherwise("rejected"))
-    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
-    stored = parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+    stored = deliver_parquet(parsed, output, f"{kind.name}_lines", ["status"])
     return stored.where(F.col("status") == "accepted").select(*kind.schema.names)
 
 
