@@ -99,7 +99,7 @@ def _build_tier(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     return materialize(nodes.withColumn("block", shape.block()).groupBy(*BLOCK).applyInArrow(build, BLOCK_FIELDS))
 
 
-def _block_root() -> Column:
+def block_root() -> Column:
     return F.substring("nodes", 1, DIGEST_BYTES).alias("digest")
 
 
@@ -110,7 +110,7 @@ def _grow(leaves: DataFrame, widest: int, shape: TreeShape) -> DataFrame:
         tiers.append(_build_tier(nodes.withColumn("tier", F.lit(tier)), shape))
         if widest <= shape.block_leaves ** (tier + 1):
             return reduce(DataFrame.union, tiers)
-        roots = tiers[-1].where(F.col("n_blocks") > 1).select("tree", "block", "n_blocks", _block_root())
+        roots = tiers[-1].where(F.col("n_blocks") > 1).select("tree", "block", "n_blocks", block_root())
         nodes = roots.toDF("tree", "position", "width", "digest")
 
 
@@ -140,10 +140,10 @@ def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:
     sources, places = _place_leaves(docs, shape)
     n_sources, widest = sources.agg(F.count("*"), F.max("width")).first()
     below = _grow(places.drop("doc_id"), widest or 0, shape)
-    subroots = below.where(F.col("n_blocks") == 1).select("tree", _block_root())
+    subroots = below.where(F.col("n_blocks") == 1).select("tree", block_root())
     in_top = {"tree": F.lit(TOP_TREE).cast("long"), "position": F.col("tree"), "width": F.lit(n_sources).cast("long")}
     top = _grow(subroots.withColumns(in_top), n_sources, shape)
-    root = top.where(F.col("n_blocks") == 1).select(_block_root()).first()
+    root = top.where(F.col("n_blocks") == 1).select(block_root()).first()
 
     summary = F.col("width").alias("n_rows"), F.lower(F.hex("digest")).alias("subroot")
     listing = sources.join(subroots, "tree").select("source", *summary)
