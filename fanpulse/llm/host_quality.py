@@ -121,17 +121,24 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return map_texts(docs, "text", ", ".join(f"{name} long" for name in MEASURES), _measure)
 
 
-def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def host_verdicts(
+    measured: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None
+) -> DataFrame:
     """For each ``host`` of measured documents: ``n_docs``, its failures by rule, ``failure_rate`` and ``blocked``.
 
     ``n_failed`` counts the documents that break any rule, and ``failure_rate`` is their share after shrinking. The
     documents are summed before the shuffle, so a host may hold any share of them. Those without a host are left out.
+    The counts of ``earlier`` verdicts, on other documents under the same rules, are added before the prior is fitted.
     """
     failures = rules.failures()
     counts = [F.count_if(failed).alias(f"n_{name}") for name, failed in failures.items()]
     hosts = measured.dropna(subset="host").groupBy("host")
     n_failed = F.count_if(F.greatest(*failures.values())).alias("n_failed")
-    hosts = materialize(hosts.agg(F.count("*").alias("n_docs"), n_failed, *counts))
+    hosts = hosts.agg(F.count("*").alias("n_docs"), n_failed, *counts)
+    if earlier is not None:
+        totals = [F.sum(name).alias(name) for name in hosts.columns[1:]]
+        hosts = hosts.union(earlier.select(*hosts.columns)).groupBy("host").agg(*totals)
+    hosts = materialize(hosts)
     rate = BetaPrior.fit(hosts).shrink(F.col("n_failed"), F.col("n_docs"))
     return hosts.withColumns({"failure_rate": rate, "blocked": rate > rules.max_host_failure_rate})
 
@@ -140,16 +147,29 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
     return measure_documents(docs.select("doc_id", "text", host_of(host).alias("host"))).drop("text")
 
 
-def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
+def judge_hosts(
+    docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source", earlier: DataFrame | None = None
+) -> DataFrame:
+    """:func:`host_verdicts` for documents as they are. Store them, and hand them to the next crawl as ``earlier``.
+
+    The verdicts are then those of all crawls together, though no earlier text is read again.
+    """
+    return host_verdicts(_measured(docs, host), rules, earlier)
+
+
+def judge_documents(
+    docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source", earlier: DataFrame | None = None
+) -> DataFrame:
     """Each row's ``doc_id``, measures, ``base_failed`` and ``kept``, with ``host``, its failure rate and its verdict.
 
     ``host`` names the column of URLs or host names. A row is kept unless it breaks a base rule or its host is blocked;
     a rate that ties with the limit doesn't block. A null or empty text is too short, and none is truncated. A row
     without a host is judged by the base rules alone. Every row counts and is returned, repeated ones and those without
-    an id too. Other columns are ignored, and an empty table gives no rows.
+    an id too. Other columns are ignored, and an empty table gives no rows. With the ``earlier`` result of
+    :func:`judge_hosts`, a host is also judged by its record in other crawls.
     """
     measured = materialize(_measured(docs, host))
-    verdicts = host_verdicts(measured, rules).select("host", "failure_rate", "blocked")
+    verdicts = host_verdicts(measured, rules, earlier).select("host", "failure_rate", "blocked")
     blocked = F.coalesce("blocked", F.lit(False))
     return join_lookup(measured, verdicts, ["host"], "left").select(
         "doc_id",
@@ -162,9 +182,11 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source", earlier: DataFrame | None = None
+) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns as they were."""
-    blocked = host_verdicts(_measured(docs, host), rules).where("blocked").select("host", "blocked")
+    blocked = judge_hosts(docs, rules, host, earlier).where("blocked").select("host", "blocked")
 
     def keep(rows: DataFrame) -> DataFrame:
         address = rows.columns[docs.columns.index(host)]
