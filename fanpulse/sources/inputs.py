@@ -33,7 +33,8 @@ def _read_season_table(spark: SparkSession, tables: str, name: str, newest_only:
     if content is None:
         raise FileNotFoundError(f"no table {table} has been published in {tables}")
     partitions = [content.newest_partition()] if newest_only and content.folders else content.folders
-    return read_folders(spark, f"{tables}/{table}", [f"{tables}/{content.folders[p]}" for p in partitions], schema)
+    folders = [f"{tables}/{folder}" for folder in content.folders_of(partitions)]
+    return read_folders(spark, f"{tables}/{table}", folders, schema)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str, newest_only: bool = False) -> DataFrame:

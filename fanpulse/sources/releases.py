@@ -5,7 +5,9 @@ all tables of an output folder, so they change together, and a session with an e
 """
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +19,21 @@ WHOLE = ""
 
 @dataclass(frozen=True)
 class Content:
-    """A table's SQL type for each column, and the folder of each partition that has rows, such as ``week=3``."""
+    """A table's SQL type for each column, and the folder of each partition that has rows, such as ``week=3``.
+
+    ``arrivals`` names the folders of rows that were appended to a partition, until their files have joined its own.
+    """
 
     columns: dict[str, str] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    arrivals: dict[str, str] = field(default_factory=dict)
+
+    def folders_of(self, partitions: Iterable[str]) -> list[str]:
+        """All folders that hold rows of these partitions."""
+        return [named[name] for name in partitions for named in (self.folders, self.arrivals) if name in named]
+
+    def all_folders(self) -> list[str]:
+        return self.folders_of(self.folders)
 
     def newest_partition(self) -> str | None:
         """The partition with the greatest number, if there is any."""
@@ -53,5 +66,27 @@ class Release:
         """Make this the current release. Raises ``FileExistsError`` if another job has taken its number."""
         files.create_text(spark, f"{folder}/_releases/{self.number:09d}.json", json.dumps(asdict(self), indent=2))
 
+    def settle(self, spark: SparkSession, folder: str) -> "Release":
+        """Move the files of all arrivals into their partitions, and return the release that records it.
+
+        Any job may do this for one that stopped, and a step that another has taken meanwhile is passed over.
+        """
+        if not any(content.arrivals for content in self.tables.values()):
+            return self
+        for content in self.tables.values():
+            for partition, arrived in content.arrivals.items():
+                _move_files(spark, f"{folder}/{arrived}", f"{folder}/{content.folders[partition]}")
+        tables = {name: replace(content, arrivals={}) for name, content in self.tables.items()}
+        with suppress(FileExistsError):
+            replace(self, number=self.number + 1, tables=tables).write(spark, folder)
+        return self.current(spark, folder).settle(spark, folder)
+
     def content(self, table: str) -> Content:
         return self.tables.get(table, Content())
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    for file in files.children(spark, source):
+        if file.endswith(".parquet"):
+            with suppress(FileExistsError):
+                files.move(spark, file, f"{target}/{file.rpartition('/')[2]}")

@@ -52,11 +52,11 @@ class Table(StoredRows):
         return self.spec.name in Release.current(self.spark, self.folder).tables
 
     def read(self) -> DataFrame:
-        return self._load(self._content().folders.values())
+        return self._load(self._content().all_folders())
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        folders = self._content().folders
-        return self._load([folder for partition, folder in folders.items() if partition_number(partition) in values])
+        content = self._content()
+        return self._load(content.folders_of(name for name in content.folders if partition_number(name) in values))
 
     def newest_partition(self) -> int | None:
         """The greatest value of the partition column that has rows. No data file is opened or listed for it."""
@@ -80,7 +80,7 @@ class Table(StoredRows):
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses. They can be removed once no query or write is under way."""
-        in_use = {f"{self.folder}/{folder}" for folder in self._content().folders.values()}
+        in_use = {f"{self.folder}/{folder}" for folder in self._content().all_folders()}
         folders = [path for path in files.children(self.spark, self.path) if path.startswith(f"{self.path}/{LOAD}_")]
         partly_used = {folder.rpartition("/")[0] for folder in in_use}.intersection(folders)
         folders += [folder for load in partly_used for folder in self._partitions_in(load).values()]
@@ -149,8 +149,7 @@ class Table(StoredRows):
                 raise KeyViolation(f"{self.spec.name}: a key is stored already, first {taken.asDict()}")
 
     def _searchable(self, partitions: Collection[str]) -> DataFrame:
-        folders = self._content().folders
-        return self._load([folders[partition] for partition in partitions])
+        return self._load(self._content().folders_of(partitions))
 
     def _first_buckets(self, rows: DataFrame) -> int:
         """How many buckets the output folder gets if these are the first rows in it."""
@@ -180,8 +179,8 @@ class CatalogTable(Table):
         self._on_switch = on_switch
 
     def register(self) -> None:
-        """Point the name at the table's current rows, creating it and its namespace if need be. No file is touched."""
-        release = Release.current(self.spark, self.folder)
+        """Point the name at the table's current rows, creating it and its namespace if need be. No row is written."""
+        release = Release.current(self.spark, self.folder).settle(self.spark, self.folder)
         self._show(release if release.number else Release(n_buckets=self._first_buckets(self.read())))
 
     def _write(self, rows: DataFrame, load: str, n_buckets: int, in_order: bool) -> None:
@@ -222,10 +221,9 @@ class Publication:
 
     def __init__(self, *tables: Table):
         ((self._spark, self._folder),) = {(table.spark, table.folder) for table in tables}
-        current = Release.current(self._spark, self._folder)
+        current = Release.current(self._spark, self._folder).settle(self._spark, self._folder)
         self._tables, self._release = tables, replace(current, number=current.number + 1)
         self._loads: list[files.OwnFolder] = []
-        self._additions: dict[str, str] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         staged = self._stage(table, rows)
@@ -240,17 +238,14 @@ class Publication:
     def append(self, table: Table, rows: DataFrame, are_new: bool = False, in_order: bool = False) -> None:
         """A new partition needs no look at stored rows. An existing one is searched, and then gains the new files.
 
-        Those are moved in one by one. If the job is killed in that moment, ``append_missing`` adds the rest.
+        They count from the moment that the release names them, and are moved in only after that. If the job stops
+        among the moves, the table already reads all of them, and the next job completes them for the catalog.
         """
         stored, staged = self._release.content(table.spec.name), self._stage(table, rows, in_order)
         joining = {partition: staged.pop(partition) for partition in staged.keys() & stored.folders.keys()}
         if joining and not are_new:
             table._refuse_stored_keys(joining)
-        for partition, folder in joining.items():
-            for file in files.children(self._spark, f"{self._folder}/{folder}"):
-                if file.endswith(".parquet"):
-                    self._additions[file] = f"{self._folder}/{stored.folders[partition]}/{file.rpartition('/')[2]}"
-        self._record(table, stored, staged)
+        self._record(table, replace(stored, arrivals=joining), staged)
 
     def _stage(self, table: Table, rows: DataFrame, in_order: bool = False) -> dict[str, str]:
         if table not in self._tables or any(load.path.startswith(f"{table.path}/") for load in self._loads):
@@ -264,7 +259,7 @@ class Publication:
         return {partition: path.removeprefix(f"{self._folder}/") for partition, path in partitions.items()}
 
     def _record(self, table: Table, kept: Content, staged: dict[str, str]) -> None:
-        content = Content(kept.columns | table._columns(), kept.folders | staged)
+        content = replace(kept, columns=kept.columns | table._columns(), folders=kept.folders | staged)
         self._release = replace(self._release, tables=self._release.tables | {table.spec.name: content})
 
     def __enter__(self) -> "Publication":
@@ -276,20 +271,17 @@ class Publication:
         self._discard_unused()
 
     def _commit(self) -> None:
-        moved = []
         try:
-            for staged, place in self._additions.items():
-                files.move(self._spark, staged, place)
-                moved.append(staged)
             self._show(self._release)
             self._release.write(self._spark, self._folder)
         except Exception:
-            for staged in moved:
-                files.move(self._spark, self._additions[staged], staged)
             # If this fails too, the staged folders stay, since the catalog may still point at them.
             self._show(Release.current(self._spark, self._folder))
             self._discard_unused()
             raise
+        settled = self._release.settle(self._spark, self._folder)
+        if settled != self._release:
+            self._show(settled)
 
     def _show(self, release: Release) -> None:
         for table in self._tables:
@@ -297,7 +289,7 @@ class Publication:
 
     def _discard_unused(self) -> None:
         tables = Release.current(self._spark, self._folder).tables.values()
-        in_use = [f"{self._folder}/{folder}" for content in tables for folder in content.folders.values()]
+        in_use = [f"{self._folder}/{folder}" for content in tables for folder in content.all_folders()]
         for load in self._loads:
             if not any(folder.startswith(load.path) for folder in in_use):
                 load.discard()

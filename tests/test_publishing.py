@@ -10,8 +10,10 @@ from fanpulse.cli import QUERIES
 from fanpulse.config import DEFAULT_VALUES, ChurnRule
 from fanpulse.plans import refresh, season
 from fanpulse.plans.mart import VIEWS, Mart, publish
+from fanpulse.sources import files
 from fanpulse.sources.catalog import ExternalTable
 from fanpulse.sources.files import unique_name
+from fanpulse.sources.inputs import read_input
 from fanpulse.sources.releases import Release
 from fanpulse.sources.tables import BUCKETS_SETTING, FANS, SNAPSHOTS, KeyViolation, Publication, Table
 from tests.support import assert_rows, compute, data_files
@@ -158,6 +160,51 @@ def test_adding_a_week_opens_no_earlier_one_and_a_repeated_key_is_still_refused(
     assert_rows(mart.view("v_at_risk_current"), [(1, 5.0, "Dormant"), (2, 6.0, "Dormant")])
 
 
+LATECOMERS = [(fan_id, week, 1.0, "Dormant", False) for fan_id in range(3, 20) for week in (1, 2)]
+
+
+def test_an_append_that_is_killed_before_its_release_adds_no_row(mart, snapshots, monkeypatch):
+    before = contents(mart)
+
+    def kill(*_):
+        raise Killed
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Release, "write", kill)
+        mart.snapshots.append(snapshots(LATECOMERS))
+    assert contents(mart) == before
+    mart.snapshots.append(snapshots(LATECOMERS))
+    assert_rows(mart.snapshots.read(), WEEK_1 + WEEK_2 + LATECOMERS)
+
+
+@pytest.mark.parametrize("next_job", ["registers", "appends"])
+def test_an_append_that_is_killed_among_its_files_adds_every_row(
+    spark, mart, snapshots, tmp_path, monkeypatch, next_job
+):
+    moved, everything = [], WEEK_1 + WEEK_2 + LATECOMERS
+
+    def move_one_data_file(spark, path, new_path, move=files.move):
+        if any(file.endswith(".parquet") for file in moved):
+            raise Killed
+        move(spark, path, new_path)
+        moved.append(path)
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(files, "move", move_one_data_file)
+        mart.snapshots.append(snapshots(LATECOMERS))
+    assert_rows(mart.snapshots.read(), everything)
+    assert_rows(read_input(spark, str(tmp_path), "stored_snapshots"), everything)
+    assert mart.snapshots.superseded_folders() == []
+
+    if next_job == "registers":
+        mart.create_tables()
+    else:
+        with pytest.raises(KeyViolation):
+            mart.snapshots.append(snapshots(LATECOMERS[-1:]))
+    assert_rows(mart.view(SNAPSHOTS.name).select(*schemas.SNAPSHOTS.names), everything)
+    assert_rows(mart.snapshots.read(), everything)
+
+
 def test_a_few_rows_are_checked_against_a_few_pages_of_their_own_week(spark, mart, snapshots, work_of):
     blanks = "0.0 AS engagement_score", "'Dormant' AS tier", "false AS at_risk"
     mart.snapshots.replace(spark.range(0, 400_000, 2).selectExpr("id AS fan_id", "1 AS week", *blanks))
