@@ -20,7 +20,7 @@ def qualified_name(namespace: str, name: str) -> str:
     return f"{namespace}.{name}"
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -37,7 +37,7 @@ def _note_placed(spark: SparkSession, name: str, locations: Iterable[str]) -> No
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_text(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_text(folder)}")
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
@@ -73,7 +73,7 @@ class ExternalTable:
         if added := [column for column in self.columns.items() if column[0] not in columns]:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_declared(added)})")
         if found.get("location") != self.location:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(self.location)}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self.location)}")
         if self.partition_by:
             present = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
             self._put_partitions(spark, name, present, found.get("table_properties", {}).get(PLACED, "").split())
@@ -90,7 +90,7 @@ class ExternalTable:
         buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.n_buckets} BUCKETS" if key else ""
         spark.sql(
             f"CREATE TABLE {name} ({_declared(self.columns.items())}) "
-            f"USING parquet {partitioning} {buckets} LOCATION {_text(self.location)}"
+            f"USING parquet {partitioning} {buckets} LOCATION {sql_text(self.location)}"
         )
         self._put_partitions(spark, name, set(), [])
 
@@ -102,10 +102,10 @@ class ExternalTable:
         if in_place != present:
             # If the job stops among the next statements, the next one must not trust these partitions.
             _note_placed(spark, name, map(wanted.get, in_place))
-        if added := [f"PARTITION ({new}) LOCATION {_text(wanted[new])}" for new in wanted.keys() - present]:
+        if added := [f"PARTITION ({new}) LOCATION {sql_text(wanted[new])}" for new in wanted.keys() - present]:
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         for partition in (wanted.keys() & present) - in_place:
-            spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {_text(wanted[partition])}")
+            spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {sql_text(wanted[partition])}")
         if gone := [f"PARTITION ({partition})" for partition in present - wanted.keys()]:
             spark.sql(f"ALTER TABLE {name} DROP {', '.join(gone)}")
         _note_placed(spark, name, wanted.values())

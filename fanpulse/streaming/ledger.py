@@ -44,14 +44,8 @@ class Ledger(ParquetFolder):
     def land(self, entries: DataFrame, batch_id: int) -> Landing:
         """Store one batch's entries. Which weeks are there is read off the folder names, without a scan."""
         self.replace_partitions(entries.withColumn("batch_id", F.lit(batch_id)))
-        landing = Landing(set(), set())
-        for week, n_batches in self._batches_by_week().items():
-            own_entries = int(files.exists(self.spark, f"{self._partition(week)}/batch_id={batch_id}"))
-            if own_entries:
-                landing.touched.add(week)
-            if n_batches > own_entries:
-                landing.earlier.add(week)
-        return landing
+        earlier = {week for week, n_batches in self._batches_beside(batch_id).items() if n_batches}
+        return Landing({week for week in self._weeks() if self._has_batch(week, batch_id)}, earlier)
 
     def entries(self, weeks: Collection | None = None, of: int | None = None, before: int | None = None) -> DataFrame:
         """The entries of these weeks or of all; only those ``of`` one batch or ``before`` one, if given."""
@@ -66,15 +60,25 @@ class Ledger(ParquetFolder):
         """Call this before a batch reads or lands anything. Earlier batches are final by then, and can be merged."""
         self.finish_rewrites()
         most = int(self.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_MAX_BATCHES)))
-        if crowded := [week for week, n_batches in self._batches_by_week().items() if n_batches > most]:
+        if crowded := [week for week, n_batches in self._batches_beside(batch_id).items() if n_batches > most]:
             merged = self._merge(self.entries(crowded, before=batch_id))
             self.rewrite(merged.withColumn("batch_id", F.lit(batch_id - 1)))
 
-    def _batches_by_week(self) -> dict:
-        prefix = self._partition("")
+    def _weeks(self) -> list:
+        prefix = f"{self.path}/{self._week}="
         parse = date.fromisoformat if self.spec.schema[self._week].dataType == schemas.DATE else int
         folders = [folder for folder in files.children(self.spark, self.path) if folder.startswith(prefix)]
-        return {parse(folder.removeprefix(prefix)): files.count_children(self.spark, folder) for folder in folders}
+        return [parse(folder.removeprefix(prefix)) for folder in folders]
+
+    def _has_batch(self, week: object, batch_id: int) -> bool:
+        return files.exists(self.spark, f"{self._partition(week)}/batch_id={batch_id}")
+
+    def _batches_beside(self, batch_id: int) -> dict:
+        """How many other batches each week has, which is the same however often this one is repeated."""
+        return {
+            week: files.count_children(self.spark, self._partition(week)) - self._has_batch(week, batch_id)
+            for week in self._weeks()
+        }
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return super()._clustered(rows).sortWithinPartitions(*self.spec.partition_by, self._sorted_by)
@@ -83,7 +87,10 @@ class Ledger(ParquetFolder):
         for (week,) in rows.select(self._week).distinct().collect():
             entries = rows.where(F.col(self._week) == week).drop(self._week)
             writer = in_short_pages(entries.sortWithinPartitions("batch_id", self._sorted_by)).partitionBy("batch_id")
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._partition(week))
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._rewritten_partition(week))
+
+    def _rewritten_partition(self, week: object) -> str:
+        return self._partition(week)
 
 
 class VersionedTable(Ledger):

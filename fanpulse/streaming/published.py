@@ -1,68 +1,97 @@
 """A stream's keyed output as one name in the catalog, which plain SQL reads with one row per key."""
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanpulse.functions.columns import quoted
-from fanpulse.sources import catalog
+from fanpulse.sources import catalog, files
 from fanpulse.sources.folders import TableSpec
 from fanpulse.streaming.ledger import VersionedTable
+from fanpulse.workspace import materialize
 
 DEFAULT_NAMESPACE = "fanpulse"
+SIDE = "side"
 
 
 class PublishedTable(VersionedTable):
     """The view ``namespace.name`` over private versions, which lie in the folder ``name_versions``.
 
     The view merges on read: it gives the ``columns`` of each key's newest version, and filters on the key reach the
-    files. It lists the folder anew for every query, so each session sees a batch as soon as it has landed.
+    files. It lists them anew for every query, so each session sees a batch as soon as it has landed.
+
+    Each week has two folders, its *sides*, of which one is read. Compaction writes the other and then turns to it. So a
+    query that is under way keeps its files until its week is compacted a second time, and a stop changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, namespace: str, columns: Sequence[str]):
         super().__init__(spark, folder, replace(spec, name=f"{spec.name}_versions"))
+        self.spec = replace(self.spec, partition_by=(self._week, SIDE, "batch_id"))
         self.namespace, self.name = namespace, catalog.qualified_name(namespace, spec.name)
         self.columns = columns
-        self._shows_folder = False
+        self._shown: list[str] = []
+        self._recall_sides()
 
     def publish(self) -> None:
         """Define the view, also in a catalog that has never seen it."""
         catalog.create_namespace(self.spark, self.namespace, self.folder)
-        self.finish_rewrites()
+        self._recall_sides()
         self._show()
 
     def rows(self) -> DataFrame:
         """The current rows, as any other reader of the name gets them."""
         return self.spark.table(self.name)
 
+    def read(self) -> DataFrame:
+        return self._load(self._live_folders())
+
     def update(self, rows: DataFrame, batch_id: int) -> None:
         super().update(rows, batch_id)
-        if not self._shows_folder:
+        if self._live_folders() != self._shown:
             self._show()
 
-    def _apply_staged(self, staged: str) -> None:
-        """While weeks are being overwritten, and after a stop in that moment, the view reads their staged copy."""
-        merged = self.spark.read.schema(self.spec.schema).parquet(staged)
-        self._show(staged, {week for (week,) in merged.select(self._week).distinct().collect()})
+    def rewrite(self, rows: DataFrame) -> None:
+        """Write the weeks of ``rows`` to their idle sides, and then turn all of them in one step."""
+        merged = materialize(self._conform(rows).drop(SIDE))
         self._apply_rewrite(merged)
+        turned = self._turned ^ {str(week) for (week,) in merged.select(self._week).distinct().collect()}
+        files.create_text(self.spark, f"{self.path}/_sides/{self._n_turns + 1:09d}.json", json.dumps(sorted(turned)))
+        self._recall_sides()
         self._show()
 
-    def _show(self, staged: str | None = None, staged_weeks: Collection = frozenset()) -> None:
+    def _recall_sides(self) -> None:
+        """Each turn leaves a numbered list of the weeks that are read from their second side."""
+        turns = [path for path in files.children(self.spark, f"{self.path}/_sides") if path.endswith(".json")]
+        self._n_turns = int(turns[-1].rpartition("/")[2].removesuffix(".json")) if turns else 0
+        self._turned = set(json.loads(files.read_text(self.spark, turns[-1]))) if turns else set()
+
+    def _partition(self, value: object) -> str:
+        return f"{super()._partition(value)}/{SIDE}={int(str(value) in self._turned)}"
+
+    def _rewritten_partition(self, week: object) -> str:
+        return f"{super()._partition(week)}/{SIDE}={int(str(week) not in self._turned)}"
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(rows).withColumn(SIDE, F.col(self._week).cast("string").isin(self._turned).cast("int"))
+
+    def _live_folders(self) -> list[str]:
+        return [self._partition(week) for week in self._weeks()]
+
+    def _show(self) -> None:
         types = {name: self.spec.schema[name].dataType.simpleString() for name in [*self.columns, "version"]}
-        typed = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items())
-        blank = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
-
-        # Spark can't read a folder that has no file yet, so that is left out until it has.
-        has_files = bool(self._batches_by_week().keys() - staged_weeks)
-        sources = [f"SELECT {blank} WHERE false"]
-        if has_files:
-            others = " AND ".join(f"{self._week} <> '{week}'" for week in staged_weeks) or "true"
-            sources.append(f"SELECT {typed} FROM parquet.{quoted(self.path)} WHERE {others}")
-        if staged:
-            sources.append(f"SELECT {typed} FROM parquet.{quoted(staged)}")
+        if folders := self._live_folders():
+            live = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+            source = f"parquet.{quoted(f'{self.path}/{{{live}}}')} WITH (basePath = {catalog.sql_text(self.path)})"
+            typed = ", ".join(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items())
+            versions = f"SELECT {typed} FROM {source}"
+        else:
+            blank = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in types.items())
+            versions = f"SELECT {blank} WHERE false"
 
         newest = [name if name in self.spec.key else f"max_by({name}, version) AS {name}" for name in self.columns]
-        query = f"SELECT {', '.join(newest)} FROM ({' UNION ALL '.join(sources)}) GROUP BY {', '.join(self.spec.key)}"
+        query = f"SELECT {', '.join(newest)} FROM ({versions}) GROUP BY {', '.join(self.spec.key)}"
         catalog.define_view(self.spark, self.name, query)
-        self._shows_folder = has_files
+        self._shown = folders

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -125,8 +126,12 @@ def test_compaction_bounds_the_folders_and_survives_a_stop(spark, awkward_dir, t
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(Ledger, "_apply_rewrite", lose_rows_and_stop)
         catch_up()
-    assert_matches_sql(catch_up(), getattr(streams_sql, f"STREAM_{name.upper()}"), str(tmp_path))
-    assert {folder.name for folder in output.rglob("batch_id=*")} == {"batch_id=2", "batch_id=3"}
+    result = catch_up()
+    assert_matches_sql(result, getattr(streams_sql, f"STREAM_{name.upper()}"), str(tmp_path))
+    # A published table also keeps the side that it read before its last compaction.
+    idle = set(output.rglob("side=*/batch_id=*")) - {Path(urlparse(uri).path).parent for uri in result.inputFiles()}
+    assert {folder.name for folder in set(output.rglob("batch_id=*")) - idle} == {"batch_id=2", "batch_id=3"}
+    assert {folder.name for folder in idle} == ({"batch_id=1", "batch_id=2"} if name in PUBLISHED else set())
 
 
 def test_snapshots_appear_with_their_signals_and_are_restated_for_late_ones(spark, frame, tmp_path):
@@ -258,4 +263,4 @@ def test_a_batch_of_neighbouring_fans_reads_and_compacts_only_their_range(spark,
     earlier_files = data_files(output)
     assert work_of(lambda: deliver(range(9000, 10_000))).n_read < 12_000
     deliver(range(9000, 10_000))
-    assert {file.parents[1].name for file in data_files(output) ^ earlier_files} == {"fan_range=2"}
+    assert {file.parents[2].name for file in data_files(output) ^ earlier_files} == {"fan_range=2"}
