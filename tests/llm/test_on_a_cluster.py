@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from fanpulse.llm import queries
 from tests.llm.support import prose
 from tests.support import assert_rows
 
@@ -45,6 +46,7 @@ def corpus_dir(frame, tmp_path_factory):
     ("job", "key", "rows_per_key"),
     [
         (corpus_pipeline.run, "doc_id", 1),
+        (queries.embedding_dedup, "vec_id", 1),
     ],
 )
 def test_a_job_answers_for_every_row_with_its_scratch_on_a_mount(
