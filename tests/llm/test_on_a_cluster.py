@@ -50,6 +50,7 @@ def corpus_dir(frame, tmp_path_factory):
         (queries.substring_dedup, "doc_id", 1),
         (queries.toxicity, "doc_id", 1),
         (queries.language_id, "doc_id", 1),
+        (queries.decontamination, "doc_id", 1),
     ],
 )
 def test_a_job_answers_for_every_row_with_its_scratch_on_a_mount(
