@@ -53,6 +53,7 @@ def corpus_dir(frame, tmp_path_factory):
         (queries.decontamination, "doc_id", 1),
         (queries.chat_perspectives, "conv_id", 1),
         (queries.minhash_dedup, "doc_id", 1),
+        (queries.html_extraction, "page_id", 1),
     ],
 )
 def test_a_job_answers_for_every_row_with_its_scratch_on_a_mount(
