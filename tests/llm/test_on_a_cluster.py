@@ -56,6 +56,7 @@ def corpus_dir(frame, tmp_path_factory):
         (queries.html_extraction, "page_id", 1),
         (queries.token_counts, "doc_id", 1),
         (queries.host_quality, "doc_id", 1),
+        (queries.lexical_search, "item_id", 20),
     ],
 )
 def test_a_job_answers_for_every_row_with_its_scratch_on_a_mount(
