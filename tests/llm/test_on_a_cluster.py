@@ -57,6 +57,7 @@ def corpus_dir(frame, tmp_path_factory):
         (queries.token_counts, "doc_id", 1),
         (queries.host_quality, "doc_id", 1),
         (queries.lexical_search, "item_id", 20),
+        (queries.inclusion_proofs, "doc_id", 1),
     ],
 )
 def test_a_job_answers_for_every_row_with_its_scratch_on_a_mount(
