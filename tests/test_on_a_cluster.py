@@ -62,6 +62,7 @@ def season_dir(frame, tmp_path_factory):
         "append_metric_log",
         "append_fan_batches",
         "assemble_snapshot",
+        "append_table",
     ],
 )
 def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name):
