@@ -69,3 +69,13 @@ def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_moun
     query = QUERIES[name]
     sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     assert_matches_sql(query(spark, season_dir), sql, season_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [
+        ("approx_engagement_scores", len(FANS) * len(WEEKS)),
+    ],
+)
+def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name, n_rows):
+    assert len(QUERIES[name](spark, season_dir).collect()) == n_rows
