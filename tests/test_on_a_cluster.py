@@ -75,6 +75,7 @@ def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_moun
     ("name", "n_rows"),
     [
         ("approx_engagement_scores", len(FANS) * len(WEEKS)),
+        ("approx_risk_threshold", 17),
     ],
 )
 def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name, n_rows):
