@@ -64,6 +64,7 @@ def season_dir(frame, tmp_path_factory):
         "assemble_snapshot",
         "append_table",
         "at_risk_from_signals",
+        "at_risk_current",
     ],
 )
 def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name):
