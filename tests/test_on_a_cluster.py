@@ -82,6 +82,7 @@ def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_moun
         ("approx_risk_threshold", 17),
         ("audit_season_inputs", 1),
         ("behaviour_clusters", len(FANS)),
+        ("churn_classifier", len(FANS)),
     ],
 )
 def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name, n_rows):
