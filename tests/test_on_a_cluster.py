@@ -83,6 +83,7 @@ def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_moun
         ("audit_season_inputs", 1),
         ("behaviour_clusters", len(FANS)),
         ("churn_classifier", len(FANS)),
+        ("churn_driver_odds", 7),
     ],
 )
 def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name, n_rows):
