@@ -85,6 +85,7 @@ def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_moun
         ("behaviour_clusters", len(FANS)),
         ("churn_classifier", len(FANS)),
         ("churn_driver_odds", 7),
+        ("cohort_rank_test", 17 * (len(PLANS) + 1)),
     ],
 )
 def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name, n_rows):
