@@ -73,6 +73,7 @@ def season_dir(frame, tmp_path_factory):
         "composite_score",
         "cohort_retention",
         "continue_csv_metric_log",
+        "create_tables",
     ],
 )
 def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name):
