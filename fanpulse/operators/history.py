@@ -1,5 +1,6 @@
 """Each fan's path through the season: changes, trends, spells at risk and moves between tiers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,18 @@ from fanpulse.functions.engagement import is_flagged, is_labelled, usable_score
 from fanpulse.operators.joins import attach_fans, last_week, latest_week
 
 NEGLIGIBLE = 1e-9
+TASK_ROWS_SETTING, DEFAULT_TASK_ROWS = "spark.fanpulse.history.taskRows", 500_000
+
+
+def dealt_by_fan(snapshots: DataFrame) -> DataFrame:
+    """Deal whole histories into tasks of a fixed number of rows, so that more fans make more tasks, not larger ones.
+
+    The rows are counted first, so they should be a stored table. Later joins and windows by fan reuse this shuffle.
+    Spark would size its tasks by compressed bytes, and each sort of such narrow rows takes about ten times as many.
+    """
+    spark = snapshots.sparkSession
+    n_tasks = math.ceil(snapshots.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return snapshots.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "fan_id")
 
 
 def _history():
@@ -103,7 +116,7 @@ def trend_preview(snapshots: DataFrame, n: int = 10) -> DataFrame:
 
 def risk_episodes(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of a fan's flagged weeks, with its length, lowest score and how it ended."""
-    flagged = snapshots.withColumn("next_week", in_next_week("week")).where(is_flagged())
+    flagged = dealt_by_fan(snapshots).withColumn("next_week", in_next_week("week")).where(is_flagged())
     # Weeks and row numbers rise in step within a run, so their difference names the run.
     run = F.col("week").cast("long") - F.row_number().over(_history())
     episodes = (
@@ -153,7 +166,8 @@ def at_risk_list_changes(snapshots: DataFrame) -> DataFrame:
 
 def with_previous_tier(snapshots: DataFrame) -> DataFrame:
     """The snapshots in a known tier, with ``from_tier`` set where the fan was also in one the week before."""
-    return snapshots.where(F.col("tier").isin(*TIERS)).withColumn("from_tier", in_previous_week("tier"))
+    in_known_tier = dealt_by_fan(snapshots).where(F.col("tier").isin(*TIERS))
+    return in_known_tier.withColumn("from_tier", in_previous_week("tier"))
 
 
 def tier_transitions(snapshots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from fanpulse.config import DEFAULT_VALUES, ValueModel
 from fanpulse.functions.columns import total
 from fanpulse.functions.engagement import is_flagged, lifetime_value, usable_score
 from fanpulse.functions.ratios import ratio_or_null
-from fanpulse.operators.history import in_next_week, in_previous_week
+from fanpulse.operators.history import dealt_by_fan, in_next_week, in_previous_week
 from fanpulse.operators.joins import attach_fans, latest_week
 from fanpulse.operators.ranking import with_list_positions
 from fanpulse.operators.reports import with_season_total
@@ -51,7 +51,7 @@ def weekly_bridge(snapshots: DataFrame, fans: DataFrame, values: ValueModel = DE
     """Each week's change of total value: closing = opening + entered - left + gained - lost."""
     clv, before, after = F.col("clv"), F.col("clv_before"), F.col("clv_after")
     weekly = (
-        with_value(snapshots, fans, values, how="left")
+        with_value(dealt_by_fan(snapshots), fans, values, how="left")
         .withColumns({"clv_before": in_previous_week("clv"), "clv_after": in_next_week("clv")})
         .groupBy("week")
         .agg(

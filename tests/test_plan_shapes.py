@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fanpulse.cli import QUERIES
 from fanpulse.config import SIGNALS
-from fanpulse.operators import history, scoring
+from fanpulse.operators import history, scoring, value
 from fanpulse.operators.joins import latest_week
 from fanpulse.sources.inputs import read_input, read_star
 from fanpulse.sources.tables import SNAPSHOTS, Table
-from tests.support import assert_rows
+from tests.support import assert_rows, compute
 
 
 @pytest.fixture
@@ -69,3 +69,18 @@ def test_each_payload_is_parsed_once(spark, small_dir, plan_of):
 @pytest.mark.parametrize("name", ["score_delta", "decline_streak", "score_trend_volatility", "risk_episodes"])
 def test_all_windows_over_a_fan_share_one_shuffle(spark, small_dir, plan_of, name):
     assert shuffle_keys(plan_of(QUERIES[name](spark, small_dir))) == ["fan_id"]
+
+
+@pytest.mark.parametrize("n_fans", [2000, 8000])
+def test_comparing_neighbouring_weeks_takes_more_tasks_for_more_fans_not_larger_ones(spark, setting, work_of, n_fans):
+    setting("spark.fanpulse.history.taskRows", "500")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fans = spark.range(n_fans).selectExpr("id AS fan_id", "'club' AS plan_tier")
+    weeks = fans.selectExpr("fan_id", "explode(array(1, 2)) AS week", "50D AS engagement_score")
+    snapshots = weeks.selectExpr("*", "if(week = 1, 'Engaged', 'Cooling') AS tier", "week = 2 AS at_risk")
+
+    bridge, moves = value.weekly_bridge(snapshots, fans), history.tier_transitions(snapshots)
+    reports = bridge, moves, history.risk_episodes(snapshots)
+    assert work_of(lambda: [compute(report) for report in reports]).most_fetched_by_a_task < 1000
+    assert_rows(bridge, [(2, 75_000.0 * n_fans, 0.0, 0.0, 0.0, 60_000.0 * n_fans, 15_000.0 * n_fans)])
+    assert_rows(moves, [(2, "Engaged", "Cooling", n_fans, 1.0)])
