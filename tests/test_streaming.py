@@ -1,5 +1,6 @@
 """Each stream gets its input in pieces and is stopped in the middle of a batch, and must still match its SQL."""
 
+import os
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -51,7 +52,12 @@ JOBS = {
 def land(folder: Path, table: str, rows: pa.Table) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(exist_ok=True)
-    pq.write_table(rows, target / f"{len(list(target.iterdir()))}.parquet")
+    earlier = [file.stat().st_mtime for file in target.iterdir()]
+    file = target / f"{len(earlier)}.parquet"
+    pq.write_table(rows, file)
+    # A stream takes files in the order of their times, which can tie when they are written in quick succession.
+    landed = max(file.stat().st_mtime, max(earlier, default=0) + 0.01)
+    os.utime(file, (landed, landed))
 
 
 def stop_before_commit(job, stream) -> None:
