@@ -4,5 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
+from fanpulse.functions import columns
+
 # The code that runs inside tasks travels with them, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A class travels with all its methods, and so do the column helpers that any of them calls.
+cloudpickle.register_pickle_by_value(columns)
