@@ -97,3 +97,15 @@ def test_a_query_matches_its_sql_with_its_scratch_on_a_mount(spark, cluster_moun
 )
 def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_mount, season_dir, name, n_rows):
     assert len(QUERIES[name](spark, season_dir).collect()) == n_rows
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "advance_week",
+    ],
+)
+def test_a_query_matches_its_sql_on_a_bare_cluster(on_a_bare_cluster, season_dir, name):
+    query = QUERIES[name]
+    sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
+    assert_matches_sql(on_a_bare_cluster(query, season_dir), sql, season_dir)
