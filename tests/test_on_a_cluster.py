@@ -113,3 +113,13 @@ def test_a_query_matches_its_sql_on_a_bare_cluster(on_a_bare_cluster, season_dir
     query = QUERIES[name]
     sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
     assert_matches_sql(on_a_bare_cluster(query, season_dir), sql, season_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [
+        ("approx_engagement_scores", len(FANS) * len(WEEKS)),
+    ],
+)
+def test_a_query_gives_all_its_rows_on_a_bare_cluster(on_a_bare_cluster, season_dir, name, n_rows):
+    assert len(on_a_bare_cluster(QUERIES[name], season_dir).collect()) == n_rows
