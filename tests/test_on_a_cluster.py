@@ -108,6 +108,7 @@ def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_m
         "assemble_snapshot",
         "append_table",
         "at_risk_from_signals",
+        "at_risk_current",
     ],
 )
 def test_a_query_matches_its_sql_on_a_bare_cluster(on_a_bare_cluster, season_dir, name):
