@@ -112,6 +112,7 @@ def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_m
         "at_risk_value_list",
         "backfill_metric_log",
         "churn_review",
+        "churn_flags",
     ],
 )
 def test_a_query_matches_its_sql_on_a_bare_cluster(on_a_bare_cluster, season_dir, name):
