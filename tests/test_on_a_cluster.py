@@ -113,6 +113,7 @@ def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_m
         "backfill_metric_log",
         "churn_review",
         "churn_flags",
+        "churn_rule_sweep",
     ],
 )
 def test_a_query_matches_its_sql_on_a_bare_cluster(on_a_bare_cluster, season_dir, name):
