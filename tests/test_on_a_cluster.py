@@ -117,6 +117,7 @@ def test_a_query_gives_all_its_rows_with_its_scratch_on_a_mount(spark, cluster_m
         "composite_score",
         "cohort_retention",
         "continue_csv_metric_log",
+        "create_tables",
     ],
 )
 def test_a_query_matches_its_sql_on_a_bare_cluster(on_a_bare_cluster, season_dir, name):
