@@ -72,7 +72,8 @@ class _Part:
 class _SortedPart:
     """The same term as two arrays, which a task searches by itself."""
 
-    def __init__(self, part: _Part):
+    # Unquoted, the annotation would travel to the tasks, which would then have to import the joins.
+    def __init__(self, part: "_Part"):
         table = part.rows.toArrow()
         keys = self._folded(*[table[name].to_numpy() for name in part.keys])
         order = np.argsort(keys)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,7 +102,10 @@ def on_a_bare_cluster(spark, cluster_warehouse, monkeypatch):
     shipped, dumps = [], CloudPickleSerializer.dumps
 
     def record(serializer, code):
-        shipped.append(pickled := dumps(serializer, code))
+        pickled = dumps(serializer, code)
+        # Large code is pickled first, and then once more as the handle of the broadcast that carries it.
+        if not isinstance(code, Broadcast):
+            shipped.append(pickled)
         return pickled
 
     def run(query, data_dir):
